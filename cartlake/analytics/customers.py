@@ -12,7 +12,7 @@ from cartlake.functions.money import add_money, as_cents, money_value
 from cartlake.functions.times import utc_date
 from cartlake.operators.cleaning import before, dated, priced
 from cartlake.operators.frames import group_count
-from cartlake.operators.quantiles import exact_quantiles
+from cartlake.operators.quantiles import column_quantiles
 from cartlake.session import materialize
 from cartlake.sources.extract import Extract
 
@@ -34,17 +34,14 @@ def rfm_scores(orders: DataFrame, as_of: date, levels: int = 5) -> DataFrame:
         )
     )
     merits = {
-        "r_score": -F.col("recency_days").cast("double"),
-        "f_score": F.col("frequency").cast("double"),
+        "r_score": -F.col("recency_days"),
+        "f_score": F.col("frequency"),
         "m_score": F.col("monetary"),
     }
-    stacked = buyers.withColumns(merits).unpivot([], list(merits), "score", "merit")
-    cuts = {f"cut_{level}": Fraction(level, levels) for level in range(1, levels)}
-    quantiles = exact_quantiles(stacked, ["score"], "merit", cuts)
-    bounds = {score: values for score, *values in quantiles.collect()}
+    cuts = column_quantiles(buyers, merits, [Fraction(level, levels) for level in range(1, levels)])
 
     def score(name: str) -> Column:
-        return sum([(merits[name] > bound).cast("int") for bound in bounds.get(name, [])], F.lit(1))
+        return sum([(merits[name] > cut).cast("int") for cut in cuts[name]], F.lit(1))
 
     return buyers.withColumns({name: score(name) for name in merits})
 

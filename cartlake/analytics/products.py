@@ -1,12 +1,13 @@
 """Which products earn the revenue. Amounts are rounded to cents and then added exactly."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.feeds import ORDERS
 from cartlake.functions.money import add_money, as_cents, money_of, money_value
 from cartlake.functions.times import utc_date
 from cartlake.operators.cleaning import dated, priced
+from cartlake.operators.frames import top_per_key
 from cartlake.operators.sequences import Sequences
 from cartlake.operators.skew import broadcast_if_small
 from cartlake.session import materialize
@@ -33,8 +34,7 @@ def monthly_leaders(orders: DataFrame, places: int = 10) -> DataFrame:
         .groupBy(utc_date("timestamp", "month").alias("order_month"), "product_id")
         .agg(F.count("*").alias("order_count"), add_money(as_cents("amount")).alias("revenue"))
     )
-    place = F.row_number().over(Window.partitionBy("order_month").orderBy(_standing()))
-    leaders = sales.withColumn("place", place).where(F.col("place") <= places)
+    leaders = top_per_key(sales, ["order_month"], [_standing()], places)
 
     keys = ["order_month", "product_id"]
     month_before = sales.select(

@@ -5,23 +5,19 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.feeds import BRONZE_ARRIVAL, Feed
 from cartlake.functions import ColumnOrName
 from cartlake.functions.money import is_finite, to_double
 from cartlake.functions.times import midnight, parse_event_time
+from cartlake.operators.frames import top_per_key
 
 
 def dedup_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Keep the first row of each key by ``order``.
-
-    Spark plans this as a group limit that also runs before the shuffle, so a key with any number
-    of copies sends on one row per input partition.
-    """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    """Keep the first row of each key by ``order``. Copies are folded before the shuffle."""
+    return top_per_key(df, keys, order, 1, name="_place").drop("_place")
 
 
 def require_not_null(columns: Sequence[str]) -> Column:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -49,6 +49,18 @@ def group_count(df: DataFrame, *keys: ColumnOrName, name: str = "n") -> DataFram
     return df.groupBy(*keys).agg(F.count("*").alias(name))
 
 
+def top_per_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], n: int, name: str = "place"
+) -> DataFrame:
+    """The first ``n`` rows of each key by ``order``, numbered from 1 in the column ``name``.
+
+    Spark plans this as a group limit that also runs before the shuffle, so a key with any number
+    of rows sends on only ``n`` per input partition.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn(name, place).where(F.col(name) <= n)
+
+
 def merge_profiles(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
     """Put two summaries side by side, keeping the keys of both.
 

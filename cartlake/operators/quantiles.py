@@ -80,3 +80,14 @@ def exact_quantiles(
             *[F.max(name).alias(name) for name in quantiles],
         )
     )
+
+
+def column_quantiles(
+    df: DataFrame, columns: Mapping[str, Column], quantiles: Sequence[Fraction]
+) -> dict[str, list[float | None]]:
+    """Exact quantiles of each named expression over all rows, None where it has no values."""
+    values = df.select(*[column.cast("double").alias(name) for name, column in columns.items()])
+    stacked = values.unpivot([], list(columns), "name", "value")
+    wanted = {f"quantile_{index}": q for index, q in enumerate(quantiles)}
+    found = exact_quantiles(stacked, ["name"], "value", wanted).collect()
+    return {name: [None] * len(quantiles) for name in columns} | {name: q for name, *q in found}

@@ -8,7 +8,7 @@ from cartlake.feeds import FEEDS, Feed
 from cartlake.operators.cleaning import clean
 from cartlake.session import materialize
 from cartlake.sources.tables import Layer, Table, read_layer
-from cartlake.sources.topics import FolderTopic, Topics
+from cartlake.sources.topics import FolderTopic, Topics, read_topics
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class Extract:
 
     def messages(self) -> dict[Feed, DataFrame]:
         """Each feed's waiting messages, as a batch."""
-        return {feed: topic.read() for feed, topic in self.topics.items()}
+        return read_topics(self.topics)
 
     def clean(self, feed: Feed) -> DataFrame:
         """The feed's clean history as a lazy plan, for jobs that read it once."""

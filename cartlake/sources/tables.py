@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from cartlake.feeds import Feed
+from cartlake.operators.frames import literal_frame
 from cartlake.sources.paths import exists
 
 
@@ -43,6 +44,10 @@ class Table:
             return self.spark.read.schema(self.schema).parquet(self.path)
         return self.read_as_stored()
 
+    def read_if_exists(self) -> DataFrame:
+        """The current rows, or none of the declared schema before the first write."""
+        return self.read() if self.exists() else literal_frame(self.spark, [], self.schema)
+
     def read_as_stored(self) -> DataFrame:
         """The current rows under the schema found in storage, whatever is declared."""
         return self.spark.read.format(self.table_format).load(self.path)

@@ -38,6 +38,10 @@ class Topic(Protocol):
 Topics = Mapping[Feed, Topic]
 
 
+def read_topics(topics: Topics) -> dict[Feed, DataFrame]:
+    return {feed: topic.read() for feed, topic in topics.items()}
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic. The session needs the ``spark-sql-kafka`` package.

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.feeds import INVENTORY, ORDERS, SESSIONS, Feed
+from cartlake.functions.counts import fill_default
 from cartlake.operators.decoding import to_bronze
-from cartlake.operators.frames import per_feed
+from cartlake.operators.frames import group_count, per_feed
+from cartlake.session import materialize
 from cartlake.sources.extract import Extract
 from cartlake.sources.lake import Lake
 from cartlake.sources.tables import read_layer
@@ -47,6 +49,28 @@ def run_ingests(
     run_streams("ingest", starters, watch)
 
 
+def catch_up(topic: Topic, lake: Lake, feed: Feed) -> DataFrame:
+    """Resume one ingest until its topic is drained, and audit the table per topic partition.
+
+    ``total_rows`` equals ``distinct_offsets`` as long as every message has landed just once.
+    """
+    table = lake.bronze[feed]
+    earlier = materialize(group_count(table.read_if_exists(), "kafka_partition", name="earlier"))
+    run_ingests({feed: topic}, lake)
+    totals = (
+        table.read()
+        .groupBy("kafka_partition")
+        .agg(
+            F.count("*").alias("total_rows"),
+            F.count_distinct("kafka_offset").alias("distinct_offsets"),
+            F.max("kafka_offset").alias("max_offset"),
+        )
+    )
+    rows_added = (F.col("total_rows") - fill_default("earlier")).alias("rows_added")
+    audit = totals.join(earlier, "kafka_partition", "left")
+    return materialize(audit.select("kafka_partition", rows_added, *totals.columns[1:]))
+
+
 def landed_per_partition(bronze: DataFrame, feed: Feed) -> DataFrame:
     """Rows, rows without an id and the offset range that each topic partition has delivered."""
     return bronze.groupBy("kafka_partition").agg(

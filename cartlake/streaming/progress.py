@@ -3,13 +3,12 @@
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from cartlake.feeds import Feed
 from cartlake.operators.frames import as_schema, literal_frame
-from cartlake.sources.extract import Extract
 from cartlake.sources.lake import Lake
 from cartlake.sources.topics import Topics
 from cartlake.streaming.ingest import run_ingests
@@ -31,10 +30,7 @@ class ProgressRecorder:
     def __init__(self, topics: Topics, lake: Lake):
         self.topics = topics
         self.table = lake.table("reports", "ingest_progress", as_schema(_SCHEMA))
-        self._landed = {
-            feed: lake.bronze[feed].read().count() if lake.bronze[feed].exists() else 0
-            for feed in topics
-        }
+        self._landed = {feed: lake.bronze[feed].read_if_exists().count() for feed in topics}
         self._last_batch = dict.fromkeys(topics, -1)
         self._backlog: dict[Feed, int] = {}
 
@@ -72,8 +68,3 @@ def run_recorded_ingests(topics: Topics, lake: Lake, every: str | None = None) -
     recorder = ProgressRecorder(topics, lake)
     run_ingests(topics, lake, every, watch=recorder)
     return recorder.table.read()
-
-
-def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the waiting messages and return rows, speed and backlog for each micro-batch."""
-    return run_recorded_ingests(Extract(spark, data_dir).topics, Lake.scratch(spark))

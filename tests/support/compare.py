@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cartlake.feeds import FEEDS
-from cartlake.sql_specs import sql_spec
+from cartlake.sql_specs import sql_spec, with_definitions
 
 TABLES = [f"bronze_{feed.name}" for feed in FEEDS] + [f"{feed.event_name}_messages" for feed in FEEDS]
 
@@ -23,6 +23,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def select(statement: str, data_dir: str) -> list[tuple]:
+    """The rows, in order, of a statement that may select from any specification."""
+    return _tuples(run_sql(with_definitions(statement), data_dir))
+
+
 def to_table(df: DataFrame) -> pa.Table:
     """The rows of ``df`` with times as naive UTC, whatever the machine's time zone."""
     table = df.toArrow()
@@ -32,14 +37,19 @@ def to_table(df: DataFrame) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in a fixed order."""
-    table = result if isinstance(result, pa.Table) else to_table(result)
-    return in_order(zip(*[column.to_pylist() for column in table.columns], strict=True))
+    return in_order(_tuples(result if isinstance(result, pa.Table) else to_table(result)))
+
+
+def _tuples(table: pa.Table) -> list[tuple]:
+    return list(zip(*[column.to_pylist() for column in table.columns], strict=True))
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
-    def key(row: tuple) -> tuple[list, list]:
-        exact = [(v is not None, v) for v in row if not isinstance(v, float) and v is not None]
-        return [(type(v).__name__, v) for _, v in exact], [repr(v) for v in row]
+    """Sort by exact values first, so that the last digits of floats do not change the order."""
+
+    def key(row: tuple) -> tuple[list, str]:
+        exact = [value for value in row if value is not None and not isinstance(value, float)]
+        return [(type(value).__name__, value) for value in exact], repr(row)
 
     return sorted(rows, key=key)
 
