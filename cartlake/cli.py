@@ -28,6 +28,7 @@ from cartlake.streaming.checkouts import CheckoutOrders
 from cartlake.streaming.clean_views import LiveSilverSessions
 from cartlake.streaming.dead_letters import DeadLetters
 from cartlake.streaming.enrichment import EnrichedOrders
+from cartlake.streaming.merges import merge_new_messages
 from cartlake.streaming.page_traffic import PageTraffic
 from cartlake.streaming.preview import start_preview
 from cartlake.streaming.progress import run_recorded_ingests
@@ -133,12 +134,13 @@ class Commands:
         return LIVE_TABLES[self.args.table](self.lake).run(self.topics, self.args.every)
 
     def merge(self) -> DataFrame:
-        """Add the topics' messages to a stored table without rebuilding it."""
+        """Add the topics' new messages to a stored table without rebuilding it."""
         table_type, feeds = MERGED_TABLES[self.args.table]
         table = table_type(self.lake)
         if self.args.load_history:
             table.load_history(*[self.lake.bronze[feed].read() for feed in feeds])
-        table.merge(*[self.topics[feed].read() for feed in feeds])
+        topics = {feed: self.topics[feed] for feed in feeds}
+        merge_new_messages(table.merge, topics, self.lake, self.args.table, self.args.every)
         return table.read()
 
     def report(self) -> DataFrame:
@@ -208,7 +210,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.check)
     add(Commands.run_all)
     add(Commands.live, every).add_argument("table", choices=LIVE_TABLES)
-    merge = add(Commands.merge)
+    merge = add(Commands.merge, every)
     merge.add_argument("table", choices=MERGED_TABLES)
     merge.add_argument("--load-history", action="store_true", help="start from bronze first")
     report = add(Commands.report)

@@ -3,7 +3,8 @@
 import math
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.feeds import ORDERS, SESSIONS
@@ -28,28 +29,29 @@ def segment_users(users: DataFrame, segments: int = 5, seed: int = 1) -> DataFra
     """
     users = materialize(users.where(is_finite("total_spent")).select("user_id", *_FIGURES))
     logs = [F.log1p(fill_default(name)) for name in _FIGURES]
-    count, *moments = users.agg(
-        F.count("*"), *[F.struct(F.avg(value), F.stddev_pop(value)) for value in logs]
-    ).first()
+    moments = [
+        F.array(F.round(F.avg(value), _DECIMALS), F.round(F.stddev_pop(value), _DECIMALS))
+        for value in logs
+    ]
+    count, *scales = users.agg(F.count("*"), *moments).first()
+    point = [
+        (value - mean) / deviation
+        for value, (mean, deviation) in zip(logs, scales, strict=True)
+        if deviation
+    ]
 
     segment = F.lit(0)
-    if count:
-        point = [_standardised(value, row) for value, row in zip(logs, moments, strict=True)]
+    if point:
         # k-means draws its start by partition, so the layout must follow from the rows alone.
         tasks = max(_MIN_TASKS, math.ceil(count / _USERS_PER_TASK))
         laid_out = users.repartition(tasks, "user_id").sortWithinPartitions("user_id")
         learner = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3)
-        model = learner.fit(laid_out.select(F.array(*map(fill_default, point)).alias("features")))
+        model = learner.fit(laid_out.select(array_to_vector(F.array(*point)).alias("features")))
         centres = sorted(centre.round(_DECIMALS).tolist() for centre in model.clusterCenters())
         segment = _nearest(point, centres)
     return users.select("user_id", "total_orders", "total_sessions", segment.alias("segment"))
 
 
-def _standardised(value: Column, moments: Row) -> Column:
-    mean, deviation = (round(moment, _DECIMALS) for moment in moments)
-    return (value - mean) / deviation if deviation else F.lit(0.0)
-
-
 def _nearest(point: list[Column], centres: list[list[float]]) -> Column:
     distances = F.array(
         *[sum((x - c) ** 2 for x, c in zip(point, centre, strict=True)) for centre in centres]

@@ -73,8 +73,12 @@ def without_ids(arrivals: DataFrame, known: DataFrame, key: str) -> DataFrame:
 
 
 def valid_events(raw: DataFrame, feed: Feed) -> DataFrame:
-    """The valid rows, copies included, with the event time parsed."""
-    return raw.where(is_valid(feed)).withColumn("timestamp", parse_event_time("timestamp"))
+    """The valid rows, copies included, with the event time parsed.
+
+    The time passes through a generator, so that Spark does not parse it again to filter on it.
+    """
+    time = F.explode(F.array(parse_event_time("timestamp")))
+    return raw.where(is_valid(feed)).withColumn("timestamp", time)
 
 
 def drop_lineage(df: DataFrame, feed: Feed) -> DataFrame:
@@ -82,22 +86,21 @@ def drop_lineage(df: DataFrame, feed: Feed) -> DataFrame:
     return df.select(*feed.columns)
 
 
-def clean(raw: DataFrame, feed: Feed, arrival: Sequence[str] = BRONZE_ARRIVAL) -> DataFrame:
+def clean(bronze: DataFrame, feed: Feed) -> DataFrame:
     """One row per id whose first arrival is valid.
 
-    Deduplication comes first, so what an id stands for is settled by its first copy and never
-    changes. An invalid first copy therefore loses the id, even if a later copy is valid.
+    What an id stands for is settled by its first copy and never changes. An invalid first copy
+    therefore loses the id, even if a later copy is valid.
     """
-    return drop_lineage(valid_events(first_arrivals(raw, feed, arrival), feed), feed)
+    # Judging and parsing come first so that the shuffle carries a flag and a number in place of
+    # text, and only the columns that the caller goes on to use.
+    judged = bronze.withColumns({"valid": is_valid(feed), "timestamp": parse_event_time("timestamp")})
+    return drop_lineage(first_arrivals(judged, feed).where("valid"), feed)
 
 
 def dated(events: DataFrame) -> DataFrame:
-    """The events that have a time.
-
-    The time passes through a generator so that Spark does not parse it a second time to filter.
-    """
-    once = events.withColumn("timestamp", F.explode(F.array("timestamp")))
-    return once.where(F.col("timestamp").isNotNull())
+    """The events that have a time."""
+    return events.where(F.isnotnull("timestamp"))
 
 
 def priced(orders: DataFrame) -> DataFrame:
@@ -107,4 +110,4 @@ def priced(orders: DataFrame) -> DataFrame:
 
 def before(events: DataFrame, day: date) -> DataFrame:
     """The events timed before the start of a UTC date."""
-    return dated(events).where(F.col("timestamp") < midnight(day))
+    return events.where(F.col("timestamp") < midnight(day))

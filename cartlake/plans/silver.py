@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from cartlake.errors import ChecksFailed
+from cartlake.errors import CartlakeError, ChecksFailed
 from cartlake.feeds import INVENTORY, ORDERS, SESSIONS, Feed
 from cartlake.operators.checks import NotNull, Unique, raise_if_failed, run_checks
 from cartlake.operators.cleaning import clean
@@ -17,6 +17,7 @@ from cartlake.operators.frames import literal_frame
 from cartlake.session import run_side_by_side
 from cartlake.sources.extract import Extract
 from cartlake.sources.lake import Lake
+from cartlake.sources.paths import overlaps
 from cartlake.sources.tables import Layer, Table
 
 log = logging.getLogger(__name__)
@@ -50,6 +51,8 @@ def rebuild_table(bronze: Table, silver: Table, feed: Feed) -> CleaningAudit:
     Both counts come from file metadata. Counters on the write itself would be too high whenever
     a lost executor's tasks run again.
     """
+    if overlaps(bronze.spark, bronze.path, silver.path):
+        raise CartlakeError(f"writing to {silver.path} would overwrite the bronze table")
     raw = bronze.read()
     silver.overwrite(to_silver(raw, feed))
     audit = CleaningAudit(raw.count(), silver.read().count())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlake.feeds import MESSAGE_ARRIVAL, ORDERS, SESSIONS, Feed
 from cartlake.functions.money import MONEY_TYPE, add_money
-from cartlake.operators.cleaning import first_arrivals, valid_events, without_ids
+from cartlake.operators.cleaning import first_arrivals, is_valid, without_ids
 from cartlake.operators.decoding import decode_messages
 from cartlake.operators.frames import union_all
 from cartlake.operators.marts import USER_COUNTERS, user_figures, user_totals
@@ -95,8 +95,8 @@ class UpdatedUsers:
 
     def _totals_added_in(self, version: int) -> DataFrame:
         return user_totals(
-            valid_events(self.arrivals[ORDERS].changes(version), ORDERS),
-            valid_events(self.arrivals[SESSIONS].changes(version), SESSIONS),
+            self.arrivals[ORDERS].changes(version).where(is_valid(ORDERS)),
+            self.arrivals[SESSIONS].changes(version).where(is_valid(SESSIONS)),
         )
 
 

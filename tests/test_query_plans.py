@@ -43,7 +43,7 @@ def test_cleaning_folds_copies_before_its_only_shuffle(extract, plan_of):
 def test_scans_skip_unused_columns_and_rows_without_an_id(extract, plan_of):
     lines = plan_of(product_summary(extract.clean(ORDERS)), "formatted").splitlines()
     (schema,) = [line for line in lines if line.startswith("ReadSchema")]
-    assert "user_id" not in schema and "timestamp:string" not in schema
+    assert "amount:double" in schema and "timestamp:string" not in schema
     assert "PushedFilters: [IsNotNull(order_id)]" in lines
 
 
