@@ -33,10 +33,11 @@ def families_by_buyers(orders: DataFrame, min_buyers: int = 2) -> DataFrame:
     """
     purchases = distinct_purchases(orders)
     either = F.col("buyers_a") + F.col("buyers_b") - F.col("buyers_both")
+    most_alike = F.min_by("product_b", F.struct(-F.col("buyers_both") / either, "product_b"))
     closest = (
         in_both_directions(common_buyers(purchases, min_buyers))
         .groupBy(F.col("product_a").alias("node"))
-        .agg(F.min(F.struct(-F.col("buyers_both") / either, "product_b"))["product_b"].alias("closest"))
+        .agg(most_alike.alias("closest"))
     )
     products = purchases.select(F.col("product_id").alias("node")).distinct()
     links = materialize(products.join(closest, "node", "left"))
@@ -69,8 +70,8 @@ def purchase_path_rank(orders: DataFrame, steps: int = 20) -> DataFrame:
     """PageRank of the products, where each order links to the next order of the same buyer."""
     purchases = dated(orders).select("user_id", "timestamp", "order_id", "product_id")
     paths = Sequences.of(purchases, ["user_id"], ["timestamp", "order_id"])
-    moves = paths.with_previous(node="product_id").rows()
-    moves = materialize(group_count(moves, "node", F.col("product_id").alias("target"), name="weight"))
+    moves = paths.with_previous(node="product_id").rows().withColumnRenamed("product_id", "target")
+    moves = materialize(group_count(moves, "node", "target", name="weight"))
 
     is_edge = F.col("node") != F.col("target")
     products = materialize(

@@ -51,14 +51,15 @@ def funnel_by_device(views: DataFrame, pages: Sequence[str] = FUNNEL) -> DataFra
     Along each user's views, ``began_k`` tracks when the most recent run through the first ``k``
     pages began. A visit has reached step ``k`` if such a run began inside it.
     """
+    began = ["timestamp", *[f"began_{step}" for step in range(1, len(pages) + 1)]]
     views = dated(views).select("user_id", *VIEW_ORDER, "page_viewed", "device")
-    runs = Sequences.of(views.withColumn("began_0", F.col("timestamp")), ["user_id"], VIEW_ORDER)
-    for step, page in enumerate(pages, start=1):
-        runs = runs.with_last_known(**{f"began_{step}": _on_page(page, f"began_{step - 1}")})
+    runs = Sequences.of(views, ["user_id"], VIEW_ORDER)
+    for step, page in enumerate(pages[:-1], start=1):
+        runs = runs.with_last_known(**{began[step]: _on_page(page, began[step - 1])})
+    runs = runs.rows().withColumn(began[-1], _on_page(pages[-1], began[-2]))
 
-    began = [f"began_{step}" for step in range(len(pages) + 1)]
     latest_runs = [F.max(name).alias(name) for name in began]
-    visits = group_by_visit(runs.rows(), F.min(_view("device")).alias("first"), *latest_runs).agg(
+    visits = group_by_visit(runs, F.min(_view("device")).alias("first"), *latest_runs).agg(
         F.min("first")["device"].alias("device"), *latest_runs
     )
 
@@ -80,12 +81,12 @@ def last_view_before_order(
     orders: DataFrame, views: DataFrame, lookback: timedelta = DAY
 ) -> DataFrame:
     """Every order with its buyer's last page view within ``lookback``, nulls if there is none."""
-    view = F.struct("session_id", "page_viewed", "device", F.col("timestamp").alias("view_timestamp"))
+    view_time = F.col("timestamp").alias("view_timestamp")
     attributed = join_latest(
         orders.select("order_id", "user_id", "timestamp"),
         dated(views),
         key="user_id",
-        match=view,
+        match=F.struct("session_id", "page_viewed", "device", view_time),
         lookback=lookback,
         event_id=["order_id"],
         candidate_id=["session_id"],

@@ -38,7 +38,8 @@ def moves_between_pages(views: DataFrame) -> DataFrame:
     steps = Sequences.of(views, ["user_id"], VIEW_ORDER)
     steps = steps.with_next(next_page="from_page", next_time="timestamp").rows()
     to_page = F.when(within("timestamp", "next_time", VISIT_GAP), F.col("next_page"))
-    moves = materialize(group_count(steps, "from_page", to_page.alias("to_page"), name="transitions"))
+    steps = steps.withColumn("to_page", to_page)
+    moves = materialize(group_count(steps, "from_page", "to_page", name="transitions"))
     totals = moves.groupBy("from_page").agg(F.sum("transitions").alias("total"))
     return (
         SaltedRows(moves, ["from_page"], spread_by="to_page")

@@ -9,15 +9,18 @@ from cartlake.feeds import ORDERS, SESSIONS
 from cartlake.functions.times import utc_date
 from cartlake.operators.cleaning import dated, priced
 from cartlake.operators.frames import union_all
-from cartlake.session import shuffle_partitions
+from cartlake.session import materialize, shuffle_partitions
 from cartlake.sources.extract import Extract
 
 # 2^14 registers give a standard error of 0.8% in at most 16 kB.
 _HLL_REGISTER_BITS = 14
 # Quantiles are off by at most 1/2000 of the rows.
 _QUANTILE_ACCURACY = 2000
-# Counts of frequent users are off by at most about 0.02% of the rows.
-_TRACKED_USERS = 10_000
+# A sketch of this size miscounts by under 0.02% of its rows, and a user who is not among its
+# leaders has no more than another 0.02%. The bound below covers both.
+_TRACKED_USERS = 20_000
+_LEADING_USERS = 5_000
+_COUNT_ERROR = 0.0005
 
 
 def active_users(
@@ -65,32 +68,26 @@ def amount_quantiles(orders: DataFrame, percents: Sequence[int] = (50, 90, 99))
     )
 
 
-def heavy_users(rows: DataFrame, share: float = 0.005, slack: float = 0.0005) -> DataFrame:
+def heavy_users(rows: DataFrame, share: float = 0.005) -> DataFrame:
     """Every user with at least ``share`` of the rows, found in one scan without shuffling rows.
 
-    Each task fills a frequent-items sketch, and the sketches are merged in two levels so that no
-    task has to merge them all. Users up to ``slack`` below ``share`` are let in, which more than
-    covers the sketch's error.
+    Each task fills a frequent-items sketch. The sketches are merged in groups, so that no task
+    has to merge them all, and the leaders of the groups are added up.
     """
-    threshold = share - slack
     merge_group = F.pmod(F.spark_partition_id(), shuffle_partitions(rows.sparkSession))
-    sketches = (
+    leaders = F.expr(f"approx_top_k(user_id, {_LEADING_USERS}, {_TRACKED_USERS})")
+    groups = materialize(
         rows.where(F.isnotnull("user_id"))
         .select("user_id", merge_group.alias("merge_group"))
         .groupBy("merge_group")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(user_id, {_TRACKED_USERS})").alias("sketch"),
-            F.count("*").alias("rows"),
-        )
-    )
-    merged = sketches.agg(
-        F.expr(f"approx_top_k_combine(sketch, {_TRACKED_USERS})").alias("sketch"),
-        F.sum("rows").alias("total_rows"),
+        .agg(leaders.alias("leaders"), F.count("*").alias("rows"))
     )
-    leaders = F.expr(f"approx_top_k_estimate(sketch, {int(2 / threshold)})")
     return (
-        merged.select(F.inline(leaders).alias("user_id", "estimated_rows"), "total_rows")
-        .where(F.col("estimated_rows") >= F.col("total_rows") * threshold)
+        groups.select(F.inline("leaders"))
+        .groupBy(F.col("item").alias("user_id"))
+        .agg(F.sum("count").alias("estimated_rows"))
+        .withColumn("total_rows", groups.agg(F.sum("rows")).scalar())
+        .where(F.col("estimated_rows") >= F.col("total_rows") * (share - _COUNT_ERROR))
     )
 
 

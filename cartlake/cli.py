@@ -6,13 +6,14 @@ A command that fails exits with status 1, so that a scheduler can hold back what
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.errors import CartlakeError
-from cartlake.feeds import FEEDS, ORDERS, SESSIONS
+from cartlake.feeds import FEEDS, ORDERS, SESSIONS, Feed
 from cartlake.plans import compaction, delivery, end_to_end, gold, silver
 from cartlake.plans.merge import DailyFactOrders, MergedSilver
 from cartlake.plans.order_states import CurrentOrders
@@ -21,13 +22,15 @@ from cartlake.quality import inspection, rejections
 from cartlake.reports import REPORTS, Inputs, store_report
 from cartlake.session import build_session
 from cartlake.sources.lake import Lake
-from cartlake.sources.tables import Table, read_layer
+from cartlake.sources.paths import absolute
+from cartlake.sources.tables import read_layer
 from cartlake.sources.topics import FolderTopic, KafkaTopic, Topics
 from cartlake.sources.warehouse import Warehouse
 from cartlake.streaming.checkouts import CheckoutOrders
 from cartlake.streaming.clean_views import LiveSilverSessions
 from cartlake.streaming.dead_letters import DeadLetters
 from cartlake.streaming.enrichment import EnrichedOrders
+from cartlake.streaming.ingest import catch_up
 from cartlake.streaming.merges import merge_new_messages
 from cartlake.streaming.page_traffic import PageTraffic
 from cartlake.streaming.preview import start_preview
@@ -71,7 +74,11 @@ class Commands:
     def __init__(self, spark: SparkSession, args: argparse.Namespace):
         self.spark = spark
         self.args = args
-        self.lake = Lake(spark, args.lake, args.database, args.format)
+        self.lake = Lake(spark, absolute(spark, args.lake), args.database, args.format)
+
+    @property
+    def feed(self) -> Feed:
+        return FEEDS_BY_NAME[self.args.feed]
 
     @property
     def topics(self) -> Topics:
@@ -83,18 +90,21 @@ class Commands:
 
     def ingest(self) -> None:
         """Land the topics in bronze, resuming where the last run stopped."""
-        topics = {feed: topic for feed, topic in self.topics.items() if feed.name in self.args.feeds}
+        topics = {feed: self.topics[feed] for feed in FEEDS if feed.name in self.args.feeds}
         run_recorded_ingests(topics, self.lake, self.args.every)
 
+    def catch_up(self) -> DataFrame:
+        """Drain one topic into bronze, then show that each offset has landed just once."""
+        return catch_up(self.topics[self.feed], self.lake, self.feed)
+
     def preview(self) -> None:
         """Print a topic's new messages, decoded, until interrupted."""
-        feed = FEEDS_BY_NAME[self.args.feed]
-        run_streams("preview", {feed.name: partial(start_preview, self.topics[feed], feed)})
+        start = partial(start_preview, self.topics[self.feed], self.feed)
+        run_streams("preview", {self.feed.name: start})
 
     def inspect(self) -> DataFrame:
         """Show a bronze table's schema, size and newest rows."""
-        bronze = self.lake.bronze[FEEDS_BY_NAME[self.args.feed]]
-        return inspection.latest_ingested(bronze.read_as_stored())
+        return inspection.latest_ingested(self.lake.bronze[self.feed].read_as_stored())
 
     def verify(self) -> DataFrame:
         """Check that every bronze table loads, and show its size and schema."""
@@ -102,13 +112,11 @@ class Commands:
 
     def clean(self) -> None:
         """Rebuild one silver table, from and to any location."""
-        feed = FEEDS_BY_NAME[self.args.feed]
-        source = self.args.input or self.lake.bronze[feed].path
-        target = self.args.output or self.lake.silver[feed].path
+        source, target = self.lake.bronze[self.feed], self.lake.silver[self.feed]
         silver.rebuild_table(
-            Table(self.spark, source, self.args.format, feed.bronze_schema),
-            Table(self.spark, target, self.args.format, feed.silver_schema),
-            feed,
+            replace(source, path=self.args.input or source.path),
+            replace(target, path=self.args.output or target.path),
+            self.feed,
         )
 
     def refresh(self) -> DataFrame:
@@ -154,8 +162,7 @@ class Commands:
 
     def compact(self) -> None:
         """Copy a bronze table into few large files, split by ingestion date."""
-        feed = FEEDS_BY_NAME[self.args.feed]
-        compaction.compact_bronze(self.lake.bronze[feed].read(), feed, self.lake)
+        compaction.compact_bronze(self.lake.bronze[self.feed].read(), self.feed, self.lake)
 
     def register(self) -> DataFrame:
         """Register the silver tables in the catalog."""
@@ -167,8 +174,8 @@ class Commands:
 
     def publish(self) -> None:
         """Send a silver table to its feed's topic as JSON messages."""
-        feed = FEEDS_BY_NAME[self.args.feed]
-        delivery.publish_events(self.lake.silver[feed].read(), feed, self.topics[feed])
+        events = self.lake.silver[self.feed].read()
+        delivery.publish_events(events, self.feed, self.topics[self.feed])
 
     def load_warehouse(self) -> DataFrame:
         """Replace the gold tables in the database at spark.cartlake.warehouse.url."""
@@ -199,6 +206,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     ingest = add(Commands.ingest, every)
     ingest.add_argument("--feeds", nargs="+", choices=FEEDS_BY_NAME, default=list(FEEDS_BY_NAME))
+    add(Commands.catch_up, feed)
     add(Commands.preview, feed)
     add(Commands.inspect, feed)
     add(Commands.verify)
@@ -237,6 +245,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except CartlakeError as error:
         log.error("%s", error)
         return 1
+    except KeyboardInterrupt:
+        log.info("stopped")
+        return 130
     if result is not None:
         result.show(25, truncate=False)
     return 0

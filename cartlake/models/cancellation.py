@@ -30,7 +30,8 @@ def cancellation_risk(orders: DataFrame, cut_off: date) -> DataFrame:
     """
     is_training = F.col("timestamp") < midnight(cut_off)
     is_cancelled = status_flag("status", "cancelled")
-    day_part = F.floor(hour_of_day("timestamp") / 6)
+    fold = F.when(is_training, F.pmod(F.hash("order_id"), _FOLDS)).otherwise(_SCORED)
+    quarter = F.floor(hour_of_day("timestamp") / 6)
     examples = materialize(
         dated(priced(orders)).select(
             "order_id",
@@ -38,9 +39,9 @@ def cancellation_risk(orders: DataFrame, cut_off: date) -> DataFrame:
             "product_id",
             is_cancelled.alias("is_cancelled"),
             F.when(is_training, is_cancelled).alias("label"),
-            F.when(is_training, F.pmod(F.hash("order_id"), _FOLDS)).otherwise(_SCORED).alias("fold"),
+            fold.alias("fold"),
             F.log1p("amount").alias("log_amount"),
-            *[(day_part == part).cast("double").alias(name) for part, name in enumerate(_DAY_PARTS)],
+            *[(quarter == part).cast("double").alias(name) for part, name in enumerate(_DAY_PARTS)],
         )
     )
     labelled, cancelled = examples.agg(F.count("label"), F.count_if("label")).first()

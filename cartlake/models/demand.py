@@ -7,13 +7,13 @@ from statistics import mean, median
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.analytics import REPORTING_DATE
 from cartlake.feeds import INVENTORY
 from cartlake.functions.counts import fill_default
-from cartlake.functions.money import money_sum
-from cartlake.functions.stock import SALE
+from cartlake.functions.stock import SALE, stock_change
 from cartlake.functions.times import utc_date
 from cartlake.models import FORECAST_START
-from cartlake.operators.cleaning import dated
+from cartlake.operators.cleaning import before, dated
 from cartlake.operators.quantiles import column_quantiles
 from cartlake.session import materialize
 from cartlake.sources.extract import Extract
@@ -43,9 +43,10 @@ def forecast_sales(
     pattern = _weekly_pattern(sales, units)
 
     decay = F.lit(0.5 ** (1 / half_life_days))
-    weighted = money_sum(F.when(is_past, F.round(units * decay ** (F.col("age") - 1), 6)))
+    # Decimals add up to the same sum in any order.
+    weighted = F.when(is_past, units * decay ** (F.col("age") - 1)).cast("decimal(18, 6)")
     days_on_sale = F.greatest(F.max("age"), F.lit(2 * half_life_days))
-    level = weighted * (1 - decay) / (1 - decay**days_on_sale)
+    level = F.sum(weighted) * (1 - decay) / (1 - decay**days_on_sale)
 
     def outlook(day: int) -> Column:
         actual = F.sum(F.when(F.col("age") == -day, F.col("quantity")))
@@ -61,6 +62,29 @@ def forecast_sales(
     return products.where("has_sold").select("product_id", F.inline("outlook"))
 
 
+def restock_needs(
+    movements: DataFrame, as_of: date, lead_days: int = 14, safety_factor: float = 2.0
+) -> DataFrame:
+    """The products whose stock will not cover the forecast for ``lead_days``, and what to order.
+
+    The safety stock is ``safety_factor`` times the square root of the expected units, as sales
+    that come at random vary by about that root. Stock booked below zero counts as none.
+    """
+    movements = before(movements, as_of)
+    expected = (
+        forecast_sales(movements, as_of, lead_days)
+        .groupBy("product_id")
+        .agg(F.round(F.sum("forecast_units"), 2).alias("expected_units"))
+    )
+    stock = movements.groupBy("product_id").agg(F.sum(stock_change()).alias("on_hand"))
+    target = F.round(F.col("expected_units") + safety_factor * F.sqrt("expected_units"))
+    return (
+        expected.join(stock, "product_id")
+        .withColumn("units_to_order", target.cast("long") - F.greatest("on_hand", F.lit(0)))
+        .where(F.col("units_to_order") > 0)
+    )
+
+
 def _without_freak_sales(past: DataFrame) -> Column:
     """A sale's quantity, limited so that one mistyped number cannot set a product's level."""
     (usual,) = column_quantiles(past, {"units": F.col("quantity")}, [Fraction(99, 100)])["units"]
@@ -84,3 +108,8 @@ def _weekly_pattern(sales: DataFrame, units: Column) -> list[float]:
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the history's last two weeks from the weeks before, beside what was sold."""
     return forecast_sales(Extract(spark, data_dir).clean(INVENTORY), FORECAST_START)
+
+
+def restock_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to order at the end of the history so that stock lasts the next two weeks."""
+    return restock_needs(Extract(spark, data_dir).stored_clean(INVENTORY), REPORTING_DATE)

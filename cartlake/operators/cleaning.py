@@ -94,7 +94,8 @@ def clean(bronze: DataFrame, feed: Feed) -> DataFrame:
     """
     # Judging and parsing come first so that the shuffle carries a flag and a number in place of
     # text, and only the columns that the caller goes on to use.
-    judged = bronze.withColumns({"valid": is_valid(feed), "timestamp": parse_event_time("timestamp")})
+    time = parse_event_time("timestamp")
+    judged = bronze.withColumns({"valid": is_valid(feed), "timestamp": time})
     return drop_lineage(first_arrivals(judged, feed).where("valid"), feed)
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.counts import fill_default
 from cartlake.operators.frames import union_all
 from cartlake.operators.skew import SaltedRows
 from cartlake.session import materialize
@@ -40,19 +39,17 @@ def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float = 0
     The pool is modelled as one more node. Its edges are weighted so that it always holds what the
     other nodes are about to pool, which spares every step a separate pass for a global sum.
     """
-    node_count = nodes.count()
-    out_weights = edges.groupBy("node").agg(F.sum("weight").alias("out_weight"))
-    pool = F.array().cast("array<string>")
+    even_share = F.lit(1 / max(nodes.count(), 1))
+    # Real nodes get a mark in front of their names, which leaves the empty name to the pool.
+    pool = F.lit("")
+    nodes = nodes.select(F.concat(F.lit(":"), "node").alias("node"))
+    edges = edges.withColumns({end: F.concat(F.lit(":"), end) for end in ("node", "target")})
 
+    out_weights = edges.groupBy("node").agg(F.sum("weight").alias("out_weight"))
     links = SaltedRows(edges, ["node"], spread_by="target").join(out_weights)
-    links = links.select(
-        F.array("node").alias("node"),
-        "target",
-        (damping * F.col("weight") / F.col("out_weight")).alias("weight"),
-    )
-    even_share = F.lit(1 / max(node_count, 1))
-    shares = nodes.select(pool.alias("node"), nodes["node"].alias("target"), even_share.alias("weight"))
-    inflows = materialize(union_all([links, shares]))
+    links = links.withColumn("weight", damping * F.col("weight") / F.col("out_weight"))
+    shares = nodes.toDF("target").withColumns({"node": pool, "weight": even_share})
+    inflows = materialize(union_all([links.drop("out_weight"), shares]))
 
     pooled = nodes.join(out_weights, "node", "left").select(
         F.col("node").alias("target"),
@@ -61,18 +58,14 @@ def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float = 0
     into_pool = (
         SaltedRows(inflows, ["target"], spread_by="node")
         .join(pooled)
-        .groupBy("node", pool.alias("target"))
-        .agg(F.sum(F.col("weight") * F.col("pooled")).alias("weight"))
+        .groupBy("node")
+        .agg(pool.alias("target"), F.sum(F.col("weight") * F.col("pooled")).alias("weight"))
     )
-    start = union_all(
-        [
-            nodes.select(F.array("node").alias("node"), even_share.alias("value")),
-            pooled.agg(pool.alias("node"), fill_default(F.avg("pooled")).alias("value")),
-        ]
-    )
-    all_edges = union_all([inflows.withColumn("target", F.array("target")), into_pool])
-    scores = propagate(all_edges, start, steps)
-    return scores.select(F.explode("node").alias("node"), F.col("value").alias("score"))
+    pool_at_start = pooled.agg(pool.alias("node"), F.avg("pooled").alias("value"))
+    start = union_all([nodes.withColumn("value", even_share), pool_at_start])
+
+    scores = propagate(union_all([inflows, into_pool]), start, steps).where(F.col("node") != pool)
+    return scores.select(F.substr("node", F.lit(2)).alias("node"), F.col("value").alias("score"))
 
 
 def tree_roots(parents: DataFrame) -> DataFrame:

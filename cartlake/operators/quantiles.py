@@ -1,12 +1,15 @@
 """Exact quantiles of groups of any size."""
 
+import operator
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.counts import fill_default
+from cartlake.operators.cleaning import require_not_null
 from cartlake.operators.frames import group_count, union_all
 
 # Each band of values is about 0.1% wider than the one before.
@@ -32,45 +35,25 @@ def exact_quantiles(
         counts: Named conditions on ``value``, whose rows are counted along the way.
     """
     counts = counts or {}
-    number = F.col(value).cast("double")
-    band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
-    histogram = group_count(df.dropna(subset=list(keys)), *keys, value, name="rows").withColumns(
-        {
-            "band": fill_default(band),
-            "values": F.when(F.isnotnull(value), F.col("rows")).otherwise(0),
-        }
-    )
-
+    histogram = _banded_histogram(df, keys, value)
     group = Window.partitionBy(*keys)
-    bands = histogram.groupBy(*keys, "band").agg(
-        F.sum("values").alias("in_band"),
-        *[F.sum(F.when(test, F.col("rows"))).alias(name) for name, test in counts.items()],
-    )
-    bands = bands.withColumns(
-        {
-            "total": F.sum("in_band").over(group),
-            "below": F.sum("in_band").over(group.orderBy("band")) - F.col("in_band"),
-        }
-    )
-
-    def holds(q: Fraction, below: Column, size: Column) -> Column:
-        rank = F.call_function(
-            "div", F.col("total") * q.numerator + q.denominator - 1, F.lit(q.denominator)
+    bands = (
+        histogram.groupBy(*keys, "band")
+        .agg(
+            F.sum("size").alias("size"),
+            *[F.sum(F.when(test, F.col("rows"))).alias(name) for name, test in counts.items()],
         )
-        return (below < rank) & (rank <= below + size)
-
-    is_wanted = F.array(*[holds(q, F.col("below"), F.col("in_band")) for q in quantiles.values()])
-    wanted = bands.where(F.array_contains(is_wanted, True)).select(*keys, "band", "below", "total")
-    up_to_here = F.sum("values").over(Window.partitionBy(*keys, "band").orderBy(value))
-    placed = histogram.join(wanted, [*keys, "band"]).withColumn(
-        "below", F.col("below") + up_to_here - F.col("values")
+        .withColumn("total", F.sum("size").over(group))
+        .withColumn("below", F.sum("size").over(group.orderBy("band")) - F.col("size"))
     )
-    found = placed.select(
-        *keys,
-        *[
-            F.when(holds(q, F.col("below"), F.col("values")), F.col(value)).alias(name)
-            for name, q in quantiles.items()
-        ],
+
+    wanted = bands.where(reduce(operator.or_, map(_holds_rank, quantiles.values())))
+    below_in_band = F.sum("size").over(Window.partitionBy(*keys, "band").orderBy(value))
+    picks = [F.when(_holds_rank(q), F.col(value)).alias(name) for name, q in quantiles.items()]
+    found = (
+        histogram.join(wanted.select(*keys, "band", "below", "total"), [*keys, "band"])
+        .withColumn("below", F.col("below") + below_in_band - F.col("size"))
+        .select(*keys, *picks)
     )
     return (
         union_all([found, bands.select(*keys, *counts)])
@@ -91,3 +74,20 @@ def column_quantiles(
     wanted = {f"quantile_{index}": q for index, q in enumerate(quantiles)}
     found = exact_quantiles(stacked, ["name"], "value", wanted).collect()
     return {name: [None] * len(quantiles) for name in columns} | {name: q for name, *q in found}
+
+
+def _banded_histogram(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per key and value, its ``band``, its ``rows``, and as ``size`` the ranks that it takes up."""
+    number = F.col(value).cast("double")
+    band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
+    size = F.when(F.isnotnull(value), F.col("rows")).otherwise(0)
+    # Joins add this filter to their own branch. Stating it here lets all branches share one scan.
+    counted = group_count(df.where(require_not_null(keys)), *keys, value, name="rows")
+    return counted.withColumns({"band": fill_default(band), "size": size})
+
+
+def _holds_rank(q: Fraction) -> Column:
+    """Whether rank ``ceil(q * total)`` is among the ``size`` ranks that follow ``below``."""
+    scaled_rank = F.col("total") * q.numerator
+    first, last = F.col("below"), F.col("below") + F.col("size")
+    return (first * q.denominator < scaled_rank) & (scaled_rank <= last * q.denominator)

@@ -1,6 +1,6 @@
 """Window functions over ordered rows that do not send a whole hot key to one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import partial
@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from cartlake.functions import ColumnOrName, as_column
 from cartlake.functions.times import within
 from cartlake.operators.frames import union_all
-from cartlake.operators.skew import hot_key_test
-from cartlake.session import materialize, shuffle_partitions
+from cartlake.operators.skew import hot_key_test, pieces_per_hot_key
+from cartlake.session import materialize
 
 _CHUNK = "_chunk"
 _CARRIED = "_carried"
-_CHUNKS_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -35,6 +34,15 @@ class _Scan:
     includes_current: bool
     backwards: bool = False
 
+    def run(
+        self, df: DataFrame, columns: Collection[str], keys: Sequence[str], order: Sequence[str]
+    ) -> DataFrame:
+        """Replace each of ``columns`` with its running result, by a plain window."""
+        direction = F.desc if self.backwards else F.asc
+        window = Window.partitionBy(*keys).orderBy(*map(direction, order))
+        frame = window.rowsBetween(Window.unboundedPreceding, 0 if self.includes_current else -1)
+        return df.withColumns({name: self.fold(F.col(name)).over(frame) for name in columns})
+
 
 _PREVIOUS = _Scan(F.last, F.max_by, includes_current=False)
 _NEXT = _Scan(F.last, F.min_by, includes_current=False, backwards=True)
@@ -69,12 +77,17 @@ class Sequences:
 
         Without keys, all rows form one sequence. ``df`` is read several times.
         """
+
+        def in_chunks(rows: DataFrame) -> DataFrame:
+            ranges = rows.repartitionByRange(pieces_per_hot_key(df.sparkSession), *keys, *order)
+            return ranges.withColumn(_CHUNK, F.spark_partition_id())
+
         if not keys:
-            return cls(keys, order, None, df)
+            return cls(keys, order, None, in_chunks(df))
         is_hot = hot_key_test(df, keys)
         if is_hot is None:
             return cls(keys, order, df, None)
-        return cls(keys, order, df.where(~is_hot), df.where(is_hot))
+        return cls(keys, order, df.where(~is_hot), in_chunks(df.where(is_hot)))
 
     def with_previous(self, **values: ColumnOrName) -> "Sequences":
         """The value in the row before, null in the first."""
@@ -93,48 +106,37 @@ class Sequences:
         return self._scan(_LAST_KNOWN, values)
 
     def where(self, condition: Column) -> "Sequences":
-        return self._map(lambda df: df.where(condition), lambda df: df.where(condition))
+        """Drop rows, so that later calculations skip them."""
+        ordinary = None if self.ordinary is None else self.ordinary.where(condition)
+        hot = None if self.hot is None else self.hot.where(condition)
+        return replace(self, ordinary=ordinary, hot=hot)
 
     def rows(self) -> DataFrame:
-        return union_all(part for part in (self.ordinary, self.hot) if part is not None)
-
-    def _map(self, ordinary: Callable, hot: Callable) -> "Sequences":
-        return replace(
-            self,
-            ordinary=None if self.ordinary is None else ordinary(self.ordinary),
-            hot=None if self.hot is None else hot(self.hot),
-        )
+        """All rows, with the columns added so far."""
+        parts = [part for part in (self.ordinary, self.hot) if part is not None]
+        return union_all(parts).drop(_CHUNK)
 
     def _scan(self, scan: _Scan, values: dict[str, ColumnOrName]) -> "Sequences":
         inputs = {name: as_column(value) for name, value in values.items()}
-        direction = F.desc if scan.backwards else F.asc
-        order = [direction(name) for name in self.order]
-
-        def fold(df: DataFrame, keys: Sequence[str], by: list[Column], current: bool) -> DataFrame:
-            window = Window.partitionBy(*keys).orderBy(*by)
-            frame = window.rowsBetween(Window.unboundedPreceding, 0 if current else -1)
-            return df.withColumns({name: scan.fold(F.col(name)).over(frame) for name in inputs})
-
-        def whole(df: DataFrame) -> DataFrame:
-            return fold(df.withColumns(inputs), self.keys, order, scan.includes_current)
-
-        def in_chunks(df: DataFrame) -> DataFrame:
-            rows, chunk = self._cut(df.withColumns(inputs)), [*self.keys, _CHUNK]
-            summaries = rows.groupBy(*chunk).agg(
-                *[scan.summarize(F.col(name), F.struct(*self.order)).alias(name) for name in inputs]
-            )
-            carried = fold(summaries, self.keys, [direction(_CHUNK)], current=False)
-            both = union_all([rows, carried.withColumn(_CARRIED, F.lit(True))])
-            folded = fold(both, chunk, [F.desc(_CARRIED), *order], scan.includes_current)
-            return folded.where(F.isnull(_CARRIED)).drop(_CHUNK, _CARRIED)
-
-        return self._map(whole, in_chunks)
+        ordinary, hot = self.ordinary, self.hot
+        if ordinary is not None:
+            ordinary = scan.run(ordinary.withColumns(inputs), inputs, self.keys, self.order)
+        if hot is not None:
+            # The chunks are read twice, and their cuts come from a sample that must not change.
+            hot = self._scan_chunks(scan, materialize(hot.withColumns(inputs)), inputs)
+        return replace(self, ordinary=ordinary, hot=hot)
+
+    def _scan_chunks(self, scan: _Scan, rows: DataFrame, columns: Collection[str]) -> DataFrame:
+        chunk, position = [*self.keys, _CHUNK], F.struct(*self.order)
+        summaries = rows.groupBy(*chunk).agg(
+            *[scan.summarize(F.col(name), position).alias(name) for name in columns]
+        )
+        carried = replace(scan, includes_current=False).run(summaries, columns, self.keys, [_CHUNK])
 
-    def _cut(self, df: DataFrame) -> DataFrame:
-        """Number the chunks. The cuts are drawn from a sample, so they are stored to stay fixed."""
-        chunks = _CHUNKS_PER_PARTITION * shuffle_partitions(df.sparkSession)
-        in_order = df.repartitionByRange(chunks, *self.keys, *self.order)
-        return materialize(in_order.withColumn(_CHUNK, F.spark_partition_id()))
+        leads = F.lit(1 if scan.backwards else -1)
+        both = union_all([rows.withColumn(_CARRIED, F.lit(0)), carried.withColumn(_CARRIED, leads)])
+        scanned = scan.run(both, columns, chunk, [_CARRIED, *self.order])
+        return scanned.where(F.col(_CARRIED) == 0).drop(_CARRIED)
 
 
 def join_latest(
@@ -159,15 +161,15 @@ def join_latest(
     """
     ids = [f"id_{position}" for position in range(len(event_id))]
 
-    def on_time_line(df: DataFrame, row_id: Sequence[str], is_event: bool, row: Column) -> DataFrame:
+    def entries(df: DataFrame, row_id: Sequence[str], is_event: bool, row: Column) -> DataFrame:
         renamed = [F.col(name).alias(alias) for name, alias in zip(row_id, ids, strict=True)]
         return df.select(key, "timestamp", F.lit(is_event).alias("is_event"), *renamed, row)
 
     candidate = F.struct("timestamp", match.alias("match")).alias("candidate")
     time_line = union_all(
         [
-            on_time_line(events, event_id, True, F.struct(*events.columns).alias("event")),
-            on_time_line(candidates, candidate_id, False, candidate),
+            entries(events, event_id, True, F.struct(*events.columns).alias("event")),
+            entries(candidates, candidate_id, False, candidate),
         ]
     )
     sequences = Sequences.of(time_line, [key], ["timestamp", "is_event", *ids])

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.operators.frames import group_count
@@ -15,6 +15,11 @@ _PROBE_ROWS_PER_HOT_KEY = 100
 _SALT = "_salt"
 
 
+def pieces_per_hot_key(spark: SparkSession) -> int:
+    """Several per shuffle partition, so that hashing the pieces fills the partitions evenly."""
+    return 4 * shuffle_partitions(spark)
+
+
 def hot_key_test(df: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the hot keys of ``df``, or None if it has none.
 
@@ -49,7 +54,7 @@ class SaltedRows:
         """An inner or left join with a frame that has few rows per key."""
         if self.is_hot is None:
             return self.rows.join(summary, self.keys, how)
-        salts = F.when(self.is_hot, 4 * shuffle_partitions(summary.sparkSession)).otherwise(1)
+        salts = F.when(self.is_hot, pieces_per_hot_key(summary.sparkSession)).otherwise(1)
         dealt = self.rows.withColumn(_SALT, F.pmod(F.hash(self.spread_by), salts))
         copied = summary.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         return dealt.join(copied, [*self.keys, _SALT], how).drop(_SALT)

@@ -1,6 +1,6 @@
 """Adding new orders to stored tables, with the outcome of a rebuild but not its cost."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.feeds import MESSAGE_ARRIVAL, ORDERS, Feed
@@ -16,6 +16,21 @@ from cartlake.sources.extract import Extract
 from cartlake.sources.lake import Lake
 
 
+def first_messages(messages: DataFrame, feed: Feed) -> DataFrame:
+    """The payload of each id's earliest message, valid or not."""
+    arrivals = first_arrivals(decode_messages(messages, feed), feed, MESSAGE_ARRIVAL)
+    return arrivals.select(*feed.columns)
+
+
+def outcome_of_change() -> Column:
+    """The ``outcome`` of a row that a message changes, given its stored one, null if it is new.
+
+    Outcomes compare a row with the loaded history: ``kept`` from it, ``updated`` since, or
+    ``inserted`` because the history lacks it.
+    """
+    return F.when(F.col("outcome").isin("kept", "updated"), "updated").otherwise("inserted")
+
+
 class MergedSilver:
     """A silver table that grows by merging messages, with an ``origin`` of history or new.
 
@@ -43,8 +58,7 @@ class MergedSilver:
         Each id goes to just one of the two tables, and whatever has reached one is skipped next
         time. A merge can therefore be repeated, wherever it was cut off.
         """
-        decoded = decode_messages(messages, self.feed)
-        arrivals = first_arrivals(decoded, self.feed, MESSAGE_ARRIVAL).select(*self.feed.columns)
+        arrivals = first_messages(messages, self.feed)
         arrivals = self.lake.store("staged", f"merged_{self.feed.name}", arrivals)
         known = union_all([self.table.read(), self.rejected_ids.read()])
         new = materialize(without_ids(arrivals, known, self.feed.key))

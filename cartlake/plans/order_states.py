@@ -1,13 +1,18 @@
 """Orders as things that change. Senders repeat an order's id when its status moves on."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlake.feeds import BRONZE_ARRIVAL, LINEAGE_FIELDS, ORDERS
+from cartlake.functions.times import HOUR, micros, micros_between
 from cartlake.operators.cleaning import dated, dedup_by_key, valid_events
 from cartlake.operators.decoding import to_bronze
+from cartlake.operators.quantiles import exact_quantiles
 from cartlake.operators.sequences import Sequences
+from cartlake.plans.merge import outcome_of_change
 from cartlake.session import materialize
 from cartlake.sources.changelog import ChangeLog
 from cartlake.sources.extract import Extract
@@ -18,17 +23,14 @@ _RECENCY = ("timestamp", "from_topic", *BRONZE_ARRIVAL)
 
 
 class CurrentOrders:
-    """Each order's newest valid version. Invalid copies are ignored and hide nothing.
-
-    ``outcome`` tells how a row relates to the loaded history: ``kept`` from it, ``updated`` by a
-    message, or ``inserted`` because the history lacks the order.
-    """
+    """Each order's newest valid version. Invalid copies are ignored and hide nothing."""
 
     def __init__(self, lake: Lake):
         self.lake = lake
         schema = StructType([*ORDERS.clean_schema, *LINEAGE_FIELDS])
         schema = schema.add("from_topic", "boolean").add("outcome", "string")
-        self.table = ChangeLog(lake.spark, lake.path("merged", "current_orders"), schema, ["order_id"])
+        path = lake.path("merged", "current_orders")
+        self.table = ChangeLog(lake.spark, path, schema, ["order_id"])
 
     def load_history(self, bronze: DataFrame) -> None:
         """Store the starting table. This is done once, before any merge."""
@@ -44,9 +46,8 @@ class CurrentOrders:
             "order_id", F.struct(*_RECENCY).alias("stored"), "outcome"
         )
         is_newer = F.isnull("stored") | (F.struct(*_RECENCY) > F.col("stored"))
-        outcome = F.when(F.col("outcome").isin("kept", "updated"), "updated").otherwise("inserted")
         changes = offered.join(stored, "order_id", "left").where(is_newer)
-        self.table.commit(version + 1, changes.withColumn("outcome", outcome))
+        self.table.commit(version + 1, changes.withColumn("outcome", outcome_of_change()))
 
     def read(self) -> DataFrame:
         return self.table.read().select(*ORDERS.columns, "outcome")
@@ -58,19 +59,10 @@ def _newest_versions(raw: DataFrame, from_topic: bool) -> DataFrame:
 
 
 def status_periods(bronze: DataFrame) -> DataFrame:
-    """One row for each stretch of time that an order spent in one status, from all valid copies."""
-    reports = dedup_by_key(
-        dated(valid_events(bronze, ORDERS)), ["order_id", "timestamp"], BRONZE_ARRIVAL
-    )
-    reports = materialize(reports.select("order_id", "status", "timestamp"))
-    periods = (
-        Sequences.of(reports, ["order_id"], ["timestamp"])
-        .with_previous(previous_status="status")
-        .where(~F.equal_null("status", "previous_status"))
-        .with_running_sum(version=F.lit(1))
-        .with_next(valid_to="timestamp")
-    )
-    return periods.rows().select(
+    """One row for each stretch of time that an order spent in one status."""
+    periods = _status_changes(bronze).with_running_sum(version=F.lit(1))
+    periods = periods.with_next(valid_to="timestamp").rows()
+    return periods.select(
         "order_id",
         F.col("version").cast("int"),
         "status",
@@ -80,6 +72,31 @@ def status_periods(bronze: DataFrame) -> DataFrame:
     )
 
 
+def time_between_statuses(bronze: DataFrame) -> DataFrame:
+    """How often orders move from one status straight to another, and how many hours that takes."""
+    changes = _status_changes(bronze).with_next(to_status="status", until="timestamp").rows()
+    moves = changes.where(F.isnotnull("to_status")).select(
+        F.col("status").alias("from_status"),
+        "to_status",
+        (micros_between("timestamp", "until") / micros(HOUR)).alias("hours"),
+    )
+    quantiles = {"median_hours": Fraction(1, 2), "p95_hours": Fraction(95, 100)}
+    keys = ["from_status", "to_status"]
+    return exact_quantiles(moves, keys, "hours", quantiles, counts={"moves": F.lit(True)})
+
+
+def _status_changes(bronze: DataFrame) -> Sequences:
+    """Of each order's valid, dated copies, those that report another status than the one before."""
+    copies = dated(valid_events(bronze, ORDERS))
+    reports = dedup_by_key(copies, ["order_id", "timestamp"], BRONZE_ARRIVAL)
+    reports = materialize(reports.select("order_id", "status", "timestamp"))
+    return (
+        Sequences.of(reports, ["order_id"], ["timestamp"])
+        .with_previous(previous_status="status")
+        .where(~F.equal_null("status", "previous_status"))
+    )
+
+
 def upsert_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each order's latest state, upsert the waiting orders and return the table."""
     extract, orders = Extract(spark, data_dir), CurrentOrders(Lake.scratch(spark))
@@ -92,3 +109,8 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every order's statuses with their periods of validity."""
     periods = status_periods(Extract(spark, data_dir).bronze[ORDERS].read())
     return Lake.scratch(spark).store("reports", "order_status_history", periods)
+
+
+def order_fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typical and the slow time for each step that the history's orders took."""
+    return time_between_statuses(Extract(spark, data_dir).bronze[ORDERS].read())

@@ -13,7 +13,7 @@ def staging_name(feed: Feed) -> str:
 
 
 def staging_columns(feed: Feed) -> dict[str, str]:
-    """Each silver column's name in the view. Only the event time is renamed, to tell feeds apart."""
+    """Each silver column's name in the view. Only the event time is renamed, after its feed."""
     names = {name: name for name in feed.silver_schema.names}
     return names | {"timestamp": f"{feed.event_name}_timestamp"}
 

@@ -5,40 +5,36 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.feeds import MESSAGE_ARRIVAL, ORDERS, SESSIONS, Feed
+from cartlake.feeds import ORDERS, SESSIONS, Feed
 from cartlake.functions.money import MONEY_TYPE, add_money
 from cartlake.operators.cleaning import first_arrivals, is_valid, without_ids
-from cartlake.operators.decoding import decode_messages
 from cartlake.operators.frames import union_all
-from cartlake.operators.marts import USER_COUNTERS, user_figures, user_totals
+from cartlake.operators.marts import USER_COLUMNS, USER_COUNTERS, user_totals, with_user_figures
+from cartlake.plans.merge import first_messages, outcome_of_change
 from cartlake.session import run_side_by_side
 from cartlake.sources.changelog import ChangeLog
 from cartlake.sources.extract import Extract
 from cartlake.sources.lake import Lake
 
-_TOTALS_SCHEMA = ", ".join(
-    [
-        "user_id string",
-        f"spent {MONEY_TYPE.simpleString()}",
-        *[f"{counter} bigint" for counter in USER_COUNTERS],
-        "in_history boolean",
-        "in_messages boolean",
-    ]
-)
+_SCHEMA = f"""
+    user_id string, total_spent double, avg_order_value double, avg_session_duration double,
+    most_used_device string, outcome string, spent {MONEY_TYPE.simpleString()},
+    {", ".join(f"{counter} bigint" for counter in USER_COUNTERS)}
+"""
 
 
 class UpdatedUsers:
-    """The user summary, stored as sums and counts to which new events can be added.
+    """The user summary, stored together with the sums and counts to which events can be added.
 
     Beside it lies each feed's log of first arrivals, by which copies are recognised. An update
-    writes the logs first and the totals last, all under one version, and reads the logs only up
-    to the totals' version. An update that was cut off has thus had no effect and can be rerun.
+    writes the logs first and the table last, all under one version, and reads the logs only up
+    to the table's version. An update that was cut off has thus had no effect and can be rerun.
     """
 
     def __init__(self, lake: Lake):
         self.lake = lake
         folder = lake.path("merged", "dim_users")
-        self.totals = ChangeLog(lake.spark, f"{folder}/totals", _TOTALS_SCHEMA, ["user_id"])
+        self.table = ChangeLog(lake.spark, f"{folder}/users", _SCHEMA, ["user_id"])
         self.arrivals = {
             feed: ChangeLog(lake.spark, f"{folder}/{feed.name}", feed.payload_schema)
             for feed in (ORDERS, SESSIONS)
@@ -52,11 +48,12 @@ class UpdatedUsers:
             for feed, bronze in history.items()
         }
         run_side_by_side(self.lake.spark, "user history", steps)
-        self.totals.commit(0, self._totals_added_in(0).withColumn("in_history", F.lit(True)))
+        users = with_user_figures(self._totals_added_in(0))
+        self.table.commit(0, users.withColumn("outcome", F.lit("kept")))
 
     def merge(self, order_messages: DataFrame, session_messages: DataFrame) -> None:
         """Add the events whose ids are new. Only the users that they concern are written."""
-        version = self.totals.latest_version() + 1
+        version = self.table.latest_version() + 1
         messages = {ORDERS: order_messages, SESSIONS: session_messages}
         steps = {
             feed.name: partial(self._log_new_arrivals, feed, rows, version)
@@ -64,34 +61,28 @@ class UpdatedUsers:
         }
         run_side_by_side(self.lake.spark, "user update", steps)
 
-        added = self._totals_added_in(version).withColumn("in_messages", F.lit(True))
-        added = self.lake.store("staged", "dim_users_added", added)
-        stored = self.totals.lookup(added.select("user_id"), version - 1)
-        updated = (
+        added = self.lake.store("staged", "dim_users_added", self._totals_added_in(version))
+        stored = self.table.lookup(added.select("user_id"), version - 1)
+        totals = (
             union_all([added, stored])
             .groupBy("user_id")
             .agg(
                 add_money("spent").alias("spent"),
                 *[F.sum(counter).alias(counter) for counter in USER_COUNTERS],
-                *[F.bool_or(flag).alias(flag) for flag in ("in_history", "in_messages")],
+                F.max("outcome").alias("outcome"),
             )
+            .withColumn("outcome", outcome_of_change())
         )
-        self.totals.commit(version, updated)
+        self.table.commit(version, with_user_figures(totals))
 
     def read(self) -> DataFrame:
-        """The summary, with each user's ``outcome`` compared with the loaded history."""
-        outcome = (
-            F.when(F.col("in_history") & F.col("in_messages"), "updated")
-            .when(F.col("in_history"), "kept")
-            .otherwise("inserted")
-        )
-        return self.totals.read().select("user_id", *user_figures(), outcome.alias("outcome"))
+        return self.table.read().select(*USER_COLUMNS, "outcome")
 
     def _log_new_arrivals(self, feed: Feed, messages: DataFrame, version: int) -> None:
-        arrivals = first_arrivals(decode_messages(messages, feed), feed, MESSAGE_ARRIVAL)
-        arrivals = self.lake.store("staged", f"dim_users_{feed.name}", arrivals.select(*feed.columns))
+        offered = first_messages(messages, feed)
+        offered = self.lake.store("staged", f"dim_users_{feed.name}", offered)
         log = self.arrivals[feed]
-        log.commit(version, without_ids(arrivals, log.read(version - 1), feed.key))
+        log.commit(version, without_ids(offered, log.read(version - 1), feed.key))
 
     def _totals_added_in(self, version: int) -> DataFrame:
         return user_totals(

@@ -39,7 +39,7 @@ def layer_report(spark: SparkSession, layer: Layer) -> DataFrame:
 
 
 def latest_ingested(bronze: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` rows that landed last, numbered from 1, beside the table's size. Logs its schema."""
+    """The ``n`` rows that landed last, numbered from 1, with the table's size. Logs the schema."""
     log.info("schema of the bronze table:\n%s", bronze.schema.treeString())
     newest = bronze.orderBy(*map(F.desc, BRONZE_ARRIVAL)).limit(n)
     row = F.struct(*BRONZE_ARRIVAL, F.struct(*bronze.columns).alias("row"))

@@ -23,7 +23,7 @@ def offset_gaps(bronze: Mapping[Feed, DataFrame]) -> DataFrame:
     zero bits, and only the gaps between words need the words in order.
     """
     offsets = per_feed(lambda rows, _: rows.select("kafka_partition", "kafka_offset"), bronze)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("kafka_offset", 64).cast("int"))
+    bit = F.expr("shiftleft(1L, int(pmod(kafka_offset, 64)))")
     words = offsets.groupBy(*_PARTITION, F.shiftright("kafka_offset", 6).alias("word")).agg(
         F.bit_or(bit).alias("bits"),
         F.min("kafka_offset").alias("first"),

@@ -10,7 +10,7 @@ from cartlake.feeds import BRONZE_ARRIVAL, LINEAGE, Feed
 from cartlake.functions.times import parse_event_time, utc_date
 from cartlake.operators.cleaning import first_arrivals, first_breach, is_valid
 from cartlake.operators.frames import merge_profiles, per_feed
-from cartlake.operators.skew import hot_key_test
+from cartlake.operators.skew import hot_key_test, pieces_per_hot_key
 from cartlake.session import materialize, run_side_by_side
 from cartlake.sources.extract import Extract
 from cartlake.sources.lake import Lake
@@ -27,8 +27,8 @@ def rejected_rows(bronze: DataFrame, feed: Feed) -> DataFrame:
 def _mark_copies(rows: DataFrame, key: str) -> DataFrame:
     """Add ``is_copy``, false only for the first arrival of each key.
 
-    All copies are kept, so they cannot be folded away before the shuffle. A hot key's rows
-    compete within their input partition first, and only the winners meet.
+    All copies are kept, so they cannot be folded away before the shuffle. A hot key's rows are
+    dealt out into heats first, and only the winners of the heats meet.
     """
 
     def mark(df: DataFrame, *group: str) -> DataFrame:
@@ -38,7 +38,8 @@ def _mark_copies(rows: DataFrame, key: str) -> DataFrame:
     is_hot = hot_key_test(rows, [key])
     if is_hot is None:
         return mark(rows, key)
-    hot = rows.where(is_hot).withColumn("heat", F.spark_partition_id())
+    heat = F.pmod(F.hash(F.monotonically_increasing_id()), pieces_per_hot_key(rows.sparkSession))
+    hot = rows.where(is_hot).withColumn("heat", heat)
     heats = materialize(mark(hot, key, "heat").drop("heat"))
     finalists = rows.where(~is_hot).unionByName(heats.where(~F.col("is_copy")).drop("is_copy"))
     return mark(finalists, key).unionByName(heats.where("is_copy"))
@@ -46,9 +47,11 @@ def _mark_copies(rows: DataFrame, key: str) -> DataFrame:
 
 def store_quarantine(bronze: Mapping[Feed, DataFrame], lake: Lake) -> DataFrame:
     """Replace ``quarantine/<feed>`` with the rejected rows; return their ids and reasons."""
-    steps = {
-        feed.name: partial(_store_rejected, rows, feed, lake) for feed, rows in bronze.items()
-    }
+
+    def store(feed: Feed) -> DataFrame:
+        return lake.store("quarantine", feed.name, rejected_rows(bronze[feed], feed))
+
+    steps = {feed.name: partial(store, feed) for feed in bronze}
     stored = run_side_by_side(lake.spark, "quarantine", steps)
     return per_feed(
         lambda rows, feed: rows.select(F.col(feed.key).alias("record_id"), *LINEAGE, "reason"),
@@ -56,10 +59,6 @@ def store_quarantine(bronze: Mapping[Feed, DataFrame], lake: Lake) -> DataFrame:
     )
 
 
-def _store_rejected(bronze: DataFrame, feed: Feed, lake: Lake) -> DataFrame:
-    return lake.store("quarantine", feed.name, rejected_rows(bronze, feed))
-
-
 def cleaning_by_day(bronze: DataFrame, feed: Feed) -> DataFrame:
     """Per day of ingestion, how many rows have no id, are copies, are invalid or reach silver."""
     day = utc_date("ingestion_timestamp").alias("ingestion_date")
@@ -116,6 +115,21 @@ def disagreeing_ids(bronze: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def valid_copies_of_lost_ids(bronze: DataFrame, feed: Feed) -> DataFrame:
+    """Ids lost to an invalid first copy: the ``reason``, and where their first valid copy lies."""
+    arrival = F.struct(*BRONZE_ARRIVAL)
+    ids = (
+        bronze.where(F.isnotnull(feed.key))
+        .groupBy(F.col(feed.key).alias("record_id"))
+        .agg(
+            F.min_by(first_breach(feed), arrival).alias("reason"),
+            F.min(F.when(is_valid(feed), arrival)).alias("repair"),
+        )
+    )
+    lost = ids.where(F.isnotnull("reason") & F.isnotnull("repair"))
+    return lost.select("record_id", "reason", *[f"repair.{name}" for name in LINEAGE])
+
+
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every raw row that cleaning removes and return its id, lineage and reason."""
     return store_quarantine(Extract(spark, data_dir).raw_rows(), Lake.scratch(spark))
@@ -129,3 +143,8 @@ def daily_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def conflicting_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids of every feed whose copies disagree."""
     return per_feed(disagreeing_ids, Extract(spark, data_dir).raw_rows())
+
+
+def recoverable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows of every feed from which a lost id could be restored."""
+    return per_feed(valid_copies_of_lost_ids, Extract(spark, data_dir).raw_rows())

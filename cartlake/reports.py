@@ -81,6 +81,7 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "bronze_column_profile": lambda i: per_feed(inspection.column_profile, i.bronze),
     "daily_cleaning_audit": lambda i: per_feed(rejections.cleaning_by_day, i.bronze),
     "conflicting_copies": lambda i: per_feed(rejections.disagreeing_ids, i.bronze),
+    "recoverable_rows": lambda i: per_feed(rejections.valid_copies_of_lost_ids, i.bronze),
     "payload_schema_drift": lambda i: per_feed(drift.observed_fields, i.messages),
     "offset_continuity": lambda i: offsets.offset_gaps(i.bronze),
     "consumer_lag": lambda i: offsets.unread_messages(i.bronze, i.messages),
@@ -88,6 +89,7 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "feed_volume_alerts": lambda i: freshness.hourly_volume(i.bronze),
     # Orders
     "order_status_history": lambda i: order_states.status_periods(i.bronze[ORDERS]),
+    "order_fulfilment_times": lambda i: order_states.time_between_statuses(i.bronze[ORDERS]),
     "daily_revenue": lambda i: revenue.revenue_by_day(i.orders),
     "revenue_cube": lambda i: revenue.revenue_subtotals(i.orders),
     "order_time_heatmap": lambda i: revenue.weekly_rhythm(i.orders, i.views),
@@ -123,6 +125,7 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "user_segments": lambda i: segments.segment_users(i.users),
     "product_recommendations": lambda i: recommendations.recommend(i.orders, i.as_of),
     "demand_forecast": lambda i: demand.forecast_sales(i.movements, i.as_of),
+    "restock_suggestions": lambda i: demand.restock_needs(i.movements, i.as_of),
     "automated_traffic_scores": lambda i: automated_traffic.automation_scores(i.views, i.orders),
 }
 

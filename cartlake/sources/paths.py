@@ -4,6 +4,12 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path as a full URI."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)
@@ -18,12 +24,8 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
 
 def overlaps(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths are the same or one lies inside the other, however they are spelled."""
-
-    def folder(path: str) -> str:
-        file_system, location = _resolve(spark, path)
-        return file_system.makeQualified(location).toString().rstrip("/") + "/"
-
-    outer, inner = sorted([folder(first), folder(second)], key=len)
+    folders = [absolute(spark, path).rstrip("/") + "/" for path in (first, second)]
+    outer, inner = sorted(folders, key=len)
     return inner.startswith(outer)
 
 

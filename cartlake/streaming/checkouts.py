@@ -49,20 +49,23 @@ class CheckoutOrders(UpsertedTable):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         batch = self.stage("messages", batch)
-        new_checkouts = batch.where(F.isnull("order_id"))
-        self.checkouts.commit(version, new_checkouts)
-
-        reopened = self.orders.lookup(self._user_days(new_checkouts), version - 1)
-        orders = union_all([batch.where(F.isnotnull("order_id")), reopened]).select(*_ORDER_COLUMNS)
+        orders = batch.where(F.isnotnull("order_id"))
+        checkouts = batch.where(F.isnull("order_id"))
+        self.checkouts.commit(version, checkouts)
         if version > 0:
-            orders = self.stage("orders", orders)
-            checkouts = self.stage("checkouts", self.checkouts.lookup(self._user_days(orders), version))
-        else:
-            checkouts = new_checkouts
+            reopened = self.orders.lookup(self._user_days(checkouts), version - 1)
+            orders = self.stage("orders", union_all([orders, reopened]))
+            in_reach = self.checkouts.lookup(self._user_days(orders), version)
+            checkouts = self.stage("checkouts", in_reach)
 
-        match = F.struct("session_id", "device", F.col("timestamp").alias("checkout_timestamp"))
         matched = join_latest(
-            orders, checkouts, "user_id", match, self.lookback, _POSITION, _POSITION
+            orders.select(*_ORDER_COLUMNS),
+            checkouts,
+            key="user_id",
+            match=F.struct("session_id", "device", F.col("timestamp").alias("checkout_timestamp")),
+            lookback=self.lookback,
+            event_id=_POSITION,
+            candidate_id=_POSITION,
         )
         self.orders.commit(version, matched)
 

@@ -62,7 +62,7 @@ class QualityMonitor(UpsertedTable):
         self.hours.commit(version, batch)
         alerts = self.hours.changes(version).where("alert")
         for feed, hours in group_count(alerts, "feed").collect():
-            log.warning("%s: over %d%% bad messages in %d hours", feed, self.max_rejected_pct, hours)
+            log.warning("%s: too many bad messages in %d of the hours just updated", feed, hours)
 
     def read(self) -> DataFrame:
         return self.hours.read()

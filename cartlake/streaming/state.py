@@ -17,7 +17,7 @@ BATCH = "batch_started_at"
 
 
 def with_batch_mark(stream: DataFrame) -> DataFrame:
-    """Add ``BATCH``, which differs between micro-batches and stays the same when one is repeated."""
+    """Add ``BATCH``, which rises with every micro-batch and is the same when one is repeated."""
     return stream.withColumn(BATCH, F.current_timestamp())
 
 

@@ -37,8 +37,8 @@ class RunningTotals(UpsertedTable):
     def __init__(self, lake: Lake):
         super().__init__(lake)
         (self.feed,) = self.feeds
-        events = self.feed.clean_schema.add("msg_timestamp", "timestamp").add("overturns", "boolean")
-        self.events = self.change_log("events", events, [self.feed.key])
+        schema = self.feed.clean_schema.add("msg_timestamp", "timestamp")
+        self.events = self.change_log("events", schema.add("overturns", "boolean"), [self.feed.key])
         self.totals = self.change_log("totals", self.schema, self.group)
 
     @abstractmethod
@@ -86,6 +86,7 @@ class HourlyRevenue(RunningTotals):
 
     An order counts if its time is within ``tolerance`` of when the broker received it. That is a
     property of the order, whereas a watermark would move with the batches and with wrong clocks.
+    The other orders, undated ones included, are stored in ``set_aside``.
     """
 
     name = "hourly_revenue"
@@ -97,6 +98,16 @@ class HourlyRevenue(RunningTotals):
         order_count bigint, cancelled_count bigint, revenue {MONEY_TYPE.simpleString()}
     """
 
+    def __init__(self, lake: Lake):
+        super().__init__(lake)
+        schema = ORDERS.clean_schema.add("msg_timestamp", "timestamp")
+        self.set_aside = self.change_log("set_aside", schema, [ORDERS.key])
+
+    def apply(self, batch: DataFrame, version: int) -> None:
+        super().apply(batch, version)
+        orders = self.events.changes(version).where(~self._on_time() | F.col("overturns"))
+        self.set_aside.commit(version, orders.withColumn(DELETED, F.col(DELETED) | self._on_time()))
+
     def contributions(self, events: DataFrame) -> DataFrame:
         return events.where(self._on_time()).select(
             epoch_day("timestamp").alias(EVENT_DAY),
@@ -118,10 +129,6 @@ class HourlyRevenue(RunningTotals):
         totals = self.totals.read().drop(EVENT_DAY)
         return totals.withColumn("revenue", fill_default(money_value("revenue")))
 
-    def set_aside(self) -> DataFrame:
-        """The stored orders that are not counted: undated, too late or too far in the future."""
-        return self.events.read().where(~self._on_time()).drop("overturns")
-
     def _on_time(self) -> Column:
         delay = micros_between("timestamp", "msg_timestamp")
         return fill_default(F.abs(delay) <= micros(self.tolerance), False)

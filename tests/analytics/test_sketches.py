@@ -60,6 +60,7 @@ def test_amount_quantiles_are_within_half_a_percent_of_rank(spark, sample_dir):
             assert exact[max(first, 1) - 1] <= estimate <= exact[min(last, count) - 1]
 
 
+@pytest.mark.usefixtures("fixed_shuffles")
 def test_heavy_users_among_far_more_users_than_the_sketch_tracks(spark):
     row = F.pmod(F.col("id"), 1000)
     user = (

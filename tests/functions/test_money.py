@@ -19,7 +19,7 @@ def sums_and_means(spark, groups):
 def test_sums_and_means_equal_decimal_arithmetic(spark):
     draw = random.Random(1)
     groups = {
-        f"group {n:03}": [draw.randrange(1, 4000) / draw.choice([100, 200]) for _ in range(n % 5 + 1)]
+        f"{n:03}": [draw.randrange(1, 4000) / draw.choice([100, 200]) for _ in range(n % 5 + 1)]
         for n in range(300)
     }
     expected = []

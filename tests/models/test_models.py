@@ -14,7 +14,7 @@ from cartlake.functions.times import midnight
 from cartlake.models import FORECAST_START, TRAINING_END
 from cartlake.models.automated_traffic import automation_scores
 from cartlake.models.cancellation import cancellation_model, cancellation_risk
-from cartlake.models.demand import demand_forecast, forecast_sales
+from cartlake.models.demand import demand_forecast, forecast_sales, restock_needs
 from cartlake.models.recommendations import product_recommendations, recommend
 from cartlake.models.repeat_purchase import reorder_chance, repeat_purchase_model
 from cartlake.models.segments import segment_users, user_segments
@@ -43,7 +43,8 @@ def test_cancellation_risk_beats_the_overall_rate_without_seeing_later_statuses(
     scored = rows_of(cancellation_model(spark, extract.folder))
     ((rate, later_orders),) = select(
         f"SELECT avg((status = 'cancelled')::INTEGER) FILTER (timestamp < '{TRAINING_END}'),"
-        f" count(*) FILTER (timestamp >= '{TRAINING_END}') FROM clean_orders WHERE isfinite(amount)",
+        f" count(*) FILTER (timestamp >= '{TRAINING_END}')"
+        " FROM clean_orders WHERE isfinite(amount)",
         extract.folder,
     )
     assert len(scored) == later_orders
@@ -142,7 +143,8 @@ def test_a_buyer_of_nearly_everything_is_offered_all_the_rest(spark):
     purchases = [("guest", f"p{n:02}") for n in range(40)] + [("u", "x"), ("v", "y"), ("v", "y")]
     rows = [(f"o{n}", *pair, 1.0, "placed", at("2026-01-01")) for n, pair in enumerate(purchases)]
     lists = recommend(frame(spark, ORDERS.clean_schema, rows), TRAINING_END)
-    assert_same_rows(lists.where("user_id = 'guest'").select("place", "product_id"), [(1, "x"), (2, "y")])
+    offered = lists.where("user_id = 'guest'").select("place", "product_id")
+    assert_same_rows(offered, [(1, "x"), (2, "y")])
 
 
 def test_the_forecast_beats_repeating_last_week_and_forecasting_nothing(spark, extract):
@@ -159,7 +161,8 @@ def test_the_forecast_beats_repeating_last_week_and_forecasting_nothing(spark, e
     for product, day, actual, forecast in rows:
         assert actual == sold[product, day] and forecast >= 0
         last_week = FORECAST_START + timedelta(days=(day - FORECAST_START).days % 7 - 7)
-        for name, guess in {"model": forecast, "repeat": sold[product, last_week], "zero": 0}.items():
+        guesses = {"model": forecast, "repeat": sold[product, last_week], "zero": 0}
+        for name, guess in guesses.items():
             errors[name] += (guess - actual) ** 2
     assert errors["model"] < min(errors["repeat"], errors["zero"])
 
@@ -175,13 +178,28 @@ def test_steady_sales_are_forecast_despite_a_mistyped_quantity(spark):
     assert [row[2:] for row in rows_of(forecast)] == [(900, pytest.approx(5, rel=0.05))] * 14
 
 
+def test_restocking_covers_the_forecast_and_a_safety_stock(spark):
+    today = at("2026-03-23")
+    stock = {"plenty": 1000, "short": 30, "oversold": -5}
+    movements = [(product, 7, "sale", age) for product in stock for age in range(1, 101)]
+    movements += [(product, 700 + units, "restock", 200) for product, units in stock.items()]
+    movements += [("never sold", 5, "restock", 1), ("short", 9000, "restock", -1)]
+    rows = [
+        (f"e{n}", product, "w", units, action, today - timedelta(days=age))
+        for n, (product, units, action, age) in enumerate(movements)
+    ]
+    needs = restock_needs(frame(spark, INVENTORY.clean_schema, rows), today.date(), lead_days=7)
+    assert_same_rows(needs, [("short", 49.0, 30, 49 + 14 - 30), ("oversold", 49.0, -5, 49 + 14)])
+
+
 def test_a_crawler_stands_out_and_busy_people_do_not(spark, extract):
     # A crawler and an undated view, made up for the test and added to the sample's accounts.
     times = [at("2026-01-07") + timedelta(seconds=3 * n) for n in range(300)]
     added = [(f"c{n}", "crawler", "product_detail", 2, "desktop", t) for n, t in enumerate(times)]
     added.append(("once", "one brief view", "home", 1, "mobile", None))
     views = extract.stored_clean(SESSIONS).union(frame(spark, SESSIONS.clean_schema, added))
-    accounts = {row.user_id: row for row in automation_scores(views, extract.clean(ORDERS)).collect()}
+    scores = automation_scores(views, extract.clean(ORDERS))
+    accounts = {row.user_id: row for row in scores.collect()}
 
     assert len(accounts) == len(select("SELECT * FROM dim_users", extract.folder)) + 2
     assert all(0 <= account.score <= 1 for account in accounts.values())

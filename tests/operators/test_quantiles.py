@@ -27,7 +27,8 @@ def test_quantiles_equal_those_of_a_sorted_list(spark):
     expected = []
     for key, group in groups.items():
         known = sorted(value for value in group if value is not None)
-        picks = [known[math.ceil(q * len(known)) - 1] if known else None for q in QUANTILES.values()]
+        ranks = [math.ceil(q * len(known)) for q in QUANTILES.values()]
+        picks = [known[rank - 1] if known else None for rank in ranks]
         expected.append((key, group.count(None), *picks))
     assert_same_rows(found, expected)
 

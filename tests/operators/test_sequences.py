@@ -20,7 +20,8 @@ SCHEMA = "key string, time int, id int, value long"
 def rows():
     """Half of the rows have one key and one time, so that no time bucket could split them."""
     draw = random.Random(3)
-    places = [("hot", 0)] * 400 + [(f"k{draw.randrange(90)}", draw.randrange(3)) for _ in range(400)]
+    places = [("hot", 0)] * 400
+    places += [(f"k{draw.randrange(90)}", draw.randrange(3)) for _ in range(400)]
     return [(*place, n, n if draw.random() < 0.05 else None) for n, place in enumerate(places)]
 
 
@@ -83,9 +84,10 @@ def test_the_as_of_join_includes_both_ends_of_its_lookback(spark):
         "too early": (noon - tick, None),
         "undated": (None, None),
     }
+    candidates = [("u", "a", noon), ("u", "b", noon), ("u", "c", None), ("v", "d", noon)]
     matched = join_latest(
         frame(spark, schema, [("u", name, time) for name, (time, _) in events.items()]),
-        frame(spark, schema, [("u", "a", noon), ("u", "b", noon), ("u", "c", None), ("v", "d", noon)]),
+        frame(spark, schema, candidates),
         key="user",
         match=F.struct(F.col("id").alias("matched")),
         lookback=hour,

@@ -59,7 +59,8 @@ def test_an_export_is_an_exact_copy_and_never_overwrites_its_source(spark, silve
     destination = scratch_path(spark, "export")
     for _ in range(2):
         report = delivery.export_layer(silver_lake, destination, prefix="shop/clean")
-    assert report.where("file_count >= 1 AND relative_path = 'shop/clean/' || table_name").count() == 3
+    paths = report.where("file_count >= 1").select("relative_path")
+    assert_same_rows(paths, [(f"shop/clean/{feed.name}",) for feed in FEEDS])
 
     with pytest.raises(StepsFailed) as raised:
         delivery.export_layer(silver_lake, f"{silver_lake.root}/.")

@@ -49,7 +49,7 @@ def test_a_user_update_that_is_cut_off_has_no_effect(extract, lake):
     messages = [extract.topics[feed].read() for feed in (ORDERS, SESSIONS)]
     users.load_history(extract.bronze[ORDERS].read(), extract.bronze[SESSIONS].read())
     with (
-        failing(ChangeLog, "commit", when=lambda log, *_: log is users.totals),
+        failing(ChangeLog, "commit", when=lambda log, *_: log is users.table),
         pytest.raises(InjectedFailure),
     ):
         users.merge(*messages)

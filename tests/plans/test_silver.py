@@ -2,8 +2,8 @@ import logging
 
 import pytest
 
-from cartlake import INVENTORY, ORDERS, SESSIONS, Extract
-from cartlake.errors import ChecksFailed, StepsFailed
+from cartlake import INVENTORY, ORDERS, SESSIONS, Extract, Table
+from cartlake.errors import CartlakeError, ChecksFailed, StepsFailed
 from cartlake.plans import silver
 from cartlake.quality.inspection import layer_report
 from tests.support.compare import assert_matches_spec, rows_of
@@ -21,7 +21,8 @@ def is_orders(*arguments):
 
 def test_a_rebuild_replaces_the_table_and_reports_its_counts(bronze, lake, odd_dir, caplog):
     caplog.set_level(logging.INFO, "cartlake")
-    first, second = (silver.rebuild_table(bronze[ORDERS], lake.silver[ORDERS], ORDERS) for _ in "12")
+    first = silver.rebuild_table(bronze[ORDERS], lake.silver[ORDERS], ORDERS)
+    second = silver.rebuild_table(bronze[ORDERS], lake.silver[ORDERS], ORDERS)
     stored = lake.silver[ORDERS].read()
 
     assert first == second == silver.CleaningAudit(bronze[ORDERS].read().count(), stored.count())
@@ -31,6 +32,11 @@ def test_a_rebuild_replaces_the_table_and_reports_its_counts(bronze, lake, odd_d
     assert stamp is not None
 
 
+def test_a_rebuild_never_overwrites_its_input(lake):
+    with pytest.raises(CartlakeError, match="would overwrite the bronze table"):
+        silver.rebuild_table(lake.bronze[ORDERS], Table(lake.spark, lake.root), ORDERS)
+
+
 def test_a_failed_rebuild_is_tried_once_more(bronze, lake, odd_dir):
     with failing(silver, "rebuild_table", when=is_orders, times=1) as failed:
         report = silver.refresh_layer(bronze, lake)

@@ -1,6 +1,8 @@
 """Live tables must not depend on arrival order, batch boundaries, restarts or repeated batches."""
 
+import io
 import random
+from contextlib import redirect_stdout
 
 import pytest
 
@@ -8,6 +10,7 @@ from cartlake import INVENTORY, ORDERS, SESSIONS, Extract, FolderTopic
 from cartlake.errors import StepsFailed
 from cartlake.operators.visits import VISIT_GAP
 from cartlake.plans.gold import DIM_PRODUCTS, DIM_USERS, store_marts
+from cartlake.session import default_settings
 from cartlake.streaming.checkouts import CheckoutOrders
 from cartlake.streaming.clean_views import LiveSilverSessions
 from cartlake.streaming.dead_letters import DeadLetters
@@ -26,7 +29,9 @@ class Feeder:
 
     def __init__(self, table, folder):
         self.table, self.folder, self.waves = table, folder, 0
-        self.topics = {feed: FolderTopic(table.spark, str(folder / feed.name)) for feed in table.feeds}
+        self.topics = {
+            feed: FolderTopic(table.spark, str(folder / feed.name)) for feed in table.feeds
+        }
 
     def deliver(self, messages):
         self.waves += 1
@@ -87,6 +92,24 @@ def test_enriched_orders_are_appended_once(spark, lake, odd_dir, tmp_path):
     assert_matches_spec(feeder.deliver({}), "stream_enriched_orders", odd_dir)
 
 
+def test_enrichment_splits_a_hot_user_once_the_tables_outgrow_a_broadcast(lake, odd_dir, tmp_path):
+    spark, payload = lake.spark, ("o", "guest", "hit", 1.0, "placed", None)
+    store_marts(lake, Extract(spark, odd_dir), DIM_USERS, DIM_PRODUCTS)
+    for part in range(4):
+        flood = [message(ORDERS, part * 1000 + n, "2026-04-01", payload) for n in range(1000)]
+        write_messages(tmp_path / f"{part}.parquet", flood)
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+    }
+    with default_settings(spark, as_if_large), redirect_stdout(io.StringIO()) as plan:
+        query = EnrichedOrders(lake).start({ORDERS: FolderTopic(spark, str(tmp_path))})
+        query.awaitTermination()
+        query.explain()
+    assert plan.getvalue().count("SortMergeJoin(skew=true)") == 2
+
+
 def test_dead_letters_are_appended_once_with_their_bytes(lake, odd_dir, tmp_path):
     feeder = Feeder(DeadLetters(lake), tmp_path)
     for wave in shuffled_waves(odd_dir, DeadLetters.feeds, 2):
@@ -110,7 +133,7 @@ def test_revenue_adds_new_orders_and_retracts_an_overturned_one(lake, tmp_path):
     with failing(HourlyRevenue, "_recount", when=lambda *_: True):
         totals = feeder.deliver({ORDERS: [retry, stale, order(4, "11:05", "d", "p", 0.2)]})
     assert_same_rows(totals, [(hour, "p", 2, 0, 0.3), (hour, "q", 1, 0, 5.0)])
-    assert_same_rows(table.set_aside().select("order_id"), [("c",)])
+    assert_same_rows(table.set_aside.read().select("order_id"), [("c",)])
 
     earlier_invalid_copy = order(5, "10:59", "b", "q", -5.0)
     assert_same_rows(feeder.deliver({ORDERS: [earlier_invalid_copy]}), [(hour, "p", 2, 0, 0.3)])

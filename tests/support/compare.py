@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame
 from cartlake.feeds import FEEDS
 from cartlake.sql_specs import sql_spec, with_definitions
 
-TABLES = [f"bronze_{feed.name}" for feed in FEEDS] + [f"{feed.event_name}_messages" for feed in FEEDS]
+TABLES = [
+    *[f"bronze_{feed.name}" for feed in FEEDS],
+    *[f"{feed.event_name}_messages" for feed in FEEDS],
+]
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:

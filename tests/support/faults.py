@@ -14,7 +14,7 @@ class InjectedFailure(Exception):
 def failing(
     owner: object, method: str, when: Callable[..., bool], times: int = 1000
 ) -> Iterator[list[tuple]]:
-    """Make the first ``times`` calls whose arguments satisfy ``when`` fail, and list those calls."""
+    """Make the first ``times`` calls whose arguments satisfy ``when`` fail, and list them."""
     original, failed = getattr(owner, method), []
 
     def flaky(*args: object, **kwargs: object) -> object:

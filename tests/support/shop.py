@@ -84,6 +84,7 @@ def _table(rows: Iterable[Sequence], schema: pa.Schema) -> pa.Table:
 
 # The last two names sort differently by code point and by UTF-16 unit.
 _ODD_NAMES = ["", " ", "～", "\U0001f600"]
+_REPEATED_IDS = ["flood"] * 6 + _ODD_NAMES
 _TEXT_VALUES = {
     "user_id": ["guest"] * 10 + [f"u{n}" for n in range(16)] + _ODD_NAMES,
     "product_id": ["hit"] * 12 + [f"p{n}" for n in range(24)] + _ODD_NAMES,
@@ -105,6 +106,7 @@ def _odd_time(draw: random.Random) -> datetime:
 def _odd_payload(feed: Feed, draw: random.Random, time: datetime, ids: int) -> list:
     good_measures = _AMOUNTS if feed is ORDERS else [1, 1, 2, 3, 5, 40, 2**31 - 1]
     bad_measures = [0.0, -0.0, -1.5, NAN, INFINITY] if feed is ORDERS else [0, -7]
+    bad_categories = ["", "lost", feed.allowed[0].upper()]
     times = [
         *[time.isoformat()] * 6,
         time.isoformat(" "),
@@ -115,10 +117,10 @@ def _odd_payload(feed: Feed, draw: random.Random, time: datetime, ids: int) -> l
         draw.choice(_BAD_TIMES),
     ]
     payload = [
-        draw.choice(["flood", *_ODD_NAMES, "flood"] if draw.random() < 0.3 else [f"e{draw.randrange(ids)}"]),
+        draw.choice(_REPEATED_IDS) if draw.random() < 0.3 else f"e{draw.randrange(ids)}",
         *[draw.choice(_TEXT_VALUES[name]) for name in feed.required],
         draw.choice(bad_measures if draw.random() < 0.04 else good_measures),
-        draw.choice(["", "lost", feed.allowed[0].upper()] if draw.random() < 0.04 else feed.allowed),
+        draw.choice(bad_categories if draw.random() < 0.04 else feed.allowed),
         draw.choice(times),
     ]
     return [None if draw.random() < 0.02 else value for value in payload]

@@ -4,6 +4,21 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+# Thousands of tiny jobs spend their time on compiling and on checksum files, not on rows.
+_QUICK_ON_SMALL_DATA = {
+    "spark.buffer.pageSize": "1m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.shuffle.checksum.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
 
 def start_test_session(folder: Path) -> SparkSession:
     """A local session in a time zone with daylight saving, on which no result may depend."""
@@ -15,7 +30,7 @@ def start_test_session(folder: Path) -> SparkSession:
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.buffer.pageSize", "1m")
+        .config(map=_QUICK_ON_SMALL_DATA)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cartlake import ORDERS, SESSIONS, Extract
+from cartlake import FEEDS, ORDERS, SESSIONS, Extract
 from cartlake.analytics import journeys, revenue, stock
 from cartlake.operators.cleaning import dated, valid_events
 from cartlake.operators.decoding import decode_messages, to_bronze
@@ -29,7 +29,8 @@ def test_landing_shuffles_nothing(extract, plan_of):
 
 
 def test_messages_and_times_are_parsed_once_however_they_are_filtered(extract, plan_of):
-    plan = plan_of(dated(valid_events(decode_messages(extract.topics[ORDERS].read(), ORDERS), ORDERS)))
+    decoded = decode_messages(extract.topics[ORDERS].read(), ORDERS)
+    plan = plan_of(dated(valid_events(decoded, ORDERS)))
     assert plan.count("from_json(StructField") == 1
     assert plan.count("try_cast(CASE") == 1
 
@@ -52,6 +53,13 @@ def test_the_user_summary_joins_without_a_shuffle_of_its_own(extract, plan_of):
     assert plan.count("Exchange") == 2
 
 
+def test_exact_quantiles_read_their_input_once(spark, sample_dir, plan_of):
+    report = freshness.arrival_delay_report(spark, sample_dir)
+    report.collect()
+    executed, _ = plan_of(report).split("== Initial Plan ==")
+    assert executed.count("FileScan") == len(FEEDS)
+
+
 def test_the_newest_rows_are_found_without_sorting_the_table(spark, sample_dir, plan_of):
     assert "TakeOrderedAndProject" in plan_of(inspection.latest_bronze_orders(spark, sample_dir))
 
