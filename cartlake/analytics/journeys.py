@@ -84,12 +84,10 @@ def last_view_before_order(
     view_time = F.col("timestamp").alias("view_timestamp")
     attributed = join_latest(
         orders.select("order_id", "user_id", "timestamp"),
-        dated(views),
+        dated(views).select("user_id", "session_id", "page_viewed", "device", view_time),
         key="user_id",
-        match=F.struct("session_id", "page_viewed", "device", view_time),
+        candidate_time="view_timestamp",
         lookback=lookback,
-        event_id=["order_id"],
-        candidate_id=["session_id"],
     )
     return attributed.withColumnRenamed("timestamp", "order_timestamp")
 

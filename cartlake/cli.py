@@ -131,6 +131,7 @@ class Commands:
 
     def check(self) -> DataFrame:
         """Test the staging views and gold tables against their assertions."""
+        gold.attach_models(self.lake)
         return gold.check_models(self.lake)
 
     def run_all(self) -> DataFrame:

@@ -22,8 +22,9 @@ def propagate(edges: DataFrame, values: DataFrame, steps: int) -> DataFrame:
     for step in range(steps):
         if step > 0 and step % _STEPS_PER_CHECKPOINT == 0:
             values = materialize(values)
+        # Values have one row per node, so hashing them spares every step a sort of the edges.
         values = (
-            outgoing.join(values)
+            outgoing.join(values.hint("shuffle_hash"))
             .groupBy(F.col("target").alias("node"))
             .agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
         )

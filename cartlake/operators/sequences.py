@@ -1,6 +1,6 @@
 """Window functions over ordered rows that do not send a whole hot key to one task."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import partial
@@ -35,13 +35,13 @@ class _Scan:
     backwards: bool = False
 
     def run(
-        self, df: DataFrame, columns: Collection[str], keys: Sequence[str], order: Sequence[str]
+        self, df: DataFrame, values: Mapping[str, Column], keys: Sequence[str], order: Sequence[str]
     ) -> DataFrame:
-        """Replace each of ``columns`` with its running result, by a plain window."""
+        """Add the running result of each of the named ``values``, by a plain window."""
         direction = F.desc if self.backwards else F.asc
         window = Window.partitionBy(*keys).orderBy(*map(direction, order))
         frame = window.rowsBetween(Window.unboundedPreceding, 0 if self.includes_current else -1)
-        return df.withColumns({name: self.fold(F.col(name)).over(frame) for name in columns})
+        return df.withColumns({name: self.fold(values[name]).over(frame) for name in values})
 
 
 _PREVIOUS = _Scan(F.last, F.max_by, includes_current=False)
@@ -120,16 +120,17 @@ class Sequences:
         inputs = {name: as_column(value) for name, value in values.items()}
         ordinary, hot = self.ordinary, self.hot
         if ordinary is not None:
-            ordinary = scan.run(ordinary.withColumns(inputs), inputs, self.keys, self.order)
+            ordinary = scan.run(ordinary, inputs, self.keys, self.order)
         if hot is not None:
             # The chunks are read twice, and their cuts come from a sample that must not change.
             hot = self._scan_chunks(scan, materialize(hot.withColumns(inputs)), inputs)
         return replace(self, ordinary=ordinary, hot=hot)
 
-    def _scan_chunks(self, scan: _Scan, rows: DataFrame, columns: Collection[str]) -> DataFrame:
+    def _scan_chunks(self, scan: _Scan, rows: DataFrame, names: Iterable[str]) -> DataFrame:
+        columns = {name: F.col(name) for name in names}
         chunk, position = [*self.keys, _CHUNK], F.struct(*self.order)
         summaries = rows.groupBy(*chunk).agg(
-            *[scan.summarize(F.col(name), position).alias(name) for name in columns]
+            *[scan.summarize(column, position).alias(name) for name, column in columns.items()]
         )
         carried = replace(scan, includes_current=False).run(summaries, columns, self.keys, [_CHUNK])
 
@@ -140,39 +141,32 @@ class Sequences:
 
 
 def join_latest(
-    events: DataFrame,
-    candidates: DataFrame,
-    key: str,
-    match: Column,
-    lookback: timedelta,
-    event_id: Sequence[str],
-    candidate_id: Sequence[str],
+    events: DataFrame, candidates: DataFrame, key: str, candidate_time: str, lookback: timedelta
 ) -> DataFrame:
-    """As-of join: give each event the latest candidate of its key at or before its time.
+    """As-of join: add to each event the latest candidate of its key at or before its ``timestamp``.
 
     Both sides are laid on one time line per key, so no pairs are formed and each event yields
-    exactly one row. Both need a ``timestamp`` column; rows where it is null never match.
+    exactly one row. Its added columns are null without a match, and null times never match.
 
     Args:
-        match: A struct over the candidate. Its fields are added, all null without a match.
+        candidates: Of two with the same time, the greater by their columns, in order, wins.
+        candidate_time: The name of the candidates' time column.
         lookback: How much older than the event a candidate may be, inclusive.
-        event_id: Columns that tell events apart, of the same types as ``candidate_id``.
-        candidate_id: Among candidates of equal time, the highest by these columns wins.
     """
-    ids = [f"id_{position}" for position in range(len(event_id))]
-
-    def entries(df: DataFrame, row_id: Sequence[str], is_event: bool, row: Column) -> DataFrame:
-        renamed = [F.col(name).alias(alias) for name, alias in zip(row_id, ids, strict=True)]
-        return df.select(key, "timestamp", F.lit(is_event).alias("is_event"), *renamed, row)
-
-    candidate = F.struct("timestamp", match.alias("match")).alias("candidate")
+    event = F.struct(*events.drop(key, "timestamp").columns).alias("event")
+    candidate = F.struct(*candidates.drop(key).columns).alias("candidate")
     time_line = union_all(
         [
-            entries(events, event_id, True, F.struct(*events.columns).alias("event")),
-            entries(candidates, candidate_id, False, candidate),
+            events.select(key, "timestamp", event),
+            candidates.select(key, F.col(candidate_time).alias("timestamp"), candidate),
         ]
     )
-    sequences = Sequences.of(time_line, [key], ["timestamp", "is_event", *ids])
-    latest = sequences.with_last_known(candidate="candidate").rows().where("is_event")
-    recent = F.when(within("candidate.timestamp", "timestamp", lookback), F.col("candidate.match"))
-    return latest.withColumn("match", recent).select("event.*", "match.*")
+    # At equal times candidates come first, because their null event sorts first.
+    sequences = Sequences.of(time_line, [key], ["timestamp", "event", "candidate"])
+    matched = sequences.with_last_known(match="candidate").rows().where(F.isnotnull("event"))
+    is_recent = within(F.col("match")[candidate_time], "timestamp", lookback)
+    return (
+        matched.withColumn("match", F.when(is_recent, F.col("match")))
+        .select(key, "timestamp", "event.*", "match.*")
+        .select(*events.columns, *candidates.drop(key).columns)
+    )

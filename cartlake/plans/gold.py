@@ -24,7 +24,7 @@ from cartlake.operators.marts import order_facts, product_summary, user_summary
 from cartlake.plans.silver import lake_with_silver
 from cartlake.plans.staging import publish_staging_view, staging_columns, staging_name
 from cartlake.session import run_side_by_side
-from cartlake.sources.catalog import materialize_table
+from cartlake.sources.catalog import materialize_table, register_table
 from cartlake.sources.extract import Extract
 from cartlake.sources.lake import Lake
 
@@ -97,6 +97,14 @@ def build_models(lake: Lake) -> None:
     log.info("built %s in %s", ", ".join(MODELS), lake.database)
 
 
+def attach_models(lake: Lake) -> None:
+    """Name the models of an earlier build again, for a catalog that does not outlive a session."""
+    for feed in FEEDS:
+        publish_staging_view(lake, feed)
+    for mart in MARTS:
+        register_table(lake.gold(mart.name))
+
+
 def reconcile_models(lake: Lake) -> DataFrame:
     """Each published model's size, and how many orders it accounts for, which must agree."""
 

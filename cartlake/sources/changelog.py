@@ -84,11 +84,23 @@ class ChangeLog:
             return self._scan([]).select(*self.schema.names)
         rows = self._scan(self._folders(0, version))
         if probes is not None:
-            rows = _matching(rows, probes)
+            rows = self._matching(rows, probes)
         if version > 0:
             rows = self._latest_per_key(rows)
         return rows.where(~F.col(DELETED)).select(*self.schema.names)
 
+    def _matching(self, rows: DataFrame, probes: DataFrame) -> DataFrame:
+        if EVENT_DAY in probes.columns:
+            days = probes.select(EVENT_DAY).distinct().take(_MAX_DAYS_IN_FILTER + 1)
+            if len(days) <= _MAX_DAYS_IN_FILTER:
+                rows = rows.where(F.col(EVENT_DAY).isin([day for (day,) in days]))
+        probes = probes.distinct()
+        if set(probes.columns) != set(self.key):
+            # One probe can match very many rows. Spark splits such a partition of the join only
+            # if the probes do not arrive partitioned by the aggregation above.
+            probes = probes.hint("rebalance")
+        return rows.join(probes, probes.columns, "left_semi")
+
     def _merge_before(self, version: int) -> None:
         span = self._span_before(version)
         if span == 1 or self._is_complete(self._merged_folder(version)):
@@ -139,11 +151,3 @@ class ChangeLog:
             rows = rows.sortWithinPartitions(EVENT_DAY)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("overwrite").parquet(folder)
-
-
-def _matching(rows: DataFrame, probes: DataFrame) -> DataFrame:
-    if EVENT_DAY in probes.columns:
-        days = probes.select(EVENT_DAY).distinct().take(_MAX_DAYS_IN_FILTER + 1)
-        if len(days) <= _MAX_DAYS_IN_FILTER:
-            rows = rows.where(F.col(EVENT_DAY).isin([day for (day,) in days]))
-    return rows.join(probes.distinct(), probes.columns, "left_semi")

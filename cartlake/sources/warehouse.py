@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from functools import partial
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +48,8 @@ class Warehouse:
         folder = urlparse(scratch_path(spark, "warehouse")).path
         log.warning("%s is not set; loading an embedded database at %s", URL_SETTING, folder)
         spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}.log")
-        return cls(spark, f"jdbc:derby:{folder};create=true")
+        with cls(spark, f"jdbc:derby:{folder};create=true")._connection():
+            return cls(spark, f"jdbc:derby:{folder}")
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.jdbc(self.url, name, properties=dict(self.properties))
@@ -59,9 +61,9 @@ class Warehouse:
         transaction put them in place, so dashboards see the old load or the new one and never a
         mix. That takes a database with transactional DDL, such as PostgreSQL.
         """
-        present = self._table_names()
         steps = {name: partial(self._stage, name, df) for name, df in tables.items()}
         loaded = run_side_by_side(self.spark, "warehouse load", steps)
+        present = self._table_names()
         with self._transaction() as execute:
             for name in tables:
                 if name.lower() in present:
@@ -111,7 +113,7 @@ class Warehouse:
                 raise
 
     @contextmanager
-    def _connection(self) -> Iterator:
+    def _connection(self) -> Iterator[JavaObject]:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for key, value in self.properties.items():

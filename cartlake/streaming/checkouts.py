@@ -58,15 +58,15 @@ class CheckoutOrders(UpsertedTable):
             in_reach = self.checkouts.lookup(self._user_days(orders), version)
             checkouts = self.stage("checkouts", in_reach)
 
-        matched = join_latest(
-            orders.select(*_ORDER_COLUMNS),
-            checkouts,
-            key="user_id",
-            match=F.struct("session_id", "device", F.col("timestamp").alias("checkout_timestamp")),
-            lookback=self.lookback,
-            event_id=_POSITION,
-            candidate_id=_POSITION,
+        candidates = checkouts.select(
+            "user_id",
+            F.col("timestamp").alias("checkout_timestamp"),
+            F.struct(*_POSITION).alias("checkout_position"),
+            "session_id",
+            "device",
         )
+        orders = orders.select(*_ORDER_COLUMNS)
+        matched = join_latest(orders, candidates, "user_id", "checkout_timestamp", self.lookback)
         self.orders.commit(version, matched)
 
     def read(self) -> DataFrame:

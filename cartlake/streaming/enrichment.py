@@ -20,6 +20,8 @@ class EnrichedOrders(AppendedTable):
     Both tables grow with the shop, so neither is forced into a broadcast. The query has no state
     and is planned adaptively: Spark broadcasts a table while its measured size allows, and beyond
     that splits the partitions of hot users and products.
+
+    Parquet tables are read as they were when the query started. Restart it after a gold build.
     """
 
     name = "enriched_orders"

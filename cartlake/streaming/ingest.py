@@ -15,7 +15,7 @@ from cartlake.sources.extract import Extract
 from cartlake.sources.lake import Lake
 from cartlake.sources.tables import read_layer
 from cartlake.sources.topics import Topic, Topics
-from cartlake.streaming.runner import Watcher, run_streams, start_stream
+from cartlake.streaming.runner import Watcher, run_streams, start_stream, unwatched
 
 
 def start_ingest(
@@ -39,7 +39,7 @@ def run_ingests(
     lake: Lake,
     every: str | None = None,
     landed_at: Column | None = None,
-    watch: Watcher | None = None,
+    watch: Watcher = unwatched,
 ) -> None:
     """Run the ingests of ``topics`` side by side. Pass a single topic to restart it alone."""
     starters = {

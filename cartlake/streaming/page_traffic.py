@@ -1,17 +1,21 @@
 """Live views and visitors per page over a sliding window."""
 
 from collections.abc import Mapping
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.feeds import SESSIONS, Feed
-from cartlake.functions.times import epoch_day
+from cartlake.functions.times import epoch_day, micros, shifted, slot_start
 from cartlake.operators.cleaning import dated, valid_events
 from cartlake.sources.changelog import EVENT_DAY
 from cartlake.sources.lake import Lake
 from cartlake.streaming.live import UpsertedTable
-from cartlake.streaming.state import new_rows
+from cartlake.streaming.state import BATCH, with_batch_mark
+
+# A view falls into several neighbouring windows, which share a row of state to keep it small.
+_WINDOWS_PER_BLOCK = 8
 
 _GROUP = (EVENT_DAY, "window_start", "page_viewed")
 _SCHEMA = f"""
@@ -29,30 +33,42 @@ class PageTraffic(UpsertedTable):
 
     name = "page_traffic"
     feeds = (SESSIONS,)
-    window = "1 hour"
-    slide = "15 minutes"
+    length = timedelta(hours=1)
+    slide = timedelta(minutes=15)
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
         self.counts = self.change_log("counts", _SCHEMA, _GROUP)
 
     def transform(self, messages: Mapping[Feed, DataFrame]) -> DataFrame:
-        views = dated(valid_events(messages[SESSIONS], SESSIONS))
-        windowed = views.withColumn("window", F.window("timestamp", self.window, self.slide))
-        appearances = windowed.select(
-            F.col("window.start").alias("window_start"),
-            "page_viewed",
-            F.stack(F.lit(2), F.lit(False), "session_id", F.lit(True), "user_id").alias(
-                "is_user", "id"
-            ),
+        views = with_batch_mark(dated(valid_events(messages[SESSIONS], SESSIONS)))
+        window = F.window("timestamp", _interval(self.length), _interval(self.slide))
+        counted = F.stack(F.lit(2), F.lit(False), "session_id", F.lit(True), "user_id")
+        appearances = views.select(window, "page_viewed", BATCH, counted.alias("is_user", "id"))
+
+        def if_first_appearance(position: int) -> Column:
+            start = shifted("block", position * self.slide)
+            first_batch = F.min(F.when(F.col("window.start") == start, F.col(BATCH)))
+            return F.when(first_batch == F.max(BATCH), start)
+
+        block = slot_start("window.start", _WINDOWS_PER_BLOCK * self.slide)
+        new_windows = F.array(*map(if_first_appearance, range(_WINDOWS_PER_BLOCK)))
+        return (
+            appearances.withColumn("block", block)
+            .groupBy("block", "page_viewed", "is_user", "id")
+            .agg(new_windows.alias("new_windows"))
+            .select(F.explode("new_windows").alias("window_start"), "page_viewed", "is_user")
+            .where(F.isnotnull("window_start"))
         )
-        return new_rows(appearances)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        added = batch.withColumn(EVENT_DAY, epoch_day("window_start")).groupBy(*_GROUP)
-        added = added.agg(
-            F.count_if(~F.col("is_user")).alias("view_count"),
-            F.count_if("is_user").alias("user_count"),
+        added = (
+            batch.withColumn(EVENT_DAY, epoch_day("window_start"))
+            .groupBy(*_GROUP)
+            .agg(
+                F.count_if(~F.col("is_user")).alias("view_count"),
+                F.count_if("is_user").alias("user_count"),
+            )
         )
         added = self.stage("added", added)
         earlier = self.counts.lookup(added.select(*_GROUP), version - 1)
@@ -63,6 +79,10 @@ class PageTraffic(UpsertedTable):
         return self.counts.read().drop(EVENT_DAY)
 
 
+def _interval(span: timedelta) -> str:
+    return f"{micros(span)} microseconds"
+
+
 def stream_page_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the waiting page views into sliding counts per page and return them."""
     return PageTraffic.run_on_extract(spark, data_dir)

@@ -1,6 +1,5 @@
 """A stored record of every micro-batch of the ingests, which shows when one falls behind."""
 
-from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from cartlake.feeds import Feed
-from cartlake.operators.frames import as_schema, literal_frame
+from cartlake.operators.frames import as_schema, literal_frame, union_all
 from cartlake.sources.lake import Lake
 from cartlake.sources.topics import Topics
 from cartlake.streaming.ingest import run_ingests
@@ -20,39 +19,38 @@ _SCHEMA = """
 
 
 class ProgressRecorder:
-    """Appends a row per finished micro-batch to ``reports/ingest_progress``.
+    """Appends a row per finished micro-batch of one ingest to ``progress/<feed>``.
 
-    Create it before the ingests start and pass it to them as ``watch``. ``backlog_messages`` is
-    what the topic still held after the batch, and ``falling_behind`` says that this has grown
-    since the batch before.
+    Create it before the ingest starts. ``backlog_messages`` is what the topic still held after
+    the batch, and ``falling_behind`` says that this has grown since the batch before.
     """
 
-    def __init__(self, topics: Topics, lake: Lake):
-        self.topics = topics
-        self.table = lake.table("reports", "ingest_progress", as_schema(_SCHEMA))
-        self._landed = {feed: lake.bronze[feed].read_if_exists().count() for feed in topics}
-        self._last_batch = dict.fromkeys(topics, -1)
-        self._backlog: dict[Feed, int] = {}
+    def __init__(self, topic: Topic, lake: Lake, feed: Feed):
+        self.topic = topic
+        self.feed = feed
+        self.table = lake.table("progress", feed.name, as_schema(_SCHEMA))
+        self._landed = lake.bronze[feed].read_if_exists().count()
+        self._last_batch = -1
+        self._backlog: int | None = None
 
-    def __call__(self, queries: Mapping[str, StreamingQuery]) -> None:
+    def record(self, query: StreamingQuery) -> None:
+        """Store the batches that have finished since the last call."""
         rows = [
-            self._record(feed, progress)
-            for feed in self.topics
-            if feed.name in queries
-            for progress in queries[feed.name].recentProgress
-            if "addBatch" in progress.durationMs and progress.batchId > self._last_batch[feed]
+            self._measure(progress)
+            for progress in query.recentProgress
+            if "addBatch" in progress.durationMs and progress.batchId > self._last_batch
         ]
-        if rows or not self.table.exists():
+        if rows:
             self.table.append(literal_frame(self.table.spark, rows, self.table.schema))
 
-    def _record(self, feed: Feed, progress: StreamingQueryProgress) -> tuple:
-        self._last_batch[feed] = progress.batchId
-        self._landed[feed] += progress.numInputRows
-        backlog = self.topics[feed].backlog(progress.sources[0], self._landed[feed])
-        falling_behind = backlog > self._backlog.get(feed, backlog)
-        self._backlog[feed] = backlog
+    def _measure(self, progress: StreamingQueryProgress) -> tuple:
+        self._last_batch = progress.batchId
+        self._landed += progress.numInputRows
+        backlog = self.topic.backlog(progress.sources[0], self._landed)
+        falling_behind = self._backlog is not None and backlog > self._backlog
+        self._backlog = backlog
         return (
-            feed.name,
+            self.feed.name,
             progress.batchId,
             datetime.fromisoformat(progress.timestamp),
             progress.numInputRows,
@@ -65,6 +63,6 @@ class ProgressRecorder:
 
 def run_recorded_ingests(topics: Topics, lake: Lake, every: str | None = None) -> DataFrame:
     """Run the ingests while recording their progress, and return the record so far."""
-    recorder = ProgressRecorder(topics, lake)
-    run_ingests(topics, lake, every, watch=recorder)
-    return recorder.table.read()
+    recorders = {feed.name: ProgressRecorder(topic, lake, feed) for feed, topic in topics.items()}
+    run_ingests(topics, lake, every, watch=lambda name, query: recorders[name].record(query))
+    return union_all(recorder.table.read_if_exists() for recorder in recorders.values())

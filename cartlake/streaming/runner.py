@@ -14,7 +14,11 @@ log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 5
 
-Watcher = Callable[[Mapping[str, StreamingQuery]], None]
+Watcher = Callable[[str, StreamingQuery], None]
+
+
+def unwatched(name: str, query: StreamingQuery) -> None:
+    """The watcher that does nothing."""
 
 
 def start_stream(
@@ -32,43 +36,44 @@ def start_stream(
 
 
 def run_streams(
-    job: str, starters: Mapping[str, Callable[[], StreamingQuery]], watch: Watcher | None = None
+    job: str, starters: Mapping[str, Callable[[], StreamingQuery]], watch: Watcher = unwatched
 ) -> None:
     """Start independent queries and wait until all have ended. An interrupt stops them all.
 
     Args:
-        watch: Called with the queries every few seconds, and once more after the last has ended.
+        watch: Called with each query and its name every few seconds, and once after its end.
 
     Raises:
         StepsFailed: Naming the failed queries. Each is logged as it fails, while the rest go on.
     """
-    queries: dict[str, StreamingQuery] = {}
+    running: dict[str, StreamingQuery] = {}
     failures: dict[str, Exception] = {}
 
-    def report(name: str, error: Exception | None) -> None:
-        if error is not None and name not in failures:
-            log.error("%s of %s failed: %s", job, name, error)
-            failures[name] = error
+    def report(name: str, error: Exception) -> None:
+        log.error("%s of %s failed: %s", job, name, error)
+        failures[name] = error
 
     try:
         for name, start in starters.items():
             try:
-                queries[name] = start()
+                running[name] = start()
             except Exception as error:
                 report(name, error)
-        while True:
-            active = [query for query in queries.values() if query.isActive]
-            for name, query in queries.items():
-                report(name, query.exception())
-            if not active:
-                break
-            with suppress(StreamingQueryException):
-                if not active[0].awaitTermination(_POLL_SECONDS) and watch:
-                    watch(queries)
+        while running:
+            _wait_briefly(next(iter(running.values())))
+            ended = [name for name, query in running.items() if not query.isActive]
+            for name, query in running.items():
+                watch(name, query)
+            for name in ended:
+                if error := running.pop(name).exception():
+                    report(name, error)
     finally:
-        for query in queries.values():
+        for query in running.values():
             query.stop()
-    if watch:
-        watch(queries)
     if failures:
         raise StepsFailed(job, failures)
+
+
+def _wait_briefly(query: StreamingQuery) -> None:
+    with suppress(StreamingQueryException):
+        query.awaitTermination(_POLL_SECONDS)

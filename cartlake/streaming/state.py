@@ -26,12 +26,6 @@ def first_seen_in_this_batch() -> Column:
     return F.min(BATCH) == F.max(BATCH)
 
 
-def new_rows(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the micro-batch in which it first appears."""
-    seen = with_batch_mark(stream).groupBy(*stream.columns)
-    return seen.agg(first_seen_in_this_batch().alias("is_new")).where("is_new").drop("is_new")
-
-
 def clean_changes(messages: DataFrame, feed: Feed) -> DataFrame:
     """The changes that keep a table equal to the clean events among all messages so far.
 

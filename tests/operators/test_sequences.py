@@ -76,7 +76,6 @@ def test_no_task_receives_the_whole_hot_key(spark, rows, fixed_shuffles):
 
 def test_the_as_of_join_includes_both_ends_of_its_lookback(spark):
     noon, hour, tick = at("2026-01-07T12:00"), timedelta(hours=1), timedelta(microseconds=1)
-    schema = "user string, id string, timestamp timestamp"
     events = {
         "same time": (noon, "b"),
         "at the limit": (noon + hour, "b"),
@@ -85,14 +84,13 @@ def test_the_as_of_join_includes_both_ends_of_its_lookback(spark):
         "undated": (None, None),
     }
     candidates = [("u", "a", noon), ("u", "b", noon), ("u", "c", None), ("v", "d", noon)]
+    rows = [("u", name, time) for name, (time, _) in events.items()]
     matched = join_latest(
-        frame(spark, schema, [("u", name, time) for name, (time, _) in events.items()]),
-        frame(spark, schema, candidates),
+        frame(spark, "user string, id string, timestamp timestamp", rows),
+        frame(spark, "user string, matched string, seen_at timestamp", candidates),
         key="user",
-        match=F.struct(F.col("id").alias("matched")),
+        candidate_time="seen_at",
         lookback=hour,
-        event_id=["id"],
-        candidate_id=["id"],
     )
     expected = [(name, match) for name, (_, match) in events.items()]
     assert_same_rows(matched.select("id", "matched"), expected)

@@ -1,10 +1,12 @@
 """The Spark session of the tests."""
 
+import os
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 # Thousands of tiny jobs spend their time on compiling and on checksum files, not on rows.
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
 _QUICK_ON_SMALL_DATA = {
     "spark.buffer.pageSize": "1m",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -22,6 +24,7 @@ _QUICK_ON_SMALL_DATA = {
 
 def start_test_session(folder: Path) -> SparkSession:
     """A local session in a time zone with daylight saving, on which no result may depend."""
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", _QUICK_COMPILER)
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")

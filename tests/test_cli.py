@@ -1,5 +1,7 @@
 """The command line, run against one lake in the order in which a team would use it."""
 
+from dataclasses import replace
+
 import pytest
 
 from cartlake import FEEDS, ORDERS, Lake
@@ -44,6 +46,10 @@ def test_a_command_shows_its_result(built_lake, capsys, command, shown):
     assert shown in capsys.readouterr().out
 
 
+def test_models_can_be_checked_by_a_session_that_did_not_build_them(built_lake):
+    assert run(replace(built_lake, database="another_session"), "check") == 0
+
+
 def test_one_table_can_be_cleaned_to_any_location(spark, built_lake, tmp_path):
     assert run(built_lake, "clean", "orders", "--output", str(tmp_path / "orders")) == 0
     cleaned = spark.read.parquet(str(tmp_path / "orders"))
