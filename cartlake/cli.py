@@ -5,6 +5,7 @@ A command that fails exits with status 1, so that a scheduler can hold back what
 
 import argparse
 import logging
+import signal
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
@@ -236,13 +237,24 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _own_session() -> SparkSession:
+    """A session in which an interrupt or a termination stops the running streams in good order.
+
+    This replaces PySpark's own handler, which fails while a call into the JVM is waiting.
+    """
+    spark = build_session()
+    for stop_request in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(stop_request, signal.default_int_handler)
+    return spark
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, print the start of its result and return the exit status."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cartlake").setLevel(logging.INFO)
     try:
-        result = args.job(Commands(spark or build_session(), args))
+        result = args.job(Commands(spark or _own_session(), args))
     except CartlakeError as error:
         log.error("%s", error)
         return 1

@@ -27,7 +27,7 @@ class ChangeLog:
     which numbers its commits 0, 1, 2 and so on.
 
     Args:
-        key: The columns that identify a row. Without any, rows are only ever added.
+        key: The non-null columns that identify a row. Without any, rows are only ever added.
         merge_every: This many folders are merged into one, then this many merged folders, and so
             on. Readers thus open few folders, and a row is rewritten only a few times.
 
@@ -57,7 +57,8 @@ class ChangeLog:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table's rows after commit ``version``, by default the latest."""
-        return self._current(self.latest_version() if version is None else version)
+        folders = self._folders(0, self.latest_version() if version is None else version)
+        return self._visible(self._combined(folders))
 
     def lookup(self, probes: DataFrame, version: int) -> DataFrame:
         """The rows after commit ``version`` that equal some probe in all the probes' columns.
@@ -65,7 +66,10 @@ class ChangeLog:
         Matching comes before the latest version is picked, so that only matches are shuffled for
         it. Probes that match one version of a row must therefore match its later versions.
         """
-        return self._current(version, probes)
+        if version < 0:
+            return self.read(version)
+        matches = self._matching(self._scan(self._folders(0, version)), probes)
+        return self._visible(self._latest_per_key(matches))
 
     def changes(self, version: int) -> DataFrame:
         """The rows of one commit, with their ``DELETED`` flag."""
@@ -79,16 +83,16 @@ class ChangeLog:
         rows = union_all([self._scan([]), rows.withColumn(_VERSION, F.lit(version))])
         self._write(rows.fillna({DELETED: False}), self._changes_folder(version))
 
-    def _current(self, version: int, probes: DataFrame | None = None) -> DataFrame:
-        if version < 0:
-            return self._scan([]).select(*self.schema.names)
-        rows = self._scan(self._folders(0, version))
-        if probes is not None:
-            rows = self._matching(rows, probes)
-        if version > 0:
-            rows = self._latest_per_key(rows)
+    def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col(DELETED)).select(*self.schema.names)
 
+    def _combined(self, folders: Sequence[str]) -> DataFrame:
+        """The latest row per key. The oldest folder is not shuffled while the rest is small."""
+        if len(folders) <= 1 or not self.key:
+            return self._scan(folders)
+        recent, oldest = self._scan(folders[:-1]), self._scan(folders[-1:])
+        return oldest.join(recent, self.key, "left_anti").unionByName(self._latest_per_key(recent))
+
     def _matching(self, rows: DataFrame, probes: DataFrame) -> DataFrame:
         if EVENT_DAY in probes.columns:
             days = probes.select(EVENT_DAY).distinct().take(_MAX_DAYS_IN_FILTER + 1)
@@ -105,7 +109,7 @@ class ChangeLog:
         span = self._span_before(version)
         if span == 1 or self._is_complete(self._merged_folder(version)):
             return
-        rows = self._latest_per_key(self._scan(self._folders(version - span, version - 1)))
+        rows = self._combined(self._folders(version - span, version - 1))
         by_day = EVENT_DAY in self.schema.names
         rows = rows.hint("rebalance", EVENT_DAY) if by_day else rows.hint("rebalance")
         self._write(rows, self._merged_folder(version))
@@ -118,7 +122,9 @@ class ChangeLog:
         return span
 
     def _folders(self, first: int, last: int) -> list[str]:
-        """The fewest folders that hold the commits ``first`` to ``last``."""
+        """The fewest folders that hold the commits ``first`` to ``last``, newest first."""
+        if last < first:
+            return []
         folders, version = [self._changes_folder(last)], last
         while version > first:
             span = self._span_before(version)

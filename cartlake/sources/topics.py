@@ -69,8 +69,8 @@ class KafkaTopic:
         values.write.save(format="kafka", topic=self.name, **self._connection())
 
     def backlog(self, progress: SourceProgress, consumed: int) -> int:
-        latest = json.loads(progress.latestOffset)[self.name]
-        reached = json.loads(progress.endOffset)[self.name]
+        offsets = json.loads(progress.json)
+        latest, reached = offsets["latestOffset"][self.name], offsets["endOffset"][self.name]
         return sum(offset - reached.get(partition, 0) for partition, offset in latest.items())
 
     def source_options(self, starting_offsets: str) -> dict[str, str]:

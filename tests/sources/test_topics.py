@@ -1,6 +1,5 @@
-from types import SimpleNamespace
-
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import SourceProgress
 
 from cartlake import FolderTopic, KafkaTopic
 from cartlake.operators.frames import as_schema
@@ -34,7 +33,15 @@ def test_kafka_options_and_backlog(spark):
         "startingOffsets": "latest",
         "maxOffsetsPerTrigger": "5",
     }
-    progress = SimpleNamespace(
-        endOffset='{"orders": {"0": 5}}', latestOffset='{"orders": {"0": 12, "1": 3}}'
+    progress = SourceProgress.fromJson(
+        {
+            "description": "KafkaV2[Subscribe[orders]]",
+            "startOffset": None,
+            "endOffset": {"orders": {"0": 5}},
+            "latestOffset": {"orders": {"0": 12, "1": 3}},
+            "numInputRows": 5,
+            "inputRowsPerSecond": 1.0,
+            "processedRowsPerSecond": 1.0,
+        }
     )
     assert topic.backlog(progress, consumed=5) == 10

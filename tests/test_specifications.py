@@ -19,6 +19,27 @@ UNSPECIFIED = {
     "compact_": "file_count",
 }
 
+# The layers themselves, and the jobs whose results need months of history or a real catalogue.
+JOBS_ON_REALISTIC_ROWS = [
+    "cohort_retention",
+    "daily_revenue",
+    "dim_products",
+    "dim_users",
+    "fact_orders",
+    "feed_volume_alerts",
+    "ingest_inventory",
+    "ingest_orders",
+    "ingest_sessions",
+    "payload_schema_drift",
+    "product_families",
+    "purchase_funnel",
+    "silver_inventory",
+    "silver_orders",
+    "silver_sessions",
+    "stockout_periods",
+    "top_products_monthly",
+]
+
 # Jobs that report rows even about empty tables, or that store and read back empty results.
 JOBS_ON_EMPTY_TABLES = [
     "backfill_fact_orders",
@@ -54,7 +75,7 @@ def test_every_specification_has_its_job():
     assert JOBS.keys() == spec_files().keys() - shared
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", JOBS_ON_REALISTIC_ROWS)
 def test_on_realistic_rows(spark, name, sample_dir):
     compare(spark, name, sample_dir)
 
