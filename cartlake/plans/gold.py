@@ -23,7 +23,7 @@ from cartlake.operators.frames import union_all
 from cartlake.operators.marts import order_facts, product_summary, user_summary
 from cartlake.plans.silver import lake_with_silver
 from cartlake.plans.staging import publish_staging_view, staging_columns, staging_name
-from cartlake.session import run_side_by_side
+from cartlake.session import attempt_side_by_side, run_side_by_side
 from cartlake.sources.catalog import materialize_table, register_table
 from cartlake.sources.extract import Extract
 from cartlake.sources.lake import Lake
@@ -39,6 +39,10 @@ class Mart:
     feeds: tuple[Feed, ...]
     compute: Callable[..., DataFrame]
 
+    @property
+    def views(self) -> list[str]:
+        return [staging_name(feed) for feed in self.feeds]
+
     def store(self, lake: Lake, *inputs: DataFrame) -> DataFrame:
         """Replace the named table in full and return it."""
         lake.create_database()
@@ -52,6 +56,7 @@ MARTS = (FACT_ORDERS, DIM_PRODUCTS, DIM_USERS)
 
 MODELS = (*[staging_name(feed) for feed in FEEDS], *[mart.name for mart in MARTS])
 
+# What the users of each model may rely on.
 MODEL_RULES: Mapping[str, Sequence[Rule]] = {
     "stg_orders": (
         Unique("order_id"),
@@ -75,24 +80,16 @@ def build_models(lake: Lake) -> None:
         StepsFailed: After everything that could be built has been. A table whose view failed is
             skipped and keeps its earlier contents.
     """
-    views, failures = {}, {}
-    for feed in FEEDS:
-        try:
-            views[feed] = publish_staging_view(lake, feed)
-        except Exception as error:
-            failures[staging_name(feed)] = error
-
-    steps = {
-        mart.name: partial(mart.store, lake, *[views[feed] for feed in mart.feeds])
+    staging = {staging_name(feed): partial(publish_staging_view, lake, feed) for feed in FEEDS}
+    views, failed_views = attempt_side_by_side(lake.spark, staging)
+    marts = {
+        mart.name: partial(mart.store, lake, *[views[name] for name in mart.views])
         for mart in MARTS
-        if all(feed in views for feed in mart.feeds)
+        if all(name in views for name in mart.views)
     }
-    try:
-        run_side_by_side(lake.spark, "gold build", steps)
-    except StepsFailed as error:
-        failures |= error.failures
-    if failures:
-        skipped = [mart.name for mart in MARTS if mart.name not in steps]
+    _, failed_marts = attempt_side_by_side(lake.spark, marts)
+    if failures := failed_views | failed_marts:
+        skipped = [mart.name for mart in MARTS if mart.name not in marts]
         raise StepsFailed("gold build", failures, skipped)
     log.info("built %s in %s", ", ".join(MODELS), lake.database)
 

@@ -72,20 +72,28 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-def run_side_by_side(
-    spark: SparkSession, job: str, steps: Mapping[str, Callable[[], T]]
-) -> dict[str, T]:
+def attempt_side_by_side(
+    spark: SparkSession, steps: Mapping[str, Callable[[], T]]
+) -> tuple[dict[str, T], dict[str, Exception]]:
     """Submit independent steps together, so that one's slow tail does not idle the cluster.
 
-    Raises:
-        StepsFailed: Once all steps have ended, naming each one that failed.
+    Returns:
+        The results of the steps that succeeded and the errors of the others, by name.
     """
-    with ThreadPoolExecutor(thread_name_prefix=job) as pool:
+    with ThreadPoolExecutor() as pool:
         futures = {
             name: pool.submit(inheritable_thread_target(spark)(step))
             for name, step in steps.items()
         }
     failures = {name: future.exception() for name, future in futures.items() if future.exception()}
+    return {name: futures[name].result() for name in steps if name not in failures}, failures
+
+
+def run_side_by_side(
+    spark: SparkSession, job: str, steps: Mapping[str, Callable[[], T]]
+) -> dict[str, T]:
+    """As :func:`attempt_side_by_side`, but raises ``StepsFailed`` if any step has failed."""
+    results, failures = attempt_side_by_side(spark, steps)
     if failures:
         raise StepsFailed(job, failures) from next(iter(failures.values()))
-    return {name: future.result() for name, future in futures.items()}
+    return results

@@ -11,6 +11,7 @@ from cartlake.errors import StepsFailed
 from cartlake.operators.visits import VISIT_GAP
 from cartlake.plans.gold import DIM_PRODUCTS, DIM_USERS, store_marts
 from cartlake.session import default_settings
+from cartlake.sources.changelog import ChangeLog
 from cartlake.streaming.checkouts import CheckoutOrders
 from cartlake.streaming.clean_views import LiveSilverSessions
 from cartlake.streaming.dead_letters import DeadLetters
@@ -21,7 +22,7 @@ from cartlake.streaming.totals import HourlyRevenue, StockLevels
 from cartlake.streaming.visits import LiveVisits
 from tests.support.compare import assert_matches_spec, assert_same_rows, rows_of
 from tests.support.faults import InjectedFailure, failing
-from tests.support.shop import at, message, read_messages, write_messages
+from tests.support.shop import at, message, read_messages, write_messages, write_odd_extract
 
 
 class Feeder:
@@ -84,6 +85,23 @@ def test_an_upserted_table_ends_as_specified(table_type, lake, odd_dir, tmp_path
     assert_matches_spec(feeder.deliver(third), f"stream_{table.name}", odd_dir)
 
 
+@pytest.mark.parametrize("table_type", [StockLevels, LiveVisits])
+def test_in_order_arrivals_need_no_recount_and_survive_merging(table_type, lake, tmp_path):
+    data_dir = write_odd_extract(tmp_path, seed=8)
+    lake.bronze[INVENTORY].overwrite(Extract(lake.spark, data_dir).bronze[INVENTORY].read())
+    table = table_type(lake)
+    for log in vars(table).values():
+        if isinstance(log, ChangeLog):
+            log.merge_every = 2
+    (feed,), feeder = table.feeds, Feeder(table, tmp_path)
+    messages = sorted(read_messages(data_dir, feed), key=lambda row: (row[2], row[1], row[0]))
+
+    with failing(StockLevels, "_recount", when=lambda *_: True):
+        for start in range(0, len(messages), 150):
+            feeder.deliver({feed: messages[start : start + 150]})
+    assert_matches_spec(table.read(), f"stream_{table.name}", data_dir)
+
+
 def test_enriched_orders_are_appended_once(spark, lake, odd_dir, tmp_path):
     store_marts(lake, Extract(spark, odd_dir), DIM_USERS, DIM_PRODUCTS)
     feeder = Feeder(EnrichedOrders(lake), tmp_path)
