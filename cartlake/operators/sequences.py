@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartlake.functions import ColumnOrName, as_column
 from cartlake.functions.times import within
 from cartlake.operators.frames import union_all
-from cartlake.operators.skew import hot_key_test, pieces_per_hot_key
+from cartlake.operators.skew import pieces_per_hot_key, split_off_hot
 from cartlake.session import materialize
 
 _CHUNK = "_chunk"
@@ -77,17 +77,11 @@ class Sequences:
 
         Without keys, all rows form one sequence. ``df`` is read several times.
         """
-
-        def in_chunks(rows: DataFrame) -> DataFrame:
-            ranges = rows.repartitionByRange(pieces_per_hot_key(df.sparkSession), *keys, *order)
-            return ranges.withColumn(_CHUNK, F.spark_partition_id())
-
-        if not keys:
-            return cls(keys, order, None, in_chunks(df))
-        is_hot = hot_key_test(df, keys)
-        if is_hot is None:
-            return cls(keys, order, df, None)
-        return cls(keys, order, df.where(~is_hot), in_chunks(df.where(is_hot)))
+        ordinary, hot = split_off_hot(df, keys) if keys else (None, df)
+        if hot is not None:
+            ranges = hot.repartitionByRange(pieces_per_hot_key(df.sparkSession), *keys, *order)
+            hot = ranges.withColumn(_CHUNK, F.spark_partition_id())
+        return cls(keys, order, ordinary, hot)
 
     def with_previous(self, **values: ColumnOrName) -> "Sequences":
         """The value in the row before, null in the first."""

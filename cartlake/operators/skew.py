@@ -36,6 +36,12 @@ def hot_key_test(df: DataFrame, keys: Sequence[str]) -> Column | None:
     return fingerprint.isin(found) if found else None
 
 
+def split_off_hot(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of hot keys if there are any."""
+    is_hot = hot_key_test(df, keys)
+    return (df, None) if is_hot is None else (df.where(~is_hot), df.where(is_hot))
+
+
 class SaltedRows:
     """Rows prepared for joins on ``keys`` in which no task receives a whole hot key.
 

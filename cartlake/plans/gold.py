@@ -1,6 +1,7 @@
 """Building the gold layer from silver, and testing what was built."""
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -146,11 +147,11 @@ def lake_with_gold(spark: SparkSession, data_dir: str) -> Lake:
 
 def store_marts(lake: Lake, extract: Extract, *marts: Mart) -> list[DataFrame]:
     """Store single gold tables straight from an extract, without writing silver on the way."""
-
-    def staged(feed: Feed) -> DataFrame:
-        return extract.clean(feed).withColumnsRenamed(staging_columns(feed))
-
-    steps = {mart.name: partial(mart.store, lake, *map(staged, mart.feeds)) for mart in marts}
+    staged = {}
+    for feed, readers in Counter(feed for mart in marts for feed in mart.feeds).items():
+        events = extract.clean(feed) if readers == 1 else extract.stored_clean(feed)
+        staged[feed] = events.withColumnsRenamed(staging_columns(feed))
+    steps = {mart.name: partial(mart.store, lake, *map(staged.get, mart.feeds)) for mart in marts}
     return list(run_side_by_side(lake.spark, "gold build", steps).values())
 
 

@@ -10,7 +10,7 @@ from cartlake.feeds import BRONZE_ARRIVAL, LINEAGE, Feed
 from cartlake.functions.times import parse_event_time, utc_date
 from cartlake.operators.cleaning import first_arrivals, first_breach, is_valid
 from cartlake.operators.frames import merge_profiles, per_feed
-from cartlake.operators.skew import hot_key_test, pieces_per_hot_key
+from cartlake.operators.skew import pieces_per_hot_key, split_off_hot
 from cartlake.session import materialize, run_side_by_side
 from cartlake.sources.extract import Extract
 from cartlake.sources.lake import Lake
@@ -35,13 +35,12 @@ def _mark_copies(rows: DataFrame, key: str) -> DataFrame:
         by_arrival = Window.partitionBy(*group).orderBy(*BRONZE_ARRIVAL)
         return df.withColumn("is_copy", F.row_number().over(by_arrival) > 1)
 
-    is_hot = hot_key_test(rows, [key])
-    if is_hot is None:
-        return mark(rows, key)
+    ordinary, hot = split_off_hot(rows, [key])
+    if hot is None:
+        return mark(ordinary, key)
     heat = F.pmod(F.hash(F.monotonically_increasing_id()), pieces_per_hot_key(rows.sparkSession))
-    hot = rows.where(is_hot).withColumn("heat", heat)
-    heats = materialize(mark(hot, key, "heat").drop("heat"))
-    finalists = rows.where(~is_hot).unionByName(heats.where(~F.col("is_copy")).drop("is_copy"))
+    heats = materialize(mark(hot.withColumn("heat", heat), key, "heat").drop("heat"))
+    finalists = ordinary.unionByName(heats.where(~F.col("is_copy")).drop("is_copy"))
     return mark(finalists, key).unionByName(heats.where("is_copy"))
 
 
@@ -92,10 +91,16 @@ def cleaning_by_day(bronze: DataFrame, feed: Feed) -> DataFrame:
 
 def disagreeing_ids(bronze: DataFrame, feed: Feed) -> DataFrame:
     """Ids sent with different payloads, what differs, and whether cleaning loses a valid copy."""
-    versions = (
-        bronze.where(F.isnotnull(feed.key))
-        .groupBy(*feed.columns)
-        .agg(F.count("*").alias("copies"), F.min(F.struct(*BRONZE_ARRIVAL)).alias("arrival"))
+    ordinary, hot = split_off_hot(bronze.where(F.isnotnull(feed.key)), [feed.key])
+    # An ordinary id's copies are brought together once and compared there. A hot id's are left
+    # for Spark to fold step by step, at the price of a second shuffle.
+    found = _compare_copies(ordinary.repartition(feed.key), feed)
+    return found if hot is None else found.unionByName(_compare_copies(hot, feed))
+
+
+def _compare_copies(rows: DataFrame, feed: Feed) -> DataFrame:
+    versions = rows.groupBy(*feed.columns).agg(
+        F.count("*").alias("copies"), F.min(F.struct(*BRONZE_ARRIVAL)).alias("arrival")
     )
 
     def varies(name: str) -> Column:
