@@ -76,7 +76,11 @@ class ChangeLog:
         return self._scan([self._changes_folder(version)]).drop(_VERSION)
 
     def commit(self, version: int, rows: DataFrame) -> None:
-        """Insert or replace ``rows`` by key. A true ``DELETED`` column removes the key instead."""
+        """Insert or replace ``rows`` by key. A true ``DELETED`` column removes the key instead.
+
+        Columns beyond the schema are left out. Missing ones are null, so a deletion needs no more
+        than what lookups find it by.
+        """
         if self._is_complete(self._changes_folder(version + 1)):
             raise CartlakeError(f"{self.path} has moved past version {version}; use a new location")
         self._merge_before(version)

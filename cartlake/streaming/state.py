@@ -17,7 +17,11 @@ BATCH = "batch_started_at"
 
 
 def with_batch_mark(stream: DataFrame) -> DataFrame:
-    """Add ``BATCH``, which rises with every micro-batch and is the same when one is repeated."""
+    """Add ``BATCH``, the start of the micro-batch, by which aggregates tell old rows from new.
+
+    Spark keeps the value in the checkpoint, so a repeated batch gets the same one. It rises from
+    batch to batch unless a restart moves the query to a machine whose clock is far behind.
+    """
     return stream.withColumn(BATCH, F.current_timestamp())
 
 
