@@ -143,6 +143,10 @@ class Commands:
         """Keep a table current straight from the topics."""
         return LIVE_TABLES[self.args.table](self.lake).run(self.topics, self.args.every)
 
+    def snapshot(self) -> DataFrame:
+        """Publish a live table's current rows as a table that SQL can query."""
+        return LIVE_TABLES[self.args.table](self.lake).publish_snapshot()
+
     def merge(self) -> DataFrame:
         """Add the topics' new messages to a stored table without rebuilding it."""
         table_type, feeds = MERGED_TABLES[self.args.table]
@@ -220,6 +224,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.check)
     add(Commands.run_all)
     add(Commands.live, every).add_argument("table", choices=LIVE_TABLES)
+    add(Commands.snapshot).add_argument("table", choices=LIVE_TABLES)
     merge = add(Commands.merge, every)
     merge.add_argument("table", choices=MERGED_TABLES)
     merge.add_argument("--load-history", action="store_true", help="start from bronze first")

@@ -13,6 +13,7 @@ from cartlake.feeds import Feed
 from cartlake.operators.decoding import decode_messages
 from cartlake.operators.frames import as_schema
 from cartlake.session import default_settings
+from cartlake.sources.catalog import materialize_table
 from cartlake.sources.changelog import ChangeLog
 from cartlake.sources.extract import Extract
 from cartlake.sources.lake import Lake
@@ -64,6 +65,11 @@ class LiveTable(ABC):
         run_streams("live update", {self.name: partial(self.start, topics, every)})
         return self.read()
 
+    def publish_snapshot(self) -> DataFrame:
+        """Copy the current result to the catalog table ``snapshot_<name>``, for SQL users."""
+        self.lake.create_database()
+        return materialize_table(self.read(), self.lake.table("snapshot", self.name))
+
     @classmethod
     def run_on_extract(cls, spark: SparkSession, data_dir: str) -> DataFrame:
         """The result over an extract's waiting messages, built in a scratch lake."""

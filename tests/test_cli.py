@@ -35,7 +35,7 @@ def test_the_built_tables_can_be_queried_by_name(spark, built_lake, odd_dir):
         ("inspect sessions", "total_rows"),
         ("register", "processed_timestamp"),
         ("quarantine", "not_positive"),
-        ("live dead_letters", "not_object"),
+        ("catch-up orders", "distinct_offsets"),
         ("merge current_orders --load-history", "outcome"),
         ("report consumer_lag", "pending_messages"),
         ("report user_rfm_scores --as-of 2026-03-01", "m_score"),
@@ -50,6 +50,13 @@ def test_models_can_be_checked_by_a_session_that_did_not_build_them(built_lake):
     assert run(replace(built_lake, database="another_session"), "check") == 0
 
 
+def test_a_live_table_can_be_published_for_sql(spark, built_lake, odd_dir):
+    for command in ("live", "snapshot"):
+        assert run(built_lake, command, "quality_monitor") == 0
+    published = spark.table("shop.snapshot_quality_monitor")
+    assert_matches_spec(published, "stream_quality_monitor", odd_dir)
+
+
 def test_one_table_can_be_cleaned_to_any_location(spark, built_lake, tmp_path):
     assert run(built_lake, "clean", "orders", "--output", str(tmp_path / "orders")) == 0
     cleaned = spark.read.parquet(str(tmp_path / "orders"))
