@@ -18,8 +18,8 @@ DAY = timedelta(days=1)
 
 # The parts of an ISO-8601 time.
 _DATE = r"\A\d{4}-\d\d-\d\d"
-_MINUTE = _DATE + r"[T ]\d\d:\d\d"
-_SECOND = _MINUTE + r":\d\d(?:\.\d+)?"
+_TO_MINUTE = _DATE + r"[T ]\d\d:\d\d"
+_TO_SECOND = _TO_MINUTE + r":\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
@@ -30,12 +30,13 @@ def parse_event_time(text: ColumnOrName) -> Column:
     of today and ``1234`` as a year.
     """
     text = as_column(text)
+    with_seconds = F.regexp_replace(text, _TO_MINUTE, "$0:00")
     complete = (
-        F.when(text.rlike(rf"{_SECOND}\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(rf"{_SECOND}{_OFFSET}\z"), text)
+        F.when(text.rlike(rf"{_TO_SECOND}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(rf"{_TO_SECOND}{_OFFSET}\z"), text)
         .when(text.rlike(rf"{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
-        .when(text.rlike(rf"{_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
-        .when(text.rlike(rf"{_MINUTE}{_OFFSET}\z"), F.regexp_replace(text, _MINUTE, "$0:00"))
+        .when(text.rlike(rf"{_TO_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
+        .when(text.rlike(rf"{_TO_MINUTE}{_OFFSET}\z"), with_seconds)
     )
     return complete.try_cast("timestamp")
 
@@ -49,9 +50,8 @@ def format_event_time(instant: ColumnOrName) -> Column:
     )
     text = F.translate(clock.cast("string"), " ", "T")
     whole, fraction = F.substring_index(text, ".", 1), F.substring_index(text, ".", -1)
-    return F.when(text.contains("."), F.concat_ws(".", whole, F.rpad(fraction, 6, "0"))).otherwise(
-        text
-    )
+    padded = F.concat_ws(".", whole, F.rpad(fraction, 6, "0"))
+    return F.when(text.contains("."), padded).otherwise(text)
 
 
 def micros(span: timedelta) -> int:
