@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from cartlake.llm.batches import bytes_and_bounds, split_words, strings_between
 from cartlake.llm.fuzzy_lexicon import FuzzyLexicon, Match
 
-SIGNALS = ("exact", "exact_density", "misspelled", "misspelled_density")
+SIGNALS = ("hits", "density", "misspelled_hits", "misspelled_density")
 
 QUOTE_WINDOW = 12
 CUE_WINDOW = 4
@@ -87,8 +87,8 @@ class Tokens:
 def abuse_signals(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     """One row of :data:`SIGNALS` per text, all 0 for a text without hits.
 
-    A hit weighs its term's strength times its :func:`context_score`. Exact and misspelled hits are
-    summed apart, and each sum is given by itself and per hundred words, on a log scale.
+    A hit weighs its term's strength times its :func:`context_score`. The sum is given by itself
+    and per hundred words, on a log scale, and then the part of each that misspellings account for.
     """
     tokens = Tokens(texts)
     matches = lexicon.matches(tokens.terms)
@@ -101,7 +101,11 @@ def abuse_signals(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
         match = matches[tokens.codes[place]]
         sums[row, min(match.edits, 1)] += match.strength * context_score(window, place - first)
     hundreds = np.maximum(np.diff(tokens.bounds) / 100, 1)[:, None]
-    return np.log1p(np.stack([sums, sums / hundreds], axis=2).reshape(len(texts), len(SIGNALS)))
+    exact, every = (
+        np.log1p(np.hstack([weight, weight / hundreds]))
+        for weight in (sums[:, :1], sums.sum(axis=1, keepdims=True))
+    )
+    return np.hstack([every, every - exact])
 
 
 def context_score(window: Sequence[str], place: int) -> float:

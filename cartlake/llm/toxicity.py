@@ -34,7 +34,7 @@ MAX_HARMLESS_WORDS = 200_000
 
 # The intercept and the weights of SIGNALS before any label is seen: one plain hit, exact or
 # misspelled, marks a short text, and a long one needs several.
-PRIOR_WEIGHTS = (-3.5, 2.0, 5.0, 1.0, 4.5)
+PRIOR_WEIGHTS = (-3.5, 2.0, 5.0, -0.5, -0.5)
 
 # Beliefs about a term before its counts are seen: how many abusive terms a vocabulary holds, and
 # the share of toxic documents among those that contain one.
