@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.feeds import ORDERS
-from cartlake.functions.money import add_money, as_cents, money_of, money_value
+from cartlake.functions.money import MONEY_TYPE, add_money, as_cents, money_of, money_value
 from cartlake.functions.times import utc_date
 from cartlake.operators.cleaning import dated, priced
 from cartlake.operators.frames import top_per_key
@@ -76,16 +76,17 @@ def abc_classes(orders: DataFrame, a_pct: int = 80, b_pct: int = 95) -> DataFram
         priced(orders).groupBy("product_id").agg(add_money(as_cents("amount")).alias("revenue"))
     )
     ranked = Sequences.of(products.withColumn("standing", _standing()), [], ["standing"])
-    ranked = ranked.with_running_sum(place=F.lit(1), exact="revenue.exact", approx="revenue.approx")
+    parts = {part: f"revenue.{part}" for part in MONEY_TYPE.names}
+    ranked = ranked.with_running_sum(place=F.lit(1), **parts)
     ranked = ranked.rows().withColumn("total", products.agg(add_money("revenue")).scalar())
-    so_far = money_of(F.when(F.isnotnull("total.exact"), F.col("exact")), F.col("approx"))
+    so_far = money_of(*map(F.col, parts))
 
     def ahead_below(pct: int) -> Column:
-        tests = [
-            (F.col(form) - F.col(f"revenue.{form}")) * 100 < F.col(f"total.{form}") * pct
-            for form in ("exact", "approx")
+        margins = [
+            F.col(f"total.{part}") * pct - (F.col(part) - F.col(own)) * 100
+            for part, own in parts.items()
         ]
-        return F.coalesce(*tests)
+        return money_value(money_of(*margins)) > 0
 
     abc_class = F.when(ahead_below(a_pct), "A").when(ahead_below(b_pct), "B").otherwise("C")
     return ranked.select(

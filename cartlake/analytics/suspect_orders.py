@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.feeds import ORDERS
-from cartlake.functions.money import as_cents, money_of, money_value
+from cartlake.functions.money import MONEY_TYPE, as_cents, money_of, money_value
 from cartlake.functions.times import SECOND, micros, micros_between, within
 from cartlake.operators.cleaning import dated, priced
 from cartlake.operators.quantiles import exact_quantiles
@@ -27,7 +27,7 @@ def amount_outliers(orders: DataFrame, spreads: int = 3) -> DataFrame:
     def fence(near: str, far: str) -> Column:
         forms = [
             as_cents(near)[form] + (as_cents(near)[form] - as_cents(far)[form]) * spreads
-            for form in ("exact", "approx")
+            for form in MONEY_TYPE.names
         ]
         return money_value(money_of(*forms))
 

@@ -1,9 +1,10 @@
 """Sums and means of money that do not depend on the order of addition.
 
 Amounts travel as doubles, whose sum changes with partitioning and whose halves round the wrong
-way. A *money* value is therefore a struct of two forms of one number: ``exact``, a decimal, and
-``approx``, a double. ``exact`` is null where a decimal cannot hold the number (NaN, infinity,
-absurd sizes), and only then is ``approx`` used. Money values can be stored and added again.
+way. A *money* value is therefore a struct. ``exact`` is a decimal, and ``rest`` is a double for
+the odd amounts that no decimal holds (NaN, infinity, absurd sizes); the value is their sum, so one
+odd amount leaves the others of its group exact. ``approx`` is the whole value as a double, and is
+used only if the decimal overflows. Money values can be stored, and added or subtracted again.
 """
 
 from pyspark.sql import Column
@@ -13,10 +14,17 @@ from pyspark.sql.types import DecimalType, DoubleType, StructType
 from cartlake.functions import ColumnOrName, as_column
 
 _FULL = DecimalType(33, 18)
-_CENTS = DecimalType(17, 2)
-_SMALLEST_EXACT = 1e-6
+_CENTS = DecimalType(24, 2)
 
-MONEY_TYPE = StructType().add("exact", DecimalType(38, 18)).add("approx", DoubleType())
+# From this size on, all 17 digits of a double lie within 18 decimals.
+_NEVER_CUT_FROM = 0.1
+
+MONEY_TYPE = (
+    StructType()
+    .add("exact", DecimalType(38, 18))
+    .add("rest", DoubleType())
+    .add("approx", DoubleType())
+)
 
 
 def to_double(value: ColumnOrName) -> Column:
@@ -32,30 +40,33 @@ def is_finite(value: ColumnOrName) -> Column:
 def as_money(amount: ColumnOrName) -> Column:
     """The unrounded amount as a money value."""
     amount = as_column(amount)
-    exact = F.when((F.abs(amount) >= _SMALLEST_EXACT) | (amount == 0), amount.try_cast(_FULL))
-    return money_of(exact, amount)
+    exact = amount.try_cast(_FULL)
+    is_uncut = (F.abs(amount) >= _NEVER_CUT_FROM) | (exact.cast("double") == amount)
+    return _split(amount, exact, _fits(amount, _FULL) & is_uncut)
 
 
 def as_cents(amount: ColumnOrName) -> Column:
     """The amount rounded half up to cents, as a money value."""
     amount = as_column(amount)
-    return money_of(amount.try_cast(_CENTS), amount)
+    return _split(amount, amount.try_cast(_CENTS), _fits(amount, _CENTS))
 
 
-def money_of(exact: Column, approx: Column) -> Column:
-    return F.struct(exact.alias("exact"), approx.alias("approx"))
+def money_of(exact: Column, rest: Column, approx: Column) -> Column:
+    return F.struct(exact.alias("exact"), rest.alias("rest"), approx.alias("approx"))
 
 
 def add_money(money: ColumnOrName) -> Column:
     """Aggregate: the sum of money values, itself a money value."""
-    exact, approx = as_column(money)["exact"], as_column(money)["approx"]
-    return money_of(F.when(F.count(exact) == F.count(approx), F.try_sum(exact)), F.sum(approx))
+    money = as_column(money)
+    none_overflowed = F.count(money["exact"]) == F.count(money["approx"])
+    exact = F.when(none_overflowed, F.try_sum(money["exact"]))
+    return money_of(exact, F.sum(money["rest"]), F.sum(money["approx"]))
 
 
 def money_value(money: ColumnOrName) -> Column:
     """A money value as a double."""
     money = as_column(money)
-    return F.coalesce(money["exact"].cast("double"), money["approx"])
+    return F.coalesce(money["exact"].cast("double") + money["rest"], money["approx"])
 
 
 def money_sum(amount: ColumnOrName) -> Column:
@@ -66,8 +77,9 @@ def money_sum(amount: ColumnOrName) -> Column:
 def rounded_avg(total: ColumnOrName, count: ColumnOrName) -> Column:
     """The money value ``total`` over ``count``, rounded half up to two decimals."""
     total, count = as_column(total), as_column(count)
-    approx = F.round(F.try_divide(total["approx"], count), 2)
-    return F.coalesce(rounded_ratio(total["exact"], count), approx)
+    as_decimal = F.try_add(total["exact"], total["rest"].try_cast(DecimalType(37, 18)))
+    as_double = F.round(F.try_divide(money_value(total), count), 2)
+    return F.coalesce(rounded_ratio(as_decimal, count), as_double)
 
 
 def rounded_ratio(amount: ColumnOrName, count: ColumnOrName) -> Column:
@@ -80,3 +92,13 @@ def rounded_ratio(amount: ColumnOrName, count: ColumnOrName) -> Column:
     size = F.floor(F.abs(amount), F.lit(3))
     hundredths = F.call_function("div", size * 200 + count, F.nullifzero(count * 2))
     return F.signum(amount) * hundredths / 100
+
+
+def _fits(amount: Column, decimal: DecimalType) -> Column:
+    return F.abs(amount) < 10.0 ** (decimal.precision - decimal.scale)
+
+
+def _split(amount: Column, as_decimal: Column, is_held: Column) -> Column:
+    """The amount as ``exact`` where the decimal holds it, else as ``rest``. Null stays null."""
+    exact = F.when(is_held, as_decimal).when(F.isnotnull(amount), 0)
+    return money_of(exact, F.when(is_held, 0.0).otherwise(amount), amount)

@@ -38,6 +38,9 @@ def test_amounts_that_no_decimal_holds_still_add_up(spark):
         "infinite": [1.0, INFINITY],
         "huge": [1e300, 1e300],
         "tiny": [1e-30],
+        "tie beside a small amount": [0.0000005, 4.0299995],
+        "tie beside a tiny amount": [1e-30, 4.03],
+        "beyond the decimals together": [9e14] * 200_000,
     }
     expected = [
         ("tie", 2.01, 1.01),
@@ -46,10 +49,19 @@ def test_amounts_that_no_decimal_holds_still_add_up(spark):
         ("infinite", INFINITY, INFINITY),
         ("huge", 2e300, 1e300),
         ("tiny", 1e-30, 0.0),
+        ("tie beside a small amount", 4.03, 2.02),
+        ("tie beside a tiny amount", 4.03, 2.02),
+        ("beyond the decimals together", 1.8e20, 9e14),
     ]
     assert_same_rows(sums_and_means(spark, groups), expected)
 
 
+def test_an_absurd_amount_that_is_taken_back_leaves_its_group_exact(spark):
+    amounts = frame(spark, "amount double", [(0.1,), (1e300,), (0.2,), (-1e300,)])
+    totals = [money.money_value(money.add_money(it("amount"))) for it in (money.as_money, money.as_cents)]
+    assert rows_of(amounts.agg(*totals)) == [(0.3, 0.3)]
+
+
 def test_cents_round_half_up_on_the_written_value(spark):
     amounts = frame(spark, "amount double", [(1.005,), (2.675,), (0.004,)])
     cents = amounts.select(money.money_value(money.as_cents("amount")))
