@@ -1,10 +1,9 @@
 """Daily unit sales of each product for the weeks ahead, for restocking."""
 
-from datetime import date, timedelta
-from fractions import Fraction
-from statistics import mean, median
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlake.analytics import REPORTING_DATE
@@ -14,52 +13,56 @@ from cartlake.functions.stock import SALE, stock_change
 from cartlake.functions.times import utc_date
 from cartlake.models import FORECAST_START
 from cartlake.operators.cleaning import before, dated
-from cartlake.operators.quantiles import column_quantiles
 from cartlake.session import materialize
 from cartlake.sources.extract import Extract
 
-_PATTERN_WEEKS = 12
-# No single sale counts for more than this multiple of the 99th percentile of all sales.
-_LARGEST_SALE_FACTOR = 3
+# A size of sale is believed once this many of the product's own sales, and this share of them,
+# come within two doublings of it.
+_CONFIRMING_SALES = 2
+_CONFIRMING_SHARE = 0.05
+_CONFIRMING_DOUBLINGS = 2
+
+# A product's own week counts once it departs from the shop's by this multiple of its noise.
+_NOISE_MARGIN = 3
 
 
 def forecast_sales(
-    movements: DataFrame, start: date, days: int = 14, half_life_days: int = 28
+    movements: DataFrame, start: date, days: int = 14, half_life_weeks: int = 4
 ) -> DataFrame:
     """Forecast ``days`` dates from ``start`` for each product sold before it, beside the actuals.
 
-    A forecast is the product's own level times the whole shop's pattern over the week, since
-    most products sell too rarely to show a pattern themselves. The level is a mean of daily
-    units that halves a day's weight every ``half_life_days``. It is a single weighted sum, so
-    days without sales need no rows and a best seller is added up like any other product.
+    Most products sell too rarely to show a weekly pattern, so a forecast starts as the product's
+    own level times the whole shop's pattern. It moves to the product's own weekday means as far as
+    they differ from that by more than chance. All means cover the whole history, with a weight
+    that halves every ``half_life_weeks``. They are plain sums, so days without sales need no rows
+    and a best seller is added up like any other product.
     """
-    sales = materialize(
-        dated(movements.where(F.col("action") == SALE)).select(
-            "product_id", F.datediff(F.lit(start), utc_date("timestamp")).alias("age"), "quantity"
-        )
+    daily = materialize(_daily_sales(movements, start))
+    decay = 0.5 ** (1 / half_life_weeks)
+    age, units = F.col("age"), F.col("believed_units")
+
+    def weighted_sum(value: Column) -> Column:
+        weighted = F.when(age > 0, value * F.pow(decay, F.floor((age - 1) / 7)))
+        # Decimals add up to the same sum in any order.
+        return fill_default(F.try_sum(weighted.try_cast("decimal(38, 10)"))).cast("double")
+
+    # Weekdays are numbered from the forecast's first day on.
+    by_weekday = [weighted_sum(F.when(F.pmod(-age, 7) == day, units)) for day in range(7)]
+    actuals = [F.sum(F.when(age == -day, F.col("units"))) for day in range(days)]
+    products = daily.groupBy("product_id").agg(
+        F.max("age").alias("days_on_sale"),
+        F.array(*by_weekday).alias("sums"),
+        weighted_sum(units * units).alias("squares"),
+        F.array(*actuals).alias("actuals"),
     )
-    is_past = F.col("age") > 0
-    units = _without_freak_sales(sales.where(is_past))
-    pattern = _weekly_pattern(sales, units)
-
-    decay = F.lit(0.5 ** (1 / half_life_days))
-    # Decimals add up to the same sum in any order.
-    weighted = F.when(is_past, units * decay ** (F.col("age") - 1)).cast("decimal(18, 6)")
-    days_on_sale = F.greatest(F.max("age"), F.lit(2 * half_life_days))
-    level = F.sum(weighted) * (1 - decay) / (1 - decay**days_on_sale)
-
-    def outlook(day: int) -> Column:
-        actual = F.sum(F.when(F.col("age") == -day, F.col("quantity")))
-        return F.struct(
-            F.lit(start + timedelta(days=day)).alias("forecast_date"),
-            fill_default(actual).alias("actual_units"),
-            (level * pattern[day % 7]).alias("forecast_units"),
-        )
-
-    products = sales.groupBy("product_id").agg(
-        F.bool_or(is_past).alias("has_sold"), F.array(*map(outlook, range(days))).alias("outlook")
+    sold = products.where(F.col("days_on_sale") > 0)
+    weeks = _with_forecast_week(sold, _weekly_pattern(daily, decay), decay)
+    return weeks.select("product_id", "week", F.posexplode("actuals")).select(
+        "product_id",
+        F.date_add(F.lit(start), "pos").alias("forecast_date"),
+        fill_default("col").alias("actual_units"),
+        F.round(F.col("week")[F.col("pos") % 7], 4).alias("forecast_units"),
     )
-    return products.where("has_sold").select("product_id", F.inline("outlook"))
 
 
 def restock_needs(
@@ -85,24 +88,82 @@ def restock_needs(
     )
 
 
-def _without_freak_sales(past: DataFrame) -> Column:
-    """A sale's quantity, limited so that one mistyped number cannot set a product's level."""
-    (usual,) = column_quantiles(past, {"units": F.col("quantity")}, [Fraction(99, 100)])["units"]
-    return F.least("quantity", F.lit(usual).cast("double") * _LARGEST_SALE_FACTOR)
+def _daily_sales(movements: DataFrame, start: date) -> DataFrame:
+    """Per product and ``age`` in days before ``start``, its ``units`` and ``believed_units``.
+
+    One mistyped quantity must not set a product's level, while a product that really sells in bulk
+    must keep its own. Sales are therefore classed by their number of doublings, and a class that
+    the product's own history does not confirm counts at the mean of the largest one that it does.
+    """
+    sales = materialize(
+        dated(movements.where(F.col("action") == SALE))
+        .groupBy(
+            "product_id",
+            F.datediff(F.lit(start), utc_date("timestamp")).alias("age"),
+            F.floor(F.log2("quantity")).alias("size"),
+        )
+        .agg(F.count("*").alias("sales"), F.sum("quantity").alias("units"))
+    )
+    sizes = sales.where(F.col("age") > 0).groupBy("product_id", "size")
+    sizes = sizes.agg(F.sum("sales").alias("n"), (F.sum("units") / F.sum("sales")).alias("mean"))
+    product = Window.partitionBy("product_id")
+    near = product.orderBy("size").rangeBetween(-_CONFIRMING_DOUBLINGS, Window.unboundedFollowing)
+    needed = F.greatest(F.sum("n").over(product) * _CONFIRMING_SHARE, F.lit(_CONFIRMING_SALES))
+    is_believed = (F.sum("n").over(near) >= needed) | (F.col("size") <= _CONFIRMING_DOUBLINGS)
+    usual = fill_default(F.max(F.when(F.col("is_believed"), F.col("mean"))).over(product), 1)
+    sizes = sizes.withColumn("is_believed", is_believed).withColumn("usual", usual)
+
+    believed = F.when(F.col("is_believed"), F.col("units")).otherwise(F.col("sales") * F.col("usual"))
+    return (
+        sales.join(sizes, ["product_id", "size"], "left")
+        .groupBy("product_id", "age")
+        .agg(F.sum("units").alias("units"), F.sum(F.round(believed)).alias("believed_units"))
+    )
+
+
+def _with_forecast_week(products: DataFrame, pattern: list[float], decay: float) -> DataFrame:
+    """Add ``week``: the seven daily forecasts, shrunk from the product's own towards the shop's."""
+    days_on_sale = F.col("days_on_sale")
+
+    def total(values: Column | str) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+    weeks_on_sale = [F.floor((days_on_sale + day) / 7) for day in range(7)]
+    weights = F.array(*[(1 - F.pow(decay, weeks)) / (1 - decay) for weeks in weeks_on_sale])
+    # A first sale is rarely a launch, so a product counts as offered for two half-lives at least.
+    level = total("sums") / F.greatest(total("weights"), F.lit(0.75 * 7 / (1 - decay)))
+    own = F.zip_with("sums", "weights", lambda units, weight: F.try_divide(units, weight))
+    explained = total(F.zip_with("sums", "own", lambda units, mean: units * mean))
+    variance = (F.col("squares") - explained) / total("weights")
+    noise = F.when(days_on_sale > 7, variance * 7 / (total("weights") - 7))
+    departure = total(F.zip_with("own", "shared", lambda a, b: (a - b) ** 2)) / 7
+    trust = F.greatest(1 - _NOISE_MARGIN * F.try_divide(F.abs(noise), departure), F.lit(0.0))
+
+    def blend(own: Column, shared: Column) -> Column:
+        return shared + F.col("trust") * fill_default(own - shared)
+
+    return (
+        products.withColumn("weights", weights)
+        .withColumns({"own": own, "level": level})
+        .withColumn("shared", F.array(*[F.col("level") * factor for factor in pattern]))
+        .withColumn("trust", trust)
+        .withColumn("week", F.zip_with("own", "shared", blend))
+    )
 
 
-def _weekly_pattern(sales: DataFrame, units: Column) -> list[float]:
+def _weekly_pattern(daily: DataFrame, decay: float) -> list[float]:
     """Seven factors with mean 1, from the forecast's first weekday on.
 
-    Each is the median of that weekday's recent totals, which promotion days do not move.
+    Each is the median of all that weekday's totals, weighted by age. Promotion days do not move it.
     """
-    recent = sales.where(F.col("age").between(1, 7 * _PATTERN_WEEKS))
-    totals = dict(recent.groupBy("age").agg(F.sum(units)).collect())
-    typical = [
-        1 + median(totals.get(7 * week - weekday, 0) for week in range(1, _PATTERN_WEEKS + 1))
-        for weekday in range(7)
-    ]
-    return [total / mean(typical) for total in typical]
+    totals = daily.where(F.col("age") > 0).groupBy("age").sum("believed_units").collect()
+    typical = np.ones(7)
+    for weekday in range(7):
+        if own := sorted(row for row in totals if -row.age % 7 == weekday):
+            ages, units = np.array(own).T
+            weights = decay ** ((ages - ages.min()) / 7)
+            typical[weekday] += np.quantile(units, 0.5, weights=weights, method="inverted_cdf")
+    return (typical / typical.mean()).tolist()
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

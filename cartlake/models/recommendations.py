@@ -8,117 +8,89 @@ from pyspark.sql import functions as F
 from cartlake.feeds import ORDERS
 from cartlake.functions.counts import fill_default
 from cartlake.models import TRAINING_END
+from cartlake.operators.baskets import distinct_purchases
 from cartlake.operators.cleaning import before
 from cartlake.operators.frames import group_count, top_per_key, union_all
+from cartlake.operators.graphs import communities
 from cartlake.operators.sequences import Sequences
 from cartlake.operators.skew import SaltedRows
 from cartlake.session import materialize
 from cartlake.sources.extract import Extract
 
-# Scores are added up as whole numbers of this unit, so that ties fall the same way in every run.
-_SCORE_UNIT = 1e-9
-_POPULARITY_WEIGHT = 0.5
 _PRODUCTS_PER_TIER = 16
 
+# Every product is also in the group of the whole catalogue. Other groups' names start with a colon.
+_CATALOGUE = ""
+
+# Added to a group's purchases, so that a tiny group does not recommend with full confidence.
+_PRIOR_PURCHASES = 10
 
-def recommend(
-    orders: DataFrame, cut_off: date, places: int = 10, neighbours: int = 20, reach: int = 3
-) -> DataFrame:
-    """For each buyer before ``cut_off``, the best ``places`` products they have not ordered.
 
-    This is an item-based nearest-neighbour model. Every product a user owns votes for its
-    neighbours, and every product in the catalogue has a small base score for its popularity.
-    The lists are exact for that model, yet users are never compared with the whole catalogue:
-    of the products without a vote, only the most popular can make a list.
+def recommend(orders: DataFrame, cut_off: date, places: int = 10) -> DataFrame:
+    """For each buyer before ``cut_off``, the best ``places`` products they have not ordered.
 
-    Args:
-        neighbours: The size of a product's neighbourhood.
-        reach: Two products are related when a buyer first ordered them within this many steps of
-            each other. Unlike all pairs of a basket, that grows only linearly with the orders.
+    All purchases together sort the products into groups of common taste. A product's score is its
+    share of all purchases, plus its share of its group's times the user's leaning to that group.
+    Within a group, scores therefore fall with popularity for every user alike. The lists are exact,
+    yet users meet only the heads of their own groups and of the catalogue, and the work grows
+    linearly with the purchases.
     """
-    purchases = materialize(
-        before(orders, cut_off)
-        .groupBy("user_id", "product_id")
-        .agg(F.min("timestamp").alias("timestamp"))
-    )
-    products = _product_weights(purchases)
-    owned = purchases.select("user_id", "product_id")
-    votes = (
-        SaltedRows(owned, ["product_id"], spread_by="user_id")
-        .join(_neighbourhoods(purchases, products, neighbours, reach))
-        .select("user_id", F.col("neighbour").alias("product_id"), "vote", "base")
+    owned = distinct_purchases(before(orders, cut_off))
+    found = communities(owned, "product_id", "user_id")
+    in_own_group = found.withColumns(
+        {"group": F.concat(F.lit(":"), "label"), "typical": F.col("support") / F.col("degree")}
     )
-    candidates = [votes, _best_sellers(owned, products, places), owned.withColumn("own", F.lit(1))]
+    members = union_all([in_own_group, found.withColumn("group", F.lit(_CATALOGUE))])
+    members = members.select("product_id", "group", "degree", "typical")
+
+    def tier(rank: str) -> Column:
+        return F.floor((F.col(rank) - 1) / _PRODUCTS_PER_TIER)
+
+    leanings = _leanings(owned, members).withColumn("needed", F.col("owned") + places)
+    wanted = materialize(leanings.withColumn("tier", F.explode(F.sequence(F.lit(0), tier("needed")))))
+    score = F.col("degree") / max(owned.count(), 1) + F.col("leaning") * F.col("share")
     scores = (
-        union_all(candidates)
+        SaltedRows(wanted, ["group", "tier"], spread_by="user_id")
+        .join(_rankings(members).withColumn("tier", tier("rank")))
+        .where(F.col("rank") <= F.col("needed"))
         .groupBy("user_id", "product_id")
-        .agg(
-            ((fill_default(F.sum("vote")) + F.max("base")) * _SCORE_UNIT).alias("score"),
-            F.count("own").alias("own"),
-        )
-        .where(F.col("own") == 0)
+        .agg(F.max(score).alias("score"))
+        .join(owned, ["user_id", "product_id"], "left_anti")
     )
     lists = top_per_key(scores, ["user_id"], [F.desc("score"), "product_id"], places)
     return lists.select("user_id", "place", "product_id", "score")
 
 
-def _product_weights(purchases: DataFrame) -> DataFrame:
-    """Each product's ``base`` score, and its ``rarity``: owning a best seller says little."""
-    total, users = purchases.agg(F.count("*"), F.count_distinct("user_id")).first()
-    return materialize(
-        group_count(purchases, "product_id").select(
-            "product_id",
-            (_POPULARITY_WEIGHT * F.col("n") / total / _SCORE_UNIT).alias("base"),
-            F.log(users / F.col("n")).alias("rarity"),
-        )
-    )
+def _leanings(owned: DataFrame, members: DataFrame) -> DataFrame:
+    """Per user and group, the products ``owned`` there and the ``leaning`` that they show.
 
-
-def _neighbourhoods(purchases: DataFrame, products: DataFrame, size: int, reach: int) -> DataFrame:
-    """Per product, its ``vote`` for each ``neighbour`` and that neighbour's ``base`` score."""
-    steps = ["product_id", *[f"back_{step}" for step in range(1, reach + 1)]]
-    paths = Sequences.of(purchases, ["user_id"], ["timestamp", "product_id"])
-    for later, earlier in zip(steps, steps[1:], strict=False):
-        paths = paths.with_previous(**{earlier: later})
-
-    def link(source: str, target: str) -> Column:
-        return F.struct(F.col(source).alias("product_id"), F.col(target).alias("neighbour"))
-
-    related = paths.rows().select("product_id", F.explode(F.array(*steps[1:])).alias("earlier"))
-    both_ways = F.inline(F.array(link("product_id", "earlier"), link("earlier", "product_id")))
-    links = related.where(F.isnotnull("earlier")).select(both_ways)
-    links = materialize(group_count(links, "product_id", "neighbour"))
-
-    # The added count keeps products with few links from voting with full confidence.
-    totals = links.groupBy("product_id").agg((F.sum("n") + 10).alias("total"))
-    vote = F.round(F.col("rarity") * F.col("n") / F.col("total") / _SCORE_UNIT).cast("long")
-    nearest = materialize(
-        top_per_key(links, ["product_id"], [F.desc("n"), "neighbour"], size)
-        .join(totals, "product_id")
-        .join(products, "product_id")
-        .select("product_id", "neighbour", vote.alias("vote"))
+    A product counts by the share of its buyers who belong to its group. Owning what everybody buys
+    thus says little.
+    """
+    # Decimals add up to the same sum in any order, so ties fall the same way in every run.
+    evidence = fill_default(F.sum(F.col("typical").cast("decimal(7, 6)"))).cast("double")
+    per_group = materialize(
+        SaltedRows(owned, ["product_id"], spread_by="user_id")
+        .join(members)
+        .groupBy("user_id", "group")
+        .agg(F.count("*").alias("owned"), evidence.alias("evidence"))
+    )
+    return (
+        SaltedRows(per_group, ["user_id"], spread_by="group")
+        .join(group_count(owned, "user_id"))
+        .select("user_id", "group", "owned", (F.col("evidence") / (F.col("n") + 1)).alias("leaning"))
     )
-    bases = products.select(F.col("product_id").alias("neighbour"), "base")
-    return SaltedRows(nearest, ["neighbour"], spread_by="product_id").join(bases)
-
-
-def _best_sellers(owned: DataFrame, products: DataFrame, places: int) -> DataFrame:
-    """Per user, enough of the most popular products to fill a list even if they own the rest."""
-    by_popularity = products.withColumn("unpopularity", -F.col("base"))
-    ranked = Sequences.of(by_popularity, [], ["unpopularity", "product_id"])
-    ranked = ranked.with_running_sum(rank=F.lit(1)).rows()
 
-    def tier(rank: str) -> Column:
-        return F.floor((F.col(rank) - 1) / _PRODUCTS_PER_TIER)
 
-    users = owned.groupBy("user_id").agg((F.count("*") + places).alias("needed"))
-    wanted = materialize(users.withColumn("tier", F.explode(F.sequence(F.lit(0), tier("needed")))))
-    return (
-        SaltedRows(wanted, ["tier"], spread_by="user_id")
-        .join(ranked.withColumn("tier", tier("rank")))
-        .where(F.col("rank") <= F.col("needed"))
-        .select("user_id", "product_id", "base")
+def _rankings(members: DataFrame) -> DataFrame:
+    """Each product's ``rank`` by buyers within a group, and its ``share`` of the group's purchases."""
+    totals = members.groupBy("group").agg((F.sum("degree") + _PRIOR_PURCHASES).alias("total"))
+    shared = SaltedRows(members, ["group"], spread_by="product_id").join(totals)
+    shared = shared.withColumns(
+        {"share": F.col("degree") / F.col("total"), "unpopularity": -F.col("degree")}
     )
+    ranked = Sequences.of(materialize(shared), ["group"], ["unpopularity", "product_id"])
+    return ranked.with_running_sum(rank=F.lit(1)).rows()
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,6 @@ from cartlake.operators.frames import union_all
 from cartlake.session import materialize
 from cartlake.sources.extract import Extract
 
-# Beyond this many days of silence, more makes no difference. It also tames wrong clocks.
-_LONGEST_SILENCE = 365.0
-
 
 def reorder_chance(
     orders: DataFrame, views: DataFrame, cut_off: date, horizon: timedelta = timedelta(days=28)
@@ -56,23 +53,24 @@ def _buyers_on(today: date, days: DataFrame, horizon: timedelta) -> DataFrame:
 
 
 def _features(today: date, horizon: timedelta) -> dict[str, Column]:
-    """Recency and frequency over fixed periods, which mean the same on any date."""
+    """Recency and frequency over the whole history, in which a day weighs less the older it is."""
 
     def days_since(event: str) -> Column:
-        silence = micros_between(_latest_before(today, event), midnight(today)) / micros(DAY)
-        return F.least(silence, F.lit(_LONGEST_SILENCE))
+        return micros_between(_latest_before(today, event), midnight(today)) / micros(DAY)
 
-    def days_with(event: str, period: timedelta) -> Column:
-        is_recent = (F.col("day") >= today - period) & (F.col("day") < today)
-        return F.count_if(is_recent & F.isnotnull(event))
+    def days_with(event: str, half_life: timedelta) -> Column:
+        age = F.datediff(F.lit(today), "day")
+        weight = F.when((age > 0) & F.isnotnull(event), F.pow(0.5, age / (half_life / DAY)))
+        # Decimals add up to the same sum in any order.
+        return F.sum(weight.otherwise(0).cast("decimal(8, 7)"))
 
     return {
         "days_since_order": days_since("ordered_at"),
         "days_since_seen": days_since("seen_at"),
-        "recent_order_days": days_with("ordered_at", horizon),
-        "recent_active_days": days_with("seen_at", horizon),
-        "order_days": days_with("ordered_at", 3 * horizon),
-        "active_days": days_with("seen_at", 3 * horizon),
+        "recent_order_days": days_with("ordered_at", horizon / 2),
+        "recent_active_days": days_with("seen_at", horizon / 2),
+        "order_days": days_with("ordered_at", 1.5 * horizon),
+        "active_days": days_with("seen_at", 1.5 * horizon),
     }
 
 

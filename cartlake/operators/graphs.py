@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.frames import union_all
+from cartlake.operators.frames import group_count, union_all
 from cartlake.operators.skew import SaltedRows
 from cartlake.session import materialize
 
@@ -69,6 +69,37 @@ def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float = 0
     return scores.select(F.substr("node", F.lit(2)).alias("node"), F.col("value").alias("score"))
 
 
+def communities(edges: DataFrame, side: str, other_side: str, passes: int = 4) -> DataFrame:
+    """Group the nodes on one ``side`` of a stored bipartite graph by label propagation.
+
+    Every node starts with a label of its own. The sides then take turns: each node adopts the label
+    that its neighbours hold most often beyond chance (Barber and Clark, 2009), so that hubs do not
+    draw everything together. A pass uses every edge twice and forms no pairs of nodes.
+
+    Returns:
+        Per node its ``degree``, its ``label``, and the ``support`` of neighbours with that label.
+    """
+    total, ends = max(edges.count(), 1), {side: other_side, other_side: side}
+    labels = materialize(group_count(edges, side, name="degree").withColumn("label", F.col(side)))
+    for end, far_end in ends.items():
+        degrees = group_count(edges, end, name=f"{end}_degree")
+        edges = materialize(SaltedRows(edges, [end], spread_by=far_end).join(degrees))
+    leaving = {end: SaltedRows(edges, [end], spread_by=far_end) for end, far_end in ends.items()}
+
+    for source, target in [*ends.items()] * passes:
+        shares = labels.groupBy("label").agg((F.sum("degree") / total).alias("share"))
+        offers = SaltedRows(labels.select(source, "label"), ["label"], source).join(shares)
+        heard = leaving[source].join(offers).withColumnRenamed(f"{target}_degree", "degree")
+        shortfall = F.col("degree") * F.col("share") - F.col("support")
+        labels = materialize(
+            group_count(heard, target, "degree", "label", "share", name="support")
+            .groupBy(target, "degree")
+            .agg(F.min(F.struct(shortfall, "label", "support")).alias("best"))
+            .select(target, "degree", "best.label", "best.support")
+        )
+    return labels
+
+
 def tree_roots(parents: DataFrame) -> DataFrame:
     """The ``root`` of each ``node`` in a forest given by ``parent``; a root is its own parent.
 

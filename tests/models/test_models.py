@@ -85,6 +85,20 @@ def test_reorder_chance_ranks_as_well_as_recency_without_seeing_the_future(spark
     assert_same_rows(rescored, [(user, chance) for user, _, _, chance in scored])
 
 
+def test_orders_of_long_ago_still_count_towards_a_reorder(spark, extract):
+    # Two buyers made up for the test, who differ only in orders from over three months back.
+    days = {"once": [10], "formerly often": [10, *range(95, 125)]}
+    rows = [
+        (f"{user}{age}", user, "p", 1.0, "placed", at(str(TRAINING_END)) - timedelta(days=age))
+        for user, ages in days.items()
+        for age in ages
+    ]
+    orders = extract.clean(ORDERS).union(frame(spark, ORDERS.clean_schema, rows))
+    scored = reorder_chance(orders, extract.clean(SESSIONS), TRAINING_END)
+    chance = dict(scored.select("user_id", "probability").collect())
+    assert chance["formerly often"] > chance["once"]
+
+
 def test_segments_are_tight_and_independent_of_partitioning(spark, extract):
     found = rows_of(user_segments(spark, extract.folder))
     users = select(
@@ -147,6 +161,18 @@ def test_a_buyer_of_nearly_everything_is_offered_all_the_rest(spark):
     assert_same_rows(offered, [(1, "x"), (2, "y")])
 
 
+def test_products_bought_far_apart_are_related_however_many_there_are(spark):
+    hobby, staples = [f"hobby{n:02}" for n in range(30)], [f"staple{n:02}" for n in range(30)]
+    baskets = {f"fan{n}": hobby for n in range(3)} | {f"other{n}": staples for n in range(4)}
+    rows = [
+        (user + product, user, product, 1.0, "placed", at("2026-01-01") + timedelta(days=day))
+        for user, products in (baskets | {"beginner": hobby[:1]}).items()
+        for day, product in enumerate(products)
+    ]
+    lists = recommend(frame(spark, ORDERS.clean_schema, rows), TRAINING_END, places=29)
+    assert_same_rows(lists.where("user_id = 'beginner'").select("product_id"), zip(hobby[1:]))
+
+
 def test_the_forecast_beats_repeating_last_week_and_forecasting_nothing(spark, extract):
     sales = select(
         "SELECT product_id, timestamp::DATE, sum(quantity)::BIGINT FROM clean_movements"
@@ -178,6 +204,21 @@ def test_steady_sales_are_forecast_despite_a_mistyped_quantity(spark):
     assert [row[2:] for row in rows_of(forecast)] == [(900, pytest.approx(5, rel=0.05))] * 14
 
 
+def test_bulk_and_weekly_sellers_keep_their_own_level_among_small_ones(spark):
+    today = at("2026-03-09")
+    sales = [(f"p{n}", age, 1) for n in range(200) for age in range(-13, 101)]
+    sales += [("bulk", age, 500) for age in range(-13, 101)]
+    sales += [("weekly", age, 70) for age in range(-13, 101) if age % 7 == 3]
+    rows = [(f"{p}{age}", p, "w", n, "sale", today - timedelta(days=age)) for p, age, n in sales]
+    rows.append(("in", "bulk", "w", 50_100, "restock", today - timedelta(days=200)))
+    movements = frame(spark, INVENTORY.clean_schema, rows)
+
+    forecast = rows_of(forecast_sales(movements, today.date()))
+    assert len(forecast) == 202 * 14 and all(actual == units for *_, actual, units in forecast)
+    bulk = restock_needs(movements, today.date()).where("product_id = 'bulk'")
+    assert_same_rows(bulk, [("bulk", 7000.0, 100, 7000 + 167 - 100)])
+
+
 def test_restocking_covers_the_forecast_and_a_safety_stock(spark):
     today = at("2026-03-23")
     stock = {"plenty": 1000, "short": 30, "oversold": -5}
