@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartlake.feeds import ORDERS
 from cartlake.functions.counts import fill_default
-from cartlake.operators.baskets import common_buyers, distinct_purchases, in_both_directions
+from cartlake.operators.baskets import common_buyers, distinct_purchases, likeliest_partners
 from cartlake.operators.cleaning import dated
 from cartlake.operators.frames import group_count
 from cartlake.operators.graphs import page_rank, tree_roots
@@ -35,7 +35,7 @@ def families_by_buyers(orders: DataFrame, min_buyers: int = 2) -> DataFrame:
     either = F.col("buyers_a") + F.col("buyers_b") - F.col("buyers_both")
     most_alike = F.min_by("product_b", F.struct(-F.col("buyers_both") / either, "product_b"))
     closest = (
-        in_both_directions(common_buyers(purchases, min_buyers))
+        likeliest_partners(purchases, min_buyers)
         .groupBy(F.col("product_a").alias("node"))
         .agg(most_alike.alias("closest"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.counts import fill_default
-from cartlake.operators.frames import group_count
+from cartlake.operators.frames import group_count, top_per_key
 from cartlake.operators.skew import SaltedRows
 from cartlake.session import materialize
 
@@ -12,6 +12,7 @@ from cartlake.session import materialize
 BLOCK_SIZE = 256
 
 _BITS_IN_MASK = 63
+_PAIR = ("product_a", "product_b", "buyers_a", "buyers_b", "buyers_both")
 
 
 def distinct_purchases(orders: DataFrame) -> DataFrame:
@@ -35,51 +36,101 @@ def common_buyers(purchases: DataFrame, at_least: int, block_size: int = BLOCK_S
     Returns:
         ``product_a < product_b`` with ``buyers_a``, ``buyers_b`` and ``buyers_both``.
     """
-    widest = group_count(purchases, "user_id").where(F.col("n") > block_size)
-    widest = widest.orderBy(F.desc("n"), "user_id").take(_BITS_IN_MASK)
-    bits = F.map_from_arrays(
-        F.lit([row.user_id for row in widest]), F.lit([1 << place for place in range(len(widest))])
-    )
-    bit = fill_default(bits.cast("map<string, bigint>")[F.col("user_id")])
-    purchases = purchases.withColumn("bit", bit)
+    pairs = _MaskedPurchases(purchases, at_least, block_size).pairs()
+    return pairs.select(*_PAIR)
+
+
+def likeliest_partners(
+    purchases: DataFrame, at_least: int, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """Rows as from :func:`common_buyers`, among which each ``product_a`` finds its most similar.
 
-    products = (
-        purchases.groupBy("product_id")
-        .agg(F.count("*").alias("buyers"), F.bit_or("bit").alias("mask"))
-        .where(F.col("buyers") >= at_least)
+    This holds for any similarity that rises with the common buyers and falls with the partner's
+    own. Products with the same mask differ, as far as the widest accounts go, only in their number
+    of buyers. So just the two of each mask with the fewest buyers and lowest ids are paired by
+    those accounts, and every product is offered two partners per number of shared wide accounts.
+    An offer counts only these accounts; if the pair has other buyers too, it is also there in full.
+    """
+    masked = _MaskedPurchases(purchases, at_least, block_size)
+    if not masked.has_wide_accounts:
+        return _in_both_directions(masked.pairs()).select(*_PAIR)
+    leaders = top_per_key(masked.products, ["mask"], ["buyers", "product_id"], 2)
+    pairs = _in_both_directions(materialize(masked.pairs(wide_accounts_pair=leaders)))
+    partners = pairs.where(F.col("masked") >= at_least).select(
+        F.col("mask_a").alias("mask"), "product_b", "buyers_b", F.col("masked").alias("buyers_both")
     )
-    wider_buyers = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
-    items = (
-        SaltedRows(purchases, ["product_id"], spread_by="user_id")
-        .join(products)
-        .where((F.col("bit") == 0) | (wider_buyers >= at_least - 1))
-        .select("user_id", "bit", F.struct("product_id", "buyers", "mask").alias("item"))
+    best = top_per_key(partners.distinct(), ["mask", "buyers_both"], ["buyers_b", "product_b"], 2)
+    offers = (
+        SaltedRows(masked.products, ["mask"], spread_by="product_id")
+        .join(best)
+        .withColumnsRenamed({"product_id": "product_a", "buyers": "buyers_a"})
+        .where(F.col("product_a") != F.col("product_b"))
     )
-    pairs = _pairs_by_block(items, block_size) if widest else _pairs_by_basket(items)
+    return pairs.select(*_PAIR).unionByName(offers.select(*_PAIR))
+
+
+class _MaskedPurchases:
+    """Purchases with a ``bit`` for each of the widest accounts, and each product's ``mask``."""
 
-    counted = pairs.groupBy(
-        F.col("a.product_id").alias("product_a"),
-        F.col("b.product_id").alias("product_b"),
-        F.col("a.buyers").alias("buyers_a"),
-        F.col("b.buyers").alias("buyers_b"),
-        F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask"))).alias("masked"),
-    ).agg(F.count_if(F.col("bit") == 0).alias("unmasked"))
-    counted = counted.withColumn("buyers_both", F.col("masked") + F.col("unmasked"))
-    return counted.where(F.col("buyers_both") >= at_least).drop("masked", "unmasked")
+    def __init__(self, purchases: DataFrame, at_least: int, block_size: int):
+        widest = group_count(purchases, "user_id").where(F.col("n") > block_size)
+        widest = widest.orderBy(F.desc("n"), "user_id").take(_BITS_IN_MASK)
+        bits = F.map_from_arrays(
+            F.lit([row.user_id for row in widest]),
+            F.lit([1 << place for place in range(len(widest))]),
+        )
+        bit = fill_default(bits.cast("map<string, bigint>")[F.col("user_id")])
+        self.at_least = at_least
+        self.block_size = block_size
+        self.has_wide_accounts = bool(widest)
+        self.purchases = purchases.withColumn("bit", bit)
+        self.products = (
+            self.purchases.groupBy("product_id")
+            .agg(F.count("*").alias("buyers"), F.bit_or("bit").alias("mask"))
+            .where(F.col("buyers") >= at_least)
+        )
+
+    def pairs(self, wide_accounts_pair: DataFrame | None = None) -> DataFrame:
+        """The counted pairs. The widest accounts propose only the given products, if any are."""
+        is_ordinary, proposing = F.col("bit") == 0, self.purchases
+        if wide_accounts_pair is not None:
+            wide = proposing.where(~is_ordinary).join(wide_accounts_pair, "product_id", "left_semi")
+            proposing = proposing.where(is_ordinary).unionByName(materialize(wide))
+        wider_buyers = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
+        items = (
+            SaltedRows(proposing, ["product_id"], spread_by="user_id")
+            .join(self.products)
+            .where(is_ordinary | (wider_buyers >= self.at_least - 1))
+            .select("user_id", "bit", F.struct("product_id", "buyers", "mask").alias("item"))
+        )
+        if self.has_wide_accounts:
+            pairs = _pairs_by_block(items, self.block_size)
+        else:
+            pairs = _pairs_by_basket(items)
+
+        names = {"product_id": "product", "buyers": "buyers", "mask": "mask"}
+        ends = [F.col(end)[it].alias(f"{name}_{end}") for it, name in names.items() for end in "ab"]
+        return (
+            pairs.groupBy(*ends)
+            .agg(F.count_if(is_ordinary).alias("unmasked"))
+            .withColumn("masked", F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b"))))
+            .withColumn("buyers_both", F.col("masked") + F.col("unmasked"))
+            .where(F.col("buyers_both") >= self.at_least)
+        )
 
 
-def in_both_directions(pairs: DataFrame) -> DataFrame:
-    """Each result of :func:`common_buyers` twice, the second time with a and b swapped."""
+def _in_both_directions(pairs: DataFrame) -> DataFrame:
+    """Each pair twice, the second time with a and b swapped."""
 
     def direction(a: str, b: str) -> Column:
+        names = ("product", "buyers", "mask")
         return F.struct(
-            F.col(f"product_{a}").alias("product_a"),
-            F.col(f"product_{b}").alias("product_b"),
-            F.col(f"buyers_{a}").alias("buyers_a"),
-            F.col(f"buyers_{b}").alias("buyers_b"),
+            *[F.col(f"{name}_{a}").alias(f"{name}_a") for name in names],
+            *[F.col(f"{name}_{b}").alias(f"{name}_b") for name in names],
         )
 
-    return pairs.select(F.inline(F.array(direction("a", "b"), direction("b", "a"))), "buyers_both")
+    both = F.inline(F.array(direction("a", "b"), direction("b", "a")))
+    return pairs.select(both, "masked", "buyers_both")
 
 
 def _pairs_by_basket(items: DataFrame) -> DataFrame:

@@ -4,11 +4,16 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from cartlake.operators.baskets import common_buyers
+from cartlake.operators.baskets import common_buyers, likeliest_partners
 from tests.support.compare import assert_same_rows
 from tests.support.shop import frame
 
 
+def most_similar(pairs):
+    ranked = sorted((-both / (n_a + n_b - both), b, a) for a, b, n_a, n_b, both in pairs)
+    return {a: b for _, b, a in reversed(ranked)}
+
+
 @pytest.mark.usefixtures("split_small_groups")
 @pytest.mark.parametrize(
     ("at_least", "block_size"),
@@ -31,9 +36,20 @@ def test_common_buyers_equal_set_intersections(spark, at_least, block_size):
     ]
     assert_same_rows(common_buyers(purchases, at_least, block_size), expected)
 
+    mirrored = [(b, a, n_b, n_a, both) for a, b, n_a, n_b, both in expected]
+    found = likeliest_partners(purchases, at_least, block_size).collect()
+    assert most_similar(found) == most_similar(expected + mirrored)
+
 
 def test_an_account_that_bought_everything_is_counted_without_being_paired_up(spark):
     """Its 200,000 products would make twenty billion pairs."""
     guest = spark.range(200_000).select(F.lit("guest"), F.col("id").cast("string"))
     person = frame(spark, "user_id string, product_id string", [("u", "1"), ("u", "2")])
     assert_same_rows(common_buyers(person.union(guest), at_least=2), [("1", "2", 2, 2, 2)])
+
+
+def test_two_accounts_that_bought_everything_give_two_partners_per_product(spark):
+    products = spark.range(20_000).select(F.format_string("p%05d", "id").alias("product_id"))
+    purchases = products.withColumn("user_id", F.explode(F.lit(["guest", "kiosk"])))
+    partners = likeliest_partners(purchases, at_least=2).groupBy("product_b").count()
+    assert_same_rows(partners, [("p00000", 20_000), ("p00001", 20_000)])
