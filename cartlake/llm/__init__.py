@@ -2,7 +2,7 @@
 
 | Module | What it does |
 |---|---|
-| ``quality_rules`` | Rejects junk with a cascade of rules, ordered by measured rejections per cost |
+| ``quality_rules`` | Rejects junk with a cascade of rules, ordered by rejections per cost |
 | ``language_id`` | Names a text's language by the rank order of its n-grams |
 | ``context_mixing``, ``unigram`` | Score texts in bits per byte, beside a word-count baseline |
 | ``secret_scan`` | Finds credentials and tells copied examples from live-looking ones |

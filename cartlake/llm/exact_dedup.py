@@ -79,7 +79,8 @@ def _group(docs: DataFrame, content_hash: ContentHash) -> DataFrame:
             part.join(small_side(collisions), "hash", "left_anti") for part in (digests, groups)
         )
         collided = stored(texts_with(collisions))
-        told_apart = SaltedRows(collided, ["hash", "text"], "identity").join(compare_bytes(collided))
+        salted = SaltedRows(collided, ["hash", "text"], spread_by="identity")
+        told_apart = salted.join(compare_bytes(collided))
         grouped = look_up(sound_digests, sound_groups, ["hash"], spread_by="identity", how="left")
         grouped = grouped.unionByName(told_apart.drop("text"))
     return grouped.select(

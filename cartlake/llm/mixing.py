@@ -48,14 +48,14 @@ class Mix:
     block_words: int
 
     def spans(self) -> DataFrame:
-        """What fills each slot: ``n_words`` words of ``doc_id``, from ``first_word`` (from 0) on."""
+        """What fills each slot: ``n_words`` of ``doc_id`` from the 0-based ``first_word`` on."""
         filled = self._cut(self.layout).join(self.slots, ["source_number", "block"])
         return filled.select(
             "shard", "slot", "source", "epoch", "row", "identity.doc_id", "first_word", "n_words"
         )
 
     def usage(self) -> DataFrame:
-        """``doc_id``, ``size``, its source's ``source_size`` and ``target``, and the words ``taken``."""
+        """Per ``doc_id`` its ``size``, ``source_size`` and ``target``, and the words ``taken``."""
         taken = self.spans().groupBy("row").agg(F.sum("n_words").alias("taken"))
         return self.layout.join(taken, "row", "left").select(
             "identity.doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken")
@@ -92,7 +92,7 @@ class Mix:
     def _cut(self, layout: DataFrame) -> DataFrame:
         """One row for each block that a document reaches into."""
         start, end = F.col("start"), F.col("start") + F.col("size")
-        reached = F.sequence(F.floor(start / self.block_words), F.floor((end - 1) / self.block_words))
+        reached = F.sequence(*(F.floor(word / self.block_words) for word in (start, end - 1)))
         begins = F.greatest(start, F.col("block") * self.block_words)
         ends = F.least(end, (F.col("block") + 1) * self.block_words)
         return (
@@ -102,7 +102,7 @@ class Mix:
         )
 
     def _with_documents(self, rows: DataFrame) -> DataFrame:
-        """Add the input row as ``document``; rows alike in id, text and source stand for each other."""
+        """Add the input row as ``document``; one stands for all alike in id, text and source."""
         key = F.struct(identity().alias("identity"), F.col("source").cast("string").alias("source"))
         keyed = self.docs.select(key.alias("key"), F.struct("*").alias("document"))
         if not self.layout.groupBy("identity", "source").count().where("count > 1").isEmpty():
@@ -134,7 +134,8 @@ def mix_sources(
     """
     spark = docs.sparkSession
     size = F.size(words(whole_text())).cast("long").alias("size")
-    sized = numbered(docs.select(identity().alias("identity"), F.col("source").cast("string"), size))
+    source = F.col("source").cast("string")
+    sized = numbered(docs.select(identity().alias("identity"), source, size))
     totals = dict(sized.groupBy("source").agg(F.sum("size")).limit(MAX_SOURCES + 1).collect())
     if len(totals) > MAX_SOURCES:
         raise CartlakeError(f"cannot weigh more than {MAX_SOURCES} sources; group them first")
@@ -163,7 +164,7 @@ def mix_sources(
 def share_budget(
     sizes: Sequence[int], weights: Sequence[float], budget: float, max_epochs: int
 ) -> list[float]:
-    """Share ``budget`` times all sizes by weight. What a source cannot supply goes to the others."""
+    """Share ``budget`` times all sizes by weight. What a source cannot supply goes to others."""
     if min([budget, *weights]) < 0:
         raise ValueError("weights and budget must not be negative")
     left = Fraction(budget) * sum(sizes)

@@ -64,8 +64,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     baseline = unigram.score_words(docs, counts, key)
     mixed = (
         context_mixing.score_texts(docs, context_mixing.train(training), key)
-        .groupBy("identity")
-        .agg(F.min("log10_probability").alias("score"), F.min("bits_per_byte").alias("bits_per_byte"))
+        .select("identity", F.col("log10_probability").alias("score"), "bits_per_byte")
+        .dropDuplicates(["identity"])
     )
     return baseline.join(mixed, "identity").select(
         "doc_id",
@@ -87,9 +87,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def those_with(name: str, value: str | bool) -> Column:
         return F.filter("findings", lambda finding: finding[name] == value)
 
+    def span(finding: Column) -> Column:
+        return F.concat_ws(":", finding["kind"], finding["start"], finding["end"])
+
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.transform(findings, span), ",")
 
     base_kinds = [kind.name for kind in secret_scan.KINDS if kind.base]
     counted = {name: those_with("kind", name) for name in base_kinds}

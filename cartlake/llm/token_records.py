@@ -129,7 +129,8 @@ def masked_checksum(data: bytes) -> bytes:
 
 def _frame(doc_id: int | None, ids: np.ndarray) -> bytes:
     width = 2 if ids.max() < 1 << 16 else 4
-    payload = _HEAD.pack(doc_id or 0, doc_id is not None, width) + ids.astype(f"<u{width}").tobytes()
+    head = _HEAD.pack(doc_id or 0, doc_id is not None, width)
+    payload = head + ids.astype(f"<u{width}").tobytes()
     length = _LENGTH.pack(len(payload))
     return b"".join([length, masked_checksum(length), payload, masked_checksum(payload)])
 

@@ -70,7 +70,8 @@ def train(
             hash of their ids. The lexicon is always counted on all labelled documents.
     """
     known = labels.where(F.isnotnull("doc_id") & F.isnotnull("toxic"))
-    known = stored(known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")))
+    ever_toxic = F.bool_or(F.col("toxic").cast("boolean"))
+    known = stored(known.groupBy("doc_id").agg(ever_toxic.alias("toxic")))
     counts = _count_terms(texts(docs).join(small_side(known), "doc_id"))
     lexicon, without_own = _learn_lexicons(counts, {term.lower(): 1.0 for term in own_terms})
     fitted = stored(known.orderBy(F.xxhash64("doc_id")).limit(max_fitted_rows))

@@ -30,7 +30,8 @@ def plain_copies(rows):
 
 
 def test_groups_equal_plain_grouping(spark):
-    assert sorted_rows(exact_dedup.find_copies(documents(spark, corpus()))) == plain_copies(corpus())
+    found = exact_dedup.find_copies(documents(spark, corpus()))
+    assert sorted_rows(found) == plain_copies(corpus())
 
 
 @pytest.mark.parametrize("content_hash", [exact_dedup.md5_bytes, F.length])

@@ -26,7 +26,8 @@ def plain_profile(texts, size):
 def test_scores_follow_the_out_of_place_distance(spark):
     rows = training_rows()
     profiles = {
-        lang: plain_profile([text for _, text, own in rows if own == lang], 50) for lang in SYLLABLES
+        lang: plain_profile([text for _, text, own in rows if own == lang], 50)
+        for lang in SYLLABLES
     }
     texts = [prose(99, 15, parts) for parts in SYLLABLES.values()] + ["KALO, 42 mi!", "ö"]
     learned = language_id.learn_profiles(documents(spark, rows), size=50)

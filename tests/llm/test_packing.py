@@ -51,7 +51,8 @@ def test_packing_is_as_tight_as_sequential_best_fit(spark, shape):
 
 
 def test_each_piece_takes_the_tightest_gap_and_rank_settles_conflicts(spark):
-    sequence = {row.doc_id: row.sequence_id for row in pack(spark, [600, 700, 900, 300, 320, 100]).collect()}
+    packed = pack(spark, [600, 700, 900, 300, 320, 100])
+    sequence = {row.doc_id: row.sequence_id for row in packed.collect()}
     assert [sequence[n] for n in (3, 4, 5)] == [sequence[n] for n in (0, 1, 2)]
 
 

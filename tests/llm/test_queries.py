@@ -67,7 +67,7 @@ def empty_corpus(tmp_path_factory):
 
 
 @pytest.mark.parametrize("query", PER_DOCUMENT)
-def test_every_odd_row_gets_a_result_and_an_empty_table_none(spark, odd_corpus, empty_corpus, query):
+def test_each_odd_row_gets_a_result_and_no_rows_get_none(spark, odd_corpus, empty_corpus, query):
     result, nothing = query(spark, odd_corpus), query(spark, empty_corpus)
     rows = result.collect()
     assert Counter(row.doc_id for row in rows) == Counter(row[0] for row in ODD_ROWS)
@@ -104,7 +104,8 @@ def test_results_equal_their_sql(spark, sample_dir, query, sql):
 
 
 def test_quality_verdicts_agree_with_the_labels(spark, sample_dir):
-    judged = queries.quality_verdicts(spark, sample_dir).join(read_labels(spark, sample_dir), "doc_id")
+    labels = read_labels(spark, sample_dir)
+    judged = queries.quality_verdicts(spark, sample_dir).join(labels, "doc_id")
     rows = [row for row in judged.collect() if not row.base_failed]
     assert sum(row.kept == row.quality for row in rows) >= 0.98 * len(rows)
 

@@ -61,7 +61,8 @@ def test_ownership_tells_examples_from_live_credentials(spark, at_scale):
 
 def test_further_kinds_are_added_only_while_they_look_live(spark):
     link = "db://admin:n0tReal77@host.invalid"
-    found = scan(spark, [(0, f"é {PREFIXED_KEY}", "r", "a")] + [(n, link, "r", str(n)) for n in (1, 2, 3)])
+    copied = [(n, link, "r", f"owner{n}") for n in (1, 2, 3)]
+    found = scan(spark, [(0, f"é {PREFIXED_KEY}", "r", "a"), *copied])
     assert [(it.kind, it.start, it.end) for it in found[0].findings] == [("prefixed", 2, 28)]
     assert found[1].findings == []
     assert [it.kind for it in scan(spark, [(1, link)])[1].findings] == ["url_password"]

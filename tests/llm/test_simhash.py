@@ -15,7 +15,8 @@ def signed(bits):
 
 def plain_fingerprint(text):
     words = lower_words(text)
-    shingles = [words[first : first + 3] for first in range(max(len(words) - 2, min(len(words), 1)))]
+    starts = range(max(len(words) - 2, min(len(words), 1)))
+    shingles = [words[first : first + 3] for first in starts]
     hashes = [xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles]
     votes = [sum(h >> bit & 1 for h in hashes) for bit in range(64)]
     return signed(sum(1 << bit for bit, n in enumerate(votes) if 2 * n > len(hashes)))
@@ -42,8 +43,9 @@ def test_components_equal_brute_force(spark):
     edits = [base.replace("\n", f" edit{n}\n", n) for n in range(1, 40, 2)]
     texts = [*ODD_TEXTS, *edits, base, base.upper(), *map(prose, range(20)), *["hot copy"] * 30]
     prints = list(map(plain_fingerprint, texts))
-    pairs = [(a, b) for a, b in combinations(range(len(texts)), 2) if is_close(prints[a], prints[b])]
-    expected = components_of(range(len(texts)), pairs)
+    ids = range(len(texts))
+    pairs = [(a, b) for a, b in combinations(ids, 2) if is_close(prints[a], prints[b])]
+    expected = components_of(ids, pairs)
     assert any(prints[n] != prints[root] for n, root in expected.items())
 
     docs = documents(spark, enumerate(texts))
@@ -63,7 +65,8 @@ def test_no_link_is_lost_when_buckets_are_split(spark, monkeypatch, distance, ta
 
 def test_long_chains_and_hubs_become_one_component_each(spark, at_scale):
     links = [*pairwise(range(150)), *((1000, n) for n in range(1001, 1200)), (-5, -6), (-6, -5)]
-    labels = dict(connected_components(spark.createDataFrame(links, "node long, other long")).collect())
+    graph = spark.createDataFrame(links, "node long, other long")
+    labels = dict(connected_components(graph).collect())
     expected = components_of({node for link in links for node in link}, links)
     assert components_of(labels, labels.items()) == expected
     assert len(set(labels.values())) == 3

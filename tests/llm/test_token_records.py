@@ -30,7 +30,7 @@ def encode(vocabulary, texts):
 @pytest.mark.parametrize("name", [WORD_BPE, "byte_bpe_50k.json"])
 def test_encoding_in_stretches_equals_encoding_whole_texts(spark, monkeypatch, name):
     monkeypatch.setattr(tokenizing, "_MAX_REMEMBERED", 500)
-    parts = [*"    \n\t\r\x0b\x1c\x85 　́'.,aZ7éΣ世😀", "'s", "'ll", "<|endoftext|>"]
+    parts = [*"    \n\t\r\x0b\x1c\x85 　́'.,!#)aZs7éΣ世😀", "'s", "'ll", "<|endoftext|>"]
     rng = random.Random(7)
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(5000)]
     vocabulary = Vocabulary.load(spark, name, end_id=2)
@@ -59,8 +59,8 @@ def test_records_come_back_in_id_order_across_files(spark, tmp_path, at_scale):
     assert [(row.doc_id, row.start, unpack(row.ids)) for row in found] == expected
 
     first, again, other = (
-        [(row.doc_id, row.ids) for row in token_records.read_shuffled(spark, str(folder), seed).collect()]
-        for seed in (1, 1, 2)
+        list(map(tuple, token_records.read_shuffled(spark, str(folder), n).drop("draw").collect()))
+        for n in (1, 1, 2)
     )
     assert first == again != other
     assert sorted(first, key=repr) == sorted(((row.doc_id, row.ids) for row in found), key=repr)
