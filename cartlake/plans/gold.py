@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.descriptions import describe
 from cartlake.errors import StepsFailed
 from cartlake.feeds import FEEDS, ORDERS, SESSIONS, Feed
 from cartlake.functions.counts import fill_default
@@ -47,7 +48,8 @@ class Mart:
     def store(self, lake: Lake, *inputs: DataFrame) -> DataFrame:
         """Replace the named table in full and return it."""
         lake.create_database()
-        return materialize_table(self.compute(*inputs), lake.gold(self.name))
+        rows = self.compute(*inputs)
+        return materialize_table(rows, lake.gold(self.name), describe(self.name, rows.columns))
 
 
 FACT_ORDERS = Mart("fact_orders", (ORDERS,), order_facts)
@@ -81,18 +83,25 @@ def build_models(lake: Lake) -> None:
         StepsFailed: After everything that could be built has been. A table whose view failed is
             skipped and keeps its earlier contents.
     """
-    staging = {staging_name(feed): partial(publish_staging_view, lake, feed) for feed in FEEDS}
+    failures, skipped = attempt_models(lake, FEEDS, MARTS)
+    if failures:
+        raise StepsFailed("gold build", failures, skipped)
+    log.info("built %s in %s", ", ".join(MODELS), lake.database)
+
+
+def attempt_models(
+    lake: Lake, feeds: Sequence[Feed], marts: Sequence[Mart]
+) -> tuple[dict[str, Exception], list[str]]:
+    """Build the views of ``feeds`` and the marts that they allow; return failures and skips."""
+    staging = {staging_name(feed): partial(publish_staging_view, lake, feed) for feed in feeds}
     views, failed_views = attempt_side_by_side(lake.spark, staging)
-    marts = {
+    steps = {
         mart.name: partial(mart.store, lake, *[views[name] for name in mart.views])
-        for mart in MARTS
+        for mart in marts
         if all(name in views for name in mart.views)
     }
-    _, failed_marts = attempt_side_by_side(lake.spark, marts)
-    if failures := failed_views | failed_marts:
-        skipped = [mart.name for mart in MARTS if mart.name not in marts]
-        raise StepsFailed("gold build", failures, skipped)
-    log.info("built %s in %s", ", ".join(MODELS), lake.database)
+    _, failed_marts = attempt_side_by_side(lake.spark, steps)
+    return failed_views | failed_marts, [mart.name for mart in marts if mart.name not in steps]
 
 
 def attach_models(lake: Lake) -> None:
@@ -100,7 +109,8 @@ def attach_models(lake: Lake) -> None:
     for feed in FEEDS:
         publish_staging_view(lake, feed)
     for mart in MARTS:
-        register_table(lake.gold(mart.name))
+        table = lake.gold(mart.name)
+        register_table(table, describe(mart.name, table.read().columns))
 
 
 def reconcile_models(lake: Lake) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.descriptions import describe
 from cartlake.feeds import INVENTORY, ORDERS, SESSIONS, Feed
 from cartlake.plans.silver import lake_with_silver
 from cartlake.sources.catalog import materialize_view
@@ -26,6 +27,7 @@ def publish_staging_view(lake: Lake, feed: Feed) -> DataFrame:
         lake.spark,
         lake.qualified(staging_name(feed)),
         f"SELECT {columns} FROM {lake.silver[feed].sql_path}",
+        describe(staging_name(feed), list(staging_columns(feed).values())),
     )
 
 

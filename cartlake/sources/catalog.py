@@ -1,39 +1,104 @@
 """Publishing tables and views under names that SQL users can query."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
+from cartlake.errors import CartlakeError
+from cartlake.sources import paths
 from cartlake.sources.tables import Table
 
 
+@dataclass(frozen=True)
+class Description:
+    """What a table or view holds and what its columns mean, as ``DESCRIBE`` will show it."""
+
+    summary: str = ""
+    columns: Mapping[str, str] = field(default_factory=dict)
+
+
+UNDESCRIBED = Description()
+
+
+def sql_string(text: str) -> str:
+    """The text as a SQL literal."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 def create_database(spark: SparkSession, name: str, location: str) -> None:
-    escaped = location.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{escaped}'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_string(location)}")
 
 
-def register_table(table: Table) -> None:
-    """Name a stored folder as one external table with its declared schema. No data is copied."""
+def register_table(table: Table, description: Description = UNDESCRIBED) -> None:
+    """Name a stored folder as one external table with its declared schema. No data is copied.
+
+    An entry of that name with another location, format, schema or description is replaced.
+
+    Raises:
+        CartlakeError: If the name belongs to a view, or to a managed table, whose data would go
+            with its entry.
+    """
     spark = table.spark
+    schema = _with_comments(table.schema or table.read().schema, description.columns)
     if spark.catalog.tableExists(table.name):
-        spark.catalog.refreshTable(table.name)
-    else:
-        spark.catalog.createTable(table.name, table.path, table.table_format, table.schema)
+        location = paths.absolute(spark, table.path)
+        if _entry(spark, table.name) == (location, table.table_format, schema, description.summary):
+            spark.catalog.refreshTable(table.name)
+            return
+        unregister_table(spark, table.name)
+    spark.catalog.createTable(
+        table.name, table.path, table.table_format, schema, description.summary
+    )
+
+
+def unregister_table(spark: SparkSession, name: str) -> None:
+    """Free the name of an external table, if it is taken. The table's files stay."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise CartlakeError(f"{name} exists and is no external table; use another database")
+        spark.sql(f"DROP TABLE {name}")
 
 
-def materialize_table(df: DataFrame, table: Table) -> DataFrame:
+def materialize_table(
+    df: DataFrame, table: Table, description: Description = UNDESCRIBED
+) -> DataFrame:
     """Store ``df`` as the named table, replacing it in full, and return the stored rows."""
-    writer = df.write.format(table.table_format).mode("overwrite")
-    writer.option("path", table.path).saveAsTable(table.name)
+    table.overwrite(df)
+    register_table(replace(table, schema=df.schema), description)
     _add_short_name(table.spark, table.name)
     return table.spark.table(table.name)
 
 
-def materialize_view(spark: SparkSession, name: str, query: str) -> DataFrame:
-    """Publish ``query`` as a lasting view, which holds no data of its own."""
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+def materialize_view(
+    spark: SparkSession, name: str, query: str, description: Description
+) -> DataFrame:
+    """Publish ``query`` as a lasting view, which holds no data. All its columns are described."""
+    columns = [f"{name} COMMENT {sql_string(text)}" for name, text in description.columns.items()]
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {name} ({', '.join(columns)})"
+        f" COMMENT {sql_string(description.summary)} AS {query}"
+    )
     _add_short_name(spark, name)
     return spark.table(name)
 
 
+def _with_comments(schema: StructType, comments: Mapping[str, str]) -> StructType:
+    metadata = {name: {"comment": text} for name, text in comments.items()}
+    return StructType(
+        [StructField(it.name, it.dataType, metadata=metadata.get(it.name)) for it in schema]
+    )
+
+
+def _entry(spark: SparkSession, name: str) -> tuple[str | None, str | None, StructType, str]:
+    """The location, format, schema and description that the catalog holds under a name."""
+    details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    schema = spark.table(name).schema
+    return details.get("Location"), details.get("Provider"), schema, details.get("Comment", "")
+
+
 def _add_short_name(spark: SparkSession, name: str) -> None:
     """Let this session leave out the database."""
     spark.sql(f"CREATE OR REPLACE TEMP VIEW {name.rpartition('.')[2]} AS SELECT * FROM {name}")

@@ -1,6 +1,6 @@
 """The layout of a lakehouse under one root folder."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -34,7 +34,7 @@ class Lake:
 
     @property
     def bronze(self) -> Layer:
-        return {feed: self.table("bronze", feed.name, feed.bronze_schema) for feed in FEEDS}
+        return {feed: self.streamed("bronze", feed.name, feed.bronze_schema) for feed in FEEDS}
 
     @property
     def silver(self) -> Layer:
@@ -49,6 +49,20 @@ class Lake:
         path, catalog_name = self.path(area, name), self.qualified(f"{area}_{name}")
         return Table(self.spark, path, self.table_format, schema, catalog_name)
 
+    def streamed(self, area: str, name: str, schema: StructType) -> Table:
+        """As :meth:`table`, for a table that a stream appends to."""
+        return replace(self.table(area, name, schema), streamed=True)
+
+    def stage(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write rows that a recurring job needs more than once, over those of its last run.
+
+        Unlike a cached frame, the copy survives a lost executor, has a size by which joins are
+        chosen, and is planned with adaptive execution, which stateful streams switch off.
+        """
+        staged = Table(self.spark, self.path("staged", name), schema=rows.schema)
+        staged.overwrite_in_place(rows)
+        return staged.read()
+
     def store(self, area: str, name: str, df: DataFrame) -> DataFrame:
         """Replace a table with ``df`` and return the stored rows."""
         table = self.table(area, name, df.schema)

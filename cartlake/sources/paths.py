@@ -1,8 +1,10 @@
-"""Read-only questions about paths, on any file system that Spark can reach."""
+"""Finding and moving folders, on any file system that Spark can reach."""
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from cartlake.errors import CartlakeError
+
 
 def absolute(spark: SparkSession, path: str) -> str:
     """The path as a full URI."""
@@ -15,6 +17,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write into the folder has run to its end."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob, in name order."""
+    file_system, location = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path at which nothing exists yet."""
+    file_system, destination = _resolve(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if exists(spark, target) or not file_system.rename(_resolve(spark, source)[1], destination):
+        raise CartlakeError(f"could not move {source} to {target}")
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path in name order that matches a glob."""
     file_system, location = _resolve(spark, pattern)

@@ -1,27 +1,33 @@
 """Tables addressed by path, in any format for which the session has a data source."""
 
+import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from cartlake.feeds import Feed
 from cartlake.operators.frames import literal_frame
-from cartlake.sources.paths import exists
+from cartlake.sources import paths
+
+# Readers rely on the _SUCCESS file, which a cluster's defaults may have switched off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+# Formats that are nothing but files in a folder. Others, such as Delta, commit by themselves.
+_PLAIN_FORMATS = ("parquet", "orc", "json", "csv", "avro")
 
 
 @dataclass(frozen=True)
 class Table:
     """A stored table.
 
-    Overwriting plain Parquet is not atomic: readers can meet a missing or partial table until
-    the write, or its rerun, has finished. Use ``table_format="delta"`` where that matters.
-
     Attributes:
         schema: The declared schema. It spares Parquet readers from inferring one.
         name: The table's qualified name in the catalog, should it be registered.
+        streamed: Whether a stream appends to it, which may add a subfolder per micro-batch.
     """
 
     spark: SparkSession
@@ -29,33 +35,74 @@ class Table:
     table_format: str = "parquet"
     schema: StructType | None = None
     name: str | None = None
+    streamed: bool = False
 
     @property
     def sql_path(self) -> str:
         """How SQL reads the table by path, without a catalog entry."""
         return f"{self.table_format}.`{self.path.replace('`', '``')}`"
 
+    @property
+    def is_plain(self) -> bool:
+        return self.table_format in _PLAIN_FORMATS
+
     def exists(self) -> bool:
-        return exists(self.spark, self.path)
+        return paths.exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """The current rows."""
         if self.schema is not None and self.table_format == "parquet":
-            return self.spark.read.schema(self.schema).parquet(self.path)
+            return self._reader().schema(self.schema).load(self.path)
         return self.read_as_stored()
 
     def read_if_exists(self) -> DataFrame:
         """The current rows, or none of the declared schema before the first write."""
         return self.read() if self.exists() else literal_frame(self.spark, [], self.schema)
 
-    def read_as_stored(self) -> DataFrame:
+    def read_as_stored(self, **options: str) -> DataFrame:
         """The current rows under the schema found in storage, whatever is declared."""
-        return self.spark.read.format(self.table_format).load(self.path)
+        return self._reader().load(self.path, **options)
 
     def overwrite(self, df: DataFrame, partition_by: str | None = None) -> None:
-        """Replace all rows."""
+        """Replace all rows. If the write fails, the table stays as it was."""
+        if self.is_plain:
+            draft = self.beside("drafts")
+            draft.overwrite_in_place(df, partition_by)
+            self.swap_in(draft)
+        else:
+            self.overwrite_in_place(df, partition_by)
+
+    def overwrite_in_place(self, df: DataFrame, partition_by: str | None = None) -> None:
+        """Replace all rows as Spark does, which gives up the old files before it writes."""
         self._save(self._writer(df, partition_by), "overwrite", partitionOverwriteMode="static")
 
+    def swap_in(self, draft: "Table") -> None:
+        """Move a finished table to this one's path, and this one to :meth:`replaced_versions`.
+
+        Between the two renames a reader gets an error, never partial rows. Object stores rename by
+        copying, so use a format such as Delta there.
+        """
+        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        earlier = f"{self.beside('replaced').path}/{stamp}"
+        if self.exists():
+            paths.move(self.spark, self.path, earlier)
+        try:
+            paths.move(self.spark, draft.path, self.path)
+        finally:
+            if not self.exists() and paths.exists(self.spark, earlier):
+                paths.move(self.spark, earlier, self.path)
+        self._refresh()
+
+    def replaced_versions(self) -> list["Table"]:
+        """What earlier rebuilds replaced, oldest first, for as long as the storage keeps it."""
+        folders = paths.matches(self.spark, f"{self.beside('replaced').path}/[0-9]*")
+        return [replace(self, path=folder, name=None) for folder in folders]
+
+    def beside(self, purpose: str) -> "Table":
+        """A table of the same shape in a hidden folder next to this one."""
+        parent, _, own = paths.absolute(self.spark, self.path).rpartition("/")
+        return replace(self, path=f"{parent}/_{purpose}/{own}", name=None)
+
     def replace_partitions(self, df: DataFrame, partition_by: str) -> None:
         """Replace the partitions for which ``df`` has rows. All other files stay as they are."""
         self._save(self._writer(df, partition_by), "overwrite", partitionOverwriteMode="dynamic")
@@ -64,10 +111,29 @@ class Table:
         self._save(self._writer(df), "append")
 
     def append_stream(self, stream: DataFrame) -> DataStreamWriter:
-        """A writer that appends each micro-batch exactly once. Give the table no other writer."""
+        """A writer that appends each micro-batch exactly once. Give the table no other writer.
+
+        Spark's file sink would hide the rows that a batch job has put there before. Such a table
+        is continued by :meth:`append_batch` instead.
+        """
+        if self.is_plain and paths.is_complete(self.spark, self.path):
+            return stream.writeStream.foreachBatch(self.append_batch)
         writer = stream.writeStream.format(self.table_format).outputMode("append")
         return writer.option("path", self.path)
 
+    def append_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Append from within ``foreachBatch``, so that a repeated micro-batch counts once."""
+        query = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if self.is_plain:
+            folder = f"{self.path}/batch-{query}-{batch_id:010d}"
+            replace(self, path=folder).overwrite_in_place(batch)
+        else:
+            self._save(self._writer(batch), "append", txnAppId=query, txnVersion=str(batch_id))
+
+    def _reader(self) -> DataFrameReader:
+        reader = self.spark.read.format(self.table_format)
+        return reader.option("recursiveFileLookup", self.streamed and self.is_plain)
+
     def _writer(self, df: DataFrame, partition_by: str | None = None) -> DataFrameWriter:
         if partition_by is None:
             return df.write.format(self.table_format)
@@ -76,7 +142,10 @@ class Table:
         return balanced.write.format(self.table_format).partitionBy(partition_by)
 
     def _save(self, writer: DataFrameWriter, mode: str, **options: str) -> None:
-        writer.save(self.path, mode=mode, **options)
+        writer.save(self.path, mode=mode, **options, **MARK_SUCCESS)
+        self._refresh()
+
+    def _refresh(self) -> None:
         if self.name and self.spark.catalog.tableExists(self.name):
             self.spark.catalog.refreshTable(self.name)
 

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 from cartlake.feeds import FEEDS
@@ -86,3 +87,17 @@ def assert_matches_spec(
     df: DataFrame, name: str, data_dir: str, unspecified: Sequence[str] = ()
 ) -> None:
     assert_matches_sql(df, sql_spec(name), data_dir, unspecified)
+
+
+def shuffled_scans(df: DataFrame) -> list[str]:
+    """The folders whose rows the plan of ``df`` shuffles before any join has reduced them."""
+
+    def scans(node: JavaObject, is_shuffled: bool) -> list[str]:
+        name = node.nodeName()
+        if name.startswith("Scan parquet"):
+            return [node.relation().location().rootPaths().mkString(" ")] if is_shuffled else []
+        is_shuffled = name == "Exchange" or (is_shuffled and "Join" not in name)
+        children = [node.children().apply(n) for n in range(node.children().size())]
+        return [folder for child in children for folder in scans(child, is_shuffled)]
+
+    return scans(df._jdf.queryExecution().executedPlan(), False)
