@@ -62,16 +62,6 @@ def first_arrivals(
     return dedup_by_key(raw.where(require_not_null([feed.key])), [feed.key], arrival)
 
 
-def without_ids(arrivals: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """The arrivals whose id is not among the far more numerous ``known`` rows.
-
-    A plain anti join would shuffle all known ids. Looking up the arrivals in them first lets
-    Spark broadcast the arrivals instead, as long as their stored size is small enough.
-    """
-    repeated = known.select(key).join(arrivals.select(key), key, "left_semi")
-    return arrivals.join(repeated, key, "left_anti")
-
-
 def valid_events(raw: DataFrame, feed: Feed) -> DataFrame:
     """The valid rows, copies included, with the event time parsed.
 

@@ -2,19 +2,24 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cartlake.errors import CartlakeError
 from cartlake.feeds import MESSAGE_ARRIVAL, ORDERS, Feed
 from cartlake.functions.counts import fill_default
 from cartlake.functions.times import utc_date
-from cartlake.operators.cleaning import first_arrivals, is_valid, valid_events, without_ids
+from cartlake.operators.cleaning import first_arrivals, is_valid, valid_events
 from cartlake.operators.decoding import decode_messages
-from cartlake.operators.frames import as_schema, group_count, literal_frame, union_all
+from cartlake.operators.frames import as_schema, literal_frame, union_all
 from cartlake.operators.marts import order_facts
-from cartlake.operators.skew import broadcast_if_small
 from cartlake.session import materialize
+from cartlake.sources.bucketed import BucketedTable
+from cartlake.sources.changelog import ChangeLog
 from cartlake.sources.extract import Extract
 from cartlake.sources.lake import Lake
 
+_DAY_SCHEMA = "day_name string, order_day date, orders bigint, cancelled bigint"
+
 
 def first_messages(messages: DataFrame, feed: Feed) -> DataFrame:
     """The payload of each id's earliest message, valid or not."""
@@ -31,26 +36,41 @@ def outcome_of_change() -> Column:
     return F.when(F.col("outcome").isin("kept", "updated"), "updated").otherwise("inserted")
 
 
+def unseen(arrivals: DataFrame, known: ChangeLog, version: int) -> DataFrame:
+    """The stored ``arrivals`` whose id is not in ``known`` at that version."""
+    repeated = known.lookup(arrivals.select(*known.key), version)
+    return arrivals.join(repeated, known.key, "left_anti")
+
+
+def require_history(is_loaded: bool) -> None:
+    if not is_loaded:
+        raise CartlakeError("the history must be loaded before messages are merged")
+
+
 class MergedSilver:
     """A silver table that grows by merging messages, with an ``origin`` of history or new.
 
     An id is settled by its first arrival, so a merge only ever inserts. Ids whose first arrival
     was invalid are remembered beside the table, so that a later copy stays out as in a rebuild.
+    Both are bucketed by id, so a merge shuffles only what has arrived.
     """
 
     def __init__(self, lake: Lake, feed: Feed):
         self.lake = lake
         self.feed = feed
-        self.table = lake.table("merged", feed.name, feed.clean_schema.add("origin", "string"))
-        self.rejected_ids = lake.table(
-            "merged", f"{feed.name}_rejected_ids", as_schema(f"{feed.key} string")
-        )
+
+        def bucketed(name: str, schema: StructType) -> BucketedTable:
+            return BucketedTable(lake, lake.path("merged", name), schema, [feed.key], feed.key)
+
+        self.table = bucketed(feed.name, feed.clean_schema.add("origin", "string"))
+        self.rejected_ids = bucketed(f"{feed.name}_rejected_ids", as_schema(f"{feed.key} string"))
 
     def load_history(self, bronze: DataFrame) -> None:
-        """Start afresh from a bronze table."""
-        arrivals = materialize(first_arrivals(bronze, self.feed).select(*self.feed.columns))
-        self.table.overwrite(self._accepted(arrivals, "history"))
-        self.rejected_ids.overwrite(self._rejected(arrivals))
+        """Store the starting table, unless an earlier run has finished doing so."""
+        if not self.rejected_ids.is_complete():
+            arrivals = materialize(first_arrivals(bronze, self.feed).select(*self.feed.columns))
+            self.table.write(self._accepted(arrivals, "history"))
+            self.rejected_ids.write(self._rejected(arrivals))
 
     def merge(self, messages: DataFrame) -> None:
         """Insert the ids that neither table holds yet.
@@ -58,13 +78,21 @@ class MergedSilver:
         Each id goes to just one of the two tables, and whatever has reached one is skipped next
         time. A merge can therefore be repeated, wherever it was cut off.
         """
-        arrivals = first_messages(messages, self.feed)
-        arrivals = self.lake.store("staged", f"merged_{self.feed.name}", arrivals)
-        known = union_all([self.table.read(), self.rejected_ids.read()])
-        new = materialize(without_ids(arrivals, known, self.feed.key))
+        require_history(self.rejected_ids.is_complete())
+        new = materialize(self.unseen(first_messages(messages, self.feed)))
         self.table.append(self._accepted(new, "new"))
         self.rejected_ids.append(self._rejected(new))
 
+    def unseen(self, arrivals: DataFrame) -> DataFrame:
+        """The arrivals whose id is not settled yet."""
+        key = self.feed.key
+        arrivals = self.lake.stage(f"merged_{self.feed.name}", arrivals)
+        repeated = union_all(
+            known.read().select(key).join(known.aligned(arrivals.select(key)), key, "left_semi")
+            for known in (self.table, self.rejected_ids)
+        )
+        return arrivals.join(repeated, key, "left_anti")
+
     def read(self) -> DataFrame:
         return self.table.read()
 
@@ -77,58 +105,75 @@ class MergedSilver:
 
 
 class DailyFactOrders:
-    """The order fact table split by UTC ``order_day``, kept in step with the merged orders."""
+    """The order fact table split by UTC ``order_day``, to which late orders can be added.
+
+    Beside it lie the first arrivals, of which the history needs only the ids, and each day's
+    counts. A merge records its new arrivals first and its counts last, under one version, so a
+    later merge can tell what an interrupted one has left undone.
+    """
 
     def __init__(self, lake: Lake):
-        self.orders = MergedSilver(lake, ORDERS)
-        schema = _daily_facts(literal_frame(lake.spark, [], ORDERS.clean_schema)).schema
+        self.lake = lake
+        schema = _daily_facts(literal_frame(lake.spark, [], ORDERS.payload_schema)).schema
         self.table = lake.table("merged", "fact_orders", schema)
+        folder = lake.path("merged", "fact_orders_state")
+        self.arrivals = ChangeLog(lake, f"{folder}/arrivals", ORDERS.payload_schema, [ORDERS.key])
+        self.days = ChangeLog(lake, f"{folder}/days", _DAY_SCHEMA, ["day_name"])
 
     def load_history(self, bronze: DataFrame) -> None:
-        """Start afresh from a bronze table."""
-        self.orders.load_history(bronze)
-        self.table.overwrite(_daily_facts(self.orders.read()), partition_by="order_day")
+        """Store the starting table, unless an earlier run has finished doing so."""
+        if not self.days.has_starting_rows():
+            arrivals = materialize(first_arrivals(bronze, ORDERS).select(*ORDERS.columns))
+            self.arrivals.start_from(arrivals.select(ORDERS.key))
+            self.table.overwrite(_daily_facts(arrivals), partition_by="order_day")
+            self.days.start_from(_count_per_day(_daily_facts(arrivals)))
 
     def merge(self, messages: DataFrame) -> DataFrame:
-        """Merge the messages, replace only the days that gain orders, and report on every day.
-
-        Orders are only ever added, so a day is out of date exactly when it has fewer rows than
-        there are orders for it. That also finds the days that an interrupted run left undone.
-        """
-        self.orders.merge(messages)
-        facts = _daily_facts(self.orders.read())
-        days = materialize(
-            _sum_per_day(
-                group_count(facts, "order_day", name="rows_due"),
-                group_count(self.read(), "order_day", name="rows_before"),
-            )
-        )
-        is_stale = F.col("rows_due") > F.col("rows_before")
-        stale = broadcast_if_small(days.where(is_stale).select(F.col("order_day").alias("stale")))
-        refreshed = facts.join(stale, F.equal_null("order_day", "stale"), "left_semi")
-        self.table.replace_partitions(refreshed, partition_by="order_day")
-
-        stored = self.read().groupBy("order_day")
-        stored = stored.agg(
-            F.count("*").alias("rows_after"), F.count_if("is_cancelled").alias("cancelled_after")
-        )
-        return _sum_per_day(days, stored).select(
-            "order_day", "rows_before", "rows_after", "cancelled_after", is_stale.alias("rewritten")
+        """Read and replace only the days that gain orders, and report on every day."""
+        require_history(self.days.has_starting_rows())
+        counted, version = self.days.latest_version(), self.arrivals.latest_version() + 1
+        offered = self.lake.stage("fact_orders", first_messages(messages, ORDERS))
+        self.arrivals.commit(version, unseen(offered, self.arrivals, version - 1))
+        for pending in range(counted + 1, version + 1):
+            self._add_facts(pending)
+
+        before = self.days.read(counted).select("day_name", F.col("orders").alias("rows_before"))
+        days = self.days.read(version).join(before, "day_name", "left")
+        return days.select(
+            "order_day",
+            fill_default("rows_before").alias("rows_before"),
+            F.col("orders").alias("rows_after"),
+            F.col("cancelled").alias("cancelled_after"),
+            (F.col("orders") > fill_default("rows_before")).alias("rewritten"),
         )
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-
-def _daily_facts(orders: DataFrame) -> DataFrame:
-    return order_facts(orders, "timestamp").withColumn("order_day", utc_date("order_timestamp"))
-
-
-def _sum_per_day(*counts: DataFrame) -> DataFrame:
-    """Line up counts by day, 0 where missing. Unlike a join, this matches the null day too."""
-    stacked = union_all(counts)
-    sums = [fill_default(F.sum(name)).alias(name) for name in stacked.drop("order_day").columns]
-    return stacked.groupBy("order_day").agg(*sums)
+    def _add_facts(self, version: int) -> None:
+        new = _daily_facts(self.arrivals.changes(version))
+        gains = materialize(_count_per_day(new))
+        if days := [day for (day,) in gains.select("order_day").collect()]:
+            is_touched = F.col("order_day").isin(days) | (F.isnull("order_day") & (None in days))
+            # An interrupted run may already have added some of the new orders.
+            earlier = self.read().where(is_touched).join(new, ORDERS.key, "left_anti")
+            self.table.replace_partitions(earlier.unionByName(new), partition_by="order_day")
+        counts = gains.unionByName(self.days.lookup(gains.select("day_name"), version - 1))
+        sums = [F.sum(name).alias(name) for name in ("orders", "cancelled")]
+        self.days.commit(version, counts.groupBy("day_name", "order_day").agg(*sums))
+
+
+def _daily_facts(arrivals: DataFrame) -> DataFrame:
+    facts = order_facts(valid_events(arrivals, ORDERS), "timestamp")
+    return facts.withColumn("order_day", utc_date("order_timestamp"))
+
+
+def _count_per_day(facts: DataFrame) -> DataFrame:
+    """``day_name`` gives the day of the undated orders a key that is not null."""
+    day_name = F.coalesce(F.col("order_day").cast("string"), F.lit("undated")).alias("day_name")
+    return facts.groupBy(day_name, "order_day").agg(
+        F.count("*").alias("orders"), F.count_if("is_cancelled").alias("cancelled")
+    )
 
 
 def merge_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from cartlake.operators.cleaning import dated, dedup_by_key, valid_events
 from cartlake.operators.decoding import to_bronze
 from cartlake.operators.quantiles import exact_quantiles
 from cartlake.operators.sequences import Sequences
-from cartlake.plans.merge import outcome_of_change
+from cartlake.plans.merge import outcome_of_change, require_history
 from cartlake.session import materialize
 from cartlake.sources.changelog import ChangeLog
 from cartlake.sources.extract import Extract
@@ -30,17 +30,19 @@ class CurrentOrders:
         schema = StructType([*ORDERS.clean_schema, *LINEAGE_FIELDS])
         schema = schema.add("from_topic", "boolean").add("outcome", "string")
         path = lake.path("merged", "current_orders")
-        self.table = ChangeLog(lake.spark, path, schema, ["order_id"])
+        self.table = ChangeLog(lake, path, schema, ["order_id"])
 
     def load_history(self, bronze: DataFrame) -> None:
-        """Store the starting table. This is done once, before any merge."""
-        versions = _newest_versions(bronze, from_topic=False)
-        self.table.commit(0, versions.withColumn("outcome", F.lit("kept")))
+        """Store the starting table, unless an earlier run has finished doing so."""
+        if not self.table.has_starting_rows():
+            versions = _newest_versions(bronze, from_topic=False)
+            self.table.start_from(versions.withColumn("outcome", F.lit("kept")))
 
     def merge(self, messages: DataFrame) -> None:
         """Write the versions that are strictly newer than the stored ones, in one commit."""
+        require_history(self.table.has_starting_rows())
         arrived = to_bronze(messages, ORDERS, now=F.col("msg_timestamp"))
-        offered = self.lake.store("staged", "current_orders", _newest_versions(arrived, True))
+        offered = self.lake.stage("current_orders", _newest_versions(arrived, True))
         version = self.table.latest_version()
         stored = self.table.lookup(offered.select("order_id"), version).select(
             "order_id", F.struct(*_RECENCY).alias("stored"), "outcome"

@@ -1,5 +1,6 @@
 """Keeping the user summary up to date from new messages, without summarising the history again."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,11 +8,11 @@ from pyspark.sql import functions as F
 
 from cartlake.feeds import ORDERS, SESSIONS, Feed
 from cartlake.functions.money import MONEY_TYPE, add_money
-from cartlake.operators.cleaning import first_arrivals, is_valid, without_ids
+from cartlake.operators.cleaning import first_arrivals, is_valid
 from cartlake.operators.frames import union_all
 from cartlake.operators.marts import USER_COLUMNS, USER_COUNTERS, user_totals, with_user_figures
-from cartlake.plans.merge import first_messages, outcome_of_change
-from cartlake.session import run_side_by_side
+from cartlake.plans.merge import first_messages, outcome_of_change, require_history, unseen
+from cartlake.session import materialize, run_side_by_side
 from cartlake.sources.changelog import ChangeLog
 from cartlake.sources.extract import Extract
 from cartlake.sources.lake import Lake
@@ -26,42 +27,32 @@ _SCHEMA = f"""
 class UpdatedUsers:
     """The user summary, stored together with the sums and counts to which events can be added.
 
-    Beside it lies each feed's log of first arrivals, by which copies are recognised. An update
-    writes the logs first and the table last, all under one version, and reads the logs only up
-    to the table's version. An update that was cut off has thus had no effect and can be rerun.
+    Beside it lie the ids that each feed has delivered, by which copies are recognised. An update
+    writes the ids first and the table last, all under one version, and reads the ids only up to
+    the table's version. An update that was cut off has thus had no effect and can be rerun.
     """
 
     def __init__(self, lake: Lake):
         self.lake = lake
         folder = lake.path("merged", "dim_users")
-        self.table = ChangeLog(lake.spark, f"{folder}/users", _SCHEMA, ["user_id"])
-        self.arrivals = {
-            feed: ChangeLog(lake.spark, f"{folder}/{feed.name}", feed.payload_schema)
+        self.table = ChangeLog(lake, f"{folder}/users", _SCHEMA, ["user_id"])
+        self.ids = {
+            feed: ChangeLog(lake, f"{folder}/{feed.name}", f"{feed.key} string", [feed.key])
             for feed in (ORDERS, SESSIONS)
         }
 
     def load_history(self, bronze_orders: DataFrame, bronze_sessions: DataFrame) -> None:
-        """Store the starting table. This is done once, before any merge."""
-        history = {ORDERS: bronze_orders, SESSIONS: bronze_sessions}
-        steps = {
-            feed.name: partial(self.arrivals[feed].commit, 0, first_arrivals(bronze, feed))
-            for feed, bronze in history.items()
-        }
-        run_side_by_side(self.lake.spark, "user history", steps)
-        users = with_user_figures(self._totals_added_in(0))
-        self.table.commit(0, users.withColumn("outcome", F.lit("kept")))
+        """Store the starting table, unless an earlier run has finished doing so."""
+        if not self.table.has_starting_rows():
+            totals = self._totals(self._record_history, bronze_orders, bronze_sessions)
+            self.table.start_from(with_user_figures(totals).withColumn("outcome", F.lit("kept")))
 
     def merge(self, order_messages: DataFrame, session_messages: DataFrame) -> None:
         """Add the events whose ids are new. Only the users that they concern are written."""
+        require_history(self.table.has_starting_rows())
         version = self.table.latest_version() + 1
-        messages = {ORDERS: order_messages, SESSIONS: session_messages}
-        steps = {
-            feed.name: partial(self._log_new_arrivals, feed, rows, version)
-            for feed, rows in messages.items()
-        }
-        run_side_by_side(self.lake.spark, "user update", steps)
-
-        added = self.lake.store("staged", "dim_users_added", self._totals_added_in(version))
+        added = self._totals(partial(self._record_new, version), order_messages, session_messages)
+        added = self.lake.stage("dim_users_added", added)
         stored = self.table.lookup(added.select("user_id"), version - 1)
         totals = (
             union_all([added, stored])
@@ -78,17 +69,26 @@ class UpdatedUsers:
     def read(self) -> DataFrame:
         return self.table.read().select(*USER_COLUMNS, "outcome")
 
-    def _log_new_arrivals(self, feed: Feed, messages: DataFrame, version: int) -> None:
-        offered = first_messages(messages, feed)
-        offered = self.lake.store("staged", f"dim_users_{feed.name}", offered)
-        log = self.arrivals[feed]
-        log.commit(version, without_ids(offered, log.read(version - 1), feed.key))
-
-    def _totals_added_in(self, version: int) -> DataFrame:
-        return user_totals(
-            self.arrivals[ORDERS].changes(version).where(is_valid(ORDERS)),
-            self.arrivals[SESSIONS].changes(version).where(is_valid(SESSIONS)),
-        )
+    def _totals(
+        self, record: Callable[[Feed, DataFrame], DataFrame], orders: DataFrame, views: DataFrame
+    ) -> DataFrame:
+        """Record the ids of both feeds side by side, and sum the valid events among the new."""
+        inputs = {ORDERS: orders, SESSIONS: views}
+        steps = {feed.name: partial(record, feed, rows) for feed, rows in inputs.items()}
+        new = run_side_by_side(self.lake.spark, "user update", steps)
+        return user_totals(*[new[feed.name].where(is_valid(feed)) for feed in inputs])
+
+    def _record_history(self, feed: Feed, bronze: DataFrame) -> DataFrame:
+        arrivals = materialize(first_arrivals(bronze, feed).select(*feed.columns).drop("timestamp"))
+        self.ids[feed].start_from(arrivals)
+        return arrivals
+
+    def _record_new(self, version: int, feed: Feed, messages: DataFrame) -> DataFrame:
+        offered = first_messages(messages, feed).drop("timestamp")
+        offered = self.lake.stage(f"dim_users_{feed.name}", offered)
+        new = materialize(unseen(offered, self.ids[feed], version - 1))
+        self.ids[feed].commit(version, new)
+        return new
 
 
 def update_dim_users(spark: SparkSession, data_dir: str) -> DataFrame:

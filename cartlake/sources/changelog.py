@@ -1,163 +1,125 @@
-"""Upserts on plain Parquet, which has no ``MERGE``: write the changes, read the latest per key."""
+"""Upserts on plain Parquet, which has no ``MERGE``: a snapshot plus the batches written since."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlake.errors import CartlakeError
 from cartlake.operators.cleaning import dedup_by_key
 from cartlake.operators.frames import as_schema, literal_frame, union_all
-from cartlake.sources.paths import exists, last_match
+from cartlake.sources.bucketed import BucketedTable
+from cartlake.sources.lake import Lake
+from cartlake.sources.paths import is_complete, last_match
+from cartlake.sources.tables import Table
 
 DELETED = "_deleted"
 EVENT_DAY = "event_day"
+SNAPSHOT_EVERY = 32
 
 _VERSION = "_version"
-_MAX_DAYS_IN_FILTER = 2000
+_MAX_VALUES_IN_FILTER = 2000
 
 
 class ChangeLog:
-    """A keyed table stored as numbered sets of changed rows, one folder each.
+    """A table with the non-null ``key``, changed by one writer in batches numbered from 0.
 
-    A commit writes only what changed and becomes visible as a whole, with its ``_SUCCESS`` file.
-    Earlier versions stay readable, so a job that derives version ``n`` from version ``n - 1``
-    can be repeated after a failure without counting anything twice. There must be one writer,
-    which numbers its commits 0, 1, 2 and so on.
-
-    Args:
-        key: The non-null columns that identify a row. Without any, rows are only ever added.
-        merge_every: This many folders are merged into one, then this many merged folders, and so
-            on. Readers thus open few folders, and a row is rewritten only a few times.
-
-    If the schema has an ``event_day`` column, files are sorted by it, and :meth:`lookup` skips
-    the stretches that hold other days.
+    Earlier versions stay readable, so a job that derives version ``n`` from version ``n - 1`` can
+    be repeated after a failure without counting anything twice. Snapshots are bucketed by the key.
+    All files are sorted by ``event_day``, or else by the key's first column.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        key: Sequence[str] = (),
-        merge_every: int = 16,
-    ):
-        self.spark = spark
-        self.path = path
-        self.schema = as_schema(schema)
-        self.key = list(key)
-        self.merge_every = merge_every
+    def __init__(self, lake: Lake, path: str, schema: StructType | str, key: Sequence[str]):
+        self.lake, self.spark, self.path = lake, lake.spark, path
+        self.schema, self.key = as_schema(schema), list(key)
         self._stored = StructType([*self.schema]).add(DELETED, "boolean").add(_VERSION, "long")
+        self._sort_by = EVENT_DAY if EVENT_DAY in self.schema.names else self.key[0]
+
+    def start_from(self, rows: DataFrame) -> None:
+        """Store the rows that the table has before its first batch, which is version -1."""
+        self._snapshot(0).write(self._as_stored(rows, -1))
+
+    def has_starting_rows(self) -> bool:
+        return self._snapshot(0).is_complete() or self.latest_version() >= 0
 
     def latest_version(self) -> int:
-        """The number of the last complete commit, -1 before the first."""
-        marker = last_match(self.spark, f"{self.path}/changes/*/_SUCCESS")
-        return int(marker.split("/")[-2]) if marker else -1
+        newest = last_match(self.spark, f"{self.path}/snapshots/*")
+        version = int(newest.rpartition("/")[2]) if newest else 0
+        while is_complete(self.spark, self._batch_folder(version)):
+            version += 1
+        return version - 1
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The table's rows after commit ``version``, by default the latest."""
-        folders = self._folders(0, self.latest_version() if version is None else version)
-        return self._visible(self._combined(folders))
+        """The rows after batch ``version``, by default the latest."""
+        parts = self._current(self.latest_version() if version is None else version)
+        return union_all(parts).select(*self.schema.names)
 
     def lookup(self, probes: DataFrame, version: int) -> DataFrame:
-        """The rows after commit ``version`` that equal some probe in all the probes' columns.
+        """The rows after batch ``version`` that equal some probe in all the probes' columns.
 
-        Matching comes before the latest version is picked, so that only matches are shuffled for
-        it. Probes that match one version of a row must therefore match its later versions.
+        A few probes become a filter, by which Spark skips buckets and stretches of files. Probes
+        that match one version of a row must also match its later versions.
         """
-        if version < 0:
-            return self.read(version)
-        matches = self._matching(self._scan(self._folders(0, version)), probes)
-        return self._visible(self._latest_per_key(matches))
+        snapshot, recent = self._parts(version)
+        if version < 0 and not snapshot.is_complete():
+            return recent.select(*self.schema.names)
+        wanted = F.lit(True)
+        if self._sort_by in probes.columns:
+            values = probes.select(self._sort_by).distinct().take(_MAX_VALUES_IN_FILTER + 1)
+            if len(values) <= _MAX_VALUES_IN_FILTER:
+                wanted = F.col(self._sort_by).isin([value for (value,) in values])
+        if set(probes.columns) == set(self.key):
+            probes = snapshot.aligned(probes.distinct())
+        else:
+            # Spark splits the many matches of a hot probe only if the probes arrive unpartitioned.
+            probes = probes.distinct().hint("rebalance")
+        parts = [part.where(wanted) for part in (snapshot.read(), recent)]
+        matches = union_all(part.join(probes, probes.columns, "left_semi") for part in parts)
+        return self._latest(matches).select(*self.schema.names)
 
     def changes(self, version: int) -> DataFrame:
-        """The rows of one commit, with their ``DELETED`` flag."""
-        return self._scan([self._changes_folder(version)]).drop(_VERSION)
+        """The rows of one batch, with their ``DELETED`` flag."""
+        return self._batches(version, version).drop(_VERSION)
 
     def commit(self, version: int, rows: DataFrame) -> None:
-        """Insert or replace ``rows`` by key. A true ``DELETED`` column removes the key instead.
-
-        Columns beyond the schema are left out. Missing ones are null, so a deletion needs no more
-        than what lookups find it by.
-        """
-        if self._is_complete(self._changes_folder(version + 1)):
+        """Upsert ``rows``; missing columns are null. A true ``DELETED`` removes the key instead."""
+        if is_complete(self.spark, self._batch_folder(version + 1)):
             raise CartlakeError(f"{self.path} has moved past version {version}; use a new location")
-        self._merge_before(version)
-        rows = union_all([self._scan([]), rows.withColumn(_VERSION, F.lit(version))])
-        self._write(rows.fillna({DELETED: False}), self._changes_folder(version))
-
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col(DELETED)).select(*self.schema.names)
-
-    def _combined(self, folders: Sequence[str]) -> DataFrame:
-        """The latest row per key. The oldest folder is not shuffled while the rest is small."""
-        if len(folders) <= 1 or not self.key:
-            return self._scan(folders)
-        recent, oldest = self._scan(folders[:-1]), self._scan(folders[-1:])
-        return oldest.join(recent, self.key, "left_anti").unionByName(self._latest_per_key(recent))
-
-    def _matching(self, rows: DataFrame, probes: DataFrame) -> DataFrame:
-        if EVENT_DAY in probes.columns:
-            days = probes.select(EVENT_DAY).distinct().take(_MAX_DAYS_IN_FILTER + 1)
-            if len(days) <= _MAX_DAYS_IN_FILTER:
-                rows = rows.where(F.col(EVENT_DAY).isin([day for (day,) in days]))
-        probes = probes.distinct()
-        if set(probes.columns) != set(self.key):
-            # One probe can match very many rows. Spark splits such a partition of the join only
-            # if the probes do not arrive partitioned by the aggregation above.
-            probes = probes.hint("rebalance")
-        return rows.join(probes, probes.columns, "left_semi")
-
-    def _merge_before(self, version: int) -> None:
-        span = self._span_before(version)
-        if span == 1 or self._is_complete(self._merged_folder(version)):
-            return
-        rows = self._combined(self._folders(version - span, version - 1))
-        by_day = EVENT_DAY in self.schema.names
-        rows = rows.hint("rebalance", EVENT_DAY) if by_day else rows.hint("rebalance")
-        self._write(rows, self._merged_folder(version))
-
-    def _span_before(self, version: int) -> int:
-        """How many commits share the folder that ends just before ``version``."""
-        span = 1
-        while version > 0 and version % (span * self.merge_every) == 0:
-            span *= self.merge_every
-        return span
-
-    def _folders(self, first: int, last: int) -> list[str]:
-        """The fewest folders that hold the commits ``first`` to ``last``, newest first."""
-        if last < first:
-            return []
-        folders, version = [self._changes_folder(last)], last
-        while version > first:
-            span = self._span_before(version)
-            folders.append(
-                self._changes_folder(version - 1) if span == 1 else self._merged_folder(version)
-            )
-            version -= span
-        return folders
-
-    def _changes_folder(self, version: int) -> str:
+        if version and version % SNAPSHOT_EVERY == 0 and not self._snapshot(version).is_complete():
+            self._snapshot(version).write(*self._current(version - 1))
+        batch = self._as_stored(rows, version).sortWithinPartitions(self._sort_by)
+        Table(self.spark, self._batch_folder(version)).overwrite_in_place(batch)
+
+    def _current(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The rows that have changed since the snapshot, and those that have not."""
+        snapshot, recent = self._parts(version)
+        changed_keys = snapshot.aligned(recent.select(*self.key))
+        is_one_batch = version % SNAPSHOT_EVERY == 0
+        changed = recent.where(~F.col(DELETED)) if is_one_batch else self._latest(recent)
+        return changed, snapshot.read().join(changed_keys, self.key, "left_anti")
+
+    def _parts(self, version: int) -> tuple[BucketedTable, DataFrame]:
+        first = max(version, 0) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
+        return self._snapshot(first), self._batches(first, version)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return dedup_by_key(rows, self.key, [F.desc(_VERSION)]).where(~F.col(DELETED))
+
+    def _snapshot(self, before: int) -> BucketedTable:
+        folder = f"{self.path}/snapshots/{before:010d}"
+        return BucketedTable(self.lake, folder, self._stored, self.key, self._sort_by)
+
+    def _batch_folder(self, version: int) -> str:
         return f"{self.path}/changes/{version:010d}"
 
-    def _merged_folder(self, before: int) -> str:
-        return f"{self.path}/merged/{before - self._span_before(before):010d}-{before - 1:010d}"
-
-    def _is_complete(self, folder: str) -> bool:
-        return exists(self.spark, f"{folder}/_SUCCESS")
-
-    def _latest_per_key(self, rows: DataFrame) -> DataFrame:
-        return dedup_by_key(rows, self.key, [F.desc(_VERSION)]) if self.key else rows
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+    def _batches(self, first: int, last: int) -> DataFrame:
+        if last < first:
             return literal_frame(self.spark, [], self._stored).limit(0)
+        folders = map(self._batch_folder, range(first, last + 1))
         return self.spark.read.schema(self._stored).parquet(*folders)
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self._stored])
-        if EVENT_DAY in self.schema.names:
-            rows = rows.sortWithinPartitions(EVENT_DAY)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(folder)
+    def _as_stored(self, rows: DataFrame, version: int) -> DataFrame:
+        rows = union_all([self._batches(0, -1), rows.withColumn(_VERSION, F.lit(version))])
+        rows = rows.fillna({DELETED: False})
+        return rows.select(*[F.col(field.name).cast(field.dataType) for field in self._stored])

@@ -36,7 +36,7 @@ class CheckoutOrders(UpsertedTable):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.checkouts = self.change_log("checkouts", _CHECKOUT_SCHEMA)
+        self.checkouts = self.change_log("checkouts", _CHECKOUT_SCHEMA, _POSITION)
         self.orders = self.change_log("orders", _ORDER_SCHEMA, _POSITION)
 
     def transform(self, messages: Mapping[Feed, DataFrame]) -> DataFrame:

@@ -4,24 +4,32 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from cartlake.feeds import ORDERS, Feed
 from cartlake.functions.counts import fill_default
 from cartlake.operators.cleaning import is_valid
+from cartlake.operators.skew import SaltedRows, broadcast_if_small
 from cartlake.plans.gold import DIM_PRODUCTS, DIM_USERS, store_marts
 from cartlake.sources.extract import Extract
 from cartlake.sources.lake import Lake
 from cartlake.streaming.live import AppendedTable
 
+MAX_BROADCAST_KEYS = 500_000
+
+# The key of each gold table, and the figures that are taken from it.
+_LOOKUPS = {
+    DIM_USERS: ("user_id", "total_orders", "avg_order_value", "most_used_device"),
+    DIM_PRODUCTS: ("product_id", "cancellation_rate_pct"),
+}
+
 
 class EnrichedOrders(AppendedTable):
     """Every valid order message, retries included, joined to the stored user and product tables.
 
-    Both tables grow with the shop, so neither is forced into a broadcast. The query has no state
-    and is planned adaptively: Spark broadcasts a table while its measured size allows, and beyond
-    that splits the partitions of hot users and products.
-
-    Parquet tables are read as they were when the query started. Restart it after a gold build.
+    Both tables grow with the shop, so a micro-batch first cuts each down to its own keys, without
+    shuffling it. What is left is broadcast if a count allows, and otherwise meets the orders with
+    the hot users and products salted. A gold build takes effect with the next micro-batch.
     """
 
     name = "enriched_orders"
@@ -33,14 +41,28 @@ class EnrichedOrders(AppendedTable):
     """
 
     def transform(self, messages: Mapping[Feed, DataFrame]) -> DataFrame:
-        users = self.lake.gold(DIM_USERS.name).read()
-        products = self.lake.gold(DIM_PRODUCTS.name).read()
+        orders = messages[ORDERS].where(is_valid(ORDERS))
+        return orders.select(*[name for name in self.table.schema.names if name in orders.columns])
+
+    def sink(self, stream: DataFrame) -> DataStreamWriter:
+        def append(batch: DataFrame, batch_id: int) -> None:
+            self.table.append_batch(self.enrich(self.stage("orders", batch)), batch_id)
+
+        return stream.writeStream.foreachBatch(append)
+
+    def enrich(self, orders: DataFrame) -> DataFrame:
+        """Add the buyer's and the product's figures to stored orders."""
+        enriched = orders
+        for mart, (key, *figures) in _LOOKUPS.items():
+            keys = broadcast_if_small(orders.select(key).distinct(), MAX_BROADCAST_KEYS)
+            known = self.lake.gold(mart.name).read().select(key, *figures)
+            needed = self.stage(mart.name, known.join(keys, key, "left_semi"))
+            if needed.count() <= MAX_BROADCAST_KEYS:
+                enriched = enriched.join(F.broadcast(needed), key, "left")
+            else:
+                enriched = SaltedRows(enriched, [key], spread_by="msg_offset").join(needed, "left")
         return (
-            messages[ORDERS]
-            .where(is_valid(ORDERS))
-            .join(users, "user_id", "left")
-            .join(products.select("product_id", "cancellation_rate_pct"), "product_id", "left")
-            .withColumn("is_new_user", F.isnull("total_orders"))
+            enriched.withColumn("is_new_user", F.isnull("total_orders"))
             .withColumn("past_orders", fill_default("total_orders"))
             .select(*self.table.schema.names)
         )

@@ -70,6 +70,10 @@ class LiveTable(ABC):
         self.lake.create_database()
         return materialize_table(self.read(), self.lake.table("snapshot", self.name))
 
+    def stage(self, part: str, rows: DataFrame) -> DataFrame:
+        """Write rows that a micro-batch needs more than once, over those of the batch before."""
+        return self.lake.stage(f"{self.name}_{part}", rows)
+
     @classmethod
     def run_on_extract(cls, spark: SparkSession, data_dir: str) -> DataFrame:
         """The result over an extract's waiting messages, built in a scratch lake."""
@@ -83,13 +87,13 @@ class AppendedTable(LiveTable):
 
     @property
     def table(self) -> Table:
-        return self.lake.table("live", self.name, as_schema(self.schema))
+        return self.lake.streamed("live", self.name, as_schema(self.schema))
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
         return self.table.append_stream(stream)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read_if_exists()
 
 
 class UpsertedTable(LiveTable):
@@ -106,16 +110,5 @@ class UpsertedTable(LiveTable):
     def sink(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.outputMode("update").foreachBatch(self.apply)
 
-    def change_log(self, part: str, schema: StructType | str, key: Sequence[str] = ()) -> ChangeLog:
-        return ChangeLog(self.spark, self.lake.path("live", self.name, part), schema, key)
-
-    def stage(self, part: str, rows: DataFrame) -> DataFrame:
-        """Write rows that ``apply`` needs more than once, over those of the batch before.
-
-        Unlike a cached micro-batch, the copy survives a lost executor, has a size by which joins
-        are chosen, and is planned with adaptive execution, which stateful queries switch off.
-        """
-        path = self.lake.path("live", self.name, "staged", part)
-        staged = Table(self.spark, path, schema=rows.schema)
-        staged.overwrite(rows)
-        return staged.read()
+    def change_log(self, part: str, schema: StructType | str, key: Sequence[str]) -> ChangeLog:
+        return ChangeLog(self.lake, self.lake.path("live", self.name, part), schema, key)

@@ -12,7 +12,7 @@ from cartlake.operators.cleaning import dated, valid_events
 from cartlake.sources.changelog import EVENT_DAY
 from cartlake.sources.lake import Lake
 from cartlake.streaming.live import UpsertedTable
-from cartlake.streaming.state import BATCH, with_batch_mark
+from cartlake.streaming.state import BATCH, batch_mark
 
 # A view falls into several neighbouring windows, which share a row of state to keep it small.
 _WINDOWS_PER_BLOCK = 8
@@ -41,15 +41,16 @@ class PageTraffic(UpsertedTable):
         self.counts = self.change_log("counts", _SCHEMA, _GROUP)
 
     def transform(self, messages: Mapping[Feed, DataFrame]) -> DataFrame:
-        views = with_batch_mark(dated(valid_events(messages[SESSIONS], SESSIONS)))
+        this_batch = batch_mark()
+        views = dated(valid_events(messages[SESSIONS], SESSIONS)).withColumn(BATCH, this_batch)
         window = F.window("timestamp", _interval(self.length), _interval(self.slide))
         counted = F.stack(F.lit(2), F.lit(False), "session_id", F.lit(True), "user_id")
         appearances = views.select(window, "page_viewed", BATCH, counted.alias("is_user", "id"))
 
         def if_first_appearance(position: int) -> Column:
             start = shifted("block", position * self.slide)
-            first_batch = F.min(F.when(F.col("window.start") == start, F.col(BATCH)))
-            return F.when(first_batch == F.max(BATCH), start)
+            marks = F.when(F.col("window.start") == start, F.col(BATCH))
+            return F.when((F.min(marks) == this_batch) & (F.max(marks) == this_batch), start)
 
         block = slot_start("window.start", _WINDOWS_PER_BLOCK * self.slide)
         new_windows = F.array(*map(if_first_appearance, range(_WINDOWS_PER_BLOCK)))

@@ -5,6 +5,8 @@ the shuffle, so a flood of one id stays spread out, and their state is looked up
 micro-batch costs the same however long the history is.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,16 +15,16 @@ from cartlake.functions.times import parse_event_time
 from cartlake.operators.cleaning import is_valid
 from cartlake.sources.changelog import DELETED
 
-BATCH = "batch_started_at"
+BATCH = "batch_mark"
 
 
-def with_batch_mark(stream: DataFrame) -> DataFrame:
-    """Add ``BATCH``, the start of the micro-batch, by which aggregates tell old rows from new.
+def batch_mark() -> Column:
+    """A number that is the same throughout one micro-batch and differs in every other.
 
-    Spark keeps the value in the checkpoint, so a repeated batch gets the same one. It rises from
-    batch to batch unless a restart moves the query to a machine whose clock is far behind.
+    Aggregates tell old rows from new by it. Marks are only ever tested for equality, and every
+    start of a query makes marks of its own, so a clock that goes back or repeats does no harm.
     """
-    return stream.withColumn(BATCH, F.current_timestamp())
+    return F.xxhash64(F.current_timestamp(), F.lit(uuid.uuid4().hex))
 
 
 def first_seen_in_this_batch() -> Column:
@@ -38,15 +40,13 @@ def clean_changes(messages: DataFrame, feed: Feed) -> DataFrame:
     earliest copy is invalid. Rows also carry their ``msg_timestamp``.
     """
     copy = F.struct(*MESSAGE_ARRIVAL, BATCH, *[name for name in feed.columns if name != feed.key])
+    this_batch = batch_mark()
     earliest = (
-        with_batch_mark(messages.where(F.isnotnull(feed.key)))
+        messages.where(F.isnotnull(feed.key))
+        .withColumn(BATCH, this_batch)
         .groupBy(feed.key)
-        .agg(
-            F.min(copy).alias("copy"),
-            F.max(BATCH).alias("latest_batch"),
-            (~first_seen_in_this_batch()).alias("overturns"),
-        )
-        .where(F.col("copy")[BATCH] == F.col("latest_batch"))
+        .agg(F.min(copy).alias("copy"), (~first_seen_in_this_batch()).alias("overturns"))
+        .where(F.col("copy")[BATCH] == this_batch)
         .select(feed.key, "copy.*", "overturns")
     )
     return (

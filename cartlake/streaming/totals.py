@@ -15,6 +15,7 @@ from cartlake.functions.stock import stock_change
 from cartlake.functions.times import HOUR, epoch_day, micros, micros_between, slot_start
 from cartlake.operators.cleaning import first_arrivals, valid_events
 from cartlake.operators.frames import union_all
+from cartlake.session import materialize
 from cartlake.sources.changelog import DELETED, EVENT_DAY
 from cartlake.sources.extract import Extract
 from cartlake.sources.lake import Lake
@@ -22,17 +23,25 @@ from cartlake.sources.tables import Table
 from cartlake.streaming.live import UpsertedTable
 from cartlake.streaming.state import clean_changes
 
+_TIME_SCHEMA = """
+    product_id string, warehouse_id string, is_opening boolean, event_id string,
+    last_movement_at timestamp
+"""
+
 
 class RunningTotals(UpsertedTable):
     """Totals per ``group`` in which every clean event of one feed counts exactly once.
 
-    A micro-batch normally adds its new events to the stored totals of the groups they fall in.
-    Only if it overturns an event that was already counted are the groups concerned summed again
-    from the stored events.
+    A micro-batch adds its new events to the stored totals of the groups they fall in. Where it
+    overturns an event that was already counted, that event is fetched by its id and subtracted.
+
+    Attributes:
+        counter: The column of ``schema`` that counts the events. A group at 0 is removed.
     """
 
     group: ClassVar[Sequence[str]]
     schema: ClassVar[str]
+    counter: ClassVar[str]
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
@@ -42,44 +51,33 @@ class RunningTotals(UpsertedTable):
         self.totals = self.change_log("totals", self.schema, self.group)
 
     @abstractmethod
-    def contributions(self, events: DataFrame) -> DataFrame:
-        """Each event that counts, as a row of ``schema``."""
+    def contributions(self, events: DataFrame, sign: int = 1) -> DataFrame:
+        """What each event adds, or with a ``sign`` of -1 takes back, as a row of ``schema``."""
 
     @abstractmethod
     def sums(self) -> list[Column]:
         """The aggregates that combine rows of ``schema`` into one."""
 
-    def opening_totals(self) -> DataFrame:
-        """The totals before the first message."""
-        return self.totals.read(version=-1)
-
     def transform(self, messages: Mapping[Feed, DataFrame]) -> DataFrame:
         return clean_changes(messages[self.feed], self.feed)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self.events.commit(version, batch)
         changes = self.events.changes(version)
-        added = self.contributions(changes)
-        if version == 0:
-            totals = self.combine(added, self.opening_totals())
-        elif changes.where("overturns").isEmpty():
-            totals = self.combine(added, self.totals.lookup(added.select(*self.group), version - 1))
-        else:
-            totals = self._recount(changes, version)
-        self.totals.commit(version, totals)
+        replaced = self.events.lookup(changes.where("overturns").select(self.feed.key), version - 1)
+        if version > 0:
+            replaced = self.stage("replaced", replaced)
+        totals = self.updated_totals(changes.where(~F.col(DELETED)), replaced, version)
+        self.totals.commit(version, totals.withColumn(DELETED, F.col(self.counter) == 0))
+
+    def updated_totals(self, added: DataFrame, replaced: DataFrame, version: int) -> DataFrame:
+        """The new totals of the groups in which events are added or taken back."""
+        moves = union_all([self.contributions(added), self.contributions(replaced, -1)])
+        return self.combine(moves, self.totals.lookup(moves.select(*self.group), version - 1))
 
     def combine(self, *parts: DataFrame) -> DataFrame:
         return union_all(parts).groupBy(*self.group).agg(*self.sums())
 
-    def _recount(self, changes: DataFrame, version: int) -> DataFrame:
-        replaced = self.events.lookup(changes.where("overturns").select(self.feed.key), version - 1)
-        moved = union_all([changes.where(~F.col(DELETED)), replaced])
-        touched = self.stage("touched", self.contributions(moved).select(*self.group).distinct())
-        parts = union_all([self.contributions(self.events.read(version)), self.opening_totals()])
-        totals = self.combine(parts.join(touched, list(self.group), "left_semi"))
-        survivors = totals.withColumn(DELETED, F.lit(False))
-        return touched.join(survivors, list(self.group), "left").fillna({DELETED: True})
-
 
 class HourlyRevenue(RunningTotals):
     """Orders and revenue per product and hour of event time.
@@ -93,6 +91,7 @@ class HourlyRevenue(RunningTotals):
     feeds = (ORDERS,)
     tolerance = timedelta(hours=24)
     group = (EVENT_DAY, "hour_start", "product_id")
+    counter = "order_count"
     schema = f"""
         {EVENT_DAY} int, hour_start timestamp, product_id string,
         order_count bigint, cancelled_count bigint, revenue {MONEY_TYPE.simpleString()}
@@ -108,14 +107,14 @@ class HourlyRevenue(RunningTotals):
         orders = self.events.changes(version).where(~self._on_time() | F.col("overturns"))
         self.set_aside.commit(version, orders.withColumn(DELETED, F.col(DELETED) | self._on_time()))
 
-    def contributions(self, events: DataFrame) -> DataFrame:
+    def contributions(self, events: DataFrame, sign: int = 1) -> DataFrame:
         return events.where(self._on_time()).select(
             epoch_day("timestamp").alias(EVENT_DAY),
             slot_start("timestamp", HOUR).alias("hour_start"),
             "product_id",
-            F.lit(1).alias("order_count"),
-            status_flag("status", "cancelled").cast("long").alias("cancelled_count"),
-            as_money(F.when(is_finite("amount"), F.col("amount"))).alias("revenue"),
+            F.lit(sign).alias("order_count"),
+            (sign * status_flag("status", "cancelled").cast("long")).alias("cancelled_count"),
+            as_money(F.when(is_finite("amount"), sign * F.col("amount"))).alias("revenue"),
         )
 
     def sums(self) -> list[Column]:
@@ -137,6 +136,9 @@ class HourlyRevenue(RunningTotals):
 class StockLevels(RunningTotals):
     """Stock per product and warehouse: the landed history plus each new movement once.
 
+    A latest time cannot be subtracted. The times of the movements are therefore also stored by
+    product, and are read for just those groups whose latest movement is overturned.
+
     Args:
         history: The bronze table that gives the opening stock, by default the lake's own. It is
             read once, before the first micro-batch.
@@ -145,6 +147,7 @@ class StockLevels(RunningTotals):
     name = "stock_levels"
     feeds = (INVENTORY,)
     group = ("product_id", "warehouse_id")
+    counter = "movements"
     schema = """
         product_id string, warehouse_id string,
         movements bigint, on_hand bigint, last_movement_at timestamp
@@ -153,21 +156,20 @@ class StockLevels(RunningTotals):
     def __init__(self, lake: Lake, history: Table | None = None):
         super().__init__(lake)
         self.history = history or lake.bronze[INVENTORY]
-        self.opening = self.change_log("opening_stock", self.schema)
-        path = lake.path("live", self.name, "opening_movements")
-        self.opening_movements = Table(self.spark, path, schema=INVENTORY.payload_schema)
+        self.times = self.change_log("times", _TIME_SCHEMA, [*self.group, "is_opening", "event_id"])
+        self.opening_ids = Table(self.spark, lake.path("live", self.name, "opening_ids"))
 
     def load_opening_stock(self) -> None:
         """Fix the history as it is now, unless an earlier run has done so."""
-        if self.opening.latest_version() >= 0:
+        if self.totals.has_starting_rows():
             return
-        movements = first_arrivals(self.history.read(), INVENTORY)
-        self.opening_movements.overwrite(movements.select(*INVENTORY.columns))
-        counted = valid_events(self.opening_movements.read(), INVENTORY)
-        self.opening.commit(0, self.combine(self.contributions(counted)))
-
-    def opening_totals(self) -> DataFrame:
-        return self.opening.read()
+        arrivals = first_arrivals(self.history.read(), INVENTORY)
+        arrivals = materialize(arrivals.select(*INVENTORY.columns))
+        self.opening_ids.overwrite_in_place(arrivals.select(INVENTORY.key))
+        opening = materialize(self.combine(self.contributions(valid_events(arrivals, INVENTORY))))
+        as_one_movement = {"is_opening": F.lit(True), "event_id": F.lit("")}
+        self.times.start_from(opening.withColumns(as_one_movement))
+        self.totals.start_from(opening)
 
     def transform(self, messages: Mapping[Feed, DataFrame]) -> DataFrame:
         """Put the history's ids into the query's state, so that no batch has to scan them again.
@@ -177,17 +179,34 @@ class StockLevels(RunningTotals):
         """
         self.load_opening_stock()
         reader = self.spark.readStream.schema(f"{INVENTORY.key} string")
-        known_ids = reader.parquet(self.opening_movements.path)
+        known_ids = reader.parquet(self.opening_ids.path)
         return clean_changes(union_all([messages[INVENTORY], known_ids]), INVENTORY)
 
-    def contributions(self, events: DataFrame) -> DataFrame:
+    def contributions(self, events: DataFrame, sign: int = 1) -> DataFrame:
         return events.select(
             *self.group,
-            F.lit(1).alias("movements"),
-            stock_change().alias("on_hand"),
+            F.lit(sign).alias("movements"),
+            (sign * stock_change()).alias("on_hand"),
             F.col("timestamp").alias("last_movement_at"),
         )
 
+    def updated_totals(self, added: DataFrame, replaced: DataFrame, version: int) -> DataFrame:
+        gone = replaced.join(added, [*self.group, "event_id"], "left_anti")
+        times = union_all([added, gone.withColumn(DELETED, F.lit(True))])
+        times = times.withColumnRenamed("timestamp", "last_movement_at")
+        self.times.commit(version, times.withColumn("is_opening", F.lit(False)))
+
+        totals = super().updated_totals(added, replaced, version)
+        if replaced.isEmpty():
+            return totals
+        totals = self.stage("totals", totals)
+        latest = [*self.group, "last_movement_at"]
+        doubtful, certain = (
+            totals.join(self.contributions(replaced), latest, how) for how in ("semi", "anti")
+        )
+        remaining = self.times.lookup(doubtful.select(*self.group), version)
+        return self.combine(certain, doubtful.drop("last_movement_at"), remaining)
+
     def sums(self) -> list[Column]:
         return [
             F.sum("movements").alias("movements"),

@@ -15,7 +15,7 @@ from cartlake.operators.visits import VISIT_GAP, activity_spans, assign_visits
 from cartlake.sources.changelog import DELETED, EVENT_DAY
 from cartlake.sources.lake import Lake
 from cartlake.streaming.live import UpsertedTable
-from cartlake.streaming.state import BATCH, first_seen_in_this_batch, with_batch_mark
+from cartlake.streaming.state import BATCH, batch_mark, first_seen_in_this_batch
 
 # A visit is filed under the day it starts, where views near it look for it. Longer visits could
 # be touched from any day, so they share a day of their own in which every view looks.
@@ -24,11 +24,10 @@ _DAY_OF_LONG_VISITS = -(2**31)
 
 _VISIT_SCHEMA = f"""
     {EVENT_DAY} int, user_id string, visit_start timestamp, visit_end timestamp,
-    view_count bigint, original_views bigint
-"""
-_RETIMED_SCHEMA = """
-    user_id string, session_id string, timestamp timestamp, original_time timestamp
+    view_count bigint, sightings bigint
 """
+_SIGHTING = ("user_id", "session_id", "timestamp")
+_SIGHTING_SCHEMA = "user_id string, session_id string, timestamp timestamp"
 
 
 class LiveVisits(UpsertedTable):
@@ -38,9 +37,9 @@ class LiveVisits(UpsertedTable):
     merges its views into the stored visits next to them, and never reads earlier views again, not
     even for a shared account whose visit has no end.
 
-    For that, counts must add up. Each view therefore counts as *original* at the time under which
-    it was first seen. The few copies that come with another time are stored as *retimed*, and
-    count in a visit only if their original lies outside it.
+    For that, counts must add up. A visit therefore counts *sightings*: the distinct pairs of a view
+    and a time. The few views that come with several times are stored as *retimed*, and what they
+    add beyond one sighting to a visit is taken off again.
     """
 
     name = "user_visits"
@@ -49,37 +48,35 @@ class LiveVisits(UpsertedTable):
     def __init__(self, lake: Lake):
         super().__init__(lake)
         self.visits = self.change_log("visits", _VISIT_SCHEMA, ["user_id", "visit_start"])
-        self.retimed = self.change_log("retimed_views", _RETIMED_SCHEMA)
+        self.retimed = self.change_log("retimed_views", _SIGHTING_SCHEMA, _SIGHTING)
 
     def transform(self, messages: Mapping[Feed, DataFrame]) -> DataFrame:
-        """Keep state for each view at each of its times and, under a null time, as a whole."""
-        views = with_batch_mark(dated(valid_events(messages[SESSIONS], SESSIONS)))
-        views = views.withColumn("sent_time", F.col("timestamp"))
+        """Keep state for each view at each of its times and, under a null time, as a whole.
+
+        When a view first gets a second time, all earlier batches agree on its first. One of them
+        has the lowest or the highest mark, so ``known_times`` is sure to include that time.
+        """
+        views = dated(valid_events(messages[SESSIONS], SESSIONS))
+        views = views.withColumns({BATCH: batch_mark(), "sent_time": F.col("timestamp")})
+        known_times = F.array(F.min_by("sent_time", BATCH), F.max_by("sent_time", BATCH))
         return (
             views.withColumn("timestamp", F.explode(F.array("timestamp", F.lit(None))))
-            .groupBy("user_id", "session_id", "timestamp")
+            .groupBy(*_SIGHTING)
             .agg(
                 first_seen_in_this_batch().alias("is_new"),
-                F.min(F.struct(BATCH, "sent_time"))["sent_time"].alias("original_time"),
-                (F.min("sent_time") < F.max("sent_time")).alias("is_retimed"),
+                F.when(F.min("sent_time") < F.max("sent_time"), known_times).alias("known_times"),
             )
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
         batch = self.stage("views", batch)
-        views = batch.where(F.isnull("timestamp")).drop("timestamp")
-        new_times = batch.where(F.isnotnull("timestamp") & F.col("is_new")).select(
-            "user_id", "session_id", "timestamp"
-        )
-        retimed = new_times.join(views.where("is_retimed"), ["user_id", "session_id"])
-        self.retimed.commit(version, retimed.where(F.col("timestamp") != F.col("original_time")))
+        new_times = batch.where(F.isnotnull("timestamp") & F.col("is_new")).select(*_SIGHTING)
+        retimed = batch.where(F.isnotnull("known_times"))
+        earlier = retimed.withColumn("timestamp", F.explode("known_times")).select(*_SIGHTING)
+        added = new_times.join(retimed, ["user_id", "session_id"], "left_semi")
+        self.retimed.commit(version, earlier.unionByName(added).distinct())
 
-        originals = views.where("is_new").select(
-            "user_id", F.col("original_time").alias("timestamp"), F.lit(True).alias("is_original")
-        )
-        spans = activity_spans(
-            union_all([new_times, originals]), F.count("is_original").alias("original_views")
-        )
+        spans = activity_spans(new_times, F.count("*").alias("sightings"))
         neighbours = self._stored_visits_near(new_times, version - 1)
         spans = self.stage("spans", assign_visits(union_all([spans, neighbours])))
         self.visits.commit(version, union_all([self._merged(spans, version), _absorbed(spans)]))
@@ -100,15 +97,15 @@ class LiveVisits(UpsertedTable):
             spans.groupBy("user_id", "visit_start")
             .agg(
                 F.max("end").alias("visit_end"),
-                F.sum("original_views").alias("original_views"),
+                F.sum("sightings").alias("sightings"),
                 F.bool_or(F.isnull(EVENT_DAY)).alias("has_changed"),
             )
             .where("has_changed")
         )
         retimed = self.retimed.lookup(spans.select("user_id"), version)
         return (
-            visits.join(_count_retimed(visits, retimed), ["user_id", "visit_start"], "left")
-            .withColumn("view_count", F.col("original_views") + fill_default("retimed_views"))
+            visits.join(_count_repeats(visits, retimed), ["user_id", "visit_start"], "left")
+            .withColumn("view_count", F.col("sightings") - fill_default("repeats"))
             .withColumn(EVENT_DAY, _filing_day())
         )
 
@@ -126,19 +123,15 @@ def _absorbed(spans: DataFrame) -> DataFrame:
     )
 
 
-def _count_retimed(visits: DataFrame, retimed: DataFrame) -> DataFrame:
-    """Per visit, the views that have a copy inside it while their original lies outside."""
-
-    def inside(time: str) -> Column:
-        return F.col(time).between(F.col("visit_start"), F.col("visit_end"))
-
+def _count_repeats(visits: DataFrame, retimed: DataFrame) -> DataFrame:
+    """Per visit, the sightings of views that it already holds under another time."""
     days = F.explode(F.sequence(epoch_day("visit_start"), epoch_day("visit_end")))
     return (
         retimed.withColumn("day", epoch_day("timestamp"))
         .join(visits.withColumn("day", days), ["user_id", "day"])
-        .where(inside("timestamp") & ~inside("original_time"))
+        .where(F.col("timestamp").between(F.col("visit_start"), F.col("visit_end")))
         .groupBy("user_id", "visit_start")
-        .agg(F.count_distinct("session_id").alias("retimed_views"))
+        .agg((F.count("*") - F.count_distinct("session_id")).alias("repeats"))
     )
 
 

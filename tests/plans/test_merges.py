@@ -3,11 +3,13 @@
 import pytest
 
 from cartlake import ORDERS, SESSIONS, Extract, Table
-from cartlake.plans.merge import DailyFactOrders, MergedSilver
+from cartlake.errors import CartlakeError
+from cartlake.plans.merge import DailyFactOrders, MergedSilver, first_messages
 from cartlake.plans.order_states import CurrentOrders
 from cartlake.plans.user_updates import UpdatedUsers
+from cartlake.sources.bucketed import BucketedTable
 from cartlake.sources.changelog import ChangeLog
-from tests.support.compare import assert_matches_spec, assert_same_rows
+from tests.support.compare import assert_matches_spec, assert_same_rows, shuffled_scans
 from tests.support.faults import InjectedFailure, failing
 from tests.support.shop import landed, message, write_extract
 
@@ -25,7 +27,7 @@ def test_merged_silver_survives_a_stop_between_its_two_writes(extract, lake):
     orders, messages = MergedSilver(lake, ORDERS), extract.topics[ORDERS].read()
     orders.load_history(extract.bronze[ORDERS].read())
     with (
-        failing(Table, "append", when=lambda table, _: table == orders.rejected_ids),
+        failing(BucketedTable, "append", when=lambda table, _: table == orders.rejected_ids),
         pytest.raises(InjectedFailure),
     ):
         orders.merge(early(messages))
@@ -41,7 +43,7 @@ def test_current_orders_ignore_stale_and_repeated_messages(extract, lake):
     for batch in (messages.exceptAll(early(messages)), early(messages), messages):
         orders.merge(batch)
     assert_matches_spec(orders.read(), "upsert_current_orders", extract.folder)
-    assert orders.table.changes(3).isEmpty()
+    assert orders.table.changes(2).isEmpty()
 
 
 def test_a_user_update_that_is_cut_off_has_no_effect(extract, lake):
@@ -82,3 +84,24 @@ def test_a_backfill_replaces_only_the_days_that_gain_orders(spark, lake, tmp_pat
     repeat = facts.merge(messages).select("rows_after", "rewritten")
     assert_same_rows(repeat, [(1, False), (2, False), (2, False)])
     assert set(facts.read().inputFiles()) == files_after
+
+
+def test_a_backfill_reads_only_the_days_that_it_replaces(extract, lake):
+    facts = DailyFactOrders(lake)
+    facts.load_history(extract.bronze[ORDERS].read())
+    with failing(Table, "replace_partitions", when=lambda *_: True) as writes:
+        with pytest.raises(InjectedFailure):
+            facts.merge(early(extract.topics[ORDERS].read()))
+    ((_, rows),) = writes
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [(order_day" in plan
+    assert "snapshots" not in " ".join(rows.inputFiles())
+
+
+def test_a_merge_leaves_the_stored_ids_in_place(extract, lake, fixed_shuffles):
+    orders, messages = MergedSilver(lake, ORDERS), extract.topics[ORDERS].read()
+    with pytest.raises(CartlakeError, match="history must be loaded"):
+        orders.merge(messages)
+    orders.load_history(extract.bronze[ORDERS].read())
+    moved = shuffled_scans(orders.unseen(first_messages(messages, ORDERS)))
+    assert moved and all("/staged/" in folder for folder in moved)

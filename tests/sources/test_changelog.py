@@ -1,19 +1,23 @@
 import random
+import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from cartlake.errors import CartlakeError
+from cartlake.sources import changelog
 from cartlake.sources.changelog import DELETED, ChangeLog
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, shuffled_scans
 from tests.support.shop import frame
 
 SCHEMA = "key int, event_day int, value int"
 
 
 @pytest.fixture
-def log(lake):
-    return ChangeLog(lake.spark, lake.path("log"), SCHEMA, ["key"], merge_every=2)
+def log(lake, monkeypatch):
+    monkeypatch.setattr(changelog, "SNAPSHOT_EVERY", 4)
+    return ChangeLog(lake, lake.path("log"), SCHEMA, ["key"])
 
 
 def test_every_version_equals_a_dictionary_given_the_same_changes(spark, log):
@@ -27,7 +31,8 @@ def test_every_version_equals_a_dictionary_given_the_same_changes(spark, log):
     assert log.latest_version() == 9
     for version in (0, 3, 7, 8, 9):
         assert_same_rows(log.read(version), versions[version])
-    assert len(log.read().inputFiles()) == 3
+    folders = {re.search(r"log/(\w+)/0*(\d+)", file).groups() for file in log.read().inputFiles()}
+    assert folders == {("snapshots", "8"), ("changes", "8"), ("changes", "9")}
 
     probes = frame(spark, "event_day int", [(1,), (1,)])
     assert_same_rows(log.lookup(probes, 9), [row for row in versions[9] if row[1] == 1])
@@ -45,3 +50,15 @@ def test_a_commit_that_fails_stays_invisible_and_can_be_repeated(spark, log):
     assert_same_rows(log.read(), [(1, None, 5)])
     with pytest.raises(CartlakeError, match="moved past version 0"):
         log.commit(0, rows)
+
+
+def test_a_lookup_prunes_the_snapshot_and_never_shuffles_it(spark, lake, fixed_shuffles):
+    rows = spark.range(10_000).select(F.col("id").alias("key"))
+    ChangeLog(lake, lake.path("ids"), "key long", ["key"]).start_from(rows)
+    other_catalog = replace(lake, database=f"{lake.database}_later")
+    log = ChangeLog(other_catalog, lake.path("ids"), "key long", ["key"])
+
+    one, many = log.lookup(rows.where("key = 7"), -1), log.lookup(rows.where("key < 5000"), -1)
+    assert (one.collect(), many.count()) == ([(7,)], 5000)
+    assert "SelectedBucketsCount: 1 out of" in one._jdf.queryExecution().executedPlan().toString()
+    assert shuffled_scans(many) == shuffled_scans(log.read()) == []

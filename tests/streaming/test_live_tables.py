@@ -1,17 +1,18 @@
 """Live tables must not depend on arrival order, batch boundaries, restarts or repeated batches."""
 
-import io
 import random
-from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
-from cartlake import INVENTORY, ORDERS, SESSIONS, Extract, FolderTopic
+from cartlake import INVENTORY, ORDERS, SESSIONS, Extract, FolderTopic, Table
 from cartlake.errors import StepsFailed
+from cartlake.operators.decoding import decode_messages
 from cartlake.operators.visits import VISIT_GAP
 from cartlake.plans.gold import DIM_PRODUCTS, DIM_USERS, store_marts
-from cartlake.session import default_settings
+from cartlake.sources import changelog
 from cartlake.sources.changelog import ChangeLog
+from cartlake.streaming import enrichment, page_traffic, state, visits
 from cartlake.streaming.checkouts import CheckoutOrders
 from cartlake.streaming.clean_views import LiveSilverSessions
 from cartlake.streaming.dead_letters import DeadLetters
@@ -20,7 +21,7 @@ from cartlake.streaming.page_traffic import PageTraffic
 from cartlake.streaming.quality_monitor import QualityMonitor
 from cartlake.streaming.totals import HourlyRevenue, StockLevels
 from cartlake.streaming.visits import LiveVisits
-from tests.support.compare import assert_matches_spec, assert_same_rows, rows_of
+from tests.support.compare import assert_matches_spec, assert_same_rows, rows_of, shuffled_scans
 from tests.support.faults import InjectedFailure, failing
 from tests.support.shop import at, message, read_messages, write_messages, write_odd_extract
 
@@ -85,47 +86,52 @@ def test_an_upserted_table_ends_as_specified(table_type, lake, odd_dir, tmp_path
     assert_matches_spec(feeder.deliver(third), f"stream_{table.name}", odd_dir)
 
 
-@pytest.mark.parametrize("table_type", [StockLevels, LiveVisits])
-def test_in_order_arrivals_need_no_recount_and_survive_merging(table_type, lake, tmp_path):
+@pytest.mark.parametrize("table_type", [StockLevels, LiveVisits, PageTraffic])
+def test_snapshots_and_a_clock_going_back_change_nothing(table_type, lake, tmp_path, monkeypatch):
     data_dir = write_odd_extract(tmp_path, seed=8)
     lake.bronze[INVENTORY].overwrite(Extract(lake.spark, data_dir).bronze[INVENTORY].read())
+    monkeypatch.setattr(changelog, "SNAPSHOT_EVERY", 2)
+    clock = iter([50, 30, 40])
+    for module in (state, visits, page_traffic):
+        monkeypatch.setattr(module, "batch_mark", lambda: F.lit(next(clock)))
+
     table = table_type(lake)
-    for log in vars(table).values():
-        if isinstance(log, ChangeLog):
-            log.merge_every = 2
-    (feed,), feeder = table.feeds, Feeder(table, tmp_path)
-    messages = sorted(read_messages(data_dir, feed), key=lambda row: (row[2], row[1], row[0]))
-
-    with failing(StockLevels, "_recount", when=lambda *_: True):
-        for start in range(0, len(messages), 150):
-            feeder.deliver({feed: messages[start : start + 150]})
+    feeder = Feeder(table, tmp_path)
+    for wave in shuffled_waves(data_dir, table.feeds, 3):
+        feeder.deliver(wave)
     assert_matches_spec(table.read(), f"stream_{table.name}", data_dir)
 
 
 def test_enriched_orders_are_appended_once(spark, lake, odd_dir, tmp_path):
     store_marts(lake, Extract(spark, odd_dir), DIM_USERS, DIM_PRODUCTS)
     feeder = Feeder(EnrichedOrders(lake), tmp_path)
-    for wave in shuffled_waves(odd_dir, [ORDERS], 2):
-        feeder.deliver(wave)
-    assert_matches_spec(feeder.deliver({}), "stream_enriched_orders", odd_dir)
+    first, second = shuffled_waves(odd_dir, [ORDERS], 2)
+    with failing(Table, "_refresh", when=lambda table: "/batch-" in table.path):
+        with pytest.raises(StepsFailed, match="InjectedFailure"):
+            feeder.deliver(first)
+    assert_matches_spec(feeder.deliver(second), "stream_enriched_orders", odd_dir)
 
 
-def test_enrichment_splits_a_hot_user_once_the_tables_outgrow_a_broadcast(lake, odd_dir, tmp_path):
-    spark, payload = lake.spark, ("o", "guest", "hit", 1.0, "placed", None)
-    store_marts(lake, Extract(spark, odd_dir), DIM_USERS, DIM_PRODUCTS)
-    for part in range(4):
-        flood = [message(ORDERS, part * 1000 + n, "2026-04-01", payload) for n in range(1000)]
-        write_messages(tmp_path / f"{part}.parquet", flood)
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
-    }
-    with default_settings(spark, as_if_large), redirect_stdout(io.StringIO()) as plan:
-        query = EnrichedOrders(lake).start({ORDERS: FolderTopic(spark, str(tmp_path))})
-        query.awaitTermination()
-        query.explain()
-    assert plan.getvalue().count("SortMergeJoin(skew=true)") == 2
+@pytest.mark.usefixtures("split_small_groups")
+def test_enrichment_salts_hot_keys_once_a_batch_outgrows_a_broadcast(lake, odd_dir, monkeypatch):
+    monkeypatch.setattr(enrichment, "MAX_BROADCAST_KEYS", 0)
+    enriched = enrichment.stream_enriched_orders(lake.spark, odd_dir)
+    assert_matches_spec(enriched, "stream_enriched_orders", odd_dir)
+
+
+def test_enrichment_never_shuffles_a_gold_table(spark, lake, odd_dir, fixed_shuffles, monkeypatch):
+    extract, table, moved = Extract(spark, odd_dir), EnrichedOrders(lake), []
+    store_marts(lake, extract, DIM_USERS, DIM_PRODUCTS)
+    stage = table.stage
+
+    def watched_stage(part, rows):
+        moved.extend(shuffled_scans(rows))
+        return stage(part, rows)
+
+    monkeypatch.setattr(table, "stage", watched_stage)
+    orders = table.transform({ORDERS: decode_messages(extract.topics[ORDERS].read(), ORDERS)})
+    moved += shuffled_scans(table.enrich(orders))
+    assert moved and not any("/gold/" in folder for folder in moved)
 
 
 def test_dead_letters_are_appended_once_with_their_bytes(lake, odd_dir, tmp_path):
@@ -148,13 +154,28 @@ def test_revenue_adds_new_orders_and_retracts_an_overturned_one(lake, tmp_path):
     feeder = Feeder(table, tmp_path)
     feeder.deliver({ORDERS: [order(0, "11:00", "a", "p", 0.1), order(1, "11:00", "b", "q", 5.0)]})
     retry, stale = order(2, "11:05", "a", "p", 9.0), order(3, "11:05", "c", "p", 9.0, "2026-03-01")
-    with failing(HourlyRevenue, "_recount", when=lambda *_: True):
-        totals = feeder.deliver({ORDERS: [retry, stale, order(4, "11:05", "d", "p", 0.2)]})
+    totals = feeder.deliver({ORDERS: [retry, stale, order(4, "11:05", "d", "p", 0.2)]})
     assert_same_rows(totals, [(hour, "p", 2, 0, 0.3), (hour, "q", 1, 0, 5.0)])
     assert_same_rows(table.set_aside.read().select("order_id"), [("c",)])
 
     earlier_invalid_copy = order(5, "10:59", "b", "q", -5.0)
-    assert_same_rows(feeder.deliver({ORDERS: [earlier_invalid_copy]}), [(hour, "p", 2, 0, 0.3)])
+    with failing(ChangeLog, "read", when=lambda log, *_: log is table.events):
+        totals = feeder.deliver({ORDERS: [earlier_invalid_copy, order(6, "10:59", "d", "p", 0.7)]})
+    assert rows_of(totals) == [(hour, "p", 2, 0, 0.8)]
+
+
+def test_an_overturned_latest_movement_yields_to_the_one_before(spark, lake, empty_dir, tmp_path):
+    def movement(offset, received, event_id, warehouse, day):
+        return message(INVENTORY, offset, received, (event_id, "p", warehouse, 5, "restock", day))
+
+    table = StockLevels(lake, Extract(spark, empty_dir).bronze[INVENTORY])
+    feeder = Feeder(table, tmp_path)
+    booked = [movement(n, "2026-04-09", f"e{n}", "north", f"2026-04-0{n}") for n in (1, 2)]
+    feeder.deliver({INVENTORY: booked})
+    with failing(ChangeLog, "read", when=lambda log, *_: log is not table.totals):
+        levels = feeder.deliver({INVENTORY: [movement(3, "2026-04-08", "e2", "south", None)]})
+    expected = [("p", "north", 1, 5, False, at("2026-04-01")), ("p", "south", 1, 5, False, None)]
+    assert_same_rows(levels, expected)
 
 
 def test_a_late_view_joins_a_visit_of_several_days_to_the_next(lake, tmp_path):
