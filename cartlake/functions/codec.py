@@ -1,13 +1,23 @@
 """The JSON wire format of the topics."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
 from cartlake.functions import ColumnOrName, as_column
 
 _UNPARSED = "_corrupt_record"
 
+# How Spark spells a number once it has put it into a text field. It keeps whole numbers as they
+# are, but for the sign of zero.
+_RESPELLED = r'''^(?:0|-?\d++\.\d++(?:E-?\d++)?|"(?:NaN|-?Infinity)")$'''
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_BARE_VALUE = r'[^\s"\[\]{},]++'
+_MAX_NESTING = 8
+
 
 def decode_utf8(value: ColumnOrName) -> Column:
     """Message bytes as text. Invalid bytes never raise an error."""
@@ -25,6 +35,7 @@ def parse_json(text: Column, schema: StructType) -> Column:
     A field of the wrong type is null on its own, and text that is no object gives nulls
     throughout. Spark keeps the leading fields of a message cut off inside a nested value, so
     the few messages that it complains about are parsed again to tell the two cases apart.
+    A text field takes a number as it was written, and a list or object as compact JSON.
     """
     parsed = F.from_json(
         text,
@@ -33,13 +44,43 @@ def parse_json(text: Column, schema: StructType) -> Column:
     )
 
     def if_well_formed(row: Column) -> Column:
-        fields = F.struct(*[row[name].alias(name) for name in schema.names])
+        fields = F.struct(*[_as_sent(row[it.name], it, text).alias(it.name) for it in schema])
         return F.when(row[_UNPARSED].isNull() | is_json_object(text), fields)
 
     # Passing the struct through a lambda makes Spark parse once, however often it is used.
     return F.transform(F.array(parsed), if_well_formed)[0]
 
 
+def parse_fields_apart(text: Column, schema: StructType) -> Column:
+    """Parse fields of any type so that a mistyped one, however nested, cannot harm another."""
+
+    def typed(written: Column, field: StructField) -> Column:
+        if isinstance(field.dataType, AtomicType):
+            return written[field.name].try_cast(field.dataType).alias(field.name)
+        return F.from_json(written[field.name], field.dataType).alias(field.name)
+
+    members = F.array(F.from_json(text, "map<string, string>"))
+    return F.transform(members, lambda written: F.struct(*[typed(written, it) for it in schema]))[0]
+
+
+def _as_sent(value: Column, field: StructField, text: Column) -> Column:
+    """Undo Spark's respelling, which would make one id of 1.5 and 1.50.
+
+    Only the rare values that look respelled are searched for among the message's top-level members.
+    Behind a member nested deeper than ``_MAX_NESTING``, Spark's spelling stays.
+    """
+    if not isinstance(field.dataType, StringType):
+        return value
+    nested = "(?!)"
+    for _ in range(_MAX_NESTING):
+        nested = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{nested})*+[\]}}]'
+    name = f'"{re.escape(field.name)}"'
+    other_member = rf"(?!{name}){_STRING}\s*+:\s*+(?:{_STRING}|{nested}|{_BARE_VALUE})\s*+,\s*+"
+    pattern = rf"^\s*+\{{\s*+(?:{other_member})*+{name}\s*+:\s*+({_BARE_VALUE})"
+    sent = F.get(F.regexp_extract_all(text, F.lit(pattern)), 0)
+    return F.coalesce(F.when(value.rlike(_RESPELLED), sent), value)
+
+
 def encode_json(*columns: ColumnOrName) -> Column:
     """A UTF-8 JSON object of the columns, in order, with nulls spelled out."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).cast("binary")

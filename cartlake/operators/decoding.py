@@ -2,9 +2,10 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartlake.feeds import LINEAGE, Feed
-from cartlake.functions.codec import decode_utf8, encode_json, parse_json
+from cartlake.functions.codec import decode_utf8, encode_json, parse_fields_apart, parse_json
 from cartlake.functions.times import format_event_time
 
 
@@ -34,10 +35,19 @@ def audit_stamp(df: DataFrame, name: str, now: Column | None = None) -> DataFram
     return df.withColumn(name, F.current_timestamp() if now is None else now)
 
 
-def to_bronze(messages: DataFrame, feed: Feed, now: Column | None = None) -> DataFrame:
-    """One bronze row per message: its payload, where it came from and when it landed."""
-    rows = with_lineage(decode_messages(messages, feed))
-    return audit_stamp(rows, "ingestion_timestamp", now).select(*feed.columns, *LINEAGE)
+def to_bronze(
+    messages: DataFrame, feed: Feed, now: Column | None = None, added: StructType | None = None
+) -> DataFrame:
+    """One bronze row per message: its payload, where it came from and when it landed.
+
+    Args:
+        added: Further top-level fields, which follow as columns of their own.
+    """
+    rows = audit_stamp(with_lineage(decode_messages(messages, feed)), "ingestion_timestamp", now)
+    if not added:
+        return rows.select(*feed.columns, *LINEAGE)
+    rows = flatten_payload(rows, parse_fields_apart(decode_utf8("msg_value"), added))
+    return rows.select(*feed.columns, *LINEAGE, *added.names)
 
 
 def encode_events(events: DataFrame, feed: Feed) -> DataFrame:

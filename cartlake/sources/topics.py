@@ -4,6 +4,7 @@ import json
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,8 +32,8 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame) -> None:
         """Send the ``msg_value`` of each row, without a key."""
 
-    def backlog(self, progress: SourceProgress, consumed: int) -> int:
-        """Messages left for a stream that has reached ``progress`` after ``consumed`` messages."""
+    def backlog(self, progress: SourceProgress, consumed: int, at: datetime) -> int:
+        """What was left ``at`` the time a stream reached ``progress``, ``consumed`` messages in."""
 
 
 Topics = Mapping[Feed, Topic]
@@ -68,7 +69,7 @@ class KafkaTopic:
         values = messages.select(F.col("msg_value").alias("value"))
         values.write.save(format="kafka", topic=self.name, **self._connection())
 
-    def backlog(self, progress: SourceProgress, consumed: int) -> int:
+    def backlog(self, progress: SourceProgress, consumed: int, at: datetime) -> int:
         offsets = json.loads(progress.json)
         latest, reached = offsets["latestOffset"][self.name], offsets["endOffset"][self.name]
         return sum(offset - reached.get(partition, 0) for partition, offset in latest.items())
@@ -129,8 +130,9 @@ class FolderTopic:
             "msg_value",
         ).write.mode("append").parquet(self.path)
 
-    def backlog(self, progress: SourceProgress, consumed: int) -> int:
-        return self.read().count() - consumed
+    def backlog(self, progress: SourceProgress, consumed: int, at: datetime) -> int:
+        delivered = self.read().where(F.col("_metadata.file_modification_time") <= at)
+        return max(delivered.count() - consumed, 0)
 
     def _end_offset(self, partition: Column) -> Column:
         """The highest offset that ``partition`` holds at the time of this call, null if none."""

@@ -11,11 +11,16 @@ from cartlake.functions.counts import fill_default
 from cartlake.operators.decoding import to_bronze
 from cartlake.operators.frames import group_count, per_feed
 from cartlake.session import materialize
+from cartlake.sources.added_fields import added_fields
 from cartlake.sources.extract import Extract
 from cartlake.sources.lake import Lake
 from cartlake.sources.tables import read_layer
 from cartlake.sources.topics import Topic, Topics
-from cartlake.streaming.runner import Watcher, run_streams, start_stream, unwatched
+from cartlake.streaming.runner import run_streams, start_stream
+
+
+def ingest_name(feed: Feed) -> str:
+    return f"bronze_{feed.name}"
 
 
 def start_ingest(
@@ -24,29 +29,26 @@ def start_ingest(
     """Start or resume one feed's ingest. It shuffles nothing and keeps no state.
 
     The sink logs which files belong to which micro-batch, so the files of a batch that was cut
-    off stay invisible and its repeat lands each message once.
+    off stay invisible and its repeat lands each message once. Fields that the table has been
+    widened by are decoded too.
 
     Args:
         every: As for :func:`~cartlake.streaming.runner.start_stream`.
         landed_at: What to store as ``ingestion_timestamp`` in place of the wall clock.
     """
-    writer = lake.bronze[feed].append_stream(to_bronze(topic.read_stream(), feed, landed_at))
-    return start_stream(writer, lake, f"bronze_{feed.name}", every)
+    rows = to_bronze(topic.read_stream(), feed, landed_at, added_fields(lake, feed))
+    return start_stream(lake.bronze[feed].append_stream(rows), lake, ingest_name(feed), every)
 
 
 def run_ingests(
-    topics: Topics,
-    lake: Lake,
-    every: str | None = None,
-    landed_at: Column | None = None,
-    watch: Watcher = unwatched,
+    topics: Topics, lake: Lake, every: str | None = None, landed_at: Column | None = None
 ) -> None:
     """Run the ingests of ``topics`` side by side. Pass a single topic to restart it alone."""
     starters = {
         feed.name: partial(start_ingest, topic, lake, feed, every, landed_at)
         for feed, topic in topics.items()
     }
-    run_streams("ingest", starters, watch)
+    run_streams("ingest", starters)
 
 
 def catch_up(topic: Topic, lake: Lake, feed: Feed) -> DataFrame:

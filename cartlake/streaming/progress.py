@@ -1,17 +1,28 @@
 """A stored record of every micro-batch of the ingests, which shows when one falls behind."""
 
-from datetime import datetime
+import logging
+import threading
+from datetime import datetime, timedelta
+from uuid import UUID
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.streaming.listener import (
+    QueryProgressEvent,
+    QueryStartedEvent,
+    QueryTerminatedEvent,
+    StreamingQueryListener,
+    StreamingQueryProgress,
+)
 
 from cartlake.feeds import Feed
 from cartlake.operators.frames import as_schema, literal_frame, union_all
 from cartlake.sources.lake import Lake
 from cartlake.sources.topics import Topic, Topics
-from cartlake.streaming.ingest import run_ingests
+from cartlake.streaming.ingest import ingest_name, run_ingests
 
+log = logging.getLogger(__name__)
+
+_LAST_EVENTS_SECONDS = 300
 _SCHEMA = """
     feed string, batch_id bigint, started_at timestamp, input_rows bigint, duration_ms bigint,
     rows_per_second double, backlog_messages bigint, falling_behind boolean
@@ -30,29 +41,23 @@ class ProgressRecorder:
         self.feed = feed
         self.table = lake.table("progress", feed.name, as_schema(_SCHEMA))
         self._landed = lake.bronze[feed].read_if_exists().count()
-        self._last_batch = -1
         self._backlog: int | None = None
 
-    def record(self, query: StreamingQuery) -> None:
-        """Store the batches that have finished since the last call."""
-        rows = [
-            self._measure(progress)
-            for progress in query.recentProgress
-            if "addBatch" in progress.durationMs and progress.batchId > self._last_batch
-        ]
-        if rows:
-            self.table.append(literal_frame(self.table.spark, rows, self.table.schema))
+    def record(self, progress: StreamingQueryProgress) -> None:
+        row = self._measure(progress)
+        self.table.append(literal_frame(self.table.spark, [row], self.table.schema))
 
     def _measure(self, progress: StreamingQueryProgress) -> tuple:
-        self._last_batch = progress.batchId
+        started_at = datetime.fromisoformat(progress.timestamp)
+        ended_at = started_at + timedelta(milliseconds=progress.batchDuration)
         self._landed += progress.numInputRows
-        backlog = self.topic.backlog(progress.sources[0], self._landed)
+        backlog = self.topic.backlog(progress.sources[0], self._landed, ended_at)
         falling_behind = self._backlog is not None and backlog > self._backlog
         self._backlog = backlog
         return (
             self.feed.name,
             progress.batchId,
-            datetime.fromisoformat(progress.timestamp),
+            started_at,
             progress.numInputRows,
             progress.batchDuration,
             progress.processedRowsPerSecond,
@@ -61,8 +66,42 @@ class ProgressRecorder:
         )
 
 
+class _IngestListener(StreamingQueryListener):
+    """Hands each micro-batch, as it ends, to the recorder of the query with that name."""
+
+    def __init__(self, recorders: dict[str, ProgressRecorder]):
+        self.recorders = recorders
+        self.ended: dict[UUID, threading.Event] = {}
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        if event.name in self.recorders:
+            self.ended[event.runId] = threading.Event()
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        if event.progress.runId in self.ended and "addBatch" in event.progress.durationMs:
+            self.recorders[event.progress.name].record(event.progress)
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        if event.runId in self.ended:
+            self.ended[event.runId].set()
+
+    def await_last_events(self) -> None:
+        """Events arrive in order but late, so a query's end means that its batches are recorded."""
+        if not all(ended.wait(_LAST_EVENTS_SECONDS) for ended in self.ended.values()):
+            log.warning("the last micro-batches may be missing from the progress record")
+
+
 def run_recorded_ingests(topics: Topics, lake: Lake, every: str | None = None) -> DataFrame:
     """Run the ingests while recording their progress, and return the record so far."""
-    recorders = {feed.name: ProgressRecorder(topic, lake, feed) for feed, topic in topics.items()}
-    run_ingests(topics, lake, every, watch=lambda name, query: recorders[name].record(query))
+    recorders = {
+        lake.qualified(ingest_name(feed)): ProgressRecorder(topic, lake, feed)
+        for feed, topic in topics.items()
+    }
+    listener = _IngestListener(recorders)
+    lake.spark.streams.addListener(listener)
+    try:
+        run_ingests(topics, lake, every)
+    finally:
+        listener.await_last_events()
+        lake.spark.streams.removeListener(listener)
     return union_all(recorder.table.read_if_exists() for recorder in recorders.values())

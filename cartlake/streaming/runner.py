@@ -14,12 +14,6 @@ log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 5
 
-Watcher = Callable[[str, StreamingQuery], None]
-
-
-def unwatched(name: str, query: StreamingQuery) -> None:
-    """The watcher that does nothing."""
-
 
 def start_stream(
     writer: DataStreamWriter, lake: Lake, name: str, every: str | None = None
@@ -35,14 +29,9 @@ def start_stream(
     return writer.queryName(lake.qualified(name)).start()
 
 
-def run_streams(
-    job: str, starters: Mapping[str, Callable[[], StreamingQuery]], watch: Watcher = unwatched
-) -> None:
+def run_streams(job: str, starters: Mapping[str, Callable[[], StreamingQuery]]) -> None:
     """Start independent queries and wait until all have ended. An interrupt stops them all.
 
-    Args:
-        watch: Called with each query and its name every few seconds, and once after its end.
-
     Raises:
         StepsFailed: Naming the failed queries. Each is logged as it fails, while the rest go on.
     """
@@ -62,8 +51,6 @@ def run_streams(
         while running:
             _wait_briefly(next(iter(running.values())))
             ended = [name for name, query in running.items() if not query.isActive]
-            for name, query in running.items():
-                watch(name, query)
             for name in ended:
                 if error := running.pop(name).exception():
                     report(name, error)

@@ -14,6 +14,18 @@ DECODED = {
     b'{"n": 3000000000, "x": "NaN", "id": true}': ("true", None, NAN),
     b'{"id": "a", "n": [1], "x": NaN}': ("a", None, NAN),
     b'{"id": "a", "_corrupt_record": "b"}': ("a", None, None),
+    b'{"id": 1.50, "x": "+INF"}': ("1.50", None, INFINITY),
+    b'{"id": 1e2, "x": "-INF"}': ("1e2", None, -INFINITY),
+    b'{"id": NaN}': ("NaN", None, None),
+    b'{"id": -0}': ("-0", None, None),
+    b'{"id": "1.50", "other": {"id": 2.50}}': ("1.50", None, None),
+    b'{"id": {"a": [1, "]"] }, "n": 1}': ('{"a":[1,"]"]}', 1, None),
+    b'{"a": {"id": 1.0}, "b": "\\"id\\": 2.0",\n "id" : 12345678901234567890.5 }': (
+        "12345678901234567890.5",
+        None,
+        None,
+    ),
+    b'{"a": [%b0], "id": 1.50}' % (b'{"b": "\\n"}, ' * 20_000): ("1.50", None, None),
 }
 UNDECODABLE = [
     None,

@@ -58,7 +58,8 @@ def test_amounts_that_no_decimal_holds_still_add_up(spark):
 
 def test_an_absurd_amount_that_is_taken_back_leaves_its_group_exact(spark):
     amounts = frame(spark, "amount double", [(0.1,), (1e300,), (0.2,), (-1e300,)])
-    totals = [money.money_value(money.add_money(it("amount"))) for it in (money.as_money, money.as_cents)]
+    forms = (money.as_money("amount"), money.as_cents("amount"))
+    totals = [money.money_value(money.add_money(form)) for form in forms]
     assert rows_of(amounts.agg(*totals)) == [(0.3, 0.3)]
 
 

@@ -1,4 +1,7 @@
 import json
+import os
+from datetime import UTC, datetime
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +10,7 @@ from cartlake import INVENTORY, ORDERS, SESSIONS, Extract, FolderTopic
 from cartlake.errors import StepsFailed
 from cartlake.streaming.ingest import catch_up, run_ingests, start_ingest
 from cartlake.streaming.preview import start_preview
-from cartlake.streaming.progress import run_recorded_ingests
+from cartlake.streaming.progress import ProgressRecorder, run_recorded_ingests
 from tests.support.compare import assert_matches_spec, assert_same_rows
 from tests.support.shop import frame, message, write_messages
 
@@ -86,3 +89,19 @@ def test_progress_shows_the_backlog_shrink_batch_by_batch(spark, lake, tmp_path)
 
     batches = progress.select("batch_id", "input_rows", "backlog_messages", "falling_behind")
     assert_same_rows(batches, [(0, 1, 0, False), (1, 2, 2, False), (2, 2, 0, False)])
+
+
+def test_progress_shows_a_stream_fall_behind_however_late_it_is_recorded(spark, lake, tmp_path):
+    recorder = ProgressRecorder(FolderTopic(spark, str(tmp_path)), lake, ORDERS)
+    minutes = [datetime(2026, 4, 1, 10, minute, tzinfo=UTC) for minute in range(4)]
+    for minute, arrivals in zip(minutes, (2, 5, 9, 1), strict=True):
+        file = tmp_path / f"{minute.minute}.parquet"
+        write_messages(file, orders(range(arrivals)))
+        os.utime(file, (minute.timestamp(), minute.timestamp()))
+    for number, minute in enumerate(minutes):
+        speed = {"numInputRows": 2, "batchDuration": 1000, "processedRowsPerSecond": 2.0}
+        batch = {"batchId": number, "timestamp": minute.isoformat(), "sources": [None]}
+        recorder.record(SimpleNamespace(**batch, **speed))
+
+    batches = recorder.table.read().select("batch_id", "backlog_messages", "falling_behind")
+    assert_same_rows(batches, [(0, 0, False), (1, 3, True), (2, 10, True), (3, 9, False)])
