@@ -15,13 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.errors import CartlakeError
 from cartlake.feeds import FEEDS, ORDERS, SESSIONS, Feed
-from cartlake.plans import compaction, delivery, end_to_end, gold, silver
+from cartlake.plans import compaction, delivery, end_to_end, gold, retention, silver
+from cartlake.plans.dictionary import data_dictionary
 from cartlake.plans.merge import DailyFactOrders, MergedSilver
 from cartlake.plans.order_states import CurrentOrders
+from cartlake.plans.rebuild import rebuild_tables
 from cartlake.plans.user_updates import UpdatedUsers
 from cartlake.quality import inspection, rejections
 from cartlake.reports import REPORTS, Inputs, store_report
 from cartlake.session import build_session
+from cartlake.sources.added_fields import wide_bronze, widen_bronze
 from cartlake.sources.lake import Lake
 from cartlake.sources.paths import absolute
 from cartlake.sources.tables import read_layer
@@ -105,7 +108,7 @@ class Commands:
 
     def inspect(self) -> DataFrame:
         """Show a bronze table's schema, size and newest rows."""
-        return inspection.latest_ingested(self.lake.bronze[self.feed].read_as_stored())
+        return inspection.latest_ingested(wide_bronze(self.lake, self.feed).read())
 
     def verify(self) -> DataFrame:
         """Check that every bronze table loads, and show its size and schema."""
@@ -130,6 +133,25 @@ class Commands:
         gold.build_models(self.lake)
         return gold.reconcile_models(self.lake)
 
+    def rebuild(self) -> DataFrame:
+        """Rebuild silver and gold as far as possible. A table that fails keeps its rows."""
+        rebuild_tables(self.lake.bronze, self.lake)
+        return gold.reconcile_models(self.lake)
+
+    def describe(self) -> DataFrame:
+        """Publish all models with their descriptions, and store the data dictionary."""
+        delivery.register_silver(self.lake)
+        gold.attach_models(self.lake)
+        return self.lake.store("reports", "data_dictionary", data_dictionary(self.lake))
+
+    def widen(self) -> None:
+        """Add columns to a bronze table. The ingest fills them from its next start on."""
+        widen_bronze(self.lake, self.feed, self.args.fields)
+
+    def erase(self) -> DataFrame:
+        """Erase the users who have not been seen since a date from bronze, silver and gold."""
+        return retention.erase_users_unseen_since(self.lake, self.args.unseen_since)
+
     def check(self) -> DataFrame:
         """Test the staging views and gold tables against their assertions."""
         gold.attach_models(self.lake)
@@ -168,7 +190,7 @@ class Commands:
 
     def compact(self) -> None:
         """Copy a bronze table into few large files, split by ingestion date."""
-        compaction.compact_bronze(self.lake.bronze[self.feed].read(), self.feed, self.lake)
+        compaction.compact_bronze(wide_bronze(self.lake, self.feed).read(), self.feed, self.lake)
 
     def register(self) -> DataFrame:
         """Register the silver tables in the catalog."""
@@ -221,13 +243,17 @@ def build_parser() -> argparse.ArgumentParser:
     clean.add_argument("--output", help="silver table to replace (default: the lake's)")
     add(Commands.refresh).add_argument("--retry-seconds", type=float, default=120)
     add(Commands.build)
+    add(Commands.rebuild)
+    add(Commands.describe)
+    add(Commands.widen, feed).add_argument("fields", help='all added fields: "a string, b int"')
+    add(Commands.erase).add_argument("--unseen-since", type=date.fromisoformat, required=True)
     add(Commands.check)
     add(Commands.run_all)
     add(Commands.live, every).add_argument("table", choices=LIVE_TABLES)
     add(Commands.snapshot).add_argument("table", choices=LIVE_TABLES)
     merge = add(Commands.merge, every)
     merge.add_argument("table", choices=MERGED_TABLES)
-    merge.add_argument("--load-history", action="store_true", help="start from bronze first")
+    merge.add_argument("--load-history", action="store_true", help="start from bronze, once")
     report = add(Commands.report)
     report.add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
     report.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date())

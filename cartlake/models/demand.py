@@ -113,7 +113,8 @@ def _daily_sales(movements: DataFrame, start: date) -> DataFrame:
     usual = fill_default(F.max(F.when(F.col("is_believed"), F.col("mean"))).over(product), 1)
     sizes = sizes.withColumn("is_believed", is_believed).withColumn("usual", usual)
 
-    believed = F.when(F.col("is_believed"), F.col("units")).otherwise(F.col("sales") * F.col("usual"))
+    at_usual_size = F.col("sales") * F.col("usual")
+    believed = F.when(F.col("is_believed"), F.col("units")).otherwise(at_usual_size)
     return (
         sales.join(sizes, ["product_id", "size"], "left")
         .groupBy("product_id", "age")

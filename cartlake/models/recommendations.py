@@ -47,7 +47,8 @@ def recommend(orders: DataFrame, cut_off: date, places: int = 10) -> DataFrame:
         return F.floor((F.col(rank) - 1) / _PRODUCTS_PER_TIER)
 
     leanings = _leanings(owned, members).withColumn("needed", F.col("owned") + places)
-    wanted = materialize(leanings.withColumn("tier", F.explode(F.sequence(F.lit(0), tier("needed")))))
+    tiers = F.explode(F.sequence(F.lit(0), tier("needed")))
+    wanted = materialize(leanings.withColumn("tier", tiers))
     score = F.col("degree") / max(owned.count(), 1) + F.col("leaning") * F.col("share")
     scores = (
         SaltedRows(wanted, ["group", "tier"], spread_by="user_id")
@@ -78,12 +79,13 @@ def _leanings(owned: DataFrame, members: DataFrame) -> DataFrame:
     return (
         SaltedRows(per_group, ["user_id"], spread_by="group")
         .join(group_count(owned, "user_id"))
-        .select("user_id", "group", "owned", (F.col("evidence") / (F.col("n") + 1)).alias("leaning"))
+        .withColumn("leaning", F.col("evidence") / (F.col("n") + 1))
+        .select("user_id", "group", "owned", "leaning")
     )
 
 
 def _rankings(members: DataFrame) -> DataFrame:
-    """Each product's ``rank`` by buyers within a group, and its ``share`` of the group's purchases."""
+    """Each product's ``rank`` by buyers within a group, and its ``share`` of purchases there."""
     totals = members.groupBy("group").agg((F.sum("degree") + _PRIOR_PURCHASES).alias("total"))
     shared = SaltedRows(members, ["group"], spread_by="product_id").join(totals)
     shared = shared.withColumns(

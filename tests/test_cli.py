@@ -4,9 +4,11 @@ from dataclasses import replace
 
 import pytest
 
-from cartlake import FEEDS, ORDERS, Lake
-from cartlake.cli import main
-from tests.support.compare import assert_matches_spec
+from cartlake import FEEDS, ORDERS, Extract, Lake
+from cartlake.cli import MERGED_TABLES, main
+from cartlake.sources.bucketed import BucketedTable
+from tests.support.compare import assert_matches_spec, assert_same_rows, rows_of, select
+from tests.support.faults import InjectedFailure, failing
 from tests.support.shop import read_messages, write_messages
 
 
@@ -34,6 +36,8 @@ def test_the_built_tables_can_be_queried_by_name(spark, built_lake, odd_dir):
         ("verify", "order_id, user_id, product_id"),
         ("inspect sessions", "total_rows"),
         ("register", "processed_timestamp"),
+        ("describe", "Clean orders: the first arrival"),
+        ("rebuild", "orders_covered"),
         ("quarantine", "not_positive"),
         ("catch-up orders", "distinct_offsets"),
         ("merge current_orders --load-history", "outcome"),
@@ -66,3 +70,27 @@ def test_one_table_can_be_cleaned_to_any_location(spark, built_lake, tmp_path):
 def test_a_failure_is_logged_and_sets_the_exit_status(lake, caplog):
     assert run(lake, "refresh", "--retry-seconds", "0") == 1
     assert "silver rebuild failed for orders, sessions, inventory" in caplog.text
+
+
+@pytest.mark.parametrize("name", MERGED_TABLES)
+def test_a_merge_with_history_can_be_cut_off_and_repeated(spark, lake, odd_dir, tmp_path, name):
+    table_type, feeds = MERGED_TABLES[name]
+    for feed in feeds:
+        lake.bronze[feed].overwrite(Extract(spark, odd_dir).bronze[feed].read())
+        write_messages(tmp_path / feed.topic / "0.parquet", read_messages(odd_dir, feed))
+    command = ("--topic-folder", str(tmp_path), "merge", name, "--load-history")
+
+    def ends_the_history(table, *_):
+        return any(part in table.path for part in ("rejected", "/days/", "/users/", "current"))
+
+    with failing(BucketedTable, "write", when=ends_the_history), pytest.raises(InjectedFailure):
+        run(lake, *command)
+    assert run(lake, *command) == 0
+    merged = rows_of(table_type(lake).read())
+    assert run(lake, *command) == 0
+    assert_same_rows(table_type(lake).read(), merged)
+
+    rebuilt = {"current_orders": "upsert_current_orders", "dim_users": "update_dim_users"}.get(
+        name, f"raw_events WHERE feed = '{feeds[0].name}' AND place_overall = 1 AND is_valid"
+    )
+    assert select(f"SELECT count(*) FROM {rebuilt}", odd_dir) == [(len(merged),)]
