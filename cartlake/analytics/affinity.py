@@ -95,4 +95,5 @@ def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ordered product, scored by how strongly purchases lead to it."""
-    return purchase_path_rank(Extract(spark, data_dir).stored_clean(ORDERS))
+    orders = Extract(spark, data_dir).stored_clean(ORDERS, without=["amount", "status"])
+    return purchase_path_rank(orders)

@@ -136,13 +136,17 @@ def user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the history's visits get from a product page towards a confirmed order."""
-    return funnel_by_device(Extract(spark, data_dir).stored_clean(SESSIONS))
+    views = Extract(spark, data_dir).stored_clean(SESSIONS, without=["duration_seconds"])
+    return funnel_by_device(views)
 
 
 def order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order of the history with the page view that last preceded it."""
     extract = Extract(spark, data_dir)
-    return last_view_before_order(extract.stored_clean(ORDERS), extract.stored_clean(SESSIONS))
+    return last_view_before_order(
+        extract.stored_clean(ORDERS, without=["product_id", "amount", "status"]),
+        extract.stored_clean(SESSIONS, without=["duration_seconds"]),
+    )
 
 
 def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:

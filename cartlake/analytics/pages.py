@@ -77,14 +77,17 @@ def chance_of_reaching(
 
 def page_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, audience and time spent per page and device over the history."""
-    return engagement_by_page(Extract(spark, data_dir).stored_clean(SESSIONS))
+    views = Extract(spark, data_dir).stored_clean(SESSIONS, without=["session_id", "timestamp"])
+    return engagement_by_page(views)
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moves from page to page, and the exits, in the history."""
-    return moves_between_pages(Extract(spark, data_dir).stored_clean(SESSIONS))
+    views = Extract(spark, data_dir).stored_clean(SESSIONS, without=["duration_seconds", "device"])
+    return moves_between_pages(views)
 
 
 def page_conversion_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's chance of leading to an order confirmation within twenty moves."""
-    return chance_of_reaching(Extract(spark, data_dir).stored_clean(SESSIONS))
+    views = Extract(spark, data_dir).stored_clean(SESSIONS, without=["duration_seconds", "device"])
+    return chance_of_reaching(views)

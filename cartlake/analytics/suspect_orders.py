@@ -64,9 +64,11 @@ def repeated_orders(orders: DataFrame, window: timedelta = timedelta(minutes=10)
 
 def order_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders of the history whose amount is far from their product's usual range."""
-    return amount_outliers(Extract(spark, data_dir).stored_clean(ORDERS))
+    orders = Extract(spark, data_dir).stored_clean(ORDERS, without=["user_id", "timestamp"])
+    return amount_outliers(orders)
 
 
 def double_order_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders of the history that were probably submitted twice under different ids."""
-    return repeated_orders(Extract(spark, data_dir).stored_clean(ORDERS))
+    orders = Extract(spark, data_dir).stored_clean(ORDERS, without=["status"])
+    return repeated_orders(orders)

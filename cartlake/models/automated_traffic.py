@@ -87,4 +87,5 @@ def _behaviour(views: DataFrame, orders: DataFrame) -> DataFrame:
 def automated_traffic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account of the history, scored by how unlike a person it browses."""
     extract = Extract(spark, data_dir)
-    return automation_scores(extract.stored_clean(SESSIONS), extract.clean(ORDERS))
+    views = extract.stored_clean(SESSIONS, without=["session_id", "device"])
+    return automation_scores(views, extract.clean(ORDERS))

@@ -174,4 +174,5 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restock_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What to order at the end of the history so that stock lasts the next two weeks."""
-    return restock_needs(Extract(spark, data_dir).stored_clean(INVENTORY), REPORTING_DATE)
+    movements = Extract(spark, data_dir).stored_clean(INVENTORY, without=["event_id"])
+    return restock_needs(movements, REPORTING_DATE)

@@ -1,5 +1,6 @@
 """A read-only copy of the shop's raw data in one folder."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,9 +50,12 @@ class Extract:
         """The feed's clean history as a lazy plan, for jobs that read it once."""
         return clean(self.bronze[feed].read(), feed)
 
-    def stored_clean(self, feed: Feed) -> DataFrame:
-        """The feed's clean history computed now, for jobs that read it several times."""
-        return materialize(self.clean(feed))
+    def stored_clean(self, feed: Feed, without: Sequence[str] = ()) -> DataFrame:
+        """The feed's clean history computed now, for jobs that read it several times.
+
+        Spark cannot prune a checkpoint, so name the columns that the job does ``without``.
+        """
+        return materialize(self.clean(feed).drop(*without))
 
     def _path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
