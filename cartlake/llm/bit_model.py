@@ -11,6 +11,7 @@ above them. The byte is predicted bit by bit, highest first:
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -123,6 +124,9 @@ class _Prediction:
         nodes = halves >> (4 - _BIT_POSITIONS[:4])
         places = _buckets(windows, len(trees))[:, :, None] * LEAVES + nodes
         children = trees.reshape(-1, 2).take(places.reshape(len(ORDERS), 8, -1), axis=0)
+        # No context is commoner than its own ending, so any excess comes from a shared bucket.
+        for shorter, longer in pairwise(children):
+            np.minimum(longer, shorter, out=longer)
         zeros, ones = children[..., 0], children[..., 1]
         if leave_out:
             zeros, ones = zeros - (1 - self.bits), ones - self.bits
