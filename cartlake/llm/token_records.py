@@ -34,6 +34,7 @@ from cartlake.llm.frames import stored, with_total_before
 from cartlake.llm.tokenizing import ID_TYPE, Vocabulary
 from cartlake.session import shuffle_partitions
 from cartlake.sources import paths
+from cartlake.sources.tables import MARK_SUCCESS
 
 _LENGTH = struct.Struct("<Q")
 _CHECKSUM = struct.Struct("<I")
@@ -54,17 +55,19 @@ def write_records(docs: DataFrame, vocabulary: Vocabulary, folder: str) -> None:
     are sorted before they are tokenised, so ids are computed once and never shuffled.
     """
     spark = docs.sparkSession
-    if paths.exists(spark, f"{folder}/index/_SUCCESS"):
+    if paths.matches(spark, f"{folder}/index/part-*"):
         raise CartlakeError(f"{folder} already holds records")
     folder = paths.absolute(spark, folder)
     order = (F.asc_nulls_last("doc_id"), F.xxhash64("text"))
     ordered = texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
     index = map_batches(ordered, lambda batches: _write_shard(batches, vocabulary, folder), _INDEX)
-    index.write.mode("append").parquet(f"{folder}/index")
+    index.write.options(**MARK_SUCCESS).mode("append").parquet(f"{folder}/index")
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """Where each record lies."""
+    if not paths.is_complete(spark, f"{folder}/index"):
+        raise CartlakeError(f"no write of records into {folder} has finished")
     return spark.read.schema(_INDEX).parquet(f"{folder}/index")
 
 
