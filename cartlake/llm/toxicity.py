@@ -29,8 +29,6 @@ from cartlake.llm.corpus import texts, whole_text
 from cartlake.llm.frames import small_side, stored
 
 THRESHOLD = 0.5
-MAX_TERMS = 5000
-MAX_HARMLESS_WORDS = 200_000
 
 # The intercept and the weights of SIGNALS before any label is seen: one plain hit, exact or
 # misspelled, marks a short text, and a long one needs several.
@@ -42,6 +40,7 @@ _EXPECTED_TERMS = 100
 _ABUSIVE_TERM_PRECISION = 0.95
 _MIN_STRENGTH = 0.1
 _TERM_LETTERS = (2, 40)
+_HARMLESS_WORDS_PER_TERM = 20
 
 
 @dataclass(frozen=True)
@@ -57,6 +56,7 @@ def train(
     labels: DataFrame,
     own_terms: Iterable[str] = (),
     max_fitted_rows: int = 30_000,
+    lexicon_size: int = 20_000,
 ) -> ToxicityModel:
     """Learn from the documents that have a label.
 
@@ -68,15 +68,18 @@ def train(
         own_terms: Terms that are abusive whatever the labels say.
         max_fitted_rows: The five weights are fitted on at most this many documents, picked by a
             hash of their ids. The lexicon is always counted on all labelled documents.
+        lexicon_size: The room in the model, which is broadcast: this many terms with the most
+            evidence, and twenty times as many of their harmless neighbours.
     """
     known = labels.where(F.isnotnull("doc_id") & F.isnotnull("toxic"))
     ever_toxic = F.bool_or(F.col("toxic").cast("boolean"))
     known = stored(known.groupBy("doc_id").agg(ever_toxic.alias("toxic")))
     counts = _count_terms(texts(docs).join(small_side(known), "doc_id"))
-    lexicon, without_own = _learn_lexicons(counts, {term.lower(): 1.0 for term in own_terms})
+    given = {term.lower(): 1.0 for term in own_terms}
+    lexicon, as_if_unseen = _learn_lexicons(counts, given, lexicon_size)
     fitted = stored(known.orderBy(F.xxhash64("doc_id")).limit(max_fitted_rows))
     examples = texts(docs).join(small_side(fitted), "doc_id")
-    return ToxicityModel(lexicon, _fit_weights(examples, without_own))
+    return ToxicityModel(lexicon, _fit_weights(examples, as_if_unseen))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -151,12 +154,12 @@ def _family(terms: pa.Array, order: np.ndarray) -> np.int64:
 
 
 def _learn_lexicons(
-    counts: DataFrame, own_terms: dict[str, float]
+    counts: DataFrame, own_terms: dict[str, float], size: int
 ) -> tuple[Lexicon, dict[bool, Lexicon]]:
     """The lexicon, and by label the one that a training document would meet had it been unseen.
 
     A term's strength is the posterior probability that it is abusive rather than spread over the
-    labels like any word. The ``MAX_TERMS`` with most evidence are kept.
+    labels like any word. The ``size`` with most evidence are kept.
     """
     n_terms, toxic, clean = counts.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     if not toxic or not clean:
@@ -172,17 +175,18 @@ def _learn_lexicons(
         evidence = log_odds - without_toxic * per_toxic - without_clean * per_clean
         likely = counts.where((evidence >= least) & (F.col("clean") >= without_clean))
         best = likely.select("term", evidence.alias("evidence")).orderBy(F.desc("evidence"), "term")
-        return {term: float(_logistic(odds)) for term, odds in best.take(MAX_TERMS)} | own_terms
+        return {term: float(_logistic(odds)) for term, odds in best.take(size)} | own_terms
 
     learned, unseen_toxic, unseen_clean = strengths(0, 0), strengths(1, 0), strengths(0, 1)
-    harmless = _harmless_neighbours(counts, Lexicon(learned | unseen_clean))
+    widest = Lexicon(learned | unseen_clean)
+    harmless = _harmless_neighbours(counts, widest, size * _HARMLESS_WORDS_PER_TERM)
     return Lexicon(learned, harmless), {
         True: Lexicon(unseen_toxic, harmless),
-        False: Lexicon(learned | unseen_clean, harmless),
+        False: Lexicon(widest.strengths, harmless),
     }
 
 
-def _harmless_neighbours(counts: DataFrame, lexicon: Lexicon) -> frozenset[str]:
+def _harmless_neighbours(counts: DataFrame, lexicon: Lexicon, size: int) -> frozenset[str]:
     """The commonest words near a term that several clean documents use."""
 
     def near(batches: Batches) -> Batches:
@@ -191,7 +195,7 @@ def _harmless_neighbours(counts: DataFrame, lexicon: Lexicon) -> frozenset[str]:
 
     ordinary = counts.where(F.col("clean") > F.greatest("toxic", F.lit(1))).select("term", "clean")
     found = stored(map_batches(ordinary, near, "term string, clean long"))
-    commonest = found.orderBy(F.desc("clean"), "term").take(MAX_HARMLESS_WORDS)
+    commonest = found.orderBy(F.desc("clean"), "term").take(size)
     return frozenset(row.term for row in commonest)
 
 
