@@ -77,10 +77,13 @@ def erase_users_unseen_since(lake: Lake, cut_off: date) -> DataFrame:
 
 
 def _erase_and_verify(name: str, table: Table, dormant: DataFrame) -> tuple:
-    for earlier in table.replaced_versions():
-        _finish_erasure(earlier)
-        if _census(earlier, dormant)[-1]:
-            _erase(earlier, dormant)
+    copies, draft = table.replaced_versions(), table.beside("drafts")
+    if paths.is_complete(table.spark, draft.path):
+        copies.append(draft)
+    for copy in copies:
+        _finish_erasure(copy)
+        if _census(copy, dormant)[-1]:
+            _erase(copy, dormant)
     rows_before, users_before, found = _census(table, dormant)
     if found:
         _erase(table, dormant)

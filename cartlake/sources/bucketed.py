@@ -50,7 +50,7 @@ class BucketedTable:
         rows = rows.select(*self.schema.names).repartition(self._buckets(), *self.key)
         rows = rows if in_buckets is None else rows.unionByName(in_buckets)
         self.lake.create_database()
-        unregister_table(self.lake.spark, self._name())
+        self.unregister()
         writer = rows.write.bucketBy(self._buckets(), *self.key).sortBy(self.sort_by)
         writer.saveAsTable(
             self._name(), "parquet", "overwrite", path=self._folder(), **MARK_SUCCESS
@@ -60,6 +60,10 @@ class BucketedTable:
         rows = rows.select(*self.schema.names).repartition(self._buckets(), *self.key)
         rows.write.insertInto(self._registered())
 
+    def unregister(self) -> None:
+        """Take the table out of the catalog until it is read again. Its files stay."""
+        unregister_table(self.lake.spark, self._name())
+
     def _registered(self) -> str:
         spark, name = self.lake.spark, self._name()
         if spark.catalog.tableExists(name):

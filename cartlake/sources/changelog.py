@@ -88,6 +88,7 @@ class ChangeLog:
             raise CartlakeError(f"{self.path} has moved past version {version}; use a new location")
         if version and version % SNAPSHOT_EVERY == 0 and not self._snapshot(version).is_complete():
             self._snapshot(version).write(*self._current(version - 1))
+            self._snapshot(version - 2 * SNAPSHOT_EVERY).unregister()
         batch = self._as_stored(rows, version).sortWithinPartitions(self._sort_by)
         Table(self.spark, self._batch_folder(version)).overwrite_in_place(batch)
 

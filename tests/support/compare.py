@@ -9,21 +9,14 @@ import pyarrow as pa
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
-from cartlake.feeds import FEEDS
 from cartlake.sql_specs import sql_spec, with_definitions
 
-TABLES = [
-    *[f"bronze_{feed.name}" for feed in FEEDS],
-    *[f"{feed.event_name}_messages" for feed in FEEDS],
-]
-
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 

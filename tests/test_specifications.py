@@ -5,7 +5,6 @@ import pkgutil
 
 import pytest
 
-import cartlake
 from cartlake.sql_specs import spec_files
 from tests.support.compare import assert_matches_spec
 
@@ -25,6 +24,8 @@ JOBS_ON_REALISTIC_ROWS = [
     "daily_revenue",
     "dim_products",
     "dim_users",
+    "erase_dormant_users",
+    "evolve_bronze_schema",
     "fact_orders",
     "feed_volume_alerts",
     "ingest_inventory",
@@ -47,16 +48,27 @@ JOBS_ON_EMPTY_TABLES = [
     "bronze_quality_gate",
     "build_gold",
     "compact_bronze_sessions",
+    "erase_dormant_users",
+    "evolve_bronze_schema",
+    "merge_silver_orders",
     "order_time_heatmap",
+    "stream_enriched_orders",
     "stream_stock_levels",
     "topics_to_gold",
+    "update_dim_users",
+    "upsert_current_orders",
     "user_rfm_scores",
     "verify_bronze_tables",
 ]
 
 
 def specified_jobs():
-    modules = pkgutil.walk_packages(cartlake.__path__, "cartlake.")
+    folders = {path.parents[1] for path in spec_files().values()}
+    modules = [
+        module
+        for folder in folders
+        for module in pkgutil.iter_modules([str(folder)], f"cartlake.{folder.name}.")
+    ]
     members = [vars(importlib.import_module(module.name)) for module in modules]
     names = sorted(spec_files())
     return {name: found[name] for name in names for found in members if callable(found.get(name))}
