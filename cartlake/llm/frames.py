@@ -53,7 +53,7 @@ def with_total_before(
     """Add the sum of ``value`` over all rows that come earlier in ``order``.
 
     The rows are cut into sorted ranges, each summed by its own task and started from the total of
-    the ranges before it. Only one total per range reaches the driver. ``df`` is read twice.
+    the ranges before it. Only one total per range is collected. ``df`` is read twice.
     """
     ranged = stored(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     totals = sorted(ranged.groupBy("_range").agg(F.sum(value)).collect())

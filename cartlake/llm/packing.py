@@ -9,7 +9,7 @@ are placed in synchronous passes over all waiting pieces and all open gaps:
 3. Gaps shrink by what they took. The longest pieces that fit no gap at all open new sequences.
 
 The longest waiting piece or the widest gap shrinks by a constant factor every few passes, so their
-number depends on the sequence length and not on the corpus. The driver only ever sees how many
+number depends on the sequence length and not on the corpus. All that is collected is how many
 pieces and gaps there are of each size.
 """
 

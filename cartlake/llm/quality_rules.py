@@ -139,7 +139,7 @@ def first_broken_rule(steps: Sequence[Step]) -> Column:
     return F.coalesce(*verdicts, F.lit(None).cast("string"))
 
 
-def judge(docs: DataFrame, steps: Sequence[Step] | None = None) -> DataFrame:
+def apply_rules(docs: DataFrame, steps: Sequence[Step] | None = None) -> DataFrame:
     """Add or replace ``rejected_by`` and ``kept``, by default under the standard rules.
 
     ``kept`` never depends on the order of the steps. ``rejected_by`` does where a row breaks

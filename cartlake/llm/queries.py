@@ -41,7 +41,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     sample = quality_rules.with_measures(quality_rules.draw_sample(docs))
     steps = quality_rules.order_rules(sample, quality_rules.standard_rules(measures))
     too_short, repetitive = (rule.rejects for rule in quality_rules.base_rules(measures))
-    return quality_rules.judge(measured, steps).select(
+    return quality_rules.apply_rules(measured, steps).select(
         "doc_id", *measures, (too_short | repetitive).alias("base_failed"), "kept"
     )
 

@@ -2,7 +2,7 @@
 
 The vocabulary grows with the corpus and stays a table. Its common words, which would be the hot
 keys of a join, are few by definition and are looked up inside the tasks. Only rare words are
-shuffled to meet their counts, so every count is exact and no key is hot.
+shuffled to meet their counts, and every count is exact.
 """
 
 import math

@@ -41,7 +41,7 @@ def test_each_kind_of_junk_breaks_its_rule_and_prose_is_kept(spark):
         "filler_text": prose(2) + " Lorem ipsum dolor sit amet",
     }
     steps = [Step(rule, 0, 0) for rule in quality_rules.standard_rules()]
-    found = by_id(quality_rules.judge(documents(spark, enumerate(cases.values())), steps))
+    found = by_id(quality_rules.apply_rules(documents(spark, enumerate(cases.values())), steps))
     assert [found[n].rejected_by for n in range(len(cases))] == list(cases)
     assert [n for n, row in found.items() if row.kept] == [0]
 
@@ -63,12 +63,12 @@ def test_rules_are_ordered_by_new_rejections_per_cost(spark, monkeypatch):
 def test_later_rules_do_not_run_on_rejected_rows(spark):
     trap = F.when(F.col("doc_id") == 0, F.raise_error("evaluated").cast("boolean"))
     steps = [Step(Rule("first", F.col("doc_id") == 0), 0, 0), Step(Rule("trap", trap), 0, 0)]
-    found = by_id(quality_rules.judge(documents(spark, [(0, "a"), (1, "b")]), steps))
+    found = by_id(quality_rules.apply_rules(documents(spark, [(0, "a"), (1, "b")]), steps))
     assert (found[0].rejected_by, found[1].kept) == ("first", True)
 
 
 def test_judging_needs_neither_python_nor_a_shuffle(spark):
     docs = documents(spark, [(1, prose(3, 20_000, " ".join(split(prose(4, 300))))), (2, None)])
-    judged = quality_rules.judge(docs).where(~F.col("kept"))
+    judged = quality_rules.apply_rules(docs).where(~F.col("kept"))
     assert 2 in by_id(judged)
     assert not any(node in executed_plan(judged) for node in ("Python", "MapIn", "Exchange"))
