@@ -16,6 +16,9 @@ from cartlake.functions import ColumnOrName, as_column
 _FULL = DecimalType(33, 18)
 _CENTS = DecimalType(24, 2)
 
+# A mean of more than this has no cents left in a double, and its hundredths would outgrow a long.
+_AVERAGED_REST = DecimalType(34, 18)
+
 # From this size on, all 17 digits of a double lie within 18 decimals.
 _NEVER_CUT_FROM = 0.1
 
@@ -77,7 +80,7 @@ def money_sum(amount: ColumnOrName) -> Column:
 def rounded_avg(total: ColumnOrName, count: ColumnOrName) -> Column:
     """The money value ``total`` over ``count``, rounded half up to two decimals."""
     total, count = as_column(total), as_column(count)
-    as_decimal = F.try_add(total["exact"], total["rest"].try_cast(DecimalType(37, 18)))
+    as_decimal = F.try_add(total["exact"], total["rest"].try_cast(_AVERAGED_REST))
     as_double = F.round(F.try_divide(money_value(total), count), 2)
     return F.coalesce(rounded_ratio(as_decimal, count), as_double)
 

@@ -37,6 +37,7 @@ def test_amounts_that_no_decimal_holds_still_add_up(spark):
         "nan": [1.0, INFINITY, NAN],
         "infinite": [1.0, INFINITY],
         "huge": [1e300, 1e300],
+        "large": [5e17, 1.0],
         "tiny": [1e-30],
         "tie beside a small amount": [0.0000005, 4.0299995],
         "tie beside a tiny amount": [1e-30, 4.03],
@@ -48,6 +49,7 @@ def test_amounts_that_no_decimal_holds_still_add_up(spark):
         ("nan", NAN, NAN),
         ("infinite", INFINITY, INFINITY),
         ("huge", 2e300, 1e300),
+        ("large", 5e17, 2.5e17),
         ("tiny", 1e-30, 0.0),
         ("tie beside a small amount", 4.03, 2.02),
         ("tie beside a tiny amount", 4.03, 2.02),
