@@ -197,13 +197,12 @@ class StockLevels(RunningTotals):
         self.times.commit(version, times.withColumn("is_opening", F.lit(False)))
 
         totals = super().updated_totals(added, replaced, version)
-        if replaced.isEmpty():
+        latest = [*self.group, "last_movement_at"]
+        lost_times = self.contributions(replaced).join(self.contributions(added), latest, "anti")
+        if lost_times.isEmpty():
             return totals
         totals = self.stage("totals", totals)
-        latest = [*self.group, "last_movement_at"]
-        doubtful, certain = (
-            totals.join(self.contributions(replaced), latest, how) for how in ("semi", "anti")
-        )
+        doubtful, certain = (totals.join(lost_times, latest, how) for how in ("semi", "anti"))
         remaining = self.times.lookup(doubtful.select(*self.group), version)
         return self.combine(certain, doubtful.drop("last_movement_at"), remaining)
 
