@@ -134,13 +134,21 @@ def test_held_out_toxic_documents_are_caught(spark, sample_dir):
     assert outcomes[1, 1] >= 9 * outcomes[1, 0] and outcomes[0, 0] >= 99 * outcomes[0, 1]
 
 
-def test_the_pipeline_packs_what_all_stages_keep(spark, sample_dir):
-    docs, ids = read_documents(spark, sample_dir), []
+def test_each_stage_removes_its_cases_and_the_rest_is_packed(spark, tmp_path):
+    # The insult and the copies are made up for the test.
+    clean = [(n, prose(n, 100), "en", "abc"[n % 3]) for n in range(200)]
+    toxic = [(n, f"grobnik {prose(n)} grobnik", "en", "a") for n in range(200, 230)]
+    copies = [(300, prose(1, 100).replace(" ", "  ")), (301, prose(2, 100).upper())]
+    labels = [(n, int(n >= 200)) for n in range(0, 230, 2)]
+    folder = write_tables(tmp_path, clean + toxic + copies, labels)
+
+    docs, ids = read_documents(spark, folder), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        docs = stored(stage(spark, docs, sample_dir))
+        docs = stored(stage(spark, docs, folder))
         ids.append(Counter(row.doc_id for row in docs.select("doc_id").collect()))
-    harmless, distinct, dissimilar, mixed = ids
-    assert set(mixed) < set(dissimilar) < set(distinct) < set(harmless)
-    assert set(mixed.values()) == {1, 2}
-    first_pieces = corpus_pipeline.run(spark, sample_dir).where("piece = 0")
+    *filtered, mixed = ids
+    assert filtered == [Counter([*range(200), *more]) for more in ([300, 301], [301], [])]
+    assert set(mixed) < set(range(200)) and set(mixed.values()) == {1, 2}
+    assert mixed.total() == pytest.approx(300, abs=10)
+    first_pieces = corpus_pipeline.run(spark, folder).where("piece = 0")
     assert Counter(row.doc_id for row in first_pieces.collect()) == mixed
