@@ -1,14 +1,15 @@
 """Turning texts into token ids with a ``tokenizers`` vocabulary file.
 
 Most of a corpus is words that a worker has met before. Where a tokenizer never joins a word with
-the space after it, a text is cut there, each distinct stretch is encoded once, and the ids are put
-together by Arrow. The ids are those of encoding the whole text, at a fraction of the work.
+the space or punctuation after it, a text is cut there, each distinct stretch is encoded once, and
+Arrow puts the ids together. They are those of encoding the whole text, at a fraction of the work.
 """
 
 import os
+import string
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +24,17 @@ ID_TYPE = np.dtype("<u4")
 
 _MAX_REMEMBERED = 500_000
 _MAX_REMEMBERED_BYTES = 32
-_ENCODED_AT_ONCE = 2000
+_ENCODED_AT_ONCE = 500
+_WORD_ENDS = "!#$%&)*,.:;?"
 
 # A tokenizer is only given cut texts if cutting this one leaves its ids as they are.
 _PROBE = "It's  one of the 3.50 ,so\n - in the  \t'll é \u0301x\u00a0 y ΟΣ 世 界 1 2 ! ? \n\n z "
+_PROBE += "".join(f" etc{mark} U{mark}S{mark}{mark}'s" for mark in _WORD_ENDS)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer, broadcast so that executors need not see its file, and the id that ends a text."""
+    """A tokenizer, broadcast so that executors need not see its file, and a text's last id."""
 
     definition: Broadcast
     end_id: int
@@ -60,7 +63,8 @@ class _Encoder:
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.may_cut = (
             self.tokenizer.pre_tokenizer is not None
-            and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
+            and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+            and all(set(token.content).isdisjoint(f" {_WORD_ENDS}") for token in added)
             and np.array_equal(self._in_stretches(pa.array([_PROBE]))[0], self._whole([_PROBE])[0])
         )
 
@@ -77,29 +81,51 @@ class _Encoder:
         # A space beside a visible ASCII character is the first or last of its run of white space.
         visible = np.pad((data > 0x20) & (data < 0x7F), 1)
         is_cut = np.append((data == 0x20) & (visible[:-2] | visible[2:]), True)
+        is_cut[1:-1] |= _is_among(data[:-1], string.ascii_letters) & _is_among(data[1:], _WORD_ENDS)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         stretches = pc.dictionary_encode(strings_between(data, cuts))
         distinct = pa.array(self._recall(stretches.dictionary), pa.large_binary())
         id_bytes, bounds = bytes_and_bounds(distinct.take(stretches.indices))
-        return id_bytes.view(ID_TYPE), bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
+        first_stretches = np.searchsorted(cuts, text_bounds)
+        return id_bytes.view(ID_TYPE), bounds[first_stretches] // ID_TYPE.itemsize
 
     def _recall(self, distinct: pa.Array) -> list[bytes]:
         """The ids of each stretch as bytes, from memory where possible."""
         stretches = distinct.to_numpy(zero_copy_only=False).tolist()
         found = list(map(self.remembered.get, stretches))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _ENCODED_AT_ONCE):
-            places = missing[first : first + _ENCODED_AT_ONCE]
-            ids, bounds = self._whole([stretches[place].decode() for place in places])
-            id_bytes = ids.tobytes()
-            has_room = len(self.remembered) < _MAX_REMEMBERED
-            for place, (start, end) in zip(places, pairwise((bounds * ID_TYPE.itemsize).tolist())):
-                found[place] = id_bytes[start:end]
-                if has_room and len(stretches[place]) <= _MAX_REMEMBERED_BYTES:
-                    self.remembered[stretches[place]] = found[place]
+        missing = {n: stretches[n].decode() for n, ids in enumerate(found) if ids is None}
+        words = {place: text for place, text in missing.items() if _is_spaced_word(text)}
+        others = {place: text for place, text in missing.items() if place not in words}
+        for texts, encode in ((words, self._words_in_a_row), (others, self._whole)):
+            pending = iter(texts)
+            while places := list(islice(pending, _ENCODED_AT_ONCE)):
+                ids, bounds = encode([texts[place] for place in places])
+                id_bytes, spans = ids.tobytes(), pairwise((bounds * ID_TYPE.itemsize).tolist())
+                for place, (start, end) in zip(places, spans):
+                    found[place] = id_bytes[start:end]
+        for place in islice(missing, max(_MAX_REMEMBERED - len(self.remembered), 0)):
+            if len(stretches[place]) <= _MAX_REMEMBERED_BYTES:
+                self.remembered[stretches[place]] = found[place]
         return found
 
+    def _words_in_a_row(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_whole``, but in one call where the tokenizer splits their row into just them."""
+        encoding = self.tokenizer.encode("".join(words), add_special_tokens=False)
+        starts = np.flatnonzero(np.diff(encoding.word_ids, prepend=-1))
+        if len(starts) != len(words):
+            return self._whole(words)
+        return np.array(encoding.ids, ID_TYPE), np.append(starts, len(encoding))
+
+
+def _is_spaced_word(text: str) -> bool:
+    return text[0] == " " and text[1:].isalpha()
+
+
+def _is_among(data: np.ndarray, characters: str) -> np.ndarray:
+    table = bytes(chr(byte) in characters for byte in range(256))
+    return np.frombuffer(data.tobytes().translate(table), bool)
+
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> _Encoder:

@@ -34,7 +34,7 @@ def test_encoding_in_stretches_equals_encoding_whole_texts(spark, monkeypatch, n
     rng = random.Random(7)
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(5000)]
     vocabulary = Vocabulary.load(spark, name, end_id=2)
-    for part in (texts[:100], texts, ODD_TEXTS[1:], [""]):
+    for part in (texts[:100], texts, ODD_TEXTS[1:], [""], [prose(1, 900, "ka É ß 世 ΟΣ")]):
         assert encode(vocabulary, part) == [token_ids(name, text, 2) for text in part]
 
 
