@@ -49,8 +49,7 @@ class Mix:
 
     def spans(self) -> DataFrame:
         """What fills each slot: ``n_words`` of ``doc_id`` from the 0-based ``first_word`` on."""
-        filled = self._cut(self.layout).join(self.slots, ["source_number", "block"])
-        return filled.select(
+        return self._in_slots(self._cut(self.layout)).select(
             "shard", "slot", "source", "epoch", "row", "identity.doc_id", "first_word", "n_words"
         )
 
@@ -71,7 +70,7 @@ class Mix:
             .select("source", "source_number", "block", "start", part.alias("part"))
             .groupBy("source", "source_number", "block")
             .agg(F.flatten(parts["part"]).alias("words"))
-            .join(self.slots, ["source_number", "block"])
+            .transform(self._in_slots)
             .select("shard", "slot", "source", "words")
         )
 
@@ -84,11 +83,15 @@ class Mix:
         """
         middle = F.floor((F.col("start") + F.floor(F.col("size") / 2)) / self.block_words)
         anchored = self.layout.where(F.col("size") > 0).withColumn("block", middle)
-        drawn = anchored.join(self.slots, ["source_number", "block"])
+        drawn = self._in_slots(anchored)
         uses = drawn.groupBy("identity", "source").agg(F.count("*").alias("uses"))
         repeated = F.explode(F.sequence(F.lit(1), "uses"))
         return self._with_documents(uses).select("document", repeated).select("document.*")
 
+    def _in_slots(self, blocks: DataFrame) -> DataFrame:
+        """Both sides are generated from few rows, so Spark would take either for a small one."""
+        return blocks.join(self.slots.hint("merge"), ["source_number", "block"])
+
     def _cut(self, layout: DataFrame) -> DataFrame:
         """One row for each block that a document reaches into."""
         start, end = F.col("start"), F.col("start") + F.col("size")

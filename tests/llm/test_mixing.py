@@ -5,7 +5,7 @@ import pytest
 
 from cartlake.errors import CartlakeError
 from cartlake.llm import mixing
-from tests.llm.support import by_id, documents, sorted_rows, split
+from tests.llm.support import by_id, documents, executed_plan, sorted_rows, split
 
 WEIGHTS = {"hot": 1, "rare": 5, "é": 2, None: 1}
 BLOCK = 8
@@ -81,6 +81,10 @@ def test_the_seed_alone_decides_the_draw(spark, mix, at_scale):
     assert sorted_rows(draw(docs, seed=1).spans().drop("row")) != spans
 
 
+def test_slots_are_not_mistaken_for_a_small_table(mix):
+    assert "Broadcast" not in executed_plan(mix.spans())
+
+
 def test_repeated_rows_are_each_drawn(spark):
     docs = documents(spark, [(1, "a b c", None, None)] * 3 + [(None, "d", None, None)])
     drawn = mixing.mix_sources(docs, {None: 1}, budget=2, max_epochs=2).documents()
