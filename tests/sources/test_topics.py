@@ -44,4 +44,4 @@ def test_kafka_options_and_backlog(spark):
             "processedRowsPerSecond": 1.0,
         }
     )
-    assert topic.backlog(progress, consumed=5) == 10
+    assert topic.backlog(progress, consumed=5, at=at("2026-01-07")) == 10
