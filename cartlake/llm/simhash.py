@@ -41,6 +41,7 @@ MAX_TASK_BUCKET = 2048
 
 _SHARED_BLOCKS = 3
 _LARGEST_DISTANCE = 10
+_SHINGLES_AT_ONCE = 1 << 16
 _BUCKET = ["mask", "block"]
 
 
@@ -189,15 +190,18 @@ def _fingerprints(raw: pa.Array, shingle_words: int) -> np.ndarray:
     n_words = np.diff(word_bounds)
     n_shingles = np.maximum(n_words - shingle_words + 1, np.minimum(n_words, 1))
     bounds = np.concatenate([[0], np.cumsum(n_shingles)])
-    first_word = np.arange(bounds[-1]) + np.repeat(word_bounds[:-1] - bounds[:-1], n_shingles)
-    end_word = first_word + np.repeat(np.minimum(n_words, shingle_words), n_shingles)
 
     # With a space after every word, each shingle is one stretch of the same bytes.
     data, starts = bytes_and_bounds(pc.binary_join_element_wise(words.values, "", " "))
     spaced = data.tobytes()
-    stretches = zip(starts[first_word].tolist(), (starts[end_word] - 1).tolist())
-    hashes = np.array([xxh64_intdigest(spaced[a:b], HASH_SEED) for a, b in stretches], "<u8")
-
-    bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
-    majority = sum_between(bits, bounds, np.int32) > n_shingles[:, None] // 2
-    return np.packbits(majority, bitorder="little").view("<i8")
+    votes = np.zeros((len(raw), 64), np.int32)
+    for first in range(0, bounds[-1], _SHINGLES_AT_ONCE):
+        part = bounds.clip(first, first + _SHINGLES_AT_ONCE)
+        text = np.repeat(np.arange(len(raw)), np.diff(part))
+        first_word = np.arange(first, part[-1]) + (word_bounds - bounds)[text]
+        end_word = first_word + np.minimum(n_words, shingle_words)[text]
+        stretches = zip(starts[first_word].tolist(), (starts[end_word] - 1).tolist())
+        hashes = np.array([xxh64_intdigest(spaced[a:b], HASH_SEED) for a, b in stretches], "<u8")
+        bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
+        votes += sum_between(bits, part - first, np.int32)
+    return np.packbits(votes > n_shingles[:, None] // 2, bitorder="little").view("<i8")

@@ -1,6 +1,7 @@
 import random
 from itertools import combinations, pairwise
 
+import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
@@ -70,3 +71,11 @@ def test_long_chains_and_hubs_become_one_component_each(spark, at_scale):
     expected = components_of({node for link in links for node in link}, links)
     assert components_of(labels, labels.items()) == expected
     assert len(set(labels.values())) == 3
+
+
+@pytest.mark.parametrize("at_once", [1, 7, 100])
+def test_texts_that_span_blocks_of_shingles_keep_their_fingerprints(monkeypatch, at_once):
+    monkeypatch.setattr(simhash, "_SHINGLES_AT_ONCE", at_once)
+    texts = [*ODD_TEXTS[1:], prose(1, 300), "", prose(2, 50), ""]
+    found = simhash._fingerprints(pa.array(texts), simhash.SHINGLE_WORDS)
+    assert found.tolist() == list(map(plain_fingerprint, texts))
