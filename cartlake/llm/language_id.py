@@ -29,6 +29,7 @@ UNDETERMINED = "und"
 MAX_PROFILE_ROWS = 2_000_000
 
 _CODE_POINT_BITS = 21
+_LETTERS_AT_ONCE = 1 << 20
 _SPACE = ord(" ")
 
 
@@ -91,7 +92,7 @@ class _Profiles:
     def nearest(self, text: str, text_grams: int) -> tuple[str, float]:
         if not self.names or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
-        grams, counts = np.unique(_grams(text), return_counts=True)
+        grams, counts = _gram_counts(text)
         profile = grams[np.argsort(-counts, kind="stable")[:text_grams]]
         first = np.searchsorted(self.grams, profile, "left")
         listed = np.searchsorted(self.grams, profile, "right") - first
@@ -109,23 +110,39 @@ def _count_grams(batches: Batches) -> Batches:
         for chunk in chunks(batches, size=1 << 19):
             for lang in pc.unique(chunk["lang"]):
                 own = chunk["text"].filter(pc.equal(chunk["lang"], lang))
-                grams, counts = np.unique(_grams(" ".join(own.to_pylist())), return_counts=True)
+                grams, counts = _gram_counts(" ".join(own.to_pylist()))
                 yield pa.table({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})
 
     return add_counts(tallies())
 
 
-def _grams(text: str) -> np.ndarray:
-    """Every n-gram of every word, with a space on either side of the word."""
+def _gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted n-grams of all words, with a space on either side of each, and their counts.
+
+    A very long text is counted block by block, since n-grams take many times its room.
+    """
     points = _letters()[np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)]
     in_word = points != _SPACE
     in_word[1:] |= in_word[:-1].copy()
     in_word[0] = True
-    singles = points[in_word].astype(np.int64)
+    points = points[in_word]
+    grams, counts = np.unique(_first_grams(points), return_counts=True)
+    for first in range(_LETTERS_AT_ONCE, len(points), _LETTERS_AT_ONCE):
+        more, more_counts = np.unique(_first_grams(points[first:]), return_counts=True)
+        grams, places = np.unique(np.append(grams, more), return_inverse=True)
+        counts = np.bincount(places, np.append(counts, more_counts)).astype(np.int64)
+    return grams, counts
+
+
+def _first_grams(points: np.ndarray) -> np.ndarray:
+    """The n-grams that begin in the first block of ``points``."""
+    block = slice(_LETTERS_AT_ONCE)
+    singles = points[: _LETTERS_AT_ONCE + 2].astype(np.int64)
     pairs = singles[:-1] << _CODE_POINT_BITS | singles[1:]
     triples = pairs[:-1] << _CODE_POINT_BITS | singles[2:]
     is_letter = singles != _SPACE
-    return np.concatenate([singles[is_letter], pairs, triples[is_letter[1:-1]]])
+    letters = singles[block][is_letter[block]]
+    return np.concatenate([letters, pairs[block], triples[is_letter[1:-1]]])
 
 
 @cache

@@ -51,3 +51,15 @@ def test_without_training_every_text_is_undetermined(spark):
     learned = language_id.learn_profiles(documents(spark, []))
     found = language_id.identify_languages(documents(spark, [(1, "kalo")]), learned)
     assert found.collect() == [(1, "und", 0.0)]
+
+
+@pytest.mark.parametrize("at_once", [1, 2, 50])
+def test_counting_in_blocks_changes_no_count(monkeypatch, at_once):
+    texts = ["", "a", "12 !", *(text for _, text, _ in training_rows())]
+
+    def counted():
+        return [dict(zip(*language_id._gram_counts(text))) for text in texts]
+
+    whole = counted()
+    monkeypatch.setattr(language_id, "_LETTERS_AT_ONCE", at_once)
+    assert counted() == whole
