@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.corpus import SPACE, identity, whole_text
-from cartlake.llm.frames import keep_leaders, look_up, small_side, stored
+from cartlake.llm.frames import join_documents, keep_leaders, look_up, small_side, stored
 from cartlake.operators.skew import SaltedRows
 
 ContentHash = Callable[[Column], Column]
@@ -64,7 +64,7 @@ def _group(docs: DataFrame, content_hash: ContentHash) -> DataFrame:
 
     def texts_with(hashes: DataFrame) -> DataFrame:
         wanted = stored(look_up(digests, hashes, ["hash"], spread_by="identity").select("identity"))
-        return hashed(rows.join(small_side(wanted), "identity", "left_semi"))
+        return hashed(join_documents(rows, wanted, "identity", "left_semi"))
 
     def compare_bytes(part: DataFrame) -> DataFrame:
         summary = (F.min("identity").alias("leader"), F.count("*").alias("group_size"))

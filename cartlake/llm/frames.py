@@ -1,6 +1,7 @@
 """DataFrame steps that several corpus operators share."""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
 
 import pyarrow as pa
@@ -12,6 +13,12 @@ from cartlake.operators.skew import SaltedRows
 from cartlake.session import scratch_path
 
 MAX_BROADCAST_ROWS = 250_000
+MAX_SIEVE_WORDS = 1 << 20
+
+# With four ids to a 64-bit word, a sieve passes about 1 in 200 other ids; with 32, over half.
+_IDS_PER_WORD = 4
+_SATURATING_IDS_PER_WORD = 32
+_BITS_PER_ID = 4
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -35,6 +42,34 @@ def small_side(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= MAX_BROADCAST_ROWS else df
 
 
+def join_documents(
+    rows: DataFrame, table: DataFrame, key: str, how: str, doc_id: str = "identity.doc_id"
+) -> DataFrame:
+    """An inner, semi or anti join with a stored narrow ``table`` that moves few of the wide rows.
+
+    A table that counts as small is broadcast. Of a larger one only a Bloom filter of its ids is,
+    in at most :data:`MAX_SIEVE_WORDS` longs, and just the rows that pass it are shuffled to the
+    exact join. A table that would saturate the filter meets all rows in a plain join.
+
+    Args:
+        doc_id: The long column or field of both sides that is ``key`` or a part of it.
+    """
+    n_ids = table.count()
+    if n_ids <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, how)
+    # Spark underrates the sifted texts and might otherwise broadcast those.
+    shuffled = table.hint("shuffle_hash")
+    if n_ids > MAX_SIEVE_WORDS * _SATURATING_IDS_PER_WORD:
+        return rows.join(shuffled, key, how)
+    word, bits = _sieve_position(doc_id, min(n_ids // _IDS_PER_WORD + 1, MAX_SIEVE_WORDS))
+    sieve = stored(table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    joined = rows.join(F.broadcast(sieve), passes, "left_semi").join(shuffled, key, how)
+    if how == "left_anti":
+        return joined.unionByName(rows.join(F.broadcast(sieve), passes, how))
+    return joined
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
@@ -83,10 +118,19 @@ def keep_leaders(docs: DataFrame, members: DataFrame) -> DataFrame:
         .where(~F.col("leads") | (F.col("count") > 1))
     )
     rows = docs.select(identity().alias("identity"), F.struct("*").alias("document"))
-    kept = rows.join(small_side(verdicts.select("identity")), "identity", "left_anti")
+    kept = join_documents(rows, verdicts.select("identity"), "identity", "left_anti")
     repeated = verdicts.where("leads").select("identity")
     if not repeated.isEmpty():
-        copies = rows.join(small_side(repeated), "identity", "left_semi")
+        copies = join_documents(rows, repeated, "identity", "left_semi")
         one = F.min_by("document", F.to_json("document")).alias("document")
         kept = kept.unionByName(copies.groupBy("identity").agg(one))
     return kept.select("document.*")
+
+
+def _sieve_position(doc_id: str, n_words: int) -> tuple[Column, Column]:
+    """The word of a blocked Bloom filter that an id falls into, and the bits that it sets there."""
+    hashed, one = F.xxhash64(F.col(doc_id).cast("long")), F.lit(1).cast("long")
+    places = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_ID))
+    bits = (F.call_function("shiftleft", one, place) for place in places)
+    word = F.shiftrightunsigned(hashed, 6 * _BITS_PER_ID) % n_words
+    return word, reduce(lambda so_far, bit: so_far.bitwiseOR(bit), bits)

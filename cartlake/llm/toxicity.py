@@ -26,7 +26,7 @@ from cartlake.llm.batches import (
     scramble,
 )
 from cartlake.llm.corpus import texts, whole_text
-from cartlake.llm.frames import small_side, stored
+from cartlake.llm.frames import join_documents, stored
 
 THRESHOLD = 0.5
 
@@ -74,12 +74,11 @@ def train(
     known = labels.where(F.isnotnull("doc_id") & F.isnotnull("toxic"))
     ever_toxic = F.bool_or(F.col("toxic").cast("boolean"))
     known = stored(known.groupBy("doc_id").agg(ever_toxic.alias("toxic")))
-    counts = _count_terms(texts(docs).join(small_side(known), "doc_id"))
+    counts = _count_terms(_with_labels(docs, known))
     given = {term.lower(): 1.0 for term in own_terms}
     lexicon, as_if_unseen = _learn_lexicons(counts, given, lexicon_size)
     fitted = stored(known.orderBy(F.xxhash64("doc_id")).limit(max_fitted_rows))
-    examples = texts(docs).join(small_side(fitted), "doc_id")
-    return ToxicityModel(lexicon, _fit_weights(examples, as_if_unseen))
+    return ToxicityModel(lexicon, _fit_weights(_with_labels(docs, fitted), as_if_unseen))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -110,6 +109,10 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     return probability(F.make_valid_utf8(whole_text()))
 
 
+def _with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    return join_documents(texts(docs), labels, "doc_id", "inner", doc_id="doc_id")
+
+
 def _count_terms(labelled: DataFrame) -> DataFrame:
     """For each ``term``, the ``clean`` documents and the families of ``toxic`` ones that hold it.
 
