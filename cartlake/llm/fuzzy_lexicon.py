@@ -4,6 +4,8 @@ The Levenshtein automaton is intersected with the trie of all terms: a state is
 nodes that the letters read so far can reach, each with the fewest edits that it takes. States are
 built when first met and then kept, so a word costs one lookup per letter whatever the size of the
 lexicon, and most words leave the automaton after three or four letters.
+
+Two neighbouring letters in the wrong order, a common slip and disguise, count as one edit.
 """
 
 from collections.abc import Mapping
@@ -33,15 +35,24 @@ class _Node:
     budget: int = 0
 
 
+class _Swap(NamedTuple):
+    """Half of two swapped letters has been read: ``node`` is reached if ``awaited`` comes next."""
+
+    awaited: str
+    node: _Node
+    edits: int
+
+
 @dataclass(slots=True)
 class _State:
     reached: dict[_Node, int]
+    swaps: frozenset[_Swap]
     match: Match | None
     following: dict[str, "_State"] = field(default_factory=dict)
 
 
 class FuzzyLexicon:
-    """Terms with their strengths, matched under insertions, deletions and substitutions."""
+    """Terms with their strengths, matched under insertions, deletions, substitutions and swaps."""
 
     def __init__(self, strengths: Mapping[str, float]):
         self._strengths = strengths
@@ -67,22 +78,26 @@ class FuzzyLexicon:
         return state.match
 
     def _forget(self) -> None:
-        self._states: dict[frozenset, _State] = {}
+        self._states: dict[tuple[frozenset, frozenset], _State] = {}
         self._n_transitions = 0
-        self._start = self._state_of([(self._root, 0)])
+        self._start = self._state_of([(self._root, 0)], frozenset())
 
     def _advance(self, state: _State, letter: str) -> _State:
-        moves = []
+        moves = [(swap.node, swap.edits) for swap in state.swaps if swap.awaited == letter]
+        swaps = set()
         for node, edits in state.reached.items():
             if letter in node.children:
                 moves.append((node.children[letter], edits))
             if edits < node.budget:
                 moves.extend((target, edits + 1) for target in (node, *node.children.values()))
+                for skipped, child in node.children.items():
+                    if letter in child.children:
+                        swaps.add(_Swap(skipped, child.children[letter], edits + 1))
         self._n_transitions += 1
-        state.following[letter] = self._state_of(moves)
+        state.following[letter] = self._state_of(moves, frozenset(swaps))
         return state.following[letter]
 
-    def _state_of(self, moves: list[tuple[_Node, int]]) -> _State:
+    def _state_of(self, moves: list[tuple[_Node, int]], swaps: frozenset[_Swap]) -> _State:
         """The state of these nodes and of all that leaving out letters of a term leads to."""
         reached: dict[_Node, int] = {}
         while moves:
@@ -91,7 +106,7 @@ class FuzzyLexicon:
                 reached[node] = edits
                 if edits < node.budget:
                     moves.extend((child, edits + 1) for child in node.children.values())
-        key = frozenset(reached.items())
+        key = frozenset(reached.items()), swaps
         if key not in self._states:
             matches = [
                 Match(node.term, edits, self._strengths[node.term])
@@ -99,5 +114,5 @@ class FuzzyLexicon:
                 if node.term and edits <= allowed_edits(node.term)
             ]
             best = min(matches, key=lambda it: (it.edits, -it.strength, it.term), default=None)
-            self._states[key] = _State(reached, best)
+            self._states[key] = _State(reached, swaps, best)
         return self._states[key]

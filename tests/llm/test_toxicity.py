@@ -13,11 +13,13 @@ INSULTS = ("grobnik", "snarfhead", "zlutwig")
 
 
 def edit_distance(a, b):
-    row = list(range(len(b) + 1))
+    above, row = [], list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
-        above, row = row, [i]
+        two_above, above, row = above, row, [i]
         for j, y in enumerate(b, 1):
             row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
+            if i > 1 and j > 1 and (x, a[i - 2]) == (b[j - 2], y):
+                row[-1] = min(row[-1], two_above[j - 2] + 1)
     return row[-1]
 
 
@@ -55,6 +57,12 @@ def test_the_automaton_equals_brute_force_edit_distance(monkeypatch):
         assert lexicon.match(probe) == (best and (best[2], best[0], -best[1]))
 
 
+def test_swapped_letters_are_one_edit():
+    lexicon = FuzzyLexicon({"grobnik": 1.0, "zlut": 1.0})
+    assert set(map(lexicon.match, ("rgobnik", "gorbnik", "grobnki"))) == {("grobnik", 1, 1.0)}
+    assert set(map(lexicon.match, ("rgobnki", "gnobrik", "zult"))) == {None}
+
+
 def test_the_lexicon_holds_the_insults_and_not_the_words_of_a_copied_document(model):
     assert {term for term, s in model.lexicon.strengths.items() if s > 0.9} == set(INSULTS)
     assert "bystander" not in model.lexicon.strengths
