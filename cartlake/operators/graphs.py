@@ -19,15 +19,16 @@ def propagate(edges: DataFrame, values: DataFrame, steps: int) -> DataFrame:
         values: ``node`` and ``value``. Nodes without a row have 0, here and in the result.
     """
     outgoing = SaltedRows(materialize(edges), ["node"], spread_by="target")
-    for step in range(steps):
-        if step > 0 and step % _STEPS_PER_CHECKPOINT == 0:
-            values = materialize(values)
-        # Values have one row per node, so hashing them spares every step a sort of the edges.
-        values = (
-            outgoing.join(values.hint("shuffle_hash"))
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
-        )
+    with outgoing.shuffled_once():
+        for step in range(1, steps + 1):
+            # Values have one row per node, so hashing them spares every step a sort of the edges.
+            values = (
+                outgoing.join(values.hint("shuffle_hash"))
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
+            )
+            if step == steps or step % _STEPS_PER_CHECKPOINT == 0:
+                values = materialize(values)
     return values
 
 

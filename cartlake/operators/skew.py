@@ -1,6 +1,7 @@
 """Finding keys that hold too many rows for one task, and joining on them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,19 +52,35 @@ class SaltedRows:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: str):
-        self.rows = rows
-        self.keys = list(keys)
-        self.spread_by = spread_by
-        self.is_hot = hot_key_test(rows, keys)
+        self._rows, self._keys, self._salts = rows, list(keys), None
+        is_hot = hot_key_test(rows, keys)
+        if is_hot is not None:
+            self._salts = F.when(is_hot, pieces_per_hot_key(rows.sparkSession)).otherwise(1)
+            self._rows = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), self._salts))
+            self._keys.append(_SALT)
 
     def join(self, summary: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join with a frame that has few rows per key."""
-        if self.is_hot is None:
-            return self.rows.join(summary, self.keys, how)
-        salts = F.when(self.is_hot, pieces_per_hot_key(summary.sparkSession)).otherwise(1)
-        dealt = self.rows.withColumn(_SALT, F.pmod(F.hash(self.spread_by), salts))
-        copied = summary.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return dealt.join(copied, [*self.keys, _SALT], how).drop(_SALT)
+        if self._salts is None:
+            return self._rows.join(summary, self._keys, how)
+        copied = summary.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._salts - 1)))
+        return self._rows.join(copied, self._keys, how).drop(_SALT)
+
+    @contextmanager
+    def shuffled_once(self) -> Iterator[None]:
+        """Cache the rows by join key, so that joins run within the block move only the other side.
+
+        What a lost executor held of the cache is computed again from the rows.
+        """
+        rows = self._rows
+        self._rows = rows.repartition(*self._keys).persist()
+        try:
+            # Spark relies on the layout of a cache only once it is filled.
+            self._rows.count()
+            yield
+        finally:
+            self._rows.unpersist()
+            self._rows = rows
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:

@@ -1,6 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
-from cartlake.operators.graphs import tree_roots
+from cartlake.operators import graphs
+from cartlake.operators.graphs import propagate, tree_roots
+from cartlake.session import materialize
 from tests.support.compare import assert_same_rows
 from tests.support.shop import frame
 
@@ -11,3 +14,28 @@ def test_every_node_finds_its_root_however_long_the_chain(spark):
     star = [(n, 100) for n in range(100, 130)]
     roots = tree_roots(frame(spark, "node int, parent int", [*chain, *star, (200, 200)]))
     assert_same_rows(roots, [*[(n, 0) for n in range(40)], *star, (200, 200)])
+
+
+@pytest.mark.usefixtures("split_small_groups")
+@pytest.mark.parametrize("spokes", [0, 200], ids=["ring", "hub"])
+def test_no_step_shuffles_the_edges_again(spark, monkeypatch, spokes):
+    plans = []
+
+    def recorded(df):
+        plans.append(df._jdf.queryExecution().executedPlan())
+        return materialize(df)
+
+    def shuffled_columns(plan):
+        own = set(plan.schema().fieldNames()) if plan.nodeName() == "Exchange" else set()
+        children = plan.children()
+        return own.union(*(shuffled_columns(children.apply(n)) for n in range(children.size())))
+
+    monkeypatch.setattr(graphs, "materialize", recorded)
+    ring = [(n, (n + 1) % 400, 0.5) for n in range(400)]
+    hub = [(0, n, 0.0) for n in range(spokes)]
+    edges = frame(spark, "node int, target int, weight double", ring + hub)
+    found = propagate(edges, frame(spark, "node int, value double", [(0, 64.0)]), steps=6)
+
+    assert_same_rows(found.where(F.col("value") > 0), [(6, 1.0)])
+    moved = [shuffled_columns(plan.initialPlan()) for plan in plans[1:]]
+    assert [columns & {"value", "weight"} for columns in moved] == [{"value"}] * 2
