@@ -44,6 +44,7 @@ MAX_BUCKET_BITS = 23
 
 _END_MARK = "\n"
 _LEAD_IN = 7
+_BLOCK_WINDOWS = 4 << 20
 _WINDOW_MASK = np.uint64(256**bit_model.WINDOW_BYTES - 1)
 
 
@@ -81,13 +82,15 @@ def score_texts(docs: DataFrame, model: ContextMixingModel, *carry: Column) -> D
 
     def score(batches: Batches) -> Batches:
         for chunk in chunks(batches):
-            windows, bounds = _windows(chunk["text"])
-            distinct = pc.dictionary_encode(pa.array(windows))
-            lengths = bit_model.code_lengths(
-                model.trees.value, model.mixer, distinct.dictionary.to_numpy()
-            )
-            bits = sum_between(lengths[distinct.indices.to_numpy()], bounds)
-            scored = chunk.drop_columns("text").append_column("n_bytes", pa.array(np.diff(bounds)))
+            n_bytes, bits = np.zeros(chunk.num_rows, np.int64), np.zeros(chunk.num_rows)
+            for windows, bounds in _windows(chunk["text"]):
+                distinct = pc.dictionary_encode(pa.array(windows))
+                lengths = bit_model.code_lengths(
+                    model.trees.value, model.mixer, distinct.dictionary.to_numpy()
+                )
+                bits += sum_between(lengths[distinct.indices.to_numpy()], bounds)
+                n_bytes += np.diff(bounds)
+            scored = chunk.drop_columns("text").append_column("n_bytes", pa.array(n_bytes))
             yield scored.append_column("bits", pa.array(bits))
 
     rows = texts(docs, *carry)
@@ -141,16 +144,18 @@ def _train_mixer(windows: DataFrame, trees: Broadcast, stream_windows: int) -> M
 
 def _tally_windows(batches: Batches) -> Batches:
     def tallies() -> Iterator[pa.Table]:
-        for chunk in chunks(batches, size=4 << 20):
-            windows, counts = np.unique(_windows(chunk["text"])[0], return_counts=True)
-            yield pa.table({"window": windows.view(np.int64), "n": counts})
+        for chunk in chunks(batches, size=_BLOCK_WINDOWS):
+            for windows, _ in _windows(chunk["text"]):
+                distinct, counts = np.unique(windows, return_counts=True)
+                yield pa.table({"window": distinct.view(np.int64), "n": counts})
 
     return add_counts(tallies())
 
 
-def _windows(raw: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The window of every byte of the modelled texts, and the bounds of each text's windows.
+def _windows(raw: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The window of every byte of the modelled texts in blocks, with each text's bounds in them.
 
+    Windows take eight times the room of their text, so a very long text spans several blocks.
     End marks are put in front of each text, so that no window reaches into the text before it.
     """
     joined = pc.binary_join(split_words(pc.ascii_lower(raw)), " ")
@@ -159,5 +164,9 @@ def _windows(raw: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     last_eight = np.ndarray(len(data) - _LEAD_IN, ">u8", data, strides=(1,))
     in_text = np.ones(len(data), bool)
     in_text[bounds[:-1, None] + np.arange(_LEAD_IN)] = False
-    windows = (last_eight & _WINDOW_MASK)[in_text[_LEAD_IN:]]
-    return windows, bounds - _LEAD_IN * np.arange(len(bounds))
+    bounds = bounds - _LEAD_IN * np.arange(len(bounds))
+    for first in range(0, len(last_eight), _BLOCK_WINDOWS):
+        block = slice(first, first + _BLOCK_WINDOWS)
+        windows = (last_eight[block] & _WINDOW_MASK)[in_text[_LEAD_IN:][block]]
+        yield windows, bounds.clip(0, len(windows))
+        bounds -= len(windows)

@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cartlake.llm import bit_model, context_mixing, unigram
@@ -68,3 +69,17 @@ def test_an_untrained_model_spends_eight_bits_a_byte(spark):
     blank = context_mixing.train(documents(spark, []), bucket_bits=4)
     found = context_mixing.score_texts(documents(spark, [(1, "é a")]), blank).first()
     assert (found.n_bytes, found.bits_per_byte) == (5, pytest.approx(8))
+
+
+@pytest.mark.parametrize("block", [5, 64, 1 << 21])
+def test_blocks_give_each_text_the_window_of_each_of_its_bytes(monkeypatch, block):
+    monkeypatch.setattr(context_mixing, "_BLOCK_WINDOWS", block)
+    texts = [*ODD_TEXTS[1:], prose(3, 200)]
+    found = [[] for _ in texts]
+    for windows, bounds in context_mixing._windows(pa.array(texts)):
+        assert len(windows) <= block
+        for own, part in zip(found, np.split(windows, bounds[1:-1]), strict=True):
+            own.extend(part.tolist())
+    for own, text in zip(found, texts):
+        data = ("\n" * 5 + " ".join(lower_words(text)) + "\n").encode()
+        assert own == [int.from_bytes(data[n : n + 6]) for n in range(len(data) - 5)]
