@@ -26,9 +26,17 @@ def make_importable(spark: SparkSession) -> None:
 
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for functions of this package."""
+    """``mapInArrow`` for functions of this package.
+
+    Workers outlive their tasks, so each task hands back the memory that Arrow would hold on to.
+    """
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
     make_importable(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(run, schema)
 
 
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Batches:
