@@ -47,3 +47,9 @@ def test_exactly_one_row_stays_among_repeated_and_null_ids(spark):
     assert kept.columns == docs.columns
     expected = [(0, "b", None), (1, "a", "x"), (7, None, None), (None, "c", None)]
     assert sorted_rows(kept.drop("source")) == expected
+
+
+def test_the_same_rows_stay_when_the_copies_are_too_many_to_broadcast(spark, at_scale):
+    kept = exact_dedup.drop_copies(documents(spark, corpus() * 2))
+    expected = [(doc_id,) for doc_id, _, _, stays, _ in plain_copies(corpus()) if stays]
+    assert sorted_rows(kept.select("doc_id")) == sorted(expected, key=repr)

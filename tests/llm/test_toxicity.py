@@ -32,8 +32,7 @@ def predictions(spark, model, texts):
     return [found[number].predicted for number in range(len(texts))]
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+def learn(spark):
     clean = [prose(n) + " grobnak" * (n % 20 == 0) for n in range(300)]
     toxic = [f"{prose(n)} {INSULTS[n % 3]} ka {INSULTS[n % 2]}" for n in range(300, 340)]
     copies = [f"{prose(999)} {INSULTS[0]} {INSULTS[1]} bystander"] * 15
@@ -42,6 +41,15 @@ def model(spark):
     return toxicity.train(docs, labels(spark, known))
 
 
+@pytest.fixture(scope="module")
+def model(spark):
+    return learn(spark)
+
+
+def test_labels_too_many_to_broadcast_give_the_same_model(spark, model, at_scale):
+    assert learn(spark) == model
+
+
 def test_the_automaton_equals_brute_force_edit_distance(monkeypatch):
     monkeypatch.setattr(fuzzy_lexicon, "_MAX_TRANSITIONS", 2000)
     rng = random.Random(8)
