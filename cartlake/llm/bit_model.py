@@ -3,7 +3,7 @@
 A *window* is an integer that holds a byte in its lowest eight bits and the five bytes before it
 above them. The byte is predicted bit by bit, highest first:
 
-1. Each context, the last one to five bytes, is hashed to a bucket of counts. Its prediction is the
+1. Each context, the last one to five bytes, has its own buckets of counts. Its prediction is the
    log-odds of a 1 among the bits that followed that context in training.
 2. The mixer adds the predictions up under one of several sets of weights. A gate picks the set by
    the bit's position and by how much evidence the longest context has.
@@ -11,7 +11,7 @@ above them. The byte is predicted bit by bit, highest first:
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import reduce
 
 import numpy as np
 
@@ -23,6 +23,9 @@ WINDOW_BYTES = max(ORDERS) + 1
 # A bucket serves half a byte. It is a binary tree in heap order whose leaves count the 16 values.
 LEAVES = 16
 
+# The tag, a one-to-one hash of the context's key, takes the place of the two unused heap nodes.
+_BUCKET = np.dtype([("tag", np.uint64), ("nodes", np.float32, 2 * LEAVES - 2)])
+
 _PRIOR_COUNT = np.float32(0.3)
 _EVIDENCE_LEVELS = 8
 _KNOTS = 25
@@ -60,35 +63,90 @@ class Mixer:
         return np.concatenate([self.weights.ravel(), self.refinements])
 
 
-def leaf_cells(windows: np.ndarray, n_buckets: int) -> np.ndarray:
+def context_keys(windows: np.ndarray) -> np.ndarray:
+    """The key of each context for either half of the byte. The second half knows the first."""
+    orders = np.array(ORDERS, np.uint64)[:, None, None]
+    limits = np.uint64(1) << (np.uint64(8) * orders)
+    contexts = (windows >> np.uint64(8)) & (limits - np.uint64(1)) | limits
+    first_half = (windows >> np.uint64(4)) & np.uint64(15) | np.uint64(LEAVES)
+    return contexts << np.uint64(5) | np.stack([np.zeros_like(first_half), first_half])
+
+
+def leaf_cells(windows: np.ndarray) -> np.ndarray:
     """The counters that each window adds to, by context, half of the byte and window."""
     byte = (windows & np.uint64(255)).astype(np.int64)
-    return _buckets(windows, n_buckets) * LEAVES + np.stack([byte >> 4, byte & 15])
+    return context_keys(windows).view(np.int64) * LEAVES + np.stack([byte >> 4, byte & 15])
 
 
-def count_trees(cells: np.ndarray, counts: np.ndarray, n_buckets: int) -> np.ndarray:
-    """Fill the buckets' leaves and sum them upwards, so that a node's children count its bits."""
-    trees = np.zeros((n_buckets, 2 * LEAVES), np.float32)
-    trees[cells // LEAVES, LEAVES + cells % LEAVES] = counts
+def count_trees(cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """One bucket per context in the order of their tags, and then an empty one.
+
+    The leaves are summed upwards, so that a node's children count its bits. A cell that is given
+    several times counts once.
+    """
+    tags, rows = np.unique(scramble((cells // LEAVES).astype(np.uint64)), return_inverse=True)
+    nodes = np.zeros((len(tags) + 1, 2 * LEAVES), np.float32)
+    nodes[rows, LEAVES + cells % LEAVES] = counts
     for width in (8, 4, 2):
-        below = trees[:, 2 * width : 4 * width]
-        trees[:, width : 2 * width] = below[:, 0::2] + below[:, 1::2]
+        below = nodes[:, 2 * width : 4 * width]
+        nodes[:, width : 2 * width] = below[:, 0::2] + below[:, 1::2]
+    trees = nodes.view(_BUCKET).ravel()
+    trees["tag"] = np.append(tags, ~np.uint64(0))
     return trees
 
 
-def learn_online(trees: np.ndarray, windows: np.ndarray, counts: np.ndarray) -> Mixer:
+class Directory:
+    """Finds the buckets of contexts in the result of :func:`count_trees`."""
+
+    def __init__(self, trees: np.ndarray):
+        self._children = trees.view(np.float32).reshape(-1, 2)
+        self._tags = trees["tag"].copy()
+        bits = len(trees).bit_length() + 1
+        self._shift = np.uint64(64 - bits)
+        sizes = np.bincount((self._tags >> self._shift).view(np.int64))
+        self._starts = (np.cumsum(sizes) - sizes).astype(np.int32)
+
+    def lacks(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each context key is without a bucket."""
+        return self._buckets(keys) == len(self._tags) - 1
+
+    def covers(self, windows: np.ndarray) -> np.ndarray:
+        """Whether the longest context of each window, which is its rarest, has a bucket."""
+        parts = np.array_split(windows, len(windows) // _CACHED_WINDOWS + 1)
+        return ~np.concatenate([self.lacks(context_keys(part)[-1, -1]) for part in parts])
+
+    def children(self, keys: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The counts of 0 and 1 by context, bit and window. They are 0 without a bucket."""
+        places = self._buckets(keys)[:, :, None] * LEAVES + nodes
+        return self._children.take(places.reshape(len(ORDERS), 8, -1), axis=0)
+
+    def _buckets(self, keys: np.ndarray) -> np.ndarray:
+        tags = scramble(keys.ravel())
+        rows = self._starts.take((tags >> self._shift).view(np.int64)).astype(np.int64)
+        early = np.flatnonzero(self._tags.take(rows) < tags)
+        while len(early):
+            rows[early] += 1
+            early = early[self._tags.take(rows[early]) < tags[early]]
+        rows[self._tags.take(rows) != tags] = len(self._tags) - 1
+        return rows.reshape(keys.shape)
+
+
+def learn_online(
+    trees: np.ndarray, windows: np.ndarray, counts: np.ndarray, *more_trees: np.ndarray
+) -> Mixer:
     """One pass of online gradient descent (AdaGrad) on the code length of a stream of windows.
 
     Each small step predicts with the present parameters and then corrects them by its errors. A
     window weighs as often as it occurred, and is predicted as if this occurrence had not been
     counted: otherwise the mixer would learn to trust contexts that only ever saw the answer.
     """
+    directories = [Directory(each) for each in (trees, *more_trees)]
     mixer = Mixer.untrained()
     weight_scale = np.full(mixer.weights.shape, 1.0)
     refinement_scale = np.full(mixer.refinements.shape, 1.0)
     for first in range(0, len(windows), _STEP_WINDOWS):
         step = slice(first, first + _STEP_WINDOWS)
-        seen = _Prediction(trees, mixer, windows[step], leave_out=True)
+        seen = _Prediction(directories, mixer, windows[step], leave_out=True)
 
         error = (seen.bits - _squash(seen.mixed)) * counts[step]
         n_gates = mixer.weights.shape[1]
@@ -102,12 +160,18 @@ def learn_online(trees: np.ndarray, windows: np.ndarray, counts: np.ndarray) ->
     return mixer
 
 
-def code_lengths(trees: np.ndarray, mixer: Mixer, windows: np.ndarray) -> np.ndarray:
-    """The bits that an ideal coder spends on the last byte of each window."""
+def code_lengths(
+    trees: np.ndarray, mixer: Mixer, windows: np.ndarray, *more_trees: np.ndarray
+) -> np.ndarray:
+    """The bits that an ideal coder spends on the last byte of each window.
+
+    ``more_trees`` hold contexts that ``trees`` does not. A context in none of them is unseen.
+    """
+    directories = [Directory(each) for each in (trees, *more_trees)]
     lengths = np.empty(len(windows))
     for first in range(0, len(windows), _CACHED_WINDOWS):
         part = slice(first, first + _CACHED_WINDOWS)
-        seen = _Prediction(trees, mixer, windows[part], leave_out=False)
+        seen = _Prediction(directories, mixer, windows[part], leave_out=False)
         surprise = np.clip(seen.refined, -30, 30) * (1 - 2 * seen.bits)
         lengths[part] = np.log1p(np.exp(surprise)).sum(axis=0, dtype=np.float64)
     return lengths / np.log(2)
@@ -116,17 +180,16 @@ def code_lengths(trees: np.ndarray, mixer: Mixer, windows: np.ndarray) -> np.nda
 class _Prediction:
     """The three steps for all bits of some windows. The last two axes are bit and window."""
 
-    def __init__(self, trees: np.ndarray, mixer: Mixer, windows: np.ndarray, leave_out: bool):
+    def __init__(
+        self, directories: list[Directory], mixer: Mixer, windows: np.ndarray, leave_out: bool
+    ):
         byte = (windows & np.uint64(255)).astype(np.int64)
         self.bits = (byte >> (7 - _BIT_POSITIONS) & 1).astype(np.float32)
 
         halves = np.stack([byte >> 4, byte & 15])[:, None] + LEAVES
         nodes = halves >> (4 - _BIT_POSITIONS[:4])
-        places = _buckets(windows, len(trees))[:, :, None] * LEAVES + nodes
-        children = trees.reshape(-1, 2).take(places.reshape(len(ORDERS), 8, -1), axis=0)
-        # No context is commoner than its own ending, so any excess comes from a shared bucket.
-        for shorter, longer in pairwise(children):
-            np.minimum(longer, shorter, out=longer)
+        keys = context_keys(windows)
+        children = reduce(np.add, (each.children(keys, nodes) for each in directories))
         zeros, ones = children[..., 0], children[..., 1]
         if leave_out:
             zeros, ones = zeros - (1 - self.bits), ones - self.bits
@@ -145,16 +208,6 @@ class _Prediction:
         self.refined = self.mixed + lower + (upper - lower) * self.past_knot
 
 
-def _buckets(windows: np.ndarray, n_buckets: int) -> np.ndarray:
-    """The bucket of each context for either half of the byte. The second half knows the first."""
-    orders = np.array(ORDERS, np.uint64)[:, None, None]
-    limits = np.uint64(1) << (np.uint64(8) * orders)
-    contexts = (windows >> np.uint64(8)) & (limits - np.uint64(1)) | limits
-    first_half = (windows >> np.uint64(4)) & np.uint64(15) | np.uint64(LEAVES)
-    keys = contexts << np.uint64(5) | np.stack([np.zeros_like(first_half), first_half])
-    return (scramble(keys) & np.uint64(n_buckets - 1)).astype(np.int64)
-
-
 def _squash(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 

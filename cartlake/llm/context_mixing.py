@@ -5,7 +5,9 @@ cluster, training is three aggregations:
 
 1. Every byte of every training text is counted with the five bytes before it. This table of
    distinct windows holds all that the model can learn, and grows with the corpus.
-2. The windows are hashed into the bit counters of each context.
+2. The windows are added up into the bit counters of each context. No two contexts share a counter.
+   The commonest contexts, which would be the hot keys of a join, are broadcast. The others stay a
+   table, which the windows that need them meet by key.
 3. The windows are dealt into streams of bounded length. Each stream trains a mixer online, and the
    mixers are averaged.
 
@@ -22,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.llm import bit_model
@@ -36,7 +38,7 @@ from cartlake.llm.batches import (
     split_words,
     sum_between,
 )
-from cartlake.llm.bit_model import Mixer
+from cartlake.llm.bit_model import LEAVES, Mixer
 from cartlake.llm.corpus import texts
 from cartlake.llm.frames import stored
 
@@ -45,15 +47,23 @@ MAX_BUCKET_BITS = 23
 _END_MARK = "\n"
 _LEAD_IN = 7
 _BLOCK_WINDOWS = 4 << 20
+_LEVELS_PER_DOUBLING = 16
+_REMEMBERED_WINDOWS = 400_000
 _WINDOW_MASK = np.uint64(256**bit_model.WINDOW_BYTES - 1)
 
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """The bit counters, broadcast at 128 bytes a bucket, and the mixer that combines them."""
+    """The bit counters of all contexts, and the mixer that combines them.
+
+    Attributes:
+        trees: The counters of the commonest contexts, at 128 bytes a bucket.
+        rare_counts: ``key``, ``cell`` and ``n`` of all other contexts, if there are any.
+    """
 
     trees: Broadcast
     mixer: Mixer
+    rare_counts: DataFrame | None = None
 
 
 def train(
@@ -62,16 +72,18 @@ def train(
     """Learn from all of every text. Without any, the model spends eight bits on each byte.
 
     Args:
-        bucket_bits: The counters have ``2 ** bucket_bits`` buckets whatever the corpus, which is
-            64 MB by default. More buckets mean that fewer contexts have to share one.
+        bucket_bits: At most ``2 ** bucket_bits`` buckets are broadcast, which is 64 MB by default.
+            This decides how much is joined and has no bearing on what is learned.
         stream_windows: About how many distinct windows one online learner sees.
     """
     if not 0 < bucket_bits <= MAX_BUCKET_BITS:
         raise ValueError(f"bucket_bits must be from 1 to {MAX_BUCKET_BITS}")
     tallies = map_batches(texts(docs).select("text"), _tally_windows, "window long, n long")
     windows = stored(tallies.groupBy("window").agg(F.sum("n").alias("n")))
-    trees = docs.sparkSession.sparkContext.broadcast(_count_bits(windows, 1 << bucket_bits))
-    return ContextMixingModel(trees, _train_mixer(windows, trees, stream_windows))
+    common, rare_counts = _count_bits(windows, 1 << bucket_bits)
+    trees = docs.sparkSession.sparkContext.broadcast(common)
+    mixer = _train_mixer(windows, trees, rare_counts, stream_windows)
+    return ContextMixingModel(trees, mixer, rare_counts)
 
 
 def score_texts(docs: DataFrame, model: ContextMixingModel, *carry: Column) -> DataFrame:
@@ -79,47 +91,165 @@ def score_texts(docs: DataFrame, model: ContextMixingModel, *carry: Column) -> D
 
     ``n_bytes`` includes the end mark, which is all there is to a null or empty text.
     """
+    rows = texts(docs, *carry)
+    if model.rare_counts is None:
+        scored = _score_common(rows, model).drop("rare")
+    else:
+        rows = rows.withColumn("_row", F.monotonically_increasing_id())
+        partial = stored(_score_common(rows, model))
+        rare = _score_rare(partial.select("_row", F.explode("rare").alias("window")), model)
+        scored = (
+            partial.where(F.isnotnull("n_bytes"))
+            .join(rare.hint("merge"), "_row", "left")
+            .withColumn("bits", F.col("bits") + F.zeroifnull("rare_bits"))
+            .drop("_row", "rare", "rare_bits")
+        )
+    return scored.withColumns(
+        {
+            "bits_per_byte": F.col("bits") / F.col("n_bytes"),
+            "log10_probability": -F.col("bits") * math.log10(2),
+        }
+    )
+
+
+def _score_common(rows: DataFrame, model: ContextMixingModel) -> DataFrame:
+    """Replace each text by its ``n_bytes`` and the ``bits`` that the broadcast counters settle.
+
+    Its other windows are listed in ``rare``, in a further row for each block that has any.
+    """
+    trees, mixer, has_rare = model.trees, model.mixer, model.rare_counts is not None
 
     def score(batches: Batches) -> Batches:
+        lengths_of = _CommonLengths(trees.value, mixer, has_rare)
         for chunk in chunks(batches):
-            n_bytes, bits = np.zeros(chunk.num_rows, np.int64), np.zeros(chunk.num_rows)
+            size = chunk.num_rows
+            blank = {name: chunk[name] for name in chunk.column_names if name != "text"} | {
+                "n_bytes": pa.nulls(size, pa.int64()),
+                "bits": pa.nulls(size, pa.float64()),
+                "rare": pa.nulls(size, pa.list_(pa.int64())),
+            }
+            n_bytes, bits = np.zeros(size, np.int64), np.zeros(size)
             for windows, bounds in _windows(chunk["text"]):
-                distinct = pc.dictionary_encode(pa.array(windows))
-                lengths = bit_model.code_lengths(
-                    model.trees.value, model.mixer, distinct.dictionary.to_numpy()
-                )
-                bits += sum_between(lengths[distinct.indices.to_numpy()], bounds)
+                encoded = pc.dictionary_encode(pa.array(windows))
+                lengths, codes = lengths_of(encoded.dictionary), encoded.indices.to_numpy()
+                is_rare = np.isnan(lengths)
+                bits += sum_between(np.where(is_rare, 0, lengths)[codes], bounds)
                 n_bytes += np.diff(bounds)
-            scored = chunk.drop_columns("text").append_column("n_bytes", pa.array(n_bytes))
-            yield scored.append_column("bits", pa.array(bits))
+                if len(places := np.flatnonzero(is_rare[codes])):
+                    cuts = np.searchsorted(places, bounds).astype(np.int32)
+                    rare = pa.ListArray.from_arrays(cuts, windows[places].view(np.int64))
+                    yield pa.record_batch(blank | {"rare": rare}).filter(np.diff(cuts) > 0)
+            yield pa.record_batch(blank | {"n_bytes": n_bytes, "bits": bits})
 
-    rows = texts(docs, *carry)
-    schema = f"{rows.drop('text').schema.toDDL()}, n_bytes long, bits double"
-    return map_batches(rows, score, schema).withColumns(
-        {
-            "bits_per_byte": F.col("bits") / F.col("n_bytes"),
-            "log10_probability": -F.col("bits") * math.log10(2),
-        }
+    schema = f"{rows.drop('text').schema.toDDL()}, n_bytes long, bits double, rare array<long>"
+    return map_batches(rows, score, schema)
+
+
+class _CommonLengths:
+    """The code lengths of distinct windows, with NaN for those that need rare counts.
+
+    Most windows come again in every chunk, so a task remembers the first ones that it works out.
+    """
+
+    def __init__(self, trees: np.ndarray, mixer: Mixer, has_rare: bool):
+        self._trees, self._mixer, self._has_rare = trees, mixer, has_rare
+        self._common = bit_model.Directory(trees)
+        self._windows, self._lengths = np.empty(0, np.uint64), np.empty(0)
+
+    def __call__(self, windows: pa.Array) -> np.ndarray:
+        entry = pc.index_in(windows, pa.array(self._windows)).fill_null(-1).to_numpy()
+        new = windows.to_numpy()[entry < 0]
+        settled = self._common.covers(new) | (not self._has_rare)
+        found = np.full(len(new), np.nan)
+        found[settled] = bit_model.code_lengths(self._trees, self._mixer, new[settled])
+        lengths = np.empty(len(windows))
+        lengths[entry < 0], lengths[entry >= 0] = found, self._lengths[entry[entry >= 0]]
+        room = _REMEMBERED_WINDOWS - len(self._windows)
+        self._windows = np.append(self._windows, new[:room])
+        self._lengths = np.append(self._lengths, found[:room])
+        return lengths
+
+
+def _score_rare(uses: DataFrame, model: ContextMixingModel) -> DataFrame:
+    """For each ``_row``, the ``rare_bits`` of all its uses of a ``window``."""
+    trees, mixer = model.trees, model.mixer
+
+    def measure(batches: Batches) -> Batches:
+        for batch in batches:
+            windows = batch["window"].to_numpy().view(np.uint64)
+            bits = bit_model.code_lengths(trees.value, mixer, windows, _joined_trees(batch))
+            yield pa.record_batch({"window": batch["window"], "bits": bits})
+
+    distinct = stored(uses.select("window").distinct())
+    counted = _with_rare_counts(distinct, trees, model.rare_counts)
+    lengths = map_batches(counted, measure, "window long, bits double")
+    # Decimals add up to the same digits in any order.
+    total = F.sum(F.col("bits").cast("decimal(18, 12)")).cast("double")
+    return uses.join(lengths.hint("merge"), "window").groupBy("_row").agg(total.alias("rare_bits"))
+
+
+def _with_rare_counts(
+    windows: DataFrame, trees: Broadcast, rare_counts: DataFrame | None
+) -> DataFrame:
+    """Add to each distinct window the ``leaves`` of those of its contexts that ``trees`` lacks."""
+    if rare_counts is None:
+        return windows.withColumn("leaves", F.lit(None).cast("array<struct<cell long, n float>>"))
+
+    def lacking(batches: Batches) -> Batches:
+        common = bit_model.Directory(trees.value)
+        for batch in batches:
+            seen = batch["window"].to_numpy()
+            keys = bit_model.context_keys(seen.view(np.uint64))
+            places = np.nonzero(common.lacks(keys))
+            yield pa.record_batch({"window": seen[places[-1]], "key": keys[places].view(np.int64)})
+
+    found = (
+        map_batches(windows.select("window"), lacking, "window long, key long")
+        .join(rare_counts.hint("merge"), "key")
+        .groupBy("window")
+        .agg(F.collect_list(F.struct("cell", "n")).alias("leaves"))
     )
+    return windows.join(found.hint("merge"), "window", "left")
+
 
+def _joined_trees(windows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    cells, counts = pc.list_flatten(windows["leaves"]).flatten()
+    return bit_model.count_trees(cells.to_numpy(), counts.to_numpy())
+
+
+def _count_bits(windows: DataFrame, n_buckets: int) -> tuple[np.ndarray, DataFrame | None]:
+    """The trees of the commonest contexts that fit ``n_buckets``, and the counts of the others."""
 
-def _count_bits(windows: DataFrame, n_buckets: int) -> np.ndarray:
     def tallies(batches: Batches) -> Iterator[pa.Table]:
         for batch in batches:
-            cells = bit_model.leaf_cells(batch["window"].to_numpy().view(np.uint64), n_buckets)
+            cells = bit_model.leaf_cells(batch["window"].to_numpy().view(np.uint64))
             counts = np.broadcast_to(batch["n"].to_numpy(), cells.shape)
-            yield pa.table({"cell": cells.ravel().astype(np.int32), "n": counts.ravel()})
+            yield pa.table({"cell": cells.ravel(), "n": counts.ravel()})
 
-    leaves = (
-        map_batches(windows, lambda batches: add_counts(tallies(batches)), "cell int, n long")
+    # Whole levels of frequency are broadcast, so a context always brings its shorter endings along.
+    level = F.floor(F.log2(F.sum("n").over(Window.partitionBy("key"))) * _LEVELS_PER_DOUBLING)
+    leaves = stored(
+        map_batches(windows, lambda batches: add_counts(tallies(batches)), "cell long, n long")
         .groupBy("cell")
-        .agg(F.sum("n").cast("float").alias("n"))
-        .toArrow()
+        .agg(F.sum("n").alias("n"))
+        .withColumn("key", F.expr(f"cell div {LEAVES}"))
+        .select("key", "cell", F.col("n").cast("float"), level.alias("level"))
     )
-    return bit_model.count_trees(leaves["cell"].to_numpy(), leaves["n"].to_numpy(), n_buckets)
-
-
-def _train_mixer(windows: DataFrame, trees: Broadcast, stream_windows: int) -> Mixer:
+    sizes = leaves.groupBy("level").agg(F.count_distinct("key")).collect()
+    rare = None
+    for floor, n_contexts in sorted(sizes, reverse=True):
+        n_buckets -= n_contexts
+        if n_buckets < 0:
+            is_common = F.col("level") > floor
+            leaves, rare = leaves.where(is_common), leaves.where(~is_common).drop("level")
+            break
+    common = leaves.select("cell", "n").toArrow()
+    return bit_model.count_trees(common["cell"].to_numpy(), common["n"].to_numpy()), rare
+
+
+def _train_mixer(
+    windows: DataFrame, trees: Broadcast, rare_counts: DataFrame | None, stream_windows: int
+) -> Mixer:
     n_streams = math.ceil(windows.count() / stream_windows)
     if n_streams == 0:
         return Mixer.untrained()
@@ -127,13 +257,15 @@ def _train_mixer(windows: DataFrame, trees: Broadcast, stream_windows: int) -> M
     def learn(stream: pa.Table) -> pa.Table:
         seen = stream["window"].to_numpy().view(np.uint64)
         order = np.argsort(scramble(seen))
-        mixer = bit_model.learn_online(trees.value, seen[order], stream["n"].to_numpy()[order])
+        counts = stream["n"].to_numpy()[order]
+        mixer = bit_model.learn_online(trees.value, seen[order], counts, _joined_trees(stream))
         vector = mixer.to_vector()
         return pa.table({"parameter": np.arange(len(vector)), "value": vector})
 
     # Decimals add up to the same digits in any order.
     averaged = (
-        windows.withColumn("stream", F.pmod(F.xxhash64("window"), F.lit(n_streams)))
+        _with_rare_counts(windows, trees, rare_counts)
+        .withColumn("stream", F.pmod(F.xxhash64("window"), F.lit(n_streams)))
         .groupBy("stream")
         .applyInArrow(learn, "parameter long, value float")
         .groupBy("parameter")

@@ -65,6 +65,50 @@ def test_training_does_not_depend_on_the_layout(spark, model):
     assert np.array_equal(again.mixer.to_vector(), model.mixer.to_vector())
 
 
+@pytest.mark.parametrize("bucket_bits", [1, 9])
+def test_scores_are_the_same_however_few_contexts_are_broadcast(spark, model, bucket_bits):
+    training = documents(spark, enumerate(TRAINING))
+    small = context_mixing.train(training, bucket_bits=bucket_bits, stream_windows=3000)
+    assert np.array_equal(small.mixer.to_vector(), model.mixer.to_vector())
+    assert len(small.trees.value) <= 2**bucket_bits + 1 < len(model.trees.value)
+
+    docs = documents(spark, enumerate([*ODD_TEXTS, prose(77), prose(5, 50, "xq zj"), "x" * 300]))
+    found, expected = (by_id(context_mixing.score_texts(docs, each)) for each in (small, model))
+    assert found.keys() == expected.keys()
+    for number, row in expected.items():
+        assert tuple(found[number]) == pytest.approx(tuple(row))
+
+
+def test_remembered_code_lengths_equal_fresh_ones(model, monkeypatch):
+    monkeypatch.setattr(context_mixing, "_REMEMBERED_WINDOWS", 1000)
+    lengths_of = context_mixing._CommonLengths(model.trees.value, model.mixer, has_rare=False)
+    for seed in [1, 2, 1, 3, 4, 3]:
+        windows = np.unique(next(context_mixing._windows(pa.array([prose(seed, 200)])))[0])
+        fresh = bit_model.code_lengths(model.trees.value, model.mixer, windows)
+        assert np.array_equal(lengths_of(pa.array(windows)), fresh)
+
+
+def test_each_context_has_exactly_its_own_counts_and_an_unseen_one_has_none(model):
+    def bits_in_context(text):
+        data = ("\n" * 5 + " ".join(lower_words(text)) + "\n").encode()
+        for end in range(5, len(data)):
+            byte = f"{data[end]:08b}"
+            for place, bit in enumerate(byte):
+                yield [(data[end - order : end], byte[:place]) for order in range(1, 6)], int(bit)
+
+    counts = Counter(
+        (key, bit) for text in TRAINING for keys, bit in bits_in_context(text) for key in keys
+    )
+    text = f"{prose(77)} {prose(5, 50, 'xq zj wv fy')}"
+    expected = 0
+    for keys, bit in bits_in_context(text):
+        odds = math.prod((counts[key, 1 - bit] + 0.3) / (counts[key, bit] + 0.3) for key in keys)
+        expected += math.log2(1 + odds ** (1 / 5))
+    windows, _ = next(context_mixing._windows(pa.array([text])))
+    found = bit_model.code_lengths(model.trees.value, bit_model.Mixer.untrained(), windows)
+    assert found.sum() == pytest.approx(expected)
+
+
 def test_an_untrained_model_spends_eight_bits_a_byte(spark):
     blank = context_mixing.train(documents(spark, []), bucket_bits=4)
     found = context_mixing.score_texts(documents(spark, [(1, "é a")]), blank).first()
