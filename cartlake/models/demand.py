@@ -16,12 +16,15 @@ from cartlake.operators.cleaning import before, dated
 from cartlake.session import materialize
 from cartlake.sources.extract import Extract
 
-# A size of sale is believed once this many of the product's own sales, and this share of them,
-# come within two doublings of it.
-_CONFIRMING_SALES = 2
-_CONFIRMING_SHARE = 0.05
+# A size of sale is believed once the product's own sales come within two doublings of it on this
+# many days, however much else the product sells.
+_CONFIRMING_DAYS = 3
 _CONFIRMING_DOUBLINGS = 2
 
+# It is believed sooner if it makes up this many sales and this share of a short history.
+_EARLY_SALES = 2
+_EARLY_SHARE = 0.05
+
 # A product's own week counts once it departs from the shop's by this multiple of its noise.
 _NOISE_MARGIN = 3
 
@@ -104,12 +107,24 @@ def _daily_sales(movements: DataFrame, start: date) -> DataFrame:
         )
         .agg(F.count("*").alias("sales"), F.sum("quantity").alias("units"))
     )
-    sizes = sales.where(F.col("age") > 0).groupBy("product_id", "size")
-    sizes = sizes.agg(F.sum("sales").alias("n"), (F.sum("units") / F.sum("sales")).alias("mean"))
+    # A day counts for its largest size alone, so that a sum over sizes counts distinct days.
+    tops_day = F.col("size") == F.max("size").over(Window.partitionBy("product_id", "age"))
+    sizes = (
+        sales.where(F.col("age") > 0)
+        .withColumn("tops_day", tops_day)
+        .groupBy("product_id", "size")
+        .agg(
+            F.sum("sales").alias("n"),
+            F.count_if("tops_day").alias("days"),
+            (F.sum("units") / F.sum("sales")).alias("mean"),
+        )
+    )
     product = Window.partitionBy("product_id")
     near = product.orderBy("size").rangeBetween(-_CONFIRMING_DOUBLINGS, Window.unboundedFollowing)
-    needed = F.greatest(F.sum("n").over(product) * _CONFIRMING_SHARE, F.lit(_CONFIRMING_SALES))
-    is_believed = (F.sum("n").over(near) >= needed) | (F.col("size") <= _CONFIRMING_DOUBLINGS)
+    recurs = F.sum("days").over(near) >= _CONFIRMING_DAYS
+    early = F.greatest(F.sum("n").over(product) * _EARLY_SHARE, F.lit(_EARLY_SALES))
+    is_small = F.col("size") <= _CONFIRMING_DOUBLINGS
+    is_believed = recurs | (F.sum("n").over(near) >= early) | is_small
     usual = fill_default(F.max(F.when(F.col("is_believed"), F.col("mean"))).over(product), 1)
     sizes = sizes.withColumn("is_believed", is_believed).withColumn("usual", usual)
 

@@ -219,6 +219,25 @@ def test_bulk_and_weekly_sellers_keep_their_own_level_among_small_ones(spark):
     assert_same_rows(bulk, [("bulk", 7000.0, 100, 7000 + 167 - 100)])
 
 
+def test_a_best_seller_keeps_recurring_bulk_sales_and_loses_only_isolated_quantities(spark):
+    today = at("2026-03-09")
+    baskets = {"mixed": [1] * 100 + [500], "retail": [1] * 100}
+    sales = [(p, age, n) for p in baskets for age in range(-13, 115) for n in baskets[p]]
+    # Mistyped quantities, made up for the test: three on one day and one on another.
+    for age, units in [(9, 2**31 - 1), (9, 2**30 - 1), (9, 2**29 - 1), (40, 2**31 - 1)]:
+        sales[sales.index(("retail", age, 1))] = ("retail", age, units)
+    rows = [
+        (f"e{n}", product, "w", units, "sale", today - timedelta(days=age))
+        for n, (product, age, units) in enumerate(sales)
+    ]
+    movements = spark.createDataFrame(rows, INVENTORY.clean_schema)
+
+    forecast = forecast_sales(movements, today.date()).drop("forecast_date")
+    assert_same_rows(forecast, [("mixed", 600, 600.0), ("retail", 100, 100.0)] * 14)
+    mixed = restock_needs(movements, today.date()).where("product_id = 'mixed'")
+    assert_same_rows(mixed, [("mixed", 8400.0, -600 * 114, 8400 + 183)])
+
+
 def test_restocking_covers_the_forecast_and_a_safety_stock(spark):
     today = at("2026-03-23")
     stock = {"plenty": 1000, "short": 30, "oversold": -5}
