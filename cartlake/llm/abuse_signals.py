@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from cartlake.llm.batches import bytes_and_bounds, split_words, strings_between
-from cartlake.llm.fuzzy_lexicon import FuzzyLexicon, Match
+from cartlake.llm.fuzzy_lexicon import Disguises, FuzzyLexicon, Match, best_match
 
 SIGNALS = ("hits", "density", "misspelled_hits", "misspelled_density")
 
@@ -49,12 +49,20 @@ class Lexicon:
     def _automaton(self) -> FuzzyLexicon:
         return FuzzyLexicon(self.strengths)
 
+    @cached_property
+    def _disguises(self) -> Disguises:
+        return Disguises(self.strengths)
+
+    def _match(self, word: str) -> Match | None:
+        near, disguised = self._automaton.match(word), self._disguises.match(word)
+        return best_match([near, disguised]) if disguised else near
+
     def matches(self, terms: pa.Array) -> dict[int, Match]:
         """The entries of ``terms`` that are abusive, by position."""
         words = terms.to_numpy(zero_copy_only=False)
         return {
             place: match
-            for place, match in enumerate(map(self._automaton.match, words))
+            for place, match in enumerate(map(self._match, words))
             if match and not (match.edits and words[place] in self.harmless)
         }
 

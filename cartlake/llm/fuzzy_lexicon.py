@@ -6,13 +6,17 @@ built when first met and then kept, so a word costs one lookup per letter whatev
 lexicon, and most words leave the automaton after three or four letters.
 
 Two neighbouring letters in the wrong order, a common slip and disguise, count as one edit.
+
+Terms too short for arbitrary edits are matched in their disguises by :class:`Disguises`.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 _MAX_TRANSITIONS = 500_000
+_SHORT_LETTERS = 4
+_MASK = "*"
 
 
 class Match(NamedTuple):
@@ -22,8 +26,39 @@ class Match(NamedTuple):
 
 
 def allowed_edits(term: str) -> int:
-    """Short terms must match exactly, since one edit turns them into ordinary words."""
-    return 0 if len(term) < 5 else 1 if len(term) < 10 else 2
+    """Short terms get no arbitrary edit, since one turns them into ordinary words."""
+    return 0 if len(term) <= _SHORT_LETTERS else 1 if len(term) < 10 else 2
+
+
+def best_match(matches: Iterable[Match | None]) -> Match | None:
+    """The match with the fewest edits; ties go to the stronger term, then the first."""
+    found = filter(None, matches)
+    return min(found, key=lambda it: (it.edits, -it.strength, it.term), default=None)
+
+
+class Disguises:
+    """Short terms with one letter doubled, or masked by a digit or a sign.
+
+    A mask must leave two letters, since a single one tells nothing of the term.
+    """
+
+    def __init__(self, strengths: Mapping[str, float]):
+        self._matches: dict[str, Match] = {}
+        for term, strength in strengths.items():
+            if len(term) <= _SHORT_LETTERS:
+                match = Match(term, 1, strength)
+                for place, letter in enumerate(term):
+                    for written in (2 * letter, _MASK) if len(term) > 2 else (2 * letter,):
+                        spelling = term[:place] + written + term[place + 1 :]
+                        self._matches[spelling] = best_match([match, self._matches.get(spelling)])
+
+    def match(self, word: str) -> Match | None:
+        """The best of the terms that ``word`` disguises."""
+        if len(word) > _SHORT_LETTERS or word.isalpha():
+            return self._matches.get(word)
+        signs = (place for place, letter in enumerate(word) if not letter.isalpha())
+        masked = (word[:place] + _MASK + word[place + 1 :] for place in signs)
+        return best_match(map(self._matches.get, (word, *masked)))
 
 
 @dataclass(eq=False, slots=True)
@@ -113,6 +148,5 @@ class FuzzyLexicon:
                 for node, edits in reached.items()
                 if node.term and edits <= allowed_edits(node.term)
             ]
-            best = min(matches, key=lambda it: (it.edits, -it.strength, it.term), default=None)
-            self._states[key] = _State(reached, swaps, best)
+            self._states[key] = _State(reached, swaps, best_match(matches))
         return self._states[key]

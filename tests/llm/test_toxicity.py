@@ -82,6 +82,16 @@ def test_misspellings_are_caught_and_ordinary_neighbours_are_not(spark, model):
     assert predictions(spark, model, abusive + harmless) == [1] * 4 + [0] * 5
 
 
+def test_disguised_short_terms_are_caught_and_ordinary_neighbours_are_not(spark):
+    clean = [prose(n) + " zlutt" * (n % 20 == 0) for n in range(300)]
+    toxic = [f"{prose(n)} zlut ka vug" for n in range(300, 340)]
+    known = labels(spark, ((n, int(n >= 300)) for n in range(340)))
+    model = toxicity.train(documents(spark, enumerate(clean + toxic)), known)
+    abusive = ["you zl*t", "you ZLUUT!", "you z1ut", "you v#g", "you vugg"]
+    harmless = ["you zlutt", "you zlat", "you zut", "you z**t", "you vag"]
+    assert predictions(spark, model, abusive + harmless) == [1] * 5 + [0] * 5
+
+
 def test_quotation_is_told_from_abuse_without_any_labels(spark):
     model = toxicity.ToxicityModel(Lexicon({"grobnik": 1.0}))
     texts = ["you are a grobnik", 'They wrote: "you are a grobnik."', "the word grobnik is rude"]
