@@ -12,10 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from cartlake.errors import CartlakeError
 from cartlake.llm.abuse_signals import SIGNALS, Lexicon, Tokens, abuse_signals
 from cartlake.llm.batches import (
     Batches,
@@ -56,7 +57,7 @@ def train(
     labels: DataFrame,
     own_terms: Iterable[str] = (),
     max_fitted_rows: int = 30_000,
-    lexicon_size: int = 20_000,
+    lexicon_size: int | None = None,
 ) -> ToxicityModel:
     """Learn from the documents that have a label.
 
@@ -68,8 +69,12 @@ def train(
         own_terms: Terms that are abusive whatever the labels say.
         max_fitted_rows: The five weights are fitted on at most this many documents, picked by a
             hash of their ids. The lexicon is always counted on all labelled documents.
-        lexicon_size: The room in the model, which is broadcast: this many terms with the most
-            evidence, and twenty times as many of their harmless neighbours.
+        lexicon_size: The model, which is broadcast, holds every attested term and every harmless
+            neighbour. To guard memory, allow only this many terms and twenty times as many
+            neighbours.
+
+    Raises:
+        CartlakeError: If the labels attest more than ``lexicon_size`` allows.
     """
     known = labels.where(F.isnotnull("doc_id") & F.isnotnull("toxic"))
     ever_toxic = F.bool_or(F.col("toxic").cast("boolean"))
@@ -157,12 +162,12 @@ def _family(terms: pa.Array, order: np.ndarray) -> np.int64:
 
 
 def _learn_lexicons(
-    counts: DataFrame, own_terms: dict[str, float], size: int
+    counts: DataFrame, own_terms: dict[str, float], size: int | None
 ) -> tuple[Lexicon, dict[bool, Lexicon]]:
     """The lexicon, and by label the one that a training document would meet had it been unseen.
 
     A term's strength is the posterior probability that it is abusive rather than spread over the
-    labels like any word. The ``size`` with most evidence are kept.
+    labels like any word.
     """
     n_terms, toxic, clean = counts.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     if not toxic or not clean:
@@ -177,29 +182,34 @@ def _learn_lexicons(
     def strengths(without_toxic: int, without_clean: int) -> dict[str, float]:
         evidence = log_odds - without_toxic * per_toxic - without_clean * per_clean
         likely = counts.where((evidence >= least) & (F.col("clean") >= without_clean))
-        best = likely.select("term", evidence.alias("evidence")).orderBy(F.desc("evidence"), "term")
-        return {term: float(_logistic(odds)) for term, odds in best.take(size)} | own_terms
+        found = _all_rows(likely.select("term", evidence), size, "abusive terms")
+        return {term: float(_logistic(odds)) for term, odds in found} | own_terms
 
     learned, unseen_toxic, unseen_clean = strengths(0, 0), strengths(1, 0), strengths(0, 1)
     widest = Lexicon(learned | unseen_clean)
-    harmless = _harmless_neighbours(counts, widest, size * _HARMLESS_WORDS_PER_TERM)
+    harmless = _harmless_neighbours(counts, widest, size and size * _HARMLESS_WORDS_PER_TERM)
     return Lexicon(learned, harmless), {
         True: Lexicon(unseen_toxic, harmless),
         False: Lexicon(widest.strengths, harmless),
     }
 
 
-def _harmless_neighbours(counts: DataFrame, lexicon: Lexicon, size: int) -> frozenset[str]:
-    """The commonest words near a term that several clean documents use."""
+def _harmless_neighbours(counts: DataFrame, lexicon: Lexicon, size: int | None) -> frozenset[str]:
+    """All words near a term that several clean documents use."""
 
     def near(batches: Batches) -> Batches:
         for batch in batches:
             yield batch.take(np.fromiter(lexicon.matches(batch["term"]), np.int64))
 
-    ordinary = counts.where(F.col("clean") > F.greatest("toxic", F.lit(1))).select("term", "clean")
-    found = stored(map_batches(ordinary, near, "term string, clean long"))
-    commonest = found.orderBy(F.desc("clean"), "term").take(size)
-    return frozenset(row.term for row in commonest)
+    ordinary = counts.where(F.col("clean") > F.greatest("toxic", F.lit(1))).select("term")
+    found = stored(map_batches(ordinary, near, "term string"))
+    return frozenset(row.term for row in _all_rows(found, size, "harmless neighbours"))
+
+
+def _all_rows(entries: DataFrame, room: int | None, what: str) -> list[Row]:
+    if room is not None and (n_entries := entries.count()) > room:
+        raise CartlakeError(f"{n_entries} {what} exceed the room for {room}; raise lexicon_size")
+    return sorted(entries.collect())
 
 
 def _fit_weights(examples: DataFrame, lexicons: dict[bool, Lexicon]) -> tuple[float, ...]:

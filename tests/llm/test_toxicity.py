@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from cartlake.errors import CartlakeError
 from cartlake.llm import fuzzy_lexicon, toxicity
 from cartlake.llm.abuse_signals import Lexicon, context_score
 from cartlake.llm.fuzzy_lexicon import FuzzyLexicon, allowed_edits
@@ -50,6 +51,25 @@ def test_labels_too_many_to_broadcast_give_the_same_model(spark, model, at_scale
     assert learn(spark) == model
 
 
+def test_every_attested_term_is_kept_however_many_there_are(spark):
+    terms = [f"grob{n}" for n in range(20_100)]
+    toxic = [" ".join(random.Random(n).sample(terms, len(terms))) for n in range(8)]
+    clean = [" ".join(f"ka{n}" for n in range(5000))] * 100
+    known = labels(spark, ((n, int(n < 8)) for n in range(108)))
+    model = toxicity.train(documents(spark, enumerate(toxic + clean)), known)
+    assert model.lexicon.strengths.keys() == set(terms)
+
+
+def test_a_lexicon_beyond_the_given_room_is_an_error(spark, monkeypatch):
+    rows = [("grobnik", 40, 0), ("zlutwig", 40, 0), ("grobnak", 0, 15), ("ka", 40, 9000)]
+    counts = spark.createDataFrame(rows, "term string, toxic long, clean long")
+    with pytest.raises(CartlakeError, match="2 abusive terms"):
+        toxicity._learn_lexicons(counts, {}, 1)
+    monkeypatch.setattr(toxicity, "_HARMLESS_WORDS_PER_TERM", 0)
+    with pytest.raises(CartlakeError, match="1 harmless neighbours"):
+        toxicity._learn_lexicons(counts, {}, 2)
+
+
 def test_the_automaton_equals_brute_force_edit_distance(monkeypatch):
     monkeypatch.setattr(fuzzy_lexicon, "_MAX_TRANSITIONS", 2000)
     rng = random.Random(8)
