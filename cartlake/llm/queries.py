@@ -155,13 +155,12 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def standard_packing(docs: DataFrame) -> DataFrame:
-    """Where each piece lies in sequences of 1,024 tokens, with a checksum in place of its ids."""
+def standard_pieces(docs: DataFrame) -> DataFrame:
+    """The documents in pieces of at most 1,024 tokens, with their ids and a checksum of those."""
     vocabulary = Vocabulary.load(docs.sparkSession, "byte_bpe_50k.json", end_id=2)
-    pieces = packing.cut_pieces(docs, vocabulary)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.cut_pieces(docs, vocabulary).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standard packing of all documents."""
-    return standard_packing(read_documents(spark, data_dir))
+    """Where each piece lies in sequences of 1,024 tokens, with a checksum in place of its ids."""
+    return packing.pack_pieces(standard_pieces(read_documents(spark, data_dir)).drop("ids"))

@@ -7,7 +7,7 @@ the last return rows of the documents table. ``sf_dir`` is the folder of ``docum
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.llm import exact_dedup, queries, simhash, toxicity
+from cartlake.llm import exact_dedup, packing, queries, simhash, toxicity
 from cartlake.llm.corpus import read_documents, spread
 from cartlake.llm.frames import stored
 
@@ -36,8 +36,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence. A document drawn twice is packed twice."""
-    return queries.standard_packing(docs)
+    """Place every piece of every row in a sequence. A document drawn twice is packed twice.
+
+    Each piece keeps its token ``ids``, which ``packing.assemble_sequences`` puts end to end.
+    """
+    return packing.pack_pieces(queries.standard_pieces(docs))
 
 
 STAGES = [

@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cartlake.llm import queries, specifications
+from cartlake.llm import packing, queries, specifications
 from cartlake.llm.corpus import read_documents, read_labels
 from cartlake.llm.frames import stored
+from cartlake.llm.tokenizing import ID_TYPE, Vocabulary
 from tests.llm.support import ODD_TEXTS, SCHEMA, prose, sorted_rows
 
 PER_DOCUMENT = [
@@ -134,6 +135,19 @@ def test_held_out_toxic_documents_are_caught(spark, sample_dir):
     assert outcomes[1, 1] >= 9 * outcomes[1, 0] and outcomes[0, 0] >= 99 * outcomes[0, 1]
 
 
+def test_the_last_stage_gives_sequences_that_hold_every_token(spark, tmp_path):
+    texts = [prose(1, 1500), prose(2), prose(3), ""]
+    folder = write_tables(tmp_path, list(enumerate(texts)), [])
+    packed = stored(corpus_pipeline.pack_sequences(spark, read_documents(spark, folder), folder))
+    sequences = {row.sequence_id: row.ids for row in packing.assemble_sequences(packed).collect()}
+    found = b"".join(
+        sequences[row.sequence_id][row.offset * ID_TYPE.itemsize :][: row.length * ID_TYPE.itemsize]
+        for row in packed.orderBy("doc_id", "piece").collect()
+    )
+    ids, _ = Vocabulary.load(spark, "byte_bpe_50k.json", end_id=2).encode(pa.array(texts))
+    assert found == ids.tobytes()
+
+
 def test_each_stage_removes_its_cases_and_the_rest_is_packed(spark, tmp_path):
     # The insult and the copies are made up for the test.
     clean = [(n, prose(n, 100), "en", "abc"[n % 3]) for n in range(200)]
