@@ -23,6 +23,12 @@ WINDOW_BYTES = max(ORDERS) + 1
 # A bucket serves half a byte. It is a binary tree in heap order whose leaves count the 16 values.
 LEAVES = 16
 
+# A bucket's key is its context and then this many bits, which tell the halves of the byte apart.
+HALF_BITS = 5
+
+# The counts of 0 and 1 that one window is predicted from, by context and bit.
+BIT_COUNTS = np.dtype((np.float32, (len(ORDERS), 8, 2)))
+
 # The tag, a one-to-one hash of the context's key, takes the place of the two unused heap nodes.
 _BUCKET = np.dtype([("tag", np.uint64), ("nodes", np.float32, 2 * LEAVES - 2)])
 
@@ -63,13 +69,17 @@ class Mixer:
         return np.concatenate([self.weights.ravel(), self.refinements])
 
 
+def contexts(windows: np.ndarray) -> np.ndarray:
+    """The contexts of each window, shortest first. A set bit above its bytes marks its length."""
+    limits = np.uint64(1) << (np.uint64(8) * np.array(ORDERS, np.uint64)[:, None])
+    return (windows >> np.uint64(8)) & (limits - np.uint64(1)) | limits
+
+
 def context_keys(windows: np.ndarray) -> np.ndarray:
     """The key of each context for either half of the byte. The second half knows the first."""
-    orders = np.array(ORDERS, np.uint64)[:, None, None]
-    limits = np.uint64(1) << (np.uint64(8) * orders)
-    contexts = (windows >> np.uint64(8)) & (limits - np.uint64(1)) | limits
     first_half = (windows >> np.uint64(4)) & np.uint64(15) | np.uint64(LEAVES)
-    return contexts << np.uint64(5) | np.stack([np.zeros_like(first_half), first_half])
+    halves = np.stack([np.zeros_like(first_half), first_half])
+    return contexts(windows)[:, None] << np.uint64(HALF_BITS) | halves
 
 
 def leaf_cells(windows: np.ndarray) -> np.ndarray:
@@ -81,12 +91,13 @@ def leaf_cells(windows: np.ndarray) -> np.ndarray:
 def count_trees(cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """One bucket per context in the order of their tags, and then an empty one.
 
-    The leaves are summed upwards, so that a node's children count its bits. A cell that is given
-    several times counts once.
+    The leaves are summed upwards, so that a node's children count its bits. The counts of a cell
+    that is given several times add up.
     """
+    cells, places = np.unique(cells, return_inverse=True)
     tags, rows = np.unique(scramble((cells // LEAVES).astype(np.uint64)), return_inverse=True)
     nodes = np.zeros((len(tags) + 1, 2 * LEAVES), np.float32)
-    nodes[rows, LEAVES + cells % LEAVES] = counts
+    nodes[rows, LEAVES + cells % LEAVES] = np.bincount(places, counts)
     for width in (8, 4, 2):
         below = nodes[:, 2 * width : 4 * width]
         nodes[:, width : 2 * width] = below[:, 0::2] + below[:, 1::2]
@@ -106,20 +117,26 @@ class Directory:
         sizes = np.bincount((self._tags >> self._shift).view(np.int64))
         self._starts = (np.cumsum(sizes) - sizes).astype(np.int32)
 
-    def lacks(self, keys: np.ndarray) -> np.ndarray:
-        """Whether each context key is without a bucket."""
-        return self._buckets(keys) == len(self._tags) - 1
+    def lacks(self, contexts: np.ndarray) -> np.ndarray:
+        """Whether each context is without buckets."""
+        return self._buckets(contexts << np.uint64(HALF_BITS)) == len(self._tags) - 1
 
     def covers(self, windows: np.ndarray) -> np.ndarray:
-        """Whether the longest context of each window, which is its rarest, has a bucket."""
-        parts = np.array_split(windows, len(windows) // _CACHED_WINDOWS + 1)
-        return ~np.concatenate([self.lacks(context_keys(part)[-1, -1]) for part in parts])
+        """Whether the longest context of each window, which is its rarest, has buckets."""
+        return ~np.concatenate([self.lacks(contexts(part)[-1]) for part in _parts(windows)])
 
-    def children(self, keys: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    def children(self, windows: np.ndarray) -> np.ndarray:
         """The counts of 0 and 1 by context, bit and window. They are 0 without a bucket."""
-        places = self._buckets(keys)[:, :, None] * LEAVES + nodes
+        byte = (windows & np.uint64(255)).astype(np.int64)
+        halves = np.stack([byte >> 4, byte & 15])[:, None] + LEAVES
+        nodes = halves >> (4 - _BIT_POSITIONS[:4])
+        places = self._buckets(context_keys(windows))[:, :, None] * LEAVES + nodes
         return self._children.take(places.reshape(len(ORDERS), 8, -1), axis=0)
 
+    def bit_counts(self, windows: np.ndarray) -> np.ndarray:
+        """The same counts as one row of :data:`BIT_COUNTS` for each window."""
+        return np.ascontiguousarray(np.moveaxis(self.children(windows), 2, 0))
+
     def _buckets(self, keys: np.ndarray) -> np.ndarray:
         tags = scramble(keys.ravel())
         rows = self._starts.take((tags >> self._shift).view(np.int64)).astype(np.int64)
@@ -132,21 +149,25 @@ class Directory:
 
 
 def learn_online(
-    trees: np.ndarray, windows: np.ndarray, counts: np.ndarray, *more_trees: np.ndarray
+    trees: np.ndarray, windows: np.ndarray, counts: np.ndarray, more_counts: np.ndarray
 ) -> Mixer:
     """One pass of online gradient descent (AdaGrad) on the code length of a stream of windows.
 
     Each small step predicts with the present parameters and then corrects them by its errors. A
     window weighs as often as it occurred, and is predicted as if this occurrence had not been
     counted: otherwise the mixer would learn to trust contexts that only ever saw the answer.
+
+    Args:
+        more_counts: Each window's :data:`BIT_COUNTS` in the contexts that ``trees`` lacks.
     """
-    directories = [Directory(each) for each in (trees, *more_trees)]
+    directory = Directory(trees)
     mixer = Mixer.untrained()
     weight_scale = np.full(mixer.weights.shape, 1.0)
     refinement_scale = np.full(mixer.refinements.shape, 1.0)
     for first in range(0, len(windows), _STEP_WINDOWS):
         step = slice(first, first + _STEP_WINDOWS)
-        seen = _Prediction(directories, mixer, windows[step], leave_out=True)
+        children = directory.children(windows[step]) + np.moveaxis(more_counts[step], 0, 2)
+        seen = _Prediction(children, mixer, windows[step], leave_out=True)
 
         error = (seen.bits - _squash(seen.mixed)) * counts[step]
         n_gates = mixer.weights.shape[1]
@@ -167,29 +188,27 @@ def code_lengths(
 
     ``more_trees`` hold contexts that ``trees`` does not. A context in none of them is unseen.
     """
-    directories = [Directory(each) for each in (trees, *more_trees)]
-    lengths = np.empty(len(windows))
-    for first in range(0, len(windows), _CACHED_WINDOWS):
-        part = slice(first, first + _CACHED_WINDOWS)
-        seen = _Prediction(directories, mixer, windows[part], leave_out=False)
+    return lengths_from([Directory(each) for each in (trees, *more_trees)], mixer, windows)
+
+
+def lengths_from(directories: list[Directory], mixer: Mixer, windows: np.ndarray) -> np.ndarray:
+    """:func:`code_lengths` for callers that keep their directories from one call to the next."""
+    lengths = []
+    for part in _parts(windows):
+        children = reduce(np.add, (each.children(part) for each in directories))
+        seen = _Prediction(children, mixer, part, leave_out=False)
         surprise = np.clip(seen.refined, -30, 30) * (1 - 2 * seen.bits)
-        lengths[part] = np.log1p(np.exp(surprise)).sum(axis=0, dtype=np.float64)
-    return lengths / np.log(2)
+        lengths.append(np.log1p(np.exp(surprise)).sum(axis=0, dtype=np.float64))
+    return np.concatenate(lengths) / np.log(2)
 
 
 class _Prediction:
     """The three steps for all bits of some windows. The last two axes are bit and window."""
 
-    def __init__(
-        self, directories: list[Directory], mixer: Mixer, windows: np.ndarray, leave_out: bool
-    ):
+    def __init__(self, children: np.ndarray, mixer: Mixer, windows: np.ndarray, leave_out: bool):
         byte = (windows & np.uint64(255)).astype(np.int64)
         self.bits = (byte >> (7 - _BIT_POSITIONS) & 1).astype(np.float32)
 
-        halves = np.stack([byte >> 4, byte & 15])[:, None] + LEAVES
-        nodes = halves >> (4 - _BIT_POSITIONS[:4])
-        keys = context_keys(windows)
-        children = reduce(np.add, (each.children(keys, nodes) for each in directories))
         zeros, ones = children[..., 0], children[..., 1]
         if leave_out:
             zeros, ones = zeros - (1 - self.bits), ones - self.bits
@@ -208,6 +227,10 @@ class _Prediction:
         self.refined = self.mixed + lower + (upper - lower) * self.past_knot
 
 
+def _parts(windows: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(windows, len(windows) // _CACHED_WINDOWS + 1)
+
+
 def _squash(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 

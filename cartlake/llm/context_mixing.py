@@ -6,8 +6,9 @@ cluster, training is three aggregations:
 1. Every byte of every training text is counted with the five bytes before it. This table of
    distinct windows holds all that the model can learn, and grows with the corpus.
 2. The windows are added up into the bit counters of each context. No two contexts share a counter.
-   The commonest contexts, which would be the hot keys of a join, are broadcast. The others stay a
-   table, which the windows that need them meet by key.
+   The commonest contexts, which would be the hot keys of a join, are broadcast. The others are
+   counted where they are needed. A window's *home* is the shortest of its rare contexts. Windows
+   that share any rare context share their home, so one shuffle by home brings all its counts along.
 3. The windows are dealt into streams of bounded length. Each stream trains a mixer online, and the
    mixers are averaged.
 
@@ -19,12 +20,14 @@ end mark. ``bit_model`` describes the prediction itself.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import ClassVar
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cartlake.llm import bit_model
@@ -35,12 +38,13 @@ from cartlake.llm.batches import (
     chunks,
     map_batches,
     scramble,
-    split_words,
+    strings_between,
     sum_between,
 )
-from cartlake.llm.bit_model import LEAVES, Mixer
+from cartlake.llm.bit_model import BIT_COUNTS, HALF_BITS, Directory, Mixer
 from cartlake.llm.corpus import texts
 from cartlake.llm.frames import stored
+from cartlake.session import shuffle_partitions
 
 MAX_BUCKET_BITS = 23
 
@@ -49,6 +53,10 @@ _LEAD_IN = 7
 _BLOCK_WINDOWS = 4 << 20
 _LEVELS_PER_DOUBLING = 16
 _REMEMBERED_WINDOWS = 400_000
+_LOOKUP_WINDOWS = 1 << 14
+_SHARD_WINDOWS = 40_000
+_TALLIED_WINDOWS = 1_000_000
+_SLOT_MULTIPLIERS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9))
 _WINDOW_MASK = np.uint64(256**bit_model.WINDOW_BYTES - 1)
 
 
@@ -58,7 +66,8 @@ class ContextMixingModel:
 
     Attributes:
         trees: The counters of the commonest contexts, at 128 bytes a bucket.
-        rare_counts: ``key``, ``cell`` and ``n`` of all other contexts, if there are any.
+        rare_counts: ``window``, ``n`` and ``home`` of the training windows that have any other
+            context, if there are such.
     """
 
     trees: Broadcast
@@ -80,8 +89,11 @@ def train(
         raise ValueError(f"bucket_bits must be from 1 to {MAX_BUCKET_BITS}")
     tallies = map_batches(texts(docs).select("text"), _tally_windows, "window long, n long")
     windows = stored(tallies.groupBy("window").agg(F.sum("n").alias("n")))
-    common, rare_counts = _count_bits(windows, 1 << bucket_bits)
-    trees = docs.sparkSession.sparkContext.broadcast(common)
+    common = _common_contexts(windows, 1 << bucket_bits)
+    trees = docs.sparkSession.sparkContext.broadcast(_count_bits(windows, common))
+    rare_counts = None
+    if common is not None:
+        rare_counts = stored(_with_home(windows, trees).where(F.isnotnull("home")))
     mixer = _train_mixer(windows, trees, rare_counts, stream_windows)
     return ContextMixingModel(trees, mixer, rare_counts)
 
@@ -117,10 +129,11 @@ def _score_common(rows: DataFrame, model: ContextMixingModel) -> DataFrame:
 
     Its other windows are listed in ``rare``, in a further row for each block that has any.
     """
-    trees, mixer, has_rare = model.trees, model.mixer, model.rare_counts is not None
+    trees, has_rare = model.trees, model.rare_counts is not None
+    mixer = rows.sparkSession.sparkContext.broadcast(model.mixer)
 
     def score(batches: Batches) -> Batches:
-        lengths_of = _CommonLengths(trees.value, mixer, has_rare)
+        lengths_of = _CommonLengths.of_worker(trees, mixer, has_rare)
         for chunk in chunks(batches):
             size = chunk.num_rows
             blank = {name: chunk[name] for name in chunk.column_names if name != "text"} | {
@@ -130,12 +143,12 @@ def _score_common(rows: DataFrame, model: ContextMixingModel) -> DataFrame:
             }
             n_bytes, bits = np.zeros(size, np.int64), np.zeros(size)
             for windows, bounds in _windows(chunk["text"]):
-                encoded = pc.dictionary_encode(pa.array(windows))
-                lengths, codes = lengths_of(encoded.dictionary), encoded.indices.to_numpy()
-                is_rare = np.isnan(lengths)
-                bits += sum_between(np.where(is_rare, 0, lengths)[codes], bounds)
+                lengths = lengths_of(pa.array(windows))
+                places = np.flatnonzero(np.isnan(lengths))
+                lengths[places] = 0
+                bits += sum_between(lengths, bounds)
                 n_bytes += np.diff(bounds)
-                if len(places := np.flatnonzero(is_rare[codes])):
+                if len(places):
                     cuts = np.searchsorted(places, bounds).astype(np.int32)
                     rare = pa.ListArray.from_arrays(cuts, windows[places].view(np.int64))
                     yield pa.record_batch(blank | {"rare": rare}).filter(np.diff(cuts) > 0)
@@ -146,105 +159,183 @@ def _score_common(rows: DataFrame, model: ContextMixingModel) -> DataFrame:
 
 
 class _CommonLengths:
-    """The code lengths of distinct windows, with NaN for those that need rare counts.
+    """The code lengths of windows, with NaN for those that need rare counts.
 
-    Most windows come again in every chunk, so a task remembers the first ones that it works out.
+    Most windows come again in every chunk, so they are remembered in two tables, each with one
+    slot for a window. The first keeps the earliest window of each slot, which tends to be its
+    commonest, and the second keeps the latest of the others. All else is worked out anew.
     """
 
+    _in_use: ClassVar[WeakKeyDictionary] = WeakKeyDictionary()
+
     def __init__(self, trees: np.ndarray, mixer: Mixer, has_rare: bool):
-        self._trees, self._mixer, self._has_rare = trees, mixer, has_rare
-        self._common = bit_model.Directory(trees)
-        self._windows, self._lengths = np.empty(0, np.uint64), np.empty(0)
+        self._common, self._mixer, self._has_rare = Directory(trees), mixer, has_rare
+        bits = _REMEMBERED_WINDOWS.bit_length() + 1
+        self._shift = np.uint64(64 - bits)
+        # A slot holds a window and its length. Six bytes fit a double exactly.
+        self._tables = np.full((2, 1 << bits, 2), -1.0)
+
+    @classmethod
+    def of_worker(cls, trees: Broadcast, mixer: Broadcast, has_rare: bool) -> "_CommonLengths":
+        """The instance that a worker's tasks share for as long as it holds ``mixer``."""
+        if mixer not in cls._in_use:
+            cls._in_use[mixer] = cls(trees.value, mixer.value, has_rare)
+        return cls._in_use[mixer]
 
     def __call__(self, windows: pa.Array) -> np.ndarray:
-        entry = pc.index_in(windows, pa.array(self._windows)).fill_null(-1).to_numpy()
-        new = windows.to_numpy()[entry < 0]
-        settled = self._common.covers(new) | (not self._has_rare)
-        found = np.full(len(new), np.nan)
-        found[settled] = bit_model.code_lengths(self._trees, self._mixer, new[settled])
-        lengths = np.empty(len(windows))
-        lengths[entry < 0], lengths[entry >= 0] = found, self._lengths[entry[entry >= 0]]
-        room = _REMEMBERED_WINDOWS - len(self._windows)
-        self._windows = np.append(self._windows, new[:room])
-        self._lengths = np.append(self._lengths, found[:room])
+        windows = windows.to_numpy()
+        lengths, missed = self._recall(0, windows)
+        others = pc.dictionary_encode(pa.array(windows[missed]))
+        distinct = others.dictionary.to_numpy()
+        found, new = self._recall(1, distinct)
+        found[new] = np.nan
+        settled = new[self._common.covers(distinct[new])] if self._has_rare else new
+        found[settled] = bit_model.lengths_from([self._common], self._mixer, distinct[settled])
+        self._remember(distinct[settled], found[settled])
+        lengths[missed] = found[others.indices.to_numpy()]
         return lengths
 
+    def _recall(self, table: int, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The length in each window's slot, and the places where that is not the window's own."""
+        lengths, missed = np.empty(len(windows)), np.empty(len(windows), bool)
+        for first in range(0, len(windows), _LOOKUP_WINDOWS):
+            part = slice(first, first + _LOOKUP_WINDOWS)
+            held = self._tables[table].take(self._slots(table, windows[part]), axis=0)
+            missed[part], lengths[part] = held[:, 0] != windows[part].view(np.int64), held[:, 1]
+        return lengths, np.flatnonzero(missed)
+
+    def _remember(self, windows: np.ndarray, lengths: np.ndarray) -> None:
+        is_free = self._tables[0, self._slots(0, windows), 0] < 0
+        for table, places in enumerate([np.flatnonzero(is_free), np.flatnonzero(~is_free)]):
+            slots, earliest = np.unique(self._slots(table, windows[places]), return_index=True)
+            kept = places[earliest]
+            self._tables[table, slots] = np.column_stack([windows[kept], lengths[kept]])
+
+    def _slots(self, table: int, windows: np.ndarray) -> np.ndarray:
+        return (windows * _SLOT_MULTIPLIERS[table] >> self._shift).view(np.int64)
+
 
 def _score_rare(uses: DataFrame, model: ContextMixingModel) -> DataFrame:
     """For each ``_row``, the ``rare_bits`` of all its uses of a ``window``."""
     trees, mixer = model.trees, model.mixer
 
-    def measure(batches: Batches) -> Batches:
-        for batch in batches:
-            windows = batch["window"].to_numpy().view(np.uint64)
-            bits = bit_model.code_lengths(trees.value, mixer, windows, _joined_trees(batch))
-            yield pa.record_batch({"window": batch["window"], "bits": bits})
-
-    distinct = stored(uses.select("window").distinct())
-    counted = _with_rare_counts(distinct, trees, model.rare_counts)
-    lengths = map_batches(counted, measure, "window long, bits double")
+    def measure(counted: pa.Table, asked: pa.Table) -> pa.Table:
+        common = Directory(trees.value)
+        directories = [common, _count_rare(counted, common)]
+        bits = bit_model.lengths_from(directories, mixer, _windows_in(asked))
+        return pa.table({"window": asked["window"], "bits": bits})
+
+    distinct = stored(_with_home(uses.select("window").distinct(), trees))
+    n_windows = model.rare_counts.count() + distinct.count()
+    lengths = (
+        _shards(model.rare_counts, n_windows)
+        .cogroup(_shards(distinct, n_windows))
+        .applyInArrow(measure, "window long, bits double")
+    )
     # Decimals add up to the same digits in any order.
     total = F.sum(F.col("bits").cast("decimal(18, 12)")).cast("double")
     return uses.join(lengths.hint("merge"), "window").groupBy("_row").agg(total.alias("rare_bits"))
 
 
+def _with_home(windows: DataFrame, trees: Broadcast) -> DataFrame:
+    """Add each window's ``home``, which is null if ``trees`` has all its contexts."""
+
+    def locate(batches: Batches) -> Batches:
+        common = Directory(trees.value)
+        for batch in batches:
+            contexts = bit_model.contexts(_windows_in(batch))
+            is_rare = common.lacks(contexts)
+            homes = contexts[is_rare.argmax(axis=0), np.arange(batch.num_rows)].view(np.int64)
+            yield batch.append_column("home", pa.array(homes, mask=~is_rare[-1]))
+
+    return map_batches(windows, locate, f"{windows.schema.toDDL()}, home long")
+
+
+def _shards(windows: DataFrame, n_windows: int) -> GroupedData:
+    """Groups of whole homes, so many that ``n_windows`` come to a bounded number in each."""
+    n_shards = n_windows // _SHARD_WINDOWS + 1
+    sharded = windows.withColumn("shard", F.pmod(F.xxhash64("home"), F.lit(n_shards))).drop("home")
+    # A shard is few bytes and much work, so Spark must not merge the partitions by their size.
+    return sharded.repartition(shuffle_partitions(windows.sparkSession), "shard").groupBy("shard")
+
+
+def _count_rare(shard: pa.Table, common: Directory) -> Directory:
+    """The counters of the rare contexts in a shard of training windows."""
+    windows = _windows_in(shard)
+    orders, places = np.nonzero(common.lacks(bit_model.contexts(windows)))
+    cells = bit_model.leaf_cells(windows)[orders, :, places]
+    return Directory(bit_model.count_trees(cells.ravel(), shard["n"].to_numpy()[places].repeat(2)))
+
+
 def _with_rare_counts(
     windows: DataFrame, trees: Broadcast, rare_counts: DataFrame | None
 ) -> DataFrame:
-    """Add to each distinct window the ``leaves`` of those of its contexts that ``trees`` lacks."""
+    """Add to each training window the ``bit_counts`` of its rare contexts, if it has any."""
     if rare_counts is None:
-        return windows.withColumn("leaves", F.lit(None).cast("array<struct<cell long, n float>>"))
-
-    def lacking(batches: Batches) -> Batches:
-        common = bit_model.Directory(trees.value)
-        for batch in batches:
-            seen = batch["window"].to_numpy()
-            keys = bit_model.context_keys(seen.view(np.uint64))
-            places = np.nonzero(common.lacks(keys))
-            yield pa.record_batch({"window": seen[places[-1]], "key": keys[places].view(np.int64)})
-
-    found = (
-        map_batches(windows.select("window"), lacking, "window long, key long")
-        .join(rare_counts.hint("merge"), "key")
-        .groupBy("window")
-        .agg(F.collect_list(F.struct("cell", "n")).alias("leaves"))
+        return windows.withColumn("bit_counts", F.lit(b""))
+
+    def count(shard: pa.Table) -> pa.Table:
+        counts = _count_rare(shard, Directory(trees.value)).bit_counts(_windows_in(shard))
+        bounds = np.arange(shard.num_rows + 1) * BIT_COUNTS.itemsize
+        packed = strings_between(counts.ravel().view(np.uint8), bounds).cast(pa.binary())
+        return shard.select(["window", "n"]).append_column("bit_counts", packed)
+
+    shards = _shards(rare_counts, rare_counts.count())
+    common = _with_home(windows, trees).where(F.isnull("home"))
+    return shards.applyInArrow(count, "window long, n long, bit_counts binary").unionByName(
+        common.select("window", "n", F.lit(b"").alias("bit_counts"))
     )
-    return windows.join(found.hint("merge"), "window", "left")
 
 
-def _joined_trees(windows: pa.RecordBatch | pa.Table) -> np.ndarray:
-    cells, counts = pc.list_flatten(windows["leaves"]).flatten()
-    return bit_model.count_trees(cells.to_numpy(), counts.to_numpy())
+def _common_contexts(windows: DataFrame, n_buckets: int) -> np.ndarray | None:
+    """The commonest contexts whose buckets fit ``n_buckets``, sorted, or None if all of them do."""
+
+    def tallies(batches: Batches) -> Iterator[pa.Table]:
+        for batch in batches:
+            keys = bit_model.context_keys(_windows_in(batch))[:, 1].view(np.int64)
+            counts = np.broadcast_to(batch["n"].to_numpy(), keys.shape)
+            yield pa.table({"key": keys.ravel(), "n": counts.ravel()})
+
+    # Whole levels of frequency are broadcast, so a context always brings its shorter endings along.
+    level = F.floor(F.log2(F.sum("n")) * _LEVELS_PER_DOUBLING)
+    # One bucket serves the first half of the byte, and one more each value that this half takes.
+    buckets = 1 + F.bit_count(F.bit_or(F.expr("shiftleft(1, int(key & 15))")))
+    contexts = stored(
+        map_batches(windows, lambda batches: add_counts(tallies(batches)), "key long, n long")
+        .groupBy(F.shiftright("key", HALF_BITS).alias("context"))
+        .agg(level.alias("level"), buckets.alias("buckets"))
+    )
+    for floor, size in sorted(contexts.groupBy("level").sum("buckets").collect(), reverse=True):
+        n_buckets -= size
+        if n_buckets < 0:
+            common = contexts.where(F.col("level") > floor).select("context").toArrow()
+            return np.sort(common["context"].to_numpy().view(np.uint64))
+    return None
 
 
-def _count_bits(windows: DataFrame, n_buckets: int) -> tuple[np.ndarray, DataFrame | None]:
-    """The trees of the commonest contexts that fit ``n_buckets``, and the counts of the others."""
+def _count_bits(windows: DataFrame, contexts: np.ndarray | None) -> np.ndarray:
+    """The trees of the sorted ``contexts``, or of all contexts."""
+    chosen = windows.sparkSession.sparkContext.broadcast(contexts)
 
     def tallies(batches: Batches) -> Iterator[pa.Table]:
         for batch in batches:
-            cells = bit_model.leaf_cells(batch["window"].to_numpy().view(np.uint64))
+            seen = _windows_in(batch)
+            cells = bit_model.leaf_cells(seen)
             counts = np.broadcast_to(batch["n"].to_numpy(), cells.shape)
+            if chosen.value is not None:
+                own = bit_model.contexts(seen)
+                nearest = np.append(chosen.value, np.uint64(0))[chosen.value.searchsorted(own)]
+                wanted = np.broadcast_to((nearest == own)[:, None], cells.shape)
+                cells, counts = cells[wanted], counts[wanted]
             yield pa.table({"cell": cells.ravel(), "n": counts.ravel()})
 
-    # Whole levels of frequency are broadcast, so a context always brings its shorter endings along.
-    level = F.floor(F.log2(F.sum("n").over(Window.partitionBy("key"))) * _LEVELS_PER_DOUBLING)
-    leaves = stored(
+    leaves = (
         map_batches(windows, lambda batches: add_counts(tallies(batches)), "cell long, n long")
         .groupBy("cell")
-        .agg(F.sum("n").alias("n"))
-        .withColumn("key", F.expr(f"cell div {LEAVES}"))
-        .select("key", "cell", F.col("n").cast("float"), level.alias("level"))
+        .agg(F.sum("n").cast("float").alias("n"))
+        .toArrow()
     )
-    sizes = leaves.groupBy("level").agg(F.count_distinct("key")).collect()
-    rare = None
-    for floor, n_contexts in sorted(sizes, reverse=True):
-        n_buckets -= n_contexts
-        if n_buckets < 0:
-            is_common = F.col("level") > floor
-            leaves, rare = leaves.where(is_common), leaves.where(~is_common).drop("level")
-            break
-    common = leaves.select("cell", "n").toArrow()
-    return bit_model.count_trees(common["cell"].to_numpy(), common["n"].to_numpy()), rare
+    return bit_model.count_trees(leaves["cell"].to_numpy(), leaves["n"].to_numpy())
 
 
 def _train_mixer(
@@ -255,10 +346,12 @@ def _train_mixer(
         return Mixer.untrained()
 
     def learn(stream: pa.Table) -> pa.Table:
-        seen = stream["window"].to_numpy().view(np.uint64)
-        order = np.argsort(scramble(seen))
-        counts = stream["n"].to_numpy()[order]
-        mixer = bit_model.learn_online(trees.value, seen[order], counts, _joined_trees(stream))
+        stream = stream.take(np.argsort(scramble(_windows_in(stream))))
+        packed, bounds = bytes_and_bounds(stream["bit_counts"].combine_chunks())
+        rare = np.zeros(stream.num_rows, BIT_COUNTS)
+        rare[np.diff(bounds) > 0] = packed.view(np.float32).reshape(-1, *BIT_COUNTS.shape)
+        seen, counts = _windows_in(stream), stream["n"].to_numpy()
+        mixer = bit_model.learn_online(trees.value, seen, counts, rare)
         vector = mixer.to_vector()
         return pa.table({"parameter": np.arange(len(vector)), "value": vector})
 
@@ -275,13 +368,40 @@ def _train_mixer(
 
 
 def _tally_windows(batches: Batches) -> Batches:
-    def tallies() -> Iterator[pa.Table]:
-        for chunk in chunks(batches, size=_BLOCK_WINDOWS):
-            for windows, _ in _windows(chunk["text"]):
-                distinct, counts = np.unique(windows, return_counts=True)
-                yield pa.table({"window": distinct.view(np.int64), "n": counts})
-
-    return add_counts(tallies())
+    """Count windows in one sorted tally, which is only handed on when it is full or complete."""
+    seen, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    for chunk in chunks(batches):
+        for windows, _ in _windows(chunk["text"]):
+            distinct, uses = np.unique(windows.view(np.int64), return_counts=True)
+            seen, counts = _merge_tallies(seen, counts, distinct, uses)
+            if len(seen) >= _TALLIED_WINDOWS:
+                yield from pa.table({"window": seen, "n": counts}).to_batches(1 << 16)
+                seen, counts = seen[:0], counts[:0]
+    yield from pa.table({"window": seen, "n": counts}).to_batches(1 << 16)
+
+
+def _merge_tallies(
+    seen: np.ndarray, counts: np.ndarray, more: np.ndarray, more_counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Add up two tallies of sorted, distinct windows."""
+    places = seen.searchsorted(more)
+    is_new = np.append(seen, -1)[places] != more
+    counts = np.insert(counts, places[is_new], 0)
+    counts[places + np.cumsum(is_new) - is_new] += more_counts
+    return np.insert(seen, places[is_new], more[is_new]), counts
+
+
+def _windows_in(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return rows["window"].to_numpy().view(np.uint64)
+
+
+def _single_spaced(raw: pa.Array) -> pa.Array:
+    """The bytes of each text's words, with one space between them."""
+    data, bounds = bytes_and_bounds(pc.ascii_trim_whitespace(raw))
+    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    repeats = np.flatnonzero(is_space[1:] & is_space[:-1])
+    spaced = np.delete(np.maximum(data, is_space * np.uint8(0x20)), repeats)
+    return strings_between(spaced, bounds - np.searchsorted(repeats, bounds))
 
 
 def _windows(raw: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -290,8 +410,8 @@ def _windows(raw: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     Windows take eight times the room of their text, so a very long text spans several blocks.
     End marks are put in front of each text, so that no window reaches into the text before it.
     """
-    joined = pc.binary_join(split_words(pc.ascii_lower(raw)), " ")
-    framed = pc.binary_join_element_wise(_END_MARK * _LEAD_IN, joined, _END_MARK, "")
+    lead_in, end, nothing = pa.array([_END_MARK * _LEAD_IN, _END_MARK, ""], pa.large_binary())
+    framed = pc.binary_join_element_wise(lead_in, _single_spaced(pc.ascii_lower(raw)), end, nothing)
     data, bounds = bytes_and_bounds(framed)
     last_eight = np.ndarray(len(data) - _LEAD_IN, ">u8", data, strides=(1,))
     in_text = np.ones(len(data), bool)

@@ -88,6 +88,41 @@ def test_remembered_code_lengths_equal_fresh_ones(model, monkeypatch):
         assert np.array_equal(lengths_of(pa.array(windows)), fresh)
 
 
+def test_rare_contexts_take_one_row_for_each_window_and_score_as_common_ones(spark):
+    # Random digits, made up for the test: nearly every window has contexts of its own.
+    noise = [np.random.default_rng(seed).bytes(400).hex() for seed in range(6)]
+    training, docs = documents(spark, enumerate(noise[:5])), documents(spark, enumerate(noise))
+    small, whole = (context_mixing.train(training, bucket_bits=bits) for bits in (8, 16))
+    windows, _ = next(context_mixing._windows(pa.array(noise[:5])))
+    assert 0 < small.rare_counts.count() <= len(np.unique(windows))
+    assert whole.rare_counts is None
+    found, expected = (by_id(context_mixing.score_texts(docs, each)) for each in (small, whole))
+    assert [found[n].bits for n in range(6)] == pytest.approx([expected[n].bits for n in range(6)])
+
+
+def test_scores_are_the_same_however_rare_windows_are_sharded(spark, model, monkeypatch):
+    monkeypatch.setattr(context_mixing, "_SHARD_WINDOWS", 40)
+    training = documents(spark, enumerate(TRAINING))
+    small = context_mixing.train(training, bucket_bits=8, stream_windows=3000)
+    assert np.array_equal(small.mixer.to_vector(), model.mixer.to_vector())
+
+    docs = documents(spark, enumerate([prose(77), prose(5, 50, "xq zj"), "#?! 語"]))
+    found, expected = (by_id(context_mixing.score_texts(docs, each)) for each in (small, model))
+    assert [found[n].bits for n in range(3)] == pytest.approx([expected[n].bits for n in range(3)])
+
+
+@pytest.mark.parametrize("room", [50, 1 << 20])
+def test_a_tally_is_exact_and_repeats_windows_only_when_it_is_full(monkeypatch, room):
+    monkeypatch.setattr(context_mixing, "_BLOCK_WINDOWS", 5)
+    monkeypatch.setattr(context_mixing, "_TALLIED_WINDOWS", room)
+    batch = pa.record_batch({"text": [*ODD_TEXTS[1:], prose(3, 200)]})
+    windows = np.concatenate([block for block, _ in context_mixing._windows(batch["text"])])
+    rows = pa.Table.from_batches(context_mixing._tally_windows([batch, batch])).to_pylist()
+    found = Counter(row["window"] for row in rows for _ in range(row["n"]))
+    assert found == Counter(windows.tolist() * 2)
+    assert (len(rows) == len(found)) == (room > len(found))
+
+
 def test_each_context_has_exactly_its_own_counts_and_an_unseen_one_has_none(model):
     def bits_in_context(text):
         data = ("\n" * 5 + " ".join(lower_words(text)) + "\n").encode()
