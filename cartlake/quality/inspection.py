@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartlake.feeds import BRONZE_ARRIVAL, ORDERS, Feed
 from cartlake.functions.money import is_finite, to_double
-from cartlake.operators.frames import literal_frame, per_feed, row_count
+from cartlake.operators.frames import group_count, literal_frame, per_feed, row_count, union_all
 from cartlake.session import run_side_by_side
 from cartlake.sources.extract import Extract
 from cartlake.sources.tables import Layer, Table
@@ -52,28 +52,34 @@ def latest_ingested(bronze: DataFrame, n: int = 10) -> DataFrame:
 
 
 def column_profile(bronze: DataFrame, feed: Feed) -> DataFrame:
-    """Nulls, exact distinct values, and lengths or range of each payload column, in one scan."""
+    """Nulls, exact distinct values, and lengths or range of each payload column.
 
-    def profile(name: str) -> Column:
+    Each column is read and tallied by itself, so a task holds one column's values with a count
+    each. In a joint aggregation it would hold those of all columns, each with room for all figures.
+    """
+
+    def profile(name: str) -> DataFrame:
         blanks = longest = lowest = highest = F.lit(None)
         if name == feed.measure:
             finite = F.when(is_finite(to_double(name)), to_double(name))
             lowest, highest = F.min(finite), F.max(finite)
         else:
-            blanks, longest = F.count_if(F.trim(name) == ""), F.max(F.length(name))
-        return F.struct(
+            blanks, longest = rows_where(F.trim(name) == ""), F.max(F.length(name))
+        return group_count(bronze, name).select(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(name)).alias("null_count"),
-            F.count_distinct(name).alias("distinct_count"),
+            F.zeroifnull(F.sum("n")).alias("row_count"),
+            rows_where(F.isnull(name)).alias("null_count"),
+            F.count(name).alias("distinct_count"),
             blanks.cast("long").alias("blank_count"),
             longest.cast("int").alias("max_length"),
             lowest.cast("double").alias("min_number"),
             highest.cast("double").alias("max_number"),
         )
 
-    profiles = F.array(*map(profile, feed.columns))
-    return bronze.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    def rows_where(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("n"))))
+
+    return union_all(map(profile, feed.columns))
 
 
 def verify_bronze_tables(spark: SparkSession, data_dir: str) -> DataFrame:

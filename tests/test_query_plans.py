@@ -8,6 +8,8 @@ from cartlake.operators.cleaning import dated, valid_events
 from cartlake.operators.decoding import decode_messages, to_bronze
 from cartlake.operators.marts import product_summary, user_summary
 from cartlake.quality import freshness, inspection, rejections
+from tests.support.compare import assert_same_rows
+from tests.support.shop import NAN
 
 
 @pytest.fixture
@@ -64,6 +66,34 @@ def test_the_newest_rows_are_found_without_sorting_the_table(spark, sample_dir,
     assert "TakeOrderedAndProject" in plan_of(inspection.latest_bronze_orders(spark, sample_dir))
 
 
+def test_the_profile_reads_and_tallies_each_column_by_itself(spark, tmp_path, plan_of):
+    rows = [
+        ("a", "u", None, 0.0, " ", "é"),
+        ("a", "u", None, -0.0, " ", "é"),
+        ("b", "U", None, NAN, "", None),
+        (None, "u ", None, NAN, "placed", "noon"),
+        ("c", None, None, 2.5, "placed", "noon"),
+    ]
+    path = str(tmp_path / "orders")
+    spark.createDataFrame(rows, ORDERS.payload_schema).write.parquet(path)
+    profile = inspection.column_profile(spark.read.parquet(path), ORDERS)
+
+    plan = plan_of(profile, "formatted")
+    assert "Expand" not in plan
+    assert [line for line in plan.splitlines() if line.startswith("ReadSchema")] == [
+        f"ReadSchema: struct<{field.simpleString()}>" for field in ORDERS.payload_schema
+    ]
+    expected = [
+        ("order_id", 5, 1, 3, 0, 1, None, None),
+        ("user_id", 5, 1, 3, 0, 2, None, None),
+        ("product_id", 5, 5, 0, 0, None, None, None),
+        ("amount", 5, 0, 3, None, None, 0.0, 2.5),
+        ("status", 5, 0, 3, 3, 6, None, None),
+        ("timestamp", 5, 1, 2, 0, 4, None, None),
+    ]
+    assert_same_rows(profile, expected)
+
+
 @pytest.mark.parametrize(
     "job",
     [
