@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 from pathlib import Path
 
@@ -10,8 +11,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.session import default_settings
+
 Batches = Iterator[pa.RecordBatch]
 
+BATCH_BYTES = 4 << 20
 CHUNK_BYTES = 2 << 20
 _MAX_PENDING_COUNTS = 600_000
 
@@ -28,17 +32,31 @@ def make_importable(spark: SparkSession) -> None:
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for functions of this package.
 
-    Workers outlive their tasks, so each task hands back the memory that Arrow would hold on to.
+    Workers outlive their tasks, so each task hands back its spare memory.
     """
 
     def run(batches: Batches) -> Batches:
         yield from function(batches)
-        pa.default_memory_pool().release_unused()
+        release_spare_memory()
 
     make_importable(df.sparkSession)
     return df.mapInArrow(run, schema)
 
 
+def release_spare_memory() -> None:
+    """Return the freed memory that Arrow's allocator and the system's, which NumPy uses, retain."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def bounded_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the jobs of a block end each Arrow batch at the row that fills :data:`BATCH_BYTES`.
+
+    Spark otherwise sends up to 10,000 texts at once, and both the JVM and the worker hold copies.
+    """
+    return default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
+
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Batches:
     """Slices of whole rows, each with at most ``size`` bytes of ``text`` after its first row."""
     for batch in batches:

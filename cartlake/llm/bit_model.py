@@ -95,12 +95,14 @@ def count_trees(cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
     that is given several times add up.
     """
     cells, places = np.unique(cells, return_inverse=True)
-    tags, rows = np.unique(scramble((cells // LEAVES).astype(np.uint64)), return_inverse=True)
+    counts = np.bincount(places, counts).astype(np.float32)
+    tags, places = np.unique(scramble((cells // LEAVES).astype(np.uint64)), return_inverse=True)
     nodes = np.zeros((len(tags) + 1, 2 * LEAVES), np.float32)
-    nodes[rows, LEAVES + cells % LEAVES] = np.bincount(places, counts)
-    for width in (8, 4, 2):
-        below = nodes[:, 2 * width : 4 * width]
-        nodes[:, width : 2 * width] = below[:, 0::2] + below[:, 1::2]
+    nodes[places, LEAVES + cells % LEAVES] = counts
+    for part in _parts(nodes):
+        for width in (8, 4, 2):
+            below = part[:, 2 * width : 4 * width]
+            part[:, width : 2 * width] = below[:, 0::2] + below[:, 1::2]
     trees = nodes.view(_BUCKET).ravel()
     trees["tag"] = np.append(tags, ~np.uint64(0))
     return trees
@@ -114,8 +116,8 @@ class Directory:
         self._tags = trees["tag"].copy()
         bits = len(trees).bit_length() + 1
         self._shift = np.uint64(64 - bits)
-        sizes = np.bincount((self._tags >> self._shift).view(np.int64))
-        self._starts = (np.cumsum(sizes) - sizes).astype(np.int32)
+        sizes = np.bincount((self._tags >> self._shift).view(np.int64)).astype(np.int32)
+        self._starts = np.cumsum(sizes, dtype=np.int32) - sizes
 
     def lacks(self, contexts: np.ndarray) -> np.ndarray:
         """Whether each context is without buckets."""
@@ -135,7 +137,10 @@ class Directory:
 
     def bit_counts(self, windows: np.ndarray) -> np.ndarray:
         """The same counts as one row of :data:`BIT_COUNTS` for each window."""
-        return np.ascontiguousarray(np.moveaxis(self.children(windows), 2, 0))
+        counts = np.empty(len(windows), BIT_COUNTS)
+        for rows, part in zip(_parts(counts), _parts(windows), strict=True):
+            rows[:] = np.moveaxis(self.children(part), 2, 0)
+        return counts
 
     def _buckets(self, keys: np.ndarray) -> np.ndarray:
         tags = scramble(keys.ravel())
@@ -227,8 +232,8 @@ class _Prediction:
         self.refined = self.mixed + lower + (upper - lower) * self.past_knot
 
 
-def _parts(windows: np.ndarray) -> list[np.ndarray]:
-    return np.array_split(windows, len(windows) // _CACHED_WINDOWS + 1)
+def _parts(rows: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(rows, len(rows) // _CACHED_WINDOWS + 1)
 
 
 def _squash(log_odds: np.ndarray) -> np.ndarray:

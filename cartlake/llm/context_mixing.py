@@ -34,9 +34,11 @@ from cartlake.llm import bit_model
 from cartlake.llm.batches import (
     Batches,
     add_counts,
+    bounded_batches,
     bytes_and_bounds,
     chunks,
     map_batches,
+    release_spare_memory,
     scramble,
     strings_between,
     sum_between,
@@ -50,7 +52,8 @@ MAX_BUCKET_BITS = 23
 
 _END_MARK = "\n"
 _LEAD_IN = 7
-_BLOCK_WINDOWS = 4 << 20
+_BLOCK_WINDOWS = 1 << 20
+_SCORED_BYTES = 1 << 19
 _LEVELS_PER_DOUBLING = 16
 _REMEMBERED_WINDOWS = 400_000
 _LOOKUP_WINDOWS = 1 << 14
@@ -88,7 +91,8 @@ def train(
     if not 0 < bucket_bits <= MAX_BUCKET_BITS:
         raise ValueError(f"bucket_bits must be from 1 to {MAX_BUCKET_BITS}")
     tallies = map_batches(texts(docs).select("text"), _tally_windows, "window long, n long")
-    windows = stored(tallies.groupBy("window").agg(F.sum("n").alias("n")))
+    with bounded_batches(docs.sparkSession):
+        windows = stored(tallies.groupBy("window").agg(F.sum("n").alias("n")))
     common = _common_contexts(windows, 1 << bucket_bits)
     trees = docs.sparkSession.sparkContext.broadcast(_count_bits(windows, common))
     rare_counts = None
@@ -108,7 +112,8 @@ def score_texts(docs: DataFrame, model: ContextMixingModel, *carry: Column) -> D
         scored = _score_common(rows, model).drop("rare")
     else:
         rows = rows.withColumn("_row", F.monotonically_increasing_id())
-        partial = stored(_score_common(rows, model))
+        with bounded_batches(docs.sparkSession):
+            partial = stored(_score_common(rows, model))
         rare = _score_rare(partial.select("_row", F.explode("rare").alias("window")), model)
         scored = (
             partial.where(F.isnotnull("n_bytes"))
@@ -134,7 +139,8 @@ def _score_common(rows: DataFrame, model: ContextMixingModel) -> DataFrame:
 
     def score(batches: Batches) -> Batches:
         lengths_of = _CommonLengths.of_worker(trees, mixer, has_rare)
-        for chunk in chunks(batches):
+        # The windows and lengths of a chunk take some 30 times its room, next to the whole model.
+        for chunk in chunks(batches, size=_SCORED_BYTES):
             size = chunk.num_rows
             blank = {name: chunk[name] for name in chunk.column_names if name != "text"} | {
                 "n_bytes": pa.nulls(size, pa.int64()),
@@ -220,6 +226,7 @@ def _score_rare(uses: DataFrame, model: ContextMixingModel) -> DataFrame:
     trees, mixer = model.trees, model.mixer
 
     def measure(counted: pa.Table, asked: pa.Table) -> pa.Table:
+        release_spare_memory()
         common = Directory(trees.value)
         directories = [common, _count_rare(counted, common)]
         bits = bit_model.lengths_from(directories, mixer, _windows_in(asked))
@@ -275,6 +282,7 @@ def _with_rare_counts(
         return windows.withColumn("bit_counts", F.lit(b""))
 
     def count(shard: pa.Table) -> pa.Table:
+        release_spare_memory()
         counts = _count_rare(shard, Directory(trees.value)).bit_counts(_windows_in(shard))
         bounds = np.arange(shard.num_rows + 1) * BIT_COUNTS.itemsize
         packed = strings_between(counts.ravel().view(np.uint8), bounds).cast(pa.binary())
@@ -346,13 +354,8 @@ def _train_mixer(
         return Mixer.untrained()
 
     def learn(stream: pa.Table) -> pa.Table:
-        stream = stream.take(np.argsort(scramble(_windows_in(stream))))
-        packed, bounds = bytes_and_bounds(stream["bit_counts"].combine_chunks())
-        rare = np.zeros(stream.num_rows, BIT_COUNTS)
-        rare[np.diff(bounds) > 0] = packed.view(np.float32).reshape(-1, *BIT_COUNTS.shape)
-        seen, counts = _windows_in(stream), stream["n"].to_numpy()
-        mixer = bit_model.learn_online(trees.value, seen, counts, rare)
-        vector = mixer.to_vector()
+        release_spare_memory()
+        vector = bit_model.learn_online(trees.value, *_in_learning_order(stream)).to_vector()
         return pa.table({"parameter": np.arange(len(vector)), "value": vector})
 
     # Decimals add up to the same digits in any order.
@@ -367,6 +370,22 @@ def _train_mixer(
     return Mixer.from_vector(averaged.toArrow().sort_by("parameter")["value"].to_numpy())
 
 
+def _in_learning_order(stream: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A stream's ``window``, ``n`` and unpacked ``bit_counts``, by the hashes of the windows.
+
+    The bit counts are nearly all of its bytes, so they are copied once, straight to their places.
+    """
+    windows = _windows_in(stream)
+    order = np.argsort(scramble(windows))
+    places = np.argsort(order)
+    rare = np.zeros(stream.num_rows, BIT_COUNTS)
+    for part in stream["bit_counts"].chunks:
+        packed, bounds = bytes_and_bounds(part)
+        own, places = np.split(places, [len(part)])
+        rare[own[np.diff(bounds) > 0]] = packed.view(np.float32).reshape(-1, *BIT_COUNTS.shape)
+    return windows[order], stream["n"].to_numpy()[order], rare
+
+
 def _tally_windows(batches: Batches) -> Batches:
     """Count windows in one sorted tally, which is only handed on when it is full or complete."""
     seen, counts = np.empty(0, np.int64), np.empty(0, np.int64)

@@ -15,7 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm.batches import Batches, add_counts, chunks, map_batches, split_words, sum_between
+from cartlake.llm.batches import (
+    Batches,
+    add_counts,
+    bounded_batches,
+    chunks,
+    map_batches,
+    split_words,
+    sum_between,
+)
 from cartlake.llm.corpus import texts
 from cartlake.llm.frames import numbered, stored
 
@@ -44,7 +52,8 @@ class WordCounts:
 def count_words(docs: DataFrame) -> WordCounts:
     """Count every token of every text."""
     tallies = map_batches(texts(docs).select("text"), _tally_words, "word string, n long")
-    counts = stored(tallies.groupBy("word").agg(F.sum("n").alias("n")))
+    with bounded_batches(docs.sparkSession):
+        counts = stored(tallies.groupBy("word").agg(F.sum("n").alias("n")))
     n_words, n_distinct = counts.agg(F.sum("n"), F.count("*")).first()
     n_ends = docs.count()
     return WordCounts(counts, n_ends, (n_words or 0) + n_ends, n_distinct + min(n_ends, 1))
@@ -63,7 +72,8 @@ def score_words(docs: DataFrame, model: WordCounts, *carry: Column) -> DataFrame
     rows = texts(docs, *carry)
     carried = rows.drop("text").schema
     schema = f"{carried.toDDL()}, n_words long, n_common long, gain double, rare array<string>"
-    partial = numbered(map_batches(rows, lambda it: _score_common(it, common.value), schema))
+    with bounded_batches(docs.sparkSession):
+        partial = numbered(map_batches(rows, lambda it: _score_common(it, common.value), schema))
     rare = (
         partial.select("row", F.explode("rare").alias("word"))
         .join(model.counts.where(~is_common).hint("shuffle_hash"), "word")

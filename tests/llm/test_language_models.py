@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -6,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from cartlake.llm import bit_model, context_mixing, unigram
+from cartlake.llm.batches import map_batches
 from tests.llm.support import ODD_TEXTS, by_id, documents, lower_words, prose
 
 TRAINING = [*ODD_TEXTS, *(prose(seed, 400) for seed in range(30)), "x" * 100]
@@ -144,6 +146,54 @@ def test_each_context_has_exactly_its_own_counts_and_an_unseen_one_has_none(mode
     assert found.sum() == pytest.approx(expected)
 
 
+def peak_bytes(work):
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_worker_gets_the_texts_of_its_partition_a_few_megabytes_at_a_time(spark, monkeypatch):
+    n_texts, n_oversized = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def note(batch):
+        n_texts.add(batch.num_rows * ("text" in batch.column_names))
+        n_oversized.add(int(batch.nbytes > 5 << 20))
+        return batch
+
+    def watched(df, function, schema):
+        return map_batches(df, lambda batches: function(map(note, batches)), schema)
+
+    monkeypatch.setattr(unigram, "map_batches", watched)
+    monkeypatch.setattr(context_mixing, "map_batches", watched)
+    docs = documents(spark, enumerate(["kalo mi ren " * 7000] * 100)).coalesce(1)
+    words = unigram.score_words(docs, unigram.count_words(docs))
+    mixed = context_mixing.score_texts(docs, context_mixing.train(docs, bucket_bits=7))
+    assert [row.n_tokens for row in words.collect()] == [21_001] * 100
+    assert [row.n_bytes for row in mixed.collect()] == [84_000] * 100
+    assert (n_texts.value, n_oversized.value) == (400, 0)
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
+def test_scoring_needs_little_memory_next_to_the_model(spark, model, monkeypatch):
+    monkeypatch.setattr(context_mixing, "map_batches", lambda df, function, schema: function)
+    score = context_mixing._score_common(documents(spark, []), model)
+    list(score([pa.record_batch({"text": ["kalo"]})]))
+    batch = pa.record_batch({"text": ["kalo mi ren " * 200] * 2000})
+    assert peak_bytes(lambda: list(score([batch]))) < 32 << 20
+
+
+def test_the_bit_counts_of_a_shard_take_little_more_memory_than_their_own(model):
+    windows, _ = next(context_mixing._windows(pa.array(["kalo mi ren " * 4000])))
+    directory = bit_model.Directory(model.trees.value)
+    own = len(windows) * bit_model.BIT_COUNTS.itemsize
+    assert peak_bytes(lambda: directory.bit_counts(windows)) < 1.5 * own
+    expected = np.moveaxis(directory.children(windows), 2, 0)
+    assert np.array_equal(directory.bit_counts(windows), expected)
+
+
 def test_an_untrained_model_spends_eight_bits_a_byte(spark):
     blank = context_mixing.train(documents(spark, []), bucket_bits=4)
     found = context_mixing.score_texts(documents(spark, [(1, "é a")]), blank).first()
