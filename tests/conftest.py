@@ -14,7 +14,8 @@ from tests.support.spark import start_test_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    session = start_test_session(tmp_path_factory.mktemp("spark"))
+    """Each suite that imports this sets up the same session, so all must name the same folder."""
+    session = start_test_session(tmp_path_factory.getbasetemp() / "spark")
     yield session
     session.stop()
 
