@@ -44,6 +44,16 @@ def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count("*").alias("row_count"))
 
 
+def count_each(*frames: DataFrame) -> list[int]:
+    """The number of rows in each frame, from one query in the session of the first."""
+    counts = union_all(
+        row_count(df).select(F.lit(place).alias("place"), "row_count")
+        for place, df in enumerate(frames)
+    )
+    # Where Spark counts from Parquet footers, files without any row add up to null.
+    return [rows or 0 for _, rows in sorted(counts.collect())]
+
+
 def group_count(df: DataFrame, *keys: ColumnOrName, name: str = "n") -> DataFrame:
     """The number of rows per key, in the column ``name``."""
     return df.groupBy(*keys).agg(F.count("*").alias(name))

@@ -13,7 +13,7 @@ from cartlake.feeds import INVENTORY, ORDERS, SESSIONS, Feed
 from cartlake.operators.checks import NotNull, Unique, raise_if_failed, run_checks
 from cartlake.operators.cleaning import clean
 from cartlake.operators.decoding import audit_stamp
-from cartlake.operators.frames import literal_frame
+from cartlake.operators.frames import count_each, literal_frame
 from cartlake.session import run_side_by_side
 from cartlake.sources.extract import Extract
 from cartlake.sources.lake import Lake
@@ -54,8 +54,12 @@ def rebuild_table(bronze: Table, silver: Table, feed: Feed) -> CleaningAudit:
     if overlaps(bronze.spark, bronze.path, silver.path):
         raise CartlakeError(f"writing to {silver.path} would overwrite the bronze table")
     raw = bronze.read()
+    counted = bronze.read_for_counting()
+    if set(counted.inputFiles()) != set(raw.inputFiles()):
+        # An ingest has just landed rows that this rebuild will not see.
+        counted = raw
     silver.overwrite(to_silver(raw, feed))
-    audit = CleaningAudit(raw.count(), silver.read().count())
+    audit = CleaningAudit(*count_each(counted, silver.read_for_counting()))
     log.info(
         "%s: %d bronze rows, %d silver rows, %d removed",
         feed.name,

@@ -72,6 +72,11 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with other settings, which steps that run beside it do not see."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+
+
 def attempt_side_by_side(
     spark: SparkSession, steps: Mapping[str, Callable[[], T]]
 ) -> tuple[dict[str, T], dict[str, Exception]]:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from cartlake.feeds import Feed
 from cartlake.operators.frames import literal_frame
+from cartlake.session import session_with
 from cartlake.sources import paths
 
 # Readers rely on the _SUCCESS file, which a cluster's defaults may have switched off.
@@ -19,6 +20,12 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 # Formats that are nothing but files in a folder. Others, such as Delta, commit by themselves.
 _PLAIN_FORMATS = ("parquet", "orc", "json", "csv", "avro")
 
+# Only Spark's newer Parquet reader takes counts from the footers. The default one walks the rows.
+_FOOTER_COUNTS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -55,6 +62,12 @@ class Table:
             return self._reader().schema(self.schema).load(self.path)
         return self.read_as_stored()
 
+    def read_for_counting(self) -> DataFrame:
+        """As :meth:`read`, for ``count_each``, which then needs only a Parquet table's footers."""
+        if self.table_format != "parquet":
+            return self.read()
+        return replace(self, spark=session_with(self.spark, _FOOTER_COUNTS)).read()
+
     def read_if_exists(self) -> DataFrame:
         """The current rows, or none of the declared schema before the first write."""
         return self.read() if self.exists() else literal_frame(self.spark, [], self.schema)

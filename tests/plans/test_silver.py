@@ -8,6 +8,8 @@ from cartlake.plans import silver
 from cartlake.quality.inspection import layer_report
 from tests.support.compare import assert_matches_spec, rows_of
 from tests.support.faults import failing
+from tests.support.shop import frame, landed, write_extract
+from tests.support.spark import rows_read
 
 
 @pytest.fixture
@@ -32,6 +34,41 @@ def test_a_rebuild_replaces_the_table_and_reports_its_counts(bronze, lake, odd_d
     assert stamp is not None
 
 
+def orders(*ids):
+    """Made-up bronze rows, valid unless their id is null."""
+    return landed((order_id, "u", "p", 1.0, "placed", None) for order_id in ids)
+
+
+def test_a_rebuild_walks_the_rows_only_to_clean_them(spark, lake, tmp_path):
+    rows = orders(*map(str, range(1000)))
+    table = Extract(spark, write_extract(tmp_path, {ORDERS: rows})).bronze[ORDERS]
+    read = rows_read(spark, lambda: silver.rebuild_table(table, lake.silver[ORDERS], ORDERS))
+    assert len(rows) <= read < 1.1 * len(rows)
+
+
+@pytest.mark.parametrize(
+    ("ids", "kept"), [([], 0), ([None, None], 0), (["a", "a", "", None, "b"], 3)]
+)
+def test_the_counts_include_copies_and_rows_without_an_id(spark, lake, tmp_path, ids, kept):
+    table = Extract(spark, write_extract(tmp_path, {ORDERS: orders(*ids) * 2})).bronze[ORDERS]
+    audit = silver.rebuild_table(table, lake.silver[ORDERS], ORDERS)
+    assert audit == silver.CleaningAudit(2 * len(ids), kept)
+    assert "parquet" in spark.conf.get("spark.sql.sources.useV1SourceList")
+
+
+@pytest.mark.parametrize("step", ["read_for_counting", "overwrite"])
+def test_rows_that_land_during_a_rebuild_are_not_counted(spark, lake, monkeypatch, step):
+    table, original = lake.bronze[ORDERS], getattr(Table, step)
+    table.append(frame(spark, ORDERS.bronze_schema, orders("a", "a", "b")))
+
+    def after_a_late_row(*arguments):
+        table.append(frame(spark, ORDERS.bronze_schema, orders("late")))
+        return original(*arguments)
+
+    monkeypatch.setattr(Table, step, after_a_late_row)
+    assert silver.rebuild_table(table, lake.silver[ORDERS], ORDERS) == silver.CleaningAudit(3, 2)
+
+
 def test_a_rebuild_never_overwrites_its_input(lake):
     with pytest.raises(CartlakeError, match="would overwrite the bronze table"):
         silver.rebuild_table(lake.bronze[ORDERS], Table(lake.spark, lake.root), ORDERS)

@@ -1,6 +1,8 @@
 """The Spark session of the tests."""
 
 import os
+import uuid
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -38,3 +40,18 @@ def start_test_session(folder: Path) -> SparkSession:
     )
     session.sparkContext.setLogLevel("OFF")
     return session
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many input rows the tasks of ``action`` read, by Spark's own counters."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
