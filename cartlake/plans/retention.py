@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.analytics import REPORTING_DATE
@@ -30,27 +30,40 @@ RETENTION = timedelta(days=90)
 
 _USER_FEEDS = (ORDERS, SESSIONS)
 _USER_MARTS = (FACT_ORDERS, DIM_USERS)
+_BRONZE = {f"bronze_{feed.name}": feed for feed in _USER_FEEDS}
 _REPORT_SCHEMA = """
     table_name string, rows_before bigint, rows_deleted bigint, rows_after bigint,
     users_deleted bigint, users_after bigint
 """
 
+_Census = tuple[int, int, int]
+
 
 def tables_with_users(lake: Lake) -> Mapping[str, Table]:
     return {
-        **{f"bronze_{feed.name}": lake.bronze[feed] for feed in _USER_FEEDS},
+        **{name: lake.bronze[feed] for name, feed in _BRONZE.items()},
         **{f"silver_{feed.name}": lake.silver[feed] for feed in _USER_FEEDS},
         **{mart.name: lake.gold(mart.name) for mart in _USER_MARTS},
     }
 
 
-def dormant_users(lake: Lake, cut_off: date) -> DataFrame:
-    """Each ``user_id`` of whom no row, valid or not, has landed in bronze from ``cut_off`` on."""
-    columns = ("user_id", "ingestion_timestamp")
-    rows = union_all(lake.bronze[feed].read().select(*columns) for feed in _USER_FEEDS)
-    seen = rows.groupBy("user_id").agg(F.max("ingestion_timestamp").alias("last_seen"))
-    is_dormant = F.isnotnull("user_id") & (F.col("last_seen") < midnight(cut_off))
-    return seen.where(is_dormant).select("user_id")
+def users_seen(lake: Lake) -> DataFrame:
+    """Per ``user_id``, null included, when it was ``last_seen`` and its rows per bronze table."""
+    rows = union_all(
+        lake.bronze[feed].read().select("user_id", "ingestion_timestamp", F.lit(True).alias(name))
+        for name, feed in _BRONZE.items()
+    )
+    counts = [F.count(name).alias(name) for name in _BRONZE]
+    return rows.groupBy("user_id").agg(F.max("ingestion_timestamp").alias("last_seen"), *counts)
+
+
+def dormant_users(seen: DataFrame, cut_off: date) -> DataFrame:
+    """Those of :func:`users_seen` of whom no row, valid or not, has landed from ``cut_off`` on."""
+    return seen.where(_is_dormant(cut_off)).select("user_id")
+
+
+def _is_dormant(cut_off: date) -> Column:
+    return F.isnotnull("user_id") & (F.col("last_seen") < midnight(cut_off))
 
 
 def erase_users_unseen_since(lake: Lake, cut_off: date) -> DataFrame:
@@ -67,16 +80,21 @@ def erase_users_unseen_since(lake: Lake, cut_off: date) -> DataFrame:
         raise CartlakeError(f"erase from {lake.table_format} tables with their DELETE and VACUUM")
     for table in tables.values():
         _finish_erasure(table)
-    dormant = broadcast_if_small(materialize(dormant_users(lake, cut_off)))
+    seen = materialize(users_seen(lake))
+    dormant = broadcast_if_small(materialize(dormant_users(seen, cut_off)))
+    counted = _bronze_census(seen, cut_off)
     report = []
     for in_bronze in (False, True):
         names = [name for name in tables if name.startswith("bronze") == in_bronze]
-        steps = {name: partial(_erase_and_verify, name, tables[name], dormant) for name in names}
+        steps = {
+            name: partial(_erase_and_verify, name, tables[name], dormant, counted.get(name))
+            for name in names
+        }
         report += run_side_by_side(lake.spark, "erasure", steps).values()
     return literal_frame(lake.spark, report, _REPORT_SCHEMA)
 
 
-def _erase_and_verify(name: str, table: Table, dormant: DataFrame) -> tuple:
+def _erase_and_verify(name: str, table: Table, dormant: DataFrame, before: _Census | None) -> tuple:
     copies, draft = table.replaced_versions(), table.beside("drafts")
     if paths.is_complete(table.spark, draft.path):
         copies.append(draft)
@@ -84,7 +102,7 @@ def _erase_and_verify(name: str, table: Table, dormant: DataFrame) -> tuple:
         _finish_erasure(copy)
         if _census(copy, dormant)[-1]:
             _erase(copy, dormant)
-    rows_before, users_before, found = _census(table, dormant)
+    rows_before, users_before, found = before or _census(table, dormant)
     if found:
         _erase(table, dormant)
     rows, users, left = _census(table, dormant)
@@ -93,13 +111,25 @@ def _erase_and_verify(name: str, table: Table, dormant: DataFrame) -> tuple:
     return name, rows_before, rows_before - rows, rows, users_before - users, users
 
 
-def _census(table: Table, dormant: DataFrame) -> tuple[int, int, int]:
+def _census(table: Table, dormant: DataFrame) -> _Census:
     """A table's rows, its users, and those of them who are dormant."""
     users = group_count(table.read(), "user_id")
     marked = users.join(dormant.withColumn("is_dormant", F.lit(True)), "user_id", "left")
     return marked.agg(F.zeroifnull(F.sum("n")), F.count("user_id"), F.count("is_dormant")).first()
 
 
+def _bronze_census(seen: DataFrame, cut_off: date) -> dict[str, _Census]:
+    """The :func:`_census` of each bronze table, from :func:`users_seen` instead of another scan."""
+
+    def census(name: str) -> Column:
+        is_held = F.col(name) > 0
+        users = F.count_if(is_held & F.isnotnull("user_id"))
+        dormant = F.count_if(is_held & _is_dormant(cut_off))
+        return F.struct(F.zeroifnull(F.sum(name)), users, dormant).alias(name)
+
+    return seen.agg(*map(census, _BRONZE)).first().asDict()
+
+
 def _erase(table: Table, dormant: DataFrame) -> None:
     """Secure the rows that stay, with any columns added over time, before touching the table."""
     rows = table.read_as_stored(mergeSchema="true")

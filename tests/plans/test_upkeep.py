@@ -13,12 +13,14 @@ from cartlake.errors import CartlakeError, StepsFailed
 from cartlake.plans import gold, retention
 from cartlake.plans.delivery import register_silver
 from cartlake.plans.dictionary import data_dictionary
+from cartlake.plans.evolution import lake_with_bronze
 from cartlake.plans.rebuild import rebuild_tables
 from cartlake.sources.added_fields import wide_bronze, widen_bronze
 from cartlake.streaming.ingest import run_ingests
 from tests.support.compare import assert_matches_spec, assert_same_rows, rows_of
 from tests.support.faults import failing
-from tests.support.shop import at, frame, landed, message, write_messages
+from tests.support.shop import at, frame, landed, message, write_extract, write_messages
+from tests.support.spark import rows_read
 
 
 def test_a_rebuild_keeps_descriptions_and_skips_only_what_depends_on_a_failure(
@@ -97,3 +99,47 @@ def test_an_erasure_can_be_cut_off_leaves_no_copy_and_lets_the_ingest_go_on(spar
     write_messages(tmp_path / "orders" / "1.parquet", [later])
     run_ingests(topics, lake)
     assert_same_rows(lake.bronze[ORDERS].read().select("order_id"), [("o2",), ("o3",), ("o9",)])
+
+
+def lake_with_users(spark, folder, orders, views):
+    """All tables that name users, from made-up rows of (id, user, day of landing)."""
+
+    def history(rows, *fields):
+        return [(*row[:2], *fields, None, 0, n, at(row[2])) for n, row in enumerate(rows)]
+
+    bronze = {
+        ORDERS: history(orders, "p", 1.0, "placed"),
+        SESSIONS: history(views, "home", 1, "mobile"),
+    }
+    lake = lake_with_bronze(Extract(spark, write_extract(folder, bronze)), *bronze)
+    marts = [gold.FACT_ORDERS, gold.DIM_USERS]
+    rebuild_tables({feed: lake.bronze[feed] for feed in bronze}, lake, marts)
+    return lake
+
+
+def test_an_erasure_reads_bronze_only_to_find_to_erase_and_to_verify(spark, tmp_path):
+    rows = [("a", "gone", "2025-06-01")] + [("b", "active", "2026-02-01")] * 1000
+    lake = lake_with_users(spark, tmp_path, rows, rows)
+    read = rows_read(spark, lambda: retention.erase_users_unseen_since(lake, date(2026, 1, 1)))
+    assert round(read / (2 * len(rows))) == 3
+
+
+def test_an_erasure_accounts_for_null_users_copies_and_users_of_one_feed(spark, tmp_path):
+    old, new = "2025-12-31T23:59:59", "2026-01-01"
+    orders = [("a", "buyer", old)] * 2 + [("b", None, old), ("c", "back", old), (None, "", old)]
+    views = [("a", "viewer", old), ("b", "", old), (None, "back", new), ("c", "fresh", new)]
+    lake = lake_with_users(spark, tmp_path, orders, views)
+    expected = [
+        ("bronze_orders", 5, 3, 2, 2, 1),
+        ("bronze_sessions", 4, 2, 2, 2, 2),
+        ("silver_orders", 2, 1, 1, 1, 1),
+        ("silver_sessions", 3, 2, 1, 2, 1),
+        ("fact_orders", 2, 1, 1, 1, 1),
+        ("dim_users", 5, 3, 2, 3, 2),
+    ]
+    assert_same_rows(retention.erase_users_unseen_since(lake, date(2026, 1, 1)), expected)
+
+    files = set(lake.bronze[ORDERS].read().inputFiles())
+    unchanged = [(name, rows, 0, rows, 0, users) for name, _, _, rows, _, users in expected]
+    assert_same_rows(retention.erase_users_unseen_since(lake, date(2026, 1, 1)), unchanged)
+    assert set(lake.bronze[ORDERS].read().inputFiles()) == files
