purchase_funnel: shuffle each clean page view once

Symptom: The funnel shuffled 267 MB for 0.05 GB of page views, 162 MB of it after cleaning.
Evidence: A hot user's views were shuffled four times (33 MB). Stacking them with the other views (77 MB) lost the layout by user, so all half-hour summaries were shuffled twice more (51 MB).
Fix: Find runs through the funnel inside each half hour and join them up over the summaries. Ordinary users finish in the task that receives them, hot users are dealt out by half hour, and pages travel as step numbers. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 642 -> 535 s, shuffle 2.78 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 436 -> 235 MB; at 6 GB of input CPU 1736 -> 1827 s, shuffle 16.92 -> 11.42 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 3.13 GB, longest task 17 -> 27 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 629 -> 514 s, shuffle 3.09 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -2,17 +2,19 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlake.feeds import ORDERS, SESSIONS
+from cartlake.functions import ColumnOrName, as_column
 from cartlake.functions.counts import fill_default
 from cartlake.functions.times import DAY, slot_start, within
 from cartlake.operators.cleaning import dated
 from cartlake.operators.frames import union_all
 from cartlake.operators.sequences import Sequences, join_latest
-from cartlake.operators.visits import VIEW_ORDER, group_by_visit
+from cartlake.operators.visits import VIEW_ORDER, VISIT_GAP, group_by_visit
 from cartlake.sources.extract import Extract
 
 FUNNEL = ("product_detail", "cart", "checkout", "order_confirmation")
@@ -23,8 +25,8 @@ def _view(*columns: str) -> Column:
     return F.struct(*VIEW_ORDER, *columns)
 
 
-def _on_page(page: str, value: str) -> Column:
-    return F.when(F.col("page_viewed") == page, F.col(value))
+def _on_page(page: str | int, value: ColumnOrName) -> Column:
+    return F.when(F.col("page_viewed") == page, as_column(value))
 
 
 def visit_summaries(views: DataFrame) -> DataFrame:
@@ -48,22 +50,16 @@ def visit_summaries(views: DataFrame) -> DataFrame:
 def funnel_by_device(views: DataFrame, pages: Sequence[str] = FUNNEL) -> DataFrame:
     """Per device, how many visits see the first 1, 2, ... of the distinct ``pages`` in order.
 
-    Along each user's views, ``began_k`` tracks when the most recent run through the first ``k``
-    pages began. A visit has reached step ``k`` if such a run began inside it.
+    Runs through the pages are found inside each time slot and then joined up across a user's
+    slots. So the views are shuffled once, and only their summaries meet in a hot user's task.
     """
-    began = ["timestamp", *[f"began_{step}" for step in range(1, len(pages) + 1)]]
-    views = dated(views).select("user_id", *VIEW_ORDER, "page_viewed", "device")
-    runs = Sequences.of(views, ["user_id"], VIEW_ORDER)
-    for step, page in enumerate(pages[:-1], start=1):
-        runs = runs.with_last_known(**{began[step]: _on_page(page, began[step - 1])})
-    runs = runs.rows().withColumn(began[-1], _on_page(pages[-1], began[-2]))
-
-    latest_runs = [F.max(name).alias(name) for name in began]
-    visits = group_by_visit(runs, F.min(_view("device")).alias("first"), *latest_runs).agg(
-        F.min("first")["device"].alias("device"), *latest_runs
-    )
+    page_number = F.array_position(F.lit(list(pages)), F.col("page_viewed")).alias("page_viewed")
+    views = dated(views).select("user_id", *VIEW_ORDER, page_number, "device")
+    by_user = Sequences.of(views, ["user_id"], VIEW_ORDER)
+    groups = by_user.split_by(slot=slot_start("timestamp", VISIT_GAP))
+    visits = union_all(_steps_reached(group, range(1, len(pages) + 1)) for group in groups)
 
-    reached = [F.count_if(F.col(name) >= F.col("visit_start")) for name in began]
+    reached = [F.count_if(F.col("reached") >= step) for step in range(len(pages) + 1)]
     steps = [
         F.struct(
             F.lit(step).alias("step"),
@@ -77,6 +73,45 @@ def funnel_by_device(views: DataFrame, pages: Sequence[str] = FUNNEL) -> DataFra
     return devices.select("device", F.inline("steps"))
 
 
+def _steps_reached(slots: Sequences, steps: range) -> DataFrame:
+    """Each visit's ``device`` and how many steps it ``reached``, from pages numbered by step.
+
+    ``from_k`` is the lowest step from which a slot's own views lead to step ``k`` in order. A visit
+    has reached step ``k`` if a run through the first ``k`` steps began inside it.
+    """
+    origin = _on_page(1, F.lit(1))
+    for step in steps[:-1]:
+        slots = slots.with_last_known(**{f"from_{step}": origin})
+        origin = _on_page(step + 1, fill_default(f"from_{step}", step + 1))
+    visits = group_by_visit(
+        slots.rows().withColumn(f"from_{steps[-1]}", origin),
+        F.min(_view("device"))["device"].alias("device"),
+        *[F.min(f"from_{step}").alias(f"from_{step}") for step in steps],
+        slot="slot",
+        across_slots=partial(_join_up_runs, steps=steps),
+    )
+    reached = [F.when(F.max(f"began_{step}") >= F.col("visit_start"), step) for step in steps]
+    return visits.agg(
+        F.min_by("device", "start").alias("device"), F.greatest(F.lit(0), *reached).alias("reached")
+    )
+
+
+def _join_up_runs(spans: DataFrame, steps: range) -> DataFrame:
+    """Add ``began_k``: the start of the slot in which a slot's latest run to step ``k`` began.
+
+    A run that a slot takes up after step 1 continues the latest one that got to the step before.
+    """
+    by_slot = Window.partitionBy("user_id").orderBy("slot")
+    earlier = by_slot.rowsBetween(Window.unboundedPreceding, -1)
+    for step in steps:
+        origin = F.col(f"from_{step}")
+        began = F.when(origin == 1, F.col("start"))
+        for before in range(1, step):
+            began = began.when(origin == before + 1, F.max(f"began_{before}").over(earlier))
+        spans = spans.withColumn(f"began_{step}", began)
+    return spans
+
+
 def last_view_before_order(
     orders: DataFrame, views: DataFrame, lookback: timedelta = DAY
 ) -> DataFrame:

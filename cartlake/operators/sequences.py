@@ -78,11 +78,23 @@ class Sequences:
         Without keys, all rows form one sequence. ``df`` is read several times.
         """
         ordinary, hot = split_off_hot(df, keys) if keys else (None, df)
-        if hot is not None:
-            ranges = hot.repartitionByRange(pieces_per_hot_key(df.sparkSession), *keys, *order)
-            hot = ranges.withColumn(_CHUNK, F.spark_partition_id())
         return cls(keys, order, ordinary, hot)
 
+    def split_by(self, **periods: Column) -> list["Sequences"]:
+        """One sequence per key and period, in groups that each hold whole keys.
+
+        An ordinary key's periods stay in one task, so summing up that group by key takes no second
+        shuffle. A hot key's periods are dealt out, and only one that is hot itself is chunked.
+        Call this before any calculation.
+        """
+        keys, groups = [*self.keys, *periods], []
+        if self.ordinary is not None:
+            together = self.ordinary.repartition(*self.keys).withColumns(periods)
+            groups.append(replace(self, keys=keys, ordinary=together, hot=None))
+        if self.hot is not None:
+            groups.append(self.of(self.hot.withColumns(periods), keys, self.order))
+        return groups
+
     def with_previous(self, **values: ColumnOrName) -> "Sequences":
         """The value in the row before, null in the first."""
         return self._scan(_PREVIOUS, values)
@@ -117,9 +129,17 @@ class Sequences:
             ordinary = scan.run(ordinary, inputs, self.keys, self.order)
         if hot is not None:
             # The chunks are read twice, and their cuts come from a sample that must not change.
-            hot = self._scan_chunks(scan, materialize(hot.withColumns(inputs)), inputs)
+            chunks = materialize(self._in_chunks(hot).withColumns(inputs))
+            hot = self._scan_chunks(scan, chunks, inputs)
         return replace(self, ordinary=ordinary, hot=hot)
 
+    def _in_chunks(self, hot: DataFrame) -> DataFrame:
+        if _CHUNK in hot.columns:
+            return hot
+        pieces = pieces_per_hot_key(hot.sparkSession)
+        ranges = hot.repartitionByRange(pieces, *self.keys, *self.order)
+        return ranges.withColumn(_CHUNK, F.spark_partition_id())
+
     def _scan_chunks(self, scan: _Scan, rows: DataFrame, names: Iterable[str]) -> DataFrame:
         columns = {name: F.col(name) for name in names}
         chunk, position = [*self.keys, _CHUNK], F.struct(*self.order)

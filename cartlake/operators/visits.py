@@ -1,5 +1,6 @@
 """Grouping a user's page views into visits, separated by inactivity."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -11,13 +12,16 @@ VISIT_GAP = timedelta(minutes=30)
 VIEW_ORDER = ("timestamp", "session_id")
 
 
-def assign_visits(spans: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
+def assign_visits(spans: DataFrame, gap: timedelta = VISIT_GAP, order: str = "start") -> DataFrame:
     """Add ``visit_start`` to spans of activity, given as ``user_id``, ``start`` and ``end``.
 
     Spans that overlap or lie at most ``gap`` apart belong to one visit. A user's spans meet in
     one task, so pass summaries such as :func:`activity_spans`, not single views.
+
+    Args:
+        order: A column that sorts a user's spans by their start.
     """
-    by_start = Window.partitionBy("user_id").orderBy("start")
+    by_start = Window.partitionBy("user_id").orderBy(order)
     active_until = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(within(active_until, "start", gap), None).otherwise(F.col("start"))
     return spans.withColumn("visit_start", opening).withColumn(
@@ -25,18 +29,34 @@ def assign_visits(spans: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     )
 
 
-def activity_spans(views: DataFrame, *summaries: Column, gap: timedelta = VISIT_GAP) -> DataFrame:
+def activity_spans(
+    views: DataFrame, *summaries: Column, gap: timedelta = VISIT_GAP, slot: str | None = None
+) -> DataFrame:
     """Summarise dated views per user and time slot, from the ``start`` to the ``end`` of activity.
 
     Slots are as long as ``gap``, so the views of a slot are always in the same visit. However
     busy a user is, the calendar bounds the rows that are left: 48 a day for 30 minutes.
+
+    Args:
+        slot: A column that already holds each view's slot. The summaries keep it.
     """
-    slots = views.groupBy("user_id", slot_start("timestamp", gap).alias("slot"))
+    slots = views.groupBy("user_id", slot or slot_start("timestamp", gap).alias("_slot"))
     bounds = F.min("timestamp").alias("start"), F.max("timestamp").alias("end")
-    return slots.agg(*bounds, *summaries).drop("slot")
+    return slots.agg(*bounds, *summaries).drop("_slot")
 
 
-def group_by_visit(views: DataFrame, *summaries: Column, gap: timedelta = VISIT_GAP) -> GroupedData:
-    """Group the ``summaries`` of a visit's time slots by ``user_id`` and ``visit_start``."""
-    spans = activity_spans(views, *summaries, gap=gap)
-    return assign_visits(spans, gap).groupBy("user_id", "visit_start")
+def group_by_visit(
+    views: DataFrame,
+    *summaries: Column,
+    gap: timedelta = VISIT_GAP,
+    slot: str | None = None,
+    across_slots: Callable[[DataFrame], DataFrame] = lambda spans: spans,
+) -> GroupedData:
+    """Group the ``summaries`` of a visit's time slots by ``user_id`` and ``visit_start``.
+
+    Args:
+        slot: A column that already holds each view's slot, so that a sort by it is not repeated.
+        across_slots: Adds to the summaries those columns that depend on a user's other slots.
+    """
+    spans = across_slots(activity_spans(views, *summaries, gap=gap, slot=slot))
+    return assign_visits(spans, gap, order=slot or "start").groupBy("user_id", "visit_start")

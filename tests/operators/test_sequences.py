@@ -52,6 +52,19 @@ def test_without_keys_all_rows_form_one_sequence(spark, rows):
     assert_same_rows(numbered.rows().select("id", "n"), [(n, n + 1) for n in range(len(rows))])
 
 
+def test_split_sequences_restart_each_period_and_spread_a_hot_one(spark, rows, fixed_shuffles):
+    sequences = Sequences.of(frame(spark, SCHEMA, rows), ["key"], ["time", "id"])
+    found = []
+    for group in sequences.split_by(period=F.col("time")):
+        numbered = group.with_running_sum(n=F.lit(1)).rows()
+        found += rows_of(numbered.select("key", "id", "n", F.spark_partition_id()))
+    periods = groupby(sorted(rows), key=lambda row: row[:2])
+    expected = [(row[2], n) for _, period in periods for n, row in enumerate(period, start=1)]
+    assert sorted(row[1:3] for row in found) == sorted(expected)
+    tasks = Counter(row[-1] for row in found if row[0] == "hot")
+    assert max(tasks.values()) < 0.4 * tasks.total()
+
+
 def test_only_keys_with_a_large_share_are_hot(spark, rows):
     df = frame(spark, SCHEMA, rows)
     assert_same_rows(df.where(hot_key_test(df, ["key"])).select("key").distinct(), [("hot",)])
